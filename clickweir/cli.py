@@ -1,0 +1,223 @@
+"""Run the clickstream jobs and queries. The Spark master and settings come from `spark-submit`."""
+
+import argparse
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickweir import catalog
+from clickweir.functions.clock import BATCH_INTERVAL, LOOK_BACK
+from clickweir.plans.backfill import backfill
+from clickweir.plans.batch_layer import refresh_hourly_views, run_daily_batch, run_text_batch
+from clickweir.plans.compaction import closed_hours, compact
+from clickweir.plans.two_layer import publish_hits, run_both_layers
+from clickweir.schemas import HIT
+from clickweir.serving.layers import merged_view, speed_batch_pairs
+from clickweir.serving.loading import rebuild
+from clickweir.serving.lookups import product_history
+from clickweir.sources.datasets import read_table
+from clickweir.sources.files import stream_lines
+from clickweir.sources.kafka import KafkaLog
+from clickweir.sources.message_log import DEFAULT_TOPIC, FolderLog, MessageLog
+from clickweir.sources.offsets import resume_offsets
+from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.storage.partitioned import activity_archive
+from clickweir.storage.serving import BATCH_ACTIVITY, BATCH_VISITORS, SPEED_ACTIVITY, VIEWS, ServingSchema
+from clickweir.streaming.inputs import united_lines
+from clickweir.streaming.job import StreamJob
+from clickweir.streaming.restarts import resume_speed_layer
+from clickweir.streaming.speed_layer import start_counting
+
+Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+OPTIONS = {
+    "name": {"metavar": "NAME", "help": "a name that the list command shows"},
+    "--data": {"required": True, "help": "folder with one <table>.parquet for each table"},
+    "--hits": {"required": True, "help": "Parquet file or folder of recorded hits"},
+    "--log": {"required": True, "help": "folder of messages, or kafka://HOST:PORT/TOPIC:PARTITIONS[,...]"},
+    "--folders": {"required": True, "nargs": "+", "help": "folders of tab-separated log files"},
+    "--archive": {"required": True, "help": "folder of the activity archive"},
+    "--serving": {"required": True, "help": "folder of the serving schema"},
+    "--checkpoint": {"required": True, "help": "folder from which the job restarts"},
+    "--ledger": {"required": True, "help": "folder that records the finished slices"},
+    "--work": {"required": True, "help": "folder for the tables that the job writes"},
+    "--load": {"metavar": "DATA", "help": "data set whose saved views are loaded"},
+    "--topic": {"default": DEFAULT_TOPIC, "help": "default: %(default)s"},
+    "--publication": {"required": True, "help": "name for these hits; a rerun must use the same"},
+    "--product": {"required": True, "help": "the product's whole line in the master file"},
+    "--interval": {"type": seconds, "default": BATCH_INTERVAL, "help": "seconds between batches (default: 4)"},
+    "--drain": {"action": "store_true", "help": "process what has arrived, then end"},
+    "--from-beginning": {"action": "store_true", "help": "with an empty archive, don't skip to the log's end"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone (default: now)"},
+    "--look-back": {"type": hours, "default": LOOK_BACK, "help": "hours that are still open (default: 6)"},
+    "--start": {"required": True, "type": datetime.fromisoformat, "help": "ISO time, included"},
+    "--end": {"required": True, "type": datetime.fromisoformat, "help": "ISO time, excluded"},
+    "--upsert": {"action": "store_true", "help": "write even if the tables already hold rows"},
+    "--show": {"type": int, "default": 20, "metavar": "ROWS", "help": "rows to print (default: %(default)s)"},
+    "--output": {"help": "write the whole result to this new Parquet folder instead of printing it"},
+}
+_RESULT = ("--show", "--output")
+_STREAM = ("--checkpoint", "--interval", "--drain")
+_RECENT = ("--as-of", "--look-back")
+
+COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Handler], Handler]:
+    """Register a handler as a subcommand. Its docstring is the help, and rows that it returns are the output."""
+
+    def register(handler: Handler) -> Handler:
+        COMMANDS[name] = (handler, options)
+        return handler
+
+    return register
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> MessageLog:
+    return KafkaLog.from_url(spark, args.log) if args.log.startswith("kafka://") else FolderLog(spark, args.log)
+
+
+def _job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
+    return StreamJob(spark, args.checkpoint, args.interval, args.drain)
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace, *specs: TableSpec) -> list[KeyedTable]:
+    return [ServingSchema(spark, args.serving).table(spec) for spec in specs]
+
+
+@command("query", "name", "--data", *_RESULT)
+def _query(spark, args):
+    """Run one query over a data set."""
+    return catalog.queries()[args.name](spark, args.data)
+
+
+@command("create-serving", "--serving", "--load", *_RESULT)
+def _create_serving(spark, args):
+    """Drop and recreate the serving tables, and read them back."""
+    saved = {spec.name: read_table(spark, args.load, spec.name) for spec in VIEWS if args.load}
+    return rebuild(ServingSchema(spark, args.serving), saved)
+
+
+@command("publish", "--hits", "--log", "--topic", "--publication")
+def _publish(spark, args):
+    """Encode recorded hits as log lines and publish them."""
+    publish_hits(spark.read.schema(HIT).parquet(args.hits), _log(spark, args), args.publication, args.topic)
+
+
+@command("speed-layer", "--log", "--archive", "--serving", *_STREAM, "--from-beginning")
+def _speed_layer(spark, args):
+    """Archive the log's activity and keep the speed view up to date."""
+    archive, (totals,) = activity_archive(spark, args.archive), _tables(spark, args, SPEED_ACTIVITY)
+    skip_before = None if args.from_beginning else datetime.now(UTC)
+    resume_speed_layer(_job(spark, args), _log(spark, args), archive, totals, skip_before)
+
+
+@command("text-stream", "--folders", "--serving", *_STREAM)
+def _text_stream(spark, args):
+    """Keep the speed view up to date from log files as they land."""
+    lines = united_lines(*(stream_lines(spark, folder) for folder in args.folders))
+    with _job(spark, args) as job:
+        start_counting(job, lines, *_tables(spark, args, SPEED_ACTIVITY))
+
+
+@command("refresh", "--archive", "--serving", *_RECENT)
+def _refresh(spark, args):
+    """Recompute the recent hours into both batch views."""
+    views = _tables(spark, args, BATCH_ACTIVITY, BATCH_VISITORS)
+    refresh_hourly_views(activity_archive(spark, args.archive).read(), *views, args.as_of, args.look_back)
+
+
+@command("daily-batch", "--archive", "--work", *_RECENT, "--upsert", *_RESULT)
+def _daily_batch(spark, args):
+    """Publish and score the recent activity per product and month-shifted date."""
+    activity = activity_archive(spark, args.archive).read()
+    return run_daily_batch(activity, args.work, args.as_of, args.look_back, args.upsert)
+
+
+@command("text-batch", "--folders", "--serving")
+def _text_batch(spark, args):
+    """Compute both batch views from log files."""
+    run_text_batch(spark, args.folders, *_tables(spark, args, BATCH_ACTIVITY, BATCH_VISITORS))
+
+
+@command("backfill", "--archive", "--serving", "--ledger", "--start", "--end", *_RESULT)
+def _backfill(spark, args):
+    """Catch up on missed batch runs. After a stop, run it again with the same ledger."""
+    activity = activity_archive(spark, args.archive).read()
+    return backfill(activity, *_tables(spark, args, BATCH_ACTIVITY), args.ledger, args.start, args.end)
+
+
+@command("both-layers", "--hits", "--work", *_RECENT, *_RESULT)
+def _both_layers(spark, args):
+    """Take recorded hits through publishing, both layers and serving."""
+    return run_both_layers(spark.read.schema(HIT).parquet(args.hits), args.work, args.as_of, args.look_back)
+
+
+@command("compact", "--archive", *_RECENT)
+def _compact(spark, args):
+    """Merge the small files of the archive's closed hours."""
+    folders = compact(activity_archive(spark, args.archive), closed_hours(args.as_of, args.look_back))
+    print(f"rewrote {folders} folders")
+
+
+@command("offsets", "--archive")
+def _offsets(spark, args):
+    """Print the offsets at which the archive ends, as JSON from which a stream can start."""
+    print(json.dumps(resume_offsets(activity_archive(spark, args.archive).read()), sort_keys=True))
+
+
+@command("view", "--serving", *_RESULT)
+def _view(spark, args):
+    """Read both layers as one view, preferring batch rows."""
+    return merged_view(*(table.read() for table in _tables(spark, args, *VIEWS)))
+
+
+@command("pairs", "--serving", *_RESULT)
+def _pairs(spark, args):
+    """Pair each speed row with the batch rows of its product."""
+    return speed_batch_pairs(*(table.read() for table in _tables(spark, args, SPEED_ACTIVITY, BATCH_ACTIVITY)))
+
+
+@command("history", "--serving", "--product", *_RESULT)
+def _history(spark, args):
+    """List one product's hours in the batch view, newest first."""
+    (view,) = _tables(spark, args, BATCH_ACTIVITY)
+    return product_history(view.read(), args.product)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clickweir", description=__doc__)
+    subcommands = parser.add_subparsers(dest="command", required=True)
+    subcommands.add_parser("list", help="List the queries and what each is for.")
+    for name, (handler, options) in COMMANDS.items():
+        subcommand = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        for option in options:
+            choices = {"choices": catalog.queries()} if option == "name" else {}
+            subcommand.add_argument(option, **OPTIONS[option], **choices)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in catalog.queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return
+    handler, _ = COMMANDS[args.command]
+    result = handler(SparkSession.builder.getOrCreate(), args)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(args.show, truncate=False)

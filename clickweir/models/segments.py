@@ -14,7 +14,7 @@ def segment_visitors(hits: DataFrame, segments: int = 5, attempts: int = 3) -> D
     profiles = materialize(visitor_profiles(hits), "profiles")
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3)
+    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", solver="row", maxIter=100, tol=1e-3)
     with cached(training_points(profiles)) as points:
         models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -1,5 +1,6 @@
 """The batch layer: recompute counts and exact visitors from raw activity, and publish them."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,9 +137,9 @@ SELECT * FROM (
 """
 
 
-def run_text_batch(spark: SparkSession, folder: str, counts: KeyedTable, visitors: KeyedTable) -> None:
-    """Run the batch layer over a folder of log files instead of the archive."""
-    publish_views(parse_lines(read_lines(spark, folder)), counts, visitors)
+def run_text_batch(spark: SparkSession, folders: Sequence[str], counts: KeyedTable, visitors: KeyedTable) -> None:
+    """Run the batch layer over folders of log files instead of the archive."""
+    publish_views(parse_lines(read_lines(spark, *folders)), counts, visitors)
 
 
 def text_files_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +147,7 @@ def text_files_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_dir(spark, "views")
     counts = KeyedTable.inside(spark, output_dir, BATCH_ACTIVITY)
     visitors = KeyedTable.inside(spark, output_dir, BATCH_VISITORS)
-    run_text_batch(spark, log_file_folder(spark, data_dir), counts, visitors)
+    run_text_batch(spark, [log_file_folder(spark, data_dir)], counts, visitors)
     return side_by_side(counts, visitors)
 
 

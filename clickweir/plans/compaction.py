@@ -1,6 +1,6 @@
 """Merging the many small files that frequent appends leave in the archive."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,11 @@ class RowCountError(RuntimeError):
     """Compacted files don't hold as many rows as the files they were to replace."""
 
 
+def closed_hours(as_of: datetime | None = None, look_back: timedelta = LOOK_BACK) -> Column:
+    """Selects the hours that are too old for the batch layer's next run at `as_of` (default: now)."""
+    return F.col("timestamp_hour") < epoch_ms((as_of or datetime.now(UTC)) - look_back)
+
+
 def compact(table: PartitionedTable, closed: Column, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the folders that `closed` selects as files of about `target_bytes`; return how many.
 
@@ -30,7 +35,7 @@ def compact(table: PartitionedTable, closed: Column, target_bytes: int = TARGET_
     if not table.location.names():
         return 0
     folder = table.partition_by
-    stored = table.read().where(closed).select("*", "_metadata.file_path", "_metadata.file_size")
+    stored = table.read().where(closed).select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
     plan = materialize(_fragmented_folders(stored, folder, target_bytes), "compaction-plan")
     # One entry per folder: less than the list of files that Spark already holds to plan the scan.
     fingerprints, files = {}, 0
@@ -40,9 +45,11 @@ def compact(table: PartitionedTable, closed: Column, target_bytes: int = TARGET_
     if not files:
         return 0
 
-    new_file = F.pmod(F.xxhash64("file_path", *table.schema.names), F.col("new_files"))
+    # Each folder gets as many consecutive tasks as it is to have files.
+    task = F.hash(*folder) + F.pmod(F.xxhash64("file_path", "row_index"), F.col("new_files"))
     tasks = max(shuffle_width(table.spark), plan.agg(F.sum("file_size")).first()[0] // target_bytes)
-    staged = table.stage(lookup_join(stored, plan.select(*folder, "new_files"), folder).repartition(tasks, *folder, new_file))
+    rows = lookup_join(stored, plan.select(*folder, "new_files"), folder)
+    staged = table.stage(rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int")))
 
     written = staged.read().groupBy(*folder).agg(F.count("*").alias("written"))
     wrong = plan.join(written, folder, "full").where(~F.col("row_count").eqNullSafe(F.col("written"))).first()
@@ -82,6 +89,6 @@ def archive_compaction(spark: SparkSession, data_dir: str, as_of: datetime = ARC
     archive = activity_archive(spark, scratch_dir(spark, "archive"))
     for number in range(appends):
         archive.append(activity.where(F.pmod(F.xxhash64("from_offset"), F.lit(appends)) == number))
-    closed = F.col("timestamp_hour") < epoch_ms(as_of - LOOK_BACK)
+    closed = closed_hours(as_of)
     compact(archive, closed)
     return folder_inventory(archive, closed)

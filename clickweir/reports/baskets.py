@@ -24,16 +24,16 @@ def bought_together(hits: DataFrame, places: int = 5, bulk_basket: int = BULK_BA
     """For each product, those that share the most buyers with it, at least two. Every buyer counts."""
     buyers = Audiences(hits.where(is_action(PURCHASE) & filled("visitor", "product")), bulk_basket)
     columns = ["product", "audience", "other_product"]
-    partners = buyers.pairs().selectExpr(
-        "stack(2, product, audience, other_product, other_product, other_audience, product)", "shared"
-    ).toDF(*columns, "shared")
+    both_ways = "stack(2, product, audience, other_product, other_product, other_audience, product)"
+    partners = buyers.pairs().selectExpr(both_ways, "shared").toDF(*columns, "shared")
     if buyers.bulk_baskets >= MIN_SHARED:
         # A partner that is shared through bulk baskets alone can only place if it is among the best
         # for the product's signature. One more than `places` is kept, as the product may be one of them.
         in_bulk = buyers.bulk_partners(buyers.representatives(["product"], places + 1))
         best = top_per_group(in_bulk, ["signature"], [F.desc("shared"), "other_product"], places + 1)
-        more = skew_join(buyers.products, best, ["signature"]).select(*columns, "shared")
-        partners = partners.unionByName(more).groupBy(*columns).agg(F.max("shared").alias("shared"))
+        more = skew_join(buyers.products, best, ["signature"]).where(F.col("product") != F.col("other_product"))
+        partners = partners.unionByName(more.select(*partners.columns))
+        partners = partners.groupBy(*columns).agg(F.max("shared").alias("shared"))
     return top_per_group(partners, ["product"], [F.desc("shared"), "other_product"], places).select(
         "product",
         "other_product",

@@ -34,12 +34,13 @@ QUALIFY place <= 5
 
 def product_history(view: DataFrame, product: str) -> DataFrame:
     """The hours that a view holds for one product, numbered from the newest. Only the key is read."""
-    return with_global_place(view.where(F.col("product") == product).select(*PRODUCT_HOUR), [F.desc("timestamp_hour")])
+    hours = view.where(F.col("product") == product).select(*PRODUCT_HOUR)
+    return with_global_place(hours, [F.desc("timestamp_hour")]).orderBy("place")
 
 
 def product_history_lookup(spark: SparkSession, data_dir: str, product: str = BEST_SELLER) -> DataFrame:
     """One product's hourly history in the batch view, newest hour first."""
-    return product_history(read_table(spark, data_dir, BATCH_ACTIVITY.name), product).orderBy("place")
+    return product_history(read_table(spark, data_dir, BATCH_ACTIVITY.name), product)
 
 
 PRODUCT_HISTORY_LOOKUP_SQL = f"""

@@ -22,9 +22,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
     return _watcher(spark, files_per_batch).schema(schema).parquet(f"{folder}{separator}{{{name}}}")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all UTF-8 files in a folder, as the column `line`. LF, CRLF and CR all end a line."""
-    return spark.read.text(folder, recursiveFileLookup=True).toDF("line")
+def read_lines(spark: SparkSession, *folders: str) -> DataFrame:
+    """The lines of all UTF-8 files in the folders, as the column `line`. LF, CRLF and CR all end a line."""
+    return spark.read.text(list(folders), recursiveFileLookup=True).toDF("line")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

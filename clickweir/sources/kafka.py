@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,13 @@ class KafkaLog:
     partitions: Mapping[str, int]
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_url(cls, spark: SparkSession, url: str) -> "KafkaLog":
+        """The log at `kafka://HOST:PORT[,...]/TOPIC:PARTITIONS[,...][?OPTION=VALUE&...]`."""
+        parts = urlsplit(url)
+        topics = (entry.split(":") for entry in parts.path.strip("/").split(","))
+        return cls(spark, parts.netloc, {topic: int(count) for topic, count in topics}, dict(parse_qsl(parts.query)))
+
     def source_options(self, start: Offsets | None = None) -> dict[str, str]:
         starts = {
             topic: {str(number): (start or {}).get(topic, {}).get(str(number), _EARLIEST) for number in range(count)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.clock import moment_literal
 from clickweir.operators.ordering import row_in_task
-from clickweir.runtime import scratch_dir, shuffle_width
+from clickweir.runtime import literal_rows, scratch_dir, shuffle_width
 from clickweir.schemas import LOG_PARTITION, LOG_POSITION, MESSAGE
 from clickweir.sources.datasets import table_path
 from clickweir.sources.files import stream_parquet
@@ -54,6 +54,8 @@ class FolderLog:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
+        if not Location(self.spark, self.path).names():
+            return literal_rows(self.spark, [], MESSAGE)
         return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, start: Offsets | None = None) -> DataFrame:
@@ -86,8 +88,6 @@ class FolderLog:
         )
 
     def _ends(self, topic: str) -> Offsets:
-        if not Location(self.spark, self.path).names():
-            return {}
         messages = self.read().where(F.col("topic") == topic)
         return to_offsets(messages.groupBy(*LOG_PARTITION).agg(F.max("log_offset") + 1))
 

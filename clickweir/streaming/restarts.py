@@ -16,12 +16,11 @@ from clickweir.functions.weblog import parse_lines, rejected_lines
 from clickweir.operators.counts import count_actions
 from clickweir.runtime import scratch_dir
 from clickweir.schemas import COUNTS, HOURLY_COUNTS, LOG_PARTITION, PRODUCT_HOUR
-from clickweir.sources.datasets import read_table
+from clickweir.sources.datasets import read_table, table_path
 from clickweir.sources.message_log import MessageLog, recorded_log
 from clickweir.sources.offsets import Offsets, offset_rows, resume_offsets, with_start_offset
 from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.partitioned import ARCHIVE_FOLDERS, PartitionedTable, activity_archive
-from clickweir.storage.paths import Location
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.speed_layer import start_archiving
@@ -46,23 +45,18 @@ def start_offsets(
     return job.pinned("start_offsets", find)
 
 
-def start_counting_from_archive(job: StreamJob, log: MessageLog, archived: DataFrame, totals: KeyedTable) -> None:
+def start_counting_from_archive(
+    job: StreamJob, messages: DataFrame, archive: PartitionedTable, totals: KeyedTable
+) -> None:
     """Keep running counts that begin at the archive's totals, so no serving row falls back to zero.
 
-    The totals enter the aggregation as a second stream. Spark reads it once, in the first batch, and
-    later batches cost no more than without it. Only keys that get new traffic are written.
+    `messages` must start where the archive ends. Its totals enter the aggregation as a second stream,
+    which Spark reads once, in the first batch. Only keys that get new traffic are written.
     """
     seed = job.checkpoint / "archive_totals"
-
-    def recover(path: str) -> None:
-        staged = Location(job.spark, path)
-        count_actions(archived.where(F.col("product").isNotNull())).write.parquet((staged / "counts").path)
-        (staged / "offsets.json").remember(lambda: resume_offsets(archived))
-
-    # Totals and offsets must describe the same rows, so they become visible together.
-    seed.create_once(recover)
-    recovered = job.spark.readStream.schema(HOURLY_COUNTS).parquet((seed / "counts").path)
-    streamed = parse_lines(log.stream((seed / "offsets.json").read_json())).select(
+    seed.create_once(lambda path: count_actions(archive.read()).write.parquet(path))
+    recovered = job.spark.readStream.schema(HOURLY_COUNTS).parquet(seed.path)
+    streamed = parse_lines(messages).select(
         *PRODUCT_HOUR, *(is_action(action).cast("bigint").alias(f"{action}_count") for action in ACTIONS)
     )
     running = (
@@ -74,6 +68,17 @@ def start_counting_from_archive(job: StreamJob, log: MessageLog, archived: DataF
     job.upsert("recovered_totals", running.where("streamed"), totals)
 
 
+def resume_speed_layer(
+    job: StreamJob, log: MessageLog, archive: PartitionedTable, totals: KeyedTable, skip_before: datetime | None = None
+) -> None:
+    """Run the speed layer from its checkpoint or, failing that, from the archive's offsets and totals."""
+    with job:
+        messages = log.stream(start_offsets(job, log, archive, skip_before))
+        # The totals are recovered before archiving starts, so that they cover the same rows as the offsets.
+        start_counting_from_archive(job, messages, archive, totals)
+        start_archiving(job, messages, archive)
+
+
 def speed_layer_resume_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go on archiving from where a copy of the archive ends; count each folder's old and new rows."""
     log = recorded_log(spark, data_dir)
@@ -141,9 +146,9 @@ GROUP BY topic, log_partition, start_offset
 def speed_layer_warm_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover offsets and totals from the archive, stream the rest of the log, and return the keys written."""
     totals = KeyedTable(spark, scratch_dir(spark, "totals"), SPEED_ACTIVITY)
-    archived = read_table(spark, data_dir, "stored_activity")
+    log, archive = recorded_log(spark, data_dir), activity_archive(spark, table_path(data_dir, "stored_activity"))
     with StreamJob.one_off(spark) as job:
-        start_counting_from_archive(job, recorded_log(spark, data_dir), archived, totals)
+        start_counting_from_archive(job, log.stream(start_offsets(job, log, archive)), archive, totals)
     return totals.read()
 
 
