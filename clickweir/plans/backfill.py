@@ -50,7 +50,7 @@ def backfill(
             with cached(_slice_counts(activity.where(in_slice))) as fresh:
                 # The entry is written first: after the upsert, new keys can't be told from old ones.
                 started.remember(lambda: {"slice_start": slice_start, **_summary(fresh, stored.where(in_slice))})
-                counts.upsert(fresh)
+                counts.upsert(fresh, unique=True)
             started.move_to(finished)
         return finished.read_json()
 

@@ -51,8 +51,8 @@ def publish_views(activity: DataFrame, counts: KeyedTable, visitors: KeyedTable)
     Each write is atomic and replaces whole rows, so a rerun completes a run that stopped between them.
     """
     with cached(count_actions_and_visitors(activity.where(F.col("product").isNotNull()))) as totals:
-        counts.upsert(totals)
-        visitors.upsert(totals)
+        counts.upsert(totals, unique=True)
+        visitors.upsert(totals, unique=True)
 
 
 def refresh_hourly_views(
@@ -96,8 +96,8 @@ def run_daily_batch(
         .dropna(subset=list(PRODUCT_DATE))
     )
     with cached(count_actions_and_visitors(dated, PRODUCT_DATE)) as totals:
-        visitors.upsert(totals)
-        counts.upsert(totals)
+        visitors.upsert(totals, unique=True)
+        counts.upsert(totals, unique=True)
         history.append(totals)
     return side_by_side(counts, visitors).select(*PRODUCT_DATE, "unique_visitors", *COUNTS, cart_score())
 

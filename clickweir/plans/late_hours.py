@@ -42,7 +42,7 @@ def late_hours_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the product-hours that late messages have changed, and no others, into a keyed table."""
     corrections = KeyedTable(spark, scratch_dir(spark, CORRECTIONS.name), CORRECTIONS)
     archived = read_table(spark, data_dir, "stored_activity")
-    corrections.upsert(late_hours(archived, read_table(spark, data_dir, "weblog_messages")))
+    corrections.upsert(late_hours(archived, read_table(spark, data_dir, "weblog_messages")), unique=True)
     return corrections.read()
 
 

@@ -41,7 +41,7 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the rejected messages aside in a quarantine table, unchanged, so they can be replayed."""
     quarantine = KeyedTable(spark, scratch_dir(spark, QUARANTINE.name), QUARANTINE)
-    quarantine.upsert(rejected_messages(read_table(spark, data_dir, "weblog_messages")))
+    quarantine.upsert(rejected_messages(read_table(spark, data_dir, "weblog_messages")), unique=True)
     return quarantine.read()
 
 

@@ -46,7 +46,7 @@ def rollup_sketches(sketches: DataFrame) -> DataFrame:
 def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store visitor summaries per product and hour, and estimate all coarser grains from that table."""
     sketches = KeyedTable(spark, scratch_dir(spark, VISITOR_SKETCHES.name), VISITOR_SKETCHES)
-    sketches.upsert(hourly_sketches(read_table(spark, data_dir, "stored_activity")))
+    sketches.upsert(hourly_sketches(read_table(spark, data_dir, "stored_activity")), unique=True)
     return rollup_sketches(sketches.read())
 
 

@@ -1,5 +1,6 @@
 """Declared columns of the records that the jobs exchange. No job infers a schema from files."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -25,6 +26,11 @@ def record(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns of some rows, in its order and types."""
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema))
+
+
 PRODUCT_HOUR = ("product", "timestamp_hour")
 LOG_PARTITION = ("topic", "log_partition")
 LOG_POSITION = (*LOG_PARTITION, "log_offset")

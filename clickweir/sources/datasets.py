@@ -45,7 +45,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def copy_of_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTable:
     """A writable copy of one of the data set's serving views. The data set itself is never changed."""
     table = KeyedTable(spark, scratch_dir(spark, spec.name), spec)
-    table.upsert(read_table(spark, data_dir, spec.name))
+    table.upsert(read_table(spark, data_dir, spec.name), unique=True)
     return table
 
 

@@ -53,7 +53,7 @@ def with_brand(hits: DataFrame, product_lines: DataFrame) -> DataFrame:
 def product_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product master file into a keyed table of products with brand and name."""
     products = KeyedTable(spark, scratch_dir(spark, "products"), PRODUCTS)
-    products.replace_all(product_master(read_table(spark, data_dir, "product_lines")))
+    products.replace_all(product_master(read_table(spark, data_dir, "product_lines")), unique=True)
     return products.read()
 
 

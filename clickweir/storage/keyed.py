@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from clickweir.runtime import literal_rows
-from clickweir.schemas import TEXT
+from clickweir.schemas import TEXT, conform
 from clickweir.storage.paths import Location
 
 MERGE_EVERY = 16
@@ -71,12 +71,13 @@ class KeyedTable:
         """The current rows. Filters on key columns reach the Parquet scan."""
         return self._read(self._live())
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Insert rows, replacing those with the same key. Repeating a write changes nothing.
 
-        A null key fails the whole write and leaves the table as it was.
+        A null key fails the whole write and leaves the table as it was. `unique` vouches that no two
+        rows share a key, as in the result of an aggregation by it; the write then needs no shuffle.
         """
-        number = self._commit(rows, replace_all=False)
+        number = self._commit(rows, unique, replace_all=False)
         # Writes are merged in tiers of 16, 256, ..., so a row is rewritten a logarithmic number of times.
         span = 1
         while number % (span * MERGE_EVERY) == 0:
@@ -84,9 +85,9 @@ class KeyedTable:
         if span > 1:
             self._merge([commit for commit in self._live() if number - span < commit.last <= number])
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Make these rows the whole content of the table."""
-        self._commit(rows, replace_all=True)
+        self._commit(rows, unique, replace_all=True)
 
     def compact(self) -> None:
         """Merge all writes into one, after which a read is a plain scan."""
@@ -123,9 +124,10 @@ class KeyedTable:
         winners = [F.max_by(name, precedence).alias(name) for name in spec.values]
         return rows.groupBy(*spec.key).agg(*winners).select(*spec.schema.names)
 
-    def _commit(self, rows: DataFrame, replace_all: bool) -> int:
+    def _commit(self, rows: DataFrame, unique: bool, replace_all: bool) -> int:
+        rows = conform(rows, self.spec.schema)
         # Rows of one write that share a key are settled by their content, so a retry picks the same one.
-        staged = self._stage(self._winners(self._conform(rows), F.xxhash64(*self.spec.values)))
+        staged = self._stage(rows if unique else self._winners(rows, F.xxhash64(*self.spec.values)))
         with self._numbering:
             number = 1 + max((commit.last for commit in self._commits()), default=0)
             staged.move_to(self.location / _Commit(1 if replace_all else number, number).folder)
@@ -136,9 +138,6 @@ class KeyedTable:
             merged = _Commit(commits[0].first, commits[-1].last)
             self._stage(self._read(commits)).move_to(self.location / merged.folder)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
-
     def _stage(self, rows: DataFrame) -> Location:
         spec = self.spec
         keys = {name: F.coalesce(name, F.raise_error(f"null {name} in the key of {spec.name}")) for name in spec.key}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.runtime import literal_rows, settings
-from clickweir.schemas import ACTIVITY, LOG_PARTITION, TEXT
+from clickweir.schemas import ACTIVITY, LOG_PARTITION, TEXT, conform
 from clickweir.storage.paths import Location
 
 ARCHIVE_FOLDERS = (*LOG_PARTITION, "timestamp_hour")
@@ -88,8 +88,7 @@ class PartitionedTable:
             self._apply(write_id)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return typed.hint("rebalance", *self.partition_by)
+        return conform(rows, self.schema).hint("rebalance", *self.partition_by)
 
     def _commit(self, staged: "PartitionedTable", write_id: str | None) -> None:
         write_id = write_id or uuid.uuid4().hex

@@ -117,7 +117,7 @@ def start_wall_clock_snapshots(
         previous = table.read()
         if previous.where(F.col("write_id") == write_id).isEmpty():
             snapshot = next_snapshot(previous, activity, clock(), timeout)
-            table.replace_all(snapshot.withColumn("write_id", F.lit(write_id)))
+            table.replace_all(snapshot.withColumn("write_id", F.lit(write_id)), unique=True)
 
     # Spark skips a trigger that has no input. A tick per second, which the parser drops, keeps them coming.
     ticks = job.spark.readStream.format("rate").load(numPartitions=1).select(F.lit("").alias("line"))

@@ -60,11 +60,11 @@ class StreamJob:
         return (self.checkpoint / f"{name}.json").remember(compute)
 
     def upsert(self, name: str, changes: DataFrame, table: KeyedTable) -> None:
-        """After each batch, write the rows of an aggregation that changed.
+        """After each batch, write the changed rows of an aggregation by the table's key.
 
         They hold totals and not increments, so a retried batch writes the same rows again.
         """
-        self.for_each_batch(name, changes, lambda batch, _: table.upsert(batch))
+        self.for_each_batch(name, changes, lambda batch, _: table.upsert(batch, unique=True))
 
     def for_each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
         """Call `handle` with each batch and an id that only a retry of that same batch repeats."""

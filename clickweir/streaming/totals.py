@@ -57,7 +57,7 @@ def start_exposure_snapshots(
     """
 
     def publish(changed: DataFrame, _: str) -> None:
-        table.upsert(changed)
+        table.upsert(changed, unique=True)
         if on_snapshot:
             on_snapshot(table.read())
 
@@ -88,10 +88,10 @@ def start_totals_log(job: StreamJob, messages: DataFrame, log: KeyedTable) -> No
     both_levels = F.explode(F.array(batch_time_after(F.col("arrived_at")), F.lit(None)))
     activity = parse_lines(messages).withColumn("batch_time", both_levels)
     counts = count_actions(activity.withWatermark("batch_time", interval_text(ARRIVAL_DISORDER)), TOTALS_LOG.key)
-    job.for_each_batch("totals_log", counts, lambda changed, _: log.upsert(_totals_after_intervals(changed)))
+    job.for_each_batch("totals_log", counts, lambda changed, _: log.upsert(_after_intervals(changed), unique=True))
 
 
-def _totals_after_intervals(changed: DataFrame) -> DataFrame:
+def _after_intervals(changed: DataFrame) -> DataFrame:
     overall = F.col("batch_time").isNull()
     overall_and_later = (
         Window.partitionBy(*PRODUCT_HOUR)
