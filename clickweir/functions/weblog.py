@@ -68,7 +68,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _split(lines: DataFrame) -> DataFrame:
-    fields = F.split(F.rtrim("line", F.lit("\t")), "\t")
+    # Trimming decodes the whole line and costs as much as splitting it, so it is done only where needed.
+    line = F.col("line")
+    fields = F.split(F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line), "\t")
     return lines.withColumn("_fields", _once(fields)).withColumn("ts_ms", _once(to_int64(F.get("_fields", 0))))
 
 

@@ -2,14 +2,24 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickweir.storage.paths import Location
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 4
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -54,16 +64,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/clickweir-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into a table in the shared folder, and continue from that table.
 
-    The table outlives any executor. Unlike a checkpoint it also gives the planner a true size,
-    which keeps the join strategies of iterative jobs sound.
+    The table outlives any executor and is removed when the application ends. Unlike a checkpoint it
+    also gives the planner a true size, which keeps the join strategies of iterative jobs sound.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Location(spark, scratch_dir(spark, label))
+    rows.write.partitionBy(*partition_by).parquet(folder.path, mode="errorifexists")
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
@@ -76,6 +87,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
+    """Run independent Spark jobs side by side, so that one's last tasks don't leave the cluster idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each job is wrapped separately, so that each gets its own copy of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        try:
+            return [job.result() for job in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a result that is small by design, and fail rather than truncate if it is not."""
     fetched = rows.limit(limit + 1).collect()

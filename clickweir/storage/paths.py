@@ -1,96 +1,131 @@
 """Paths on any file system that Spark can write to."""
 
-import copy
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+class _FileSystem:
+    """A Hadoop file system in the JVM. Every call there is a round trip, so the handles are looked up once."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        apache = spark._jvm.org.apache
+        self.path = apache.hadoop.fs.Path
+        self.java = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._paths_of = apache.hadoop.fs.FileUtil.stat2Paths
+        self._join = apache.commons.lang3.StringUtils.join
+
+    def names(self, folder: Any) -> list[str]:
+        """The entries of a folder, fetched as one text instead of one by one."""
+        listing = self._join(self._paths_of(self.java.listStatus(folder)), "\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system: _FileSystem | None = None):
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._java_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._java().getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _java(self):
-        return self._java_path(self.path)
+        self._system = system or _FileSystem(spark, self.path)
 
     def __truediv__(self, name: str) -> "Location":
-        return self._at(f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self._system)
 
-    def _at(self, path: str) -> "Location":
-        other = copy.copy(self)
-        other.path = path
-        return other
+    @cached_property
+    def _java(self) -> Any:
+        return self._system.path(self.path)
 
     @property
     def parent(self) -> "Location":
-        return self._at(self._system.makeQualified(self._java()).getParent().toString())
+        return Location(self.spark, self._system.java.makeQualified(self._java).getParent().toString(), self._system)
 
     def exists(self) -> bool:
-        return self._system.exists(self._java())
+        return self._system.java.exists(self._java)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.java.getContentSummary(self._java).getLength() if self.exists() else 0
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, less those that Spark hides. A missing folder has none."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._java()))
+        names = self._system.names(self._java) if self.exists() else []
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def descendants(self, levels: int) -> Iterator[str]:
+        """The relative paths of the entries that lie exactly `levels` below this folder."""
+        for name in self.names():
+            if levels == 1:
+                yield name
+            else:
+                yield from (f"{name}/{rest}" for rest in (self / name).descendants(levels - 1))
+
+    def rename(self, target: "Location") -> None:
+        """Rename to a path that is known to be free and whose parent exists."""
+        if not self._system.java.rename(self._java, target._java):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def move_to(self, target: "Location") -> None:
-        """Rename to a path that is not taken, creating its parents."""
-        destination = target._java()
-        if self._system.exists(destination):
+        """Rename to a path that must not be taken, creating its parents."""
+        if target.exists():
             raise FileExistsError(target.path)
-        self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._java(), destination):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
+        self._system.java.mkdirs(target._java.getParent())
+        self.rename(target)
 
     def merge_into(self, target: "Location", levels: int) -> None:
-        """Move the files that lie `levels` folders deep to the same places under the target.
+        """Move uniquely named files that lie `levels` folders deep to the same places in an existing folder.
 
         A folder that the target lacks moves in one rename. A stopped merge can simply be repeated.
         """
         for name in self.names():
-            if levels and (target / name).exists():
-                (self / name).merge_into(target / name, levels - 1)
+            source, destination = self / name, target / name
+            if levels and destination.exists():
+                source.merge_into(destination, levels - 1)
             else:
-                (self / name).move_to(target / name)
+                source.rename(destination)
 
     def staging(self) -> "Location":
         """A new path inside this folder that no reader of the folder sees."""
         return self / "_staging" / uuid.uuid4().hex
 
-    def create_once(self, write: Callable[[str], None]) -> None:
+    def create_once(self, write: Callable[["Location"], None]) -> None:
         """Unless this path exists, have `write` fill a hidden one and rename that into place."""
         if not self.exists():
             staged = self.parent.staging()
-            write(staged.path)
+            write(staged)
             staged.move_to(self)
 
     def read_json(self) -> Any:
-        stream = self._system.open(self._java())
+        stream = self._system.java.open(self._java)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def remember(self, compute: Callable[[], Any]) -> Any:
-        """The JSON value in this file. The first call computes and stores it; later ones only read."""
-        self.create_once(lambda path: self._at(path)._write(json.dumps(compute()).encode()))
-        return self.read_json()
-
-    def _write(self, content: bytes) -> None:
-        stream = self._system.create(self._java(), False)
+    def write_json(self, value: Any) -> None:
+        """Create this file. Where it may be read at any moment, use `remember`, which is atomic."""
+        stream = self._system.java.create(self._java, False)
         try:
-            stream.write(content)
+            stream.write(json.dumps(value).encode())
         finally:
             stream.close()
 
+    def remember(self, compute: Callable[[], Any]) -> Any:
+        """The JSON value in this file. The first call computes and stores it; later ones only read."""
+        self.create_once(lambda staged: staged.write_json(compute()))
+        return self.read_json()
+
     def set_modified(self, epoch_ms: int) -> None:
-        self._system.setTimes(self._java(), epoch_ms, -1)
+        self._system.java.setTimes(self._java, epoch_ms, -1)
+
+    def discard(self) -> None:
+        """Remove a folder. Only for one that the caller itself has written in this run."""
+        self._system.java.delete(self._java, True)
+
+    def discard_at_exit(self) -> None:
+        """Like `discard`, when the application ends."""
+        self._system.java.deleteOnExit(self._java)
