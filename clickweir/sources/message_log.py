@@ -70,7 +70,7 @@ class FolderLog:
         Each task feeds one partition of the topic. One publisher may write to a topic at a time.
         """
         folder = Location(self.spark, self.path) / f"lines-{quote(f'{topic}/{publication}', safe='')}"
-        folder.create_once(lambda path: self._as_messages(lines, topic).write.parquet(path))
+        folder.create_once(lambda new: self._as_messages(lines, topic).write.parquet(new.path))
 
     def _as_messages(self, lines: DataFrame, topic: str) -> DataFrame:
         numbered = lines.coalesce(self.spark.sparkContext.defaultParallelism).select(

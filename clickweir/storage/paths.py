@@ -16,13 +16,6 @@ class _FileSystem:
         apache = spark._jvm.org.apache
         self.path = apache.hadoop.fs.Path
         self.java = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._paths_of = apache.hadoop.fs.FileUtil.stat2Paths
-        self._join = apache.commons.lang3.StringUtils.join
-
-    def names(self, folder: Any) -> list[str]:
-        """The entries of a folder, fetched as one text instead of one by one."""
-        listing = self._join(self._paths_of(self.java.listStatus(folder)), "\0")
-        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 class Location:
@@ -53,7 +46,8 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, less those that Spark hides. A missing folder has none."""
-        names = self._system.names(self._java) if self.exists() else []
+        entries = self._system.java.listStatus(self._java) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def descendants(self, levels: int) -> Iterator[str]:

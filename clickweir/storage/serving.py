@@ -32,9 +32,7 @@ class ServingSchema:
     def recreate(self) -> "ServingSchema":
         """Drop the schema if it exists, then create it with empty tables."""
         declarations = {spec.name: {"schema": spec.schema.jsonValue(), "key": spec.key} for spec in TABLES}
-        self._folder(self._generation() + 1).create_once(
-            lambda path: (Location(self.spark, path) / "tables.json").remember(lambda: declarations)
-        )
+        self._folder(self._generation() + 1).create_once(lambda new: (new / "tables.json").write_json(declarations))
         return self
 
     def create_if_missing(self) -> "ServingSchema":

@@ -54,7 +54,7 @@ def start_counting_from_archive(
     which Spark reads once, in the first batch. Only keys that get new traffic are written.
     """
     seed = job.checkpoint / "archive_totals"
-    seed.create_once(lambda path: count_actions(archive.read()).write.parquet(path))
+    seed.create_once(lambda new: count_actions(archive.read()).write.parquet(new.path))
     recovered = job.spark.readStream.schema(HOURLY_COUNTS).parquet(seed.path)
     streamed = parse_lines(messages).select(
         *PRODUCT_HOUR, *(is_action(action).cast("bigint").alias(f"{action}_count") for action in ACTIONS)

@@ -134,7 +134,7 @@ class Crash(Exception):
 
 def crash_at_rename(monkeypatch, number):
     """Make the rename with this number, from 1, fail once."""
-    rename, calls = Location.move_to, []
+    rename, calls = Location.rename, []
 
     def failing(self, target):
         calls.append(target)
@@ -142,7 +142,7 @@ def crash_at_rename(monkeypatch, number):
             raise Crash
         rename(self, target)
 
-    monkeypatch.setattr(Location, "move_to", failing)
+    monkeypatch.setattr(Location, "rename", failing)
 
 
 def eventually(condition, seconds=60):
