@@ -15,6 +15,7 @@ from clickweir.functions.numbers import to_int64
 from clickweir.schemas import HIT_FIELDS
 
 FIELD_COUNT = 1 + len(HIT_FIELDS)
+LINE_END = r"\r\n|\r|\n"
 
 # How older consumers named the fields: they took the visitor for the page and the page for the visitor.
 LEGACY_FIELDS = ("referrer", "action", "prev_page", "page", "visitor", "product")
@@ -53,6 +54,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = HIT_FIELDS) -> DataFra
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The rows that `parse_lines` drops, each with its `field_count` and `reason`."""
+    return with_rejection_reason(lines).where(F.col("reason").isNotNull())
+
+
+def with_rejection_reason(lines: DataFrame) -> DataFrame:
+    """Add each line's `field_count` and the `reason` why it is invalid, which is null for a valid one."""
     field_count = F.array_size("_fields")
     reason = (
         F.when(F.col("line").isNull(), "null_line")
@@ -60,11 +66,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .when(field_count > FIELD_COUNT, "too_many_fields")
         .when(F.col("ts_ms").isNull(), "bad_timestamp")
     )
-    return (
-        _split(lines)
-        .select(*lines.columns, field_count.alias("field_count"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return _split(lines).select(*lines.columns, field_count.alias("field_count"), reason.alias("reason"))
 
 
 def _split(lines: DataFrame) -> DataFrame:

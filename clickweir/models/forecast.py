@@ -68,6 +68,8 @@ def forecast_views(hits: DataFrame, day: datetime) -> DataFrame:
     )
 
 
-def hourly_view_forecast(spark: SparkSession, data_dir: str, day: datetime = HITS_AS_OF - timedelta(days=1)) -> DataFrame:
+def hourly_view_forecast(
+    spark: SparkSession, data_dir: str, day: datetime = HITS_AS_OF - timedelta(days=1)
+) -> DataFrame:
     """Each product's forecast page views for every hour of the hits' last day, beside the actual ones."""
     return forecast_views(read_table(spark, data_dir, "site_hits"), day)

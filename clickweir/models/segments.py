@@ -1,11 +1,13 @@
 """Segments of visitors who browse and buy alike."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.models.profiles import training_points, visitor_profiles, with_features
-from clickweir.runtime import cached, materialize
+from clickweir.runtime import cached, in_parallel, materialize
 from clickweir.sources.datasets import read_table
 
 
@@ -14,9 +16,10 @@ def segment_visitors(hits: DataFrame, segments: int = 5, attempts: int = 3) -> D
     profiles = materialize(visitor_profiles(hits), "profiles")
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="weight", predictionCol="segment", solver="row", maxIter=100, tol=1e-3)
+    options = {"k": segments, "weightCol": "weight", "predictionCol": "segment", "maxIter": 100, "tol": 1e-3}
     with cached(training_points(profiles)) as points:
-        models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
+        fits = (partial(KMeans(seed=seed, solver="row", **options).fit, points) for seed in range(attempts))
+        models = in_parallel(hits.sparkSession, *fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(with_features(profiles)).drop("features")
 

@@ -35,5 +35,6 @@ def distinct_hits(hits: DataFrame, *columns: str) -> DataFrame:
 def at_all_grains(rows: DataFrame, subject: str, *aggregates: Column) -> DataFrame:
     """Aggregate by a subject and `activity_date`, by each alone and over all rows; `grain` says which."""
     names = F.lit([f"{subject}_day", subject, "day", "all"])
-    totals = rows.cube(subject, "activity_date").agg(F.get(names, F.grouping_id().cast("int")).alias("grain"), *aggregates)
+    grain = F.get(names, F.grouping_id().cast("int")).alias("grain")
+    totals = rows.cube(subject, "activity_date").agg(grain, *aggregates)
     return totals.select("grain", *(name for name in totals.columns if name != "grain"))

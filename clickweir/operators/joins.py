@@ -1,5 +1,6 @@
 """Joins in which no hot key ends up in one task, and nothing is broadcast unmeasured."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ HOT_ROWS = 20_000
 HOT_PAIRS = 250_000
 MAX_HOT_KEYS = 4096
 _PROBE_FRACTION = 0.01
+_BLIND_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -27,19 +29,24 @@ class HotKeys:
         return bool(self.hashes)
 
     def match(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        """Whether a row has one of these keys."""
+        if not self.hashes:
+            return F.lit(False)
+        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hashes))})")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
-    """Find the most frequent keys. Any other has few rows, or under 1/4096 of them."""
-    probe = rows.select(*on).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    return _heaviest(counts, on, F.col("count") / _PROBE_FRACTION, HOT_ROWS)
+    """Find the keys that would fill a quarter of a task or more, unless they have few rows even so."""
+    probe = rows.select(F.xxhash64(*on).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
+    return _heaviest(probe.withColumn("weight", F.lit(1 / _PROBE_FRACTION)), on, HOT_ROWS)
 
 
-def _heaviest(keys: DataFrame, on: Sequence[str], weight: Column, threshold: int) -> HotKeys:
-    heaviest = keys.where(weight >= threshold).orderBy(weight.desc()).limit(MAX_HOT_KEYS)
-    return HotKeys(tuple(on), tuple(row.key_hash for row in heaviest.collect()))
+def _heaviest(weighted: DataFrame, on: Sequence[str], least: int) -> HotKeys:
+    """The keys with the most `weight`. Any other has less than `least`, or a small share of the total."""
+    totals = weighted.rollup("key_hash").agg(F.sum("weight").alias("total")).where(F.col("total") >= least)
+    weights = dict(totals.orderBy(F.desc("total")).limit(1 + MAX_HOT_KEYS).collect())
+    quarter_task = weights.pop(None, 0) / shuffle_width(weighted.sparkSession) / 4
+    return HotKeys(tuple(on), tuple(key_hash for key_hash, weight in weights.items() if weight >= quarter_task))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -54,11 +61,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts to a table that is usually small: by broadcast if it is, else as in `skew_join`."""
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", typical: DataFrame | None = None
+) -> DataFrame:
+    """Join facts to a table that is usually small: by broadcast if it is, else as in `skew_join`.
+
+    For a stream of facts, `typical` can give earlier rows that show which keys are hot.
+    """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return skew_join(facts, lookup, on, how)
+    return skew_join(facts, lookup, on, how, hot=None if typical is None else hot_keys(typical, on))
 
 
 def skew_join(
@@ -67,37 +79,45 @@ def skew_join(
     """Join facts to a table of any size with few rows per key. `how` is inner or a kind of left join.
 
     The facts of a hot key are spread over all tasks and its lookup rows are copied to each. A stream
-    cannot be probed, so all its keys count as hot. The salt is the number of the task that holds a
-    row: that separates identical rows too, and a recomputed task salts its rows as before.
+    cannot be probed, so without `hot` all its keys count as hot. The salt is the number of the task
+    that holds a row: that separates identical rows too, and a recomputed task salts its rows as before.
     """
     salts = shuffle_width(facts.sparkSession)
-    if facts.isStreaming:
-        is_hot, salts = F.lit(True), min(salts, 32)
+    if hot is None and facts.isStreaming:
+        is_hot, salts = F.lit(True), min(salts, _BLIND_SALTS)
     else:
         hot = hot_keys(facts, on) if hot is None else hot
         if not hot:
             return facts.join(lookup, list(on), how)
         is_hot = hot.match()
-    salted = _salt(facts, is_hot, F.spark_partition_id(), salts)
-    return salted.join(_replicate(lookup, is_hot, salts), [*on, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", _one_salt(is_hot, F.spark_partition_id(), salts))
+    return salted.join(lookup.withColumn("_salt", _every_salt(is_hot, salts)), [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join that splits keys by the rows they produce, which adaptive execution cannot see."""
+    """An inner join that splits keys by the rows they produce, which adaptive execution cannot see.
+
+    A hot key's pairs are cut into a square of tiles, so it is spread whichever of its sides is large.
+    """
 
     def sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.count("*").cast("double").alias(name))
 
     both = sizes(left, "left_rows").join(sizes(right, "right_rows"), "key_hash")
-    is_hot = _heaviest(both, on, F.col("left_rows") * F.col("right_rows"), HOT_PAIRS).match()
-    salts = shuffle_width(left.sparkSession)
-    spread = _salt(left, is_hot, F.xxhash64(*left.columns), 4 * salts).repartition(salts, *on, "_salt")
-    return spread.join(_replicate(right, is_hot, 4 * salts), [*on, "_salt"]).drop("_salt")
+    is_hot = _heaviest(both.withColumn("weight", F.col("left_rows") * F.col("right_rows")), on, HOT_PAIRS).match()
+    tasks = shuffle_width(left.sparkSession)
+    side, tile = math.ceil(math.sqrt(4 * tasks)), [*on, "_across", "_down"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, _one_salt(is_hot, F.xxhash64(*rows.columns), side))
+        return placed.withColumn(other, _every_salt(is_hot, side)).repartition(tasks, *tile)
+
+    return tiled(left, "_across", "_down").join(tiled(right, "_down", "_across"), tile).drop("_across", "_down")
 
 
-def _salt(rows: DataFrame, is_hot: Column, spread: Column, salts: int) -> DataFrame:
-    return rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0).cast("int"))
+def _one_salt(is_hot: Column, spread: Column, salts: int) -> Column:
+    return F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0).cast("int")
 
 
-def _replicate(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+def _every_salt(is_hot: Column, salts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

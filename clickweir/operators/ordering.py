@@ -11,12 +11,13 @@ from clickweir.operators.joins import HotKeys
 from clickweir.runtime import literal_rows, materialize
 from clickweir.schemas import BIGINT, INT, record
 
+MAX_TASK_ROWS = 2**33
 _MEDIAN_BLOCK = 2**16
 
 
 def row_in_task() -> Column:
     """A row's position in its task, from 0: the low 33 bits of Spark's increasing id."""
-    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return F.monotonically_increasing_id().bitwiseAND(MAX_TASK_ROWS - 1)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

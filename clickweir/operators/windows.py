@@ -19,13 +19,14 @@ def group_into_sessions(slots: DataFrame, key: Sequence[str], first: Column, las
     """Group each key's slots into sessions, which end at a pause longer than `gap`.
 
     `first` and `last` are a slot's least and greatest time. A slot must be no longer than the gap,
-    so that no session ends inside one.
+    so that no session ends inside one. It may come in several parts, which then overlap.
     """
     in_time = Window.partitionBy(*key).orderBy(first)
-    continues = saturating_subtract(first, F.lag(last).over(in_time)) <= gap
+    reached = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = saturating_subtract(first, reached) <= gap
     return (
         slots.withColumn("_opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session", F.sum("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("session", F.sum("_opens").over(in_time))
         .groupBy(*key, "session")
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.functions.hits import sums
 from clickweir.functions.numbers import floor_div, non_negative_difference, saturating_subtract, to_int64
 from clickweir.functions.sql import int64_sql
 from clickweir.operators.joins import lookup_join
@@ -10,17 +11,16 @@ from clickweir.operators.ordering import with_max_before
 from clickweir.runtime import materialize, scratch_dir
 from clickweir.schemas import ACTIVITY, LOG_PARTITION
 from clickweir.sources.datasets import read_table
-from clickweir.sources.offsets import resume_offsets
 from clickweir.storage.partitioned import ARCHIVE_FOLDERS, PartitionedTable, activity_archive
 
 BATCH = (*LOG_PARTITION, "first", "until")
 
 _OFFSETS_PER_BLOCK = 2**14
 
-_NUMBERED_SQL = f"""(
+RANGED_ACTIVITY_SQL = f"""(
     SELECT *, {int64_sql("from_offset")} AS low, {int64_sql("until_offset")} AS high FROM stored_activity)"""
 _BATCHES_SQL = f"""(
-    SELECT topic, log_partition, low, high, count(*) AS row_count FROM {_NUMBERED_SQL}
+    SELECT topic, log_partition, low, high, count(*) AS row_count FROM {RANGED_ACTIVITY_SQL}
     WHERE low IS NOT NULL AND high IS NOT NULL GROUP BY ALL)"""
 
 
@@ -28,15 +28,21 @@ class OffsetsChangedError(RuntimeError):
     """A rewritten archive would make the speed layer resume at other offsets."""
 
 
-def _with_range(activity: DataFrame) -> DataFrame:
+def with_range(activity: DataFrame) -> DataFrame:
+    """Add the offset range of each row's batch as the numbers `first` and `until`, null where unreadable."""
     return activity.withColumns({"first": to_int64(F.col("from_offset")), "until": to_int64(F.col("until_offset"))})
 
 
-def _batches(activity: DataFrame, same_start: Column) -> DataFrame:
-    """One row per batch, with the offset up to which the batches before it have `covered` its partition."""
-    batches = _with_range(activity).groupBy(*BATCH).agg(F.count("*").alias("row_count")).dropna()
+def _row_counts(activity: DataFrame, *also_by: str) -> DataFrame:
+    """Count the rows of each batch, in the one pass over the archive that judging the batches takes."""
+    counts = with_range(activity).groupBy(*BATCH, *also_by).agg(F.count("*").alias("row_count"))
+    return materialize(counts, "batches")
+
+
+def _with_coverage(batches: DataFrame, same_start: Column) -> DataFrame:
+    """The readable batches, each with the offset up to which those before it have `covered` its partition."""
     block = floor_div(F.col("first"), _OFFSETS_PER_BLOCK)
-    return with_max_before(batches, "covered", F.col("until"), LOG_PARTITION, ["first", same_start], block)
+    return with_max_before(batches.dropna(), "covered", F.col("until"), LOG_PARTITION, ["first", same_start], block)
 
 
 def _surplus_rows() -> Column:
@@ -48,7 +54,7 @@ def audit_offsets(activity: DataFrame) -> DataFrame:
     first, until = F.col("first"), F.col("until")
     covered = F.coalesce("covered", "first")
     return (
-        _batches(activity, same_start=until.asc())
+        _with_coverage(_row_counts(activity), same_start=until.asc())
         .select(
             *LOG_PARTITION,
             first.alias("from_offset"),
@@ -84,36 +90,41 @@ def remove_replays(activity: DataFrame, cleaned: PartitionedTable) -> DataFrame:
     Rows have no id, and equal rows can be different hits. So only the offsets are taken as proof: a
     batch goes if another one contains its range, and loses its copies if it has more rows than offsets.
     """
-    # With the widest batch first among those of one start, any batch that contains another comes before it.
-    flawed = (
-        _batches(activity, same_start=F.desc("until"))
-        .withColumn("flaw", F.when(F.col("covered") >= F.col("until"), "superseded").when(_surplus_rows() > 0, "repeated"))
-        .where(F.col("flaw").isNotNull())
-        .select(*BATCH, "flaw")
-    )
-    judged = lookup_join(_with_range(activity), materialize(flawed, "flawed-batches"), BATCH, "left")
+    stored = _row_counts(activity, "timestamp_hour")
+    flawed = materialize(_flawed_batches(stored.groupBy(*BATCH).agg(*sums("row_count"))), "flawed-batches")
+    judged = lookup_join(with_range(activity), flawed, BATCH, "left")
     sound = judged.where(F.col("flaw").isNull()).select(*ACTIVITY.names)
     thinned = judged.where(F.col("flaw") == "repeated").select(*ACTIVITY.names).distinct()
     cleaned.append(sound.unionByName(thinned), write_id="replay-cleanup")
 
-    kept = cleaned.read()
-    if resume_offsets(kept) != resume_offsets(activity):
-        raise OffsetsChangedError(f"{cleaned.location.path} does not end where the archive ends")
-    before = judged.groupBy(*ARCHIVE_FOLDERS).agg(
-        F.count("*").alias("row_count"), F.count_if(F.col("flaw") == "superseded").alias("superseded_rows")
+    superseded = F.when(F.col("flaw") == "superseded", F.col("row_count")).alias("superseded_rows")
+    before = stored.join(flawed, list(BATCH), "left").select(*ARCHIVE_FOLDERS, "row_count", superseded, "until")
+    after = with_range(cleaned.read()).selectExpr(*ARCHIVE_FOLDERS, "1 AS kept_rows", "until AS kept_until")
+    folders = (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy(*ARCHIVE_FOLDERS)
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "kept_rows", "superseded_rows")),
+            *(F.max(name).alias(name) for name in ("until", "kept_until")),
+        )
     )
-    after = kept.groupBy(*ARCHIVE_FOLDERS).agg(F.count("*").alias("kept_rows"))
+    folders = materialize(folders, "cleanup-report")
+    ends = folders.groupBy(*LOG_PARTITION).agg(F.max("until").eqNullSafe(F.max("kept_until")).alias("unchanged"))
+    if moved := ends.where(~F.col("unchanged")).first():
+        raise OffsetsChangedError(f"{cleaned.location.path} does not end where the archive ends: {moved}")
     repeated = F.col("row_count") - F.col("kept_rows") - F.col("superseded_rows")
-    return (
-        before.join(after, list(ARCHIVE_FOLDERS), "left")
-        .fillna(0, ["kept_rows"])
-        .select(*ARCHIVE_FOLDERS, "kept_rows", "superseded_rows", repeated.alias("repeated_rows"))
-    )
+    return folders.select(*ARCHIVE_FOLDERS, "kept_rows", "superseded_rows", repeated.alias("repeated_rows"))
+
+
+def _flawed_batches(batches: DataFrame) -> DataFrame:
+    flaw = F.when(F.col("covered") >= F.col("until"), "superseded").when(_surplus_rows() > 0, "repeated")
+    # With the widest batch first among those of one start, any batch that contains another comes before it.
+    return _with_coverage(batches, same_start=F.desc("until")).select(*BATCH, flaw.alias("flaw")).dropna()
 
 
 def archive_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive without replayed batches, and report each folder's kept and removed rows."""
-    cleaned = activity_archive(spark, scratch_dir(spark, "archive"))
+    cleaned = activity_archive(spark, scratch_dir(spark, "archive"), partitioned=False)
     return remove_replays(read_table(spark, data_dir, "stored_activity"), cleaned)
 
 
@@ -125,7 +136,7 @@ judged AS (
            OR high <= max(high) OVER (PARTITION BY topic, log_partition ORDER BY low
                                       RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS superseded
     FROM batches),
-distinct_rows AS (SELECT *, count(*) AS copies FROM {_NUMBERED_SQL} GROUP BY ALL)
+distinct_rows AS (SELECT *, count(*) AS copies FROM {RANGED_ACTIVITY_SQL} GROUP BY ALL)
 SELECT topic, log_partition, timestamp_hour,
        sum(CASE WHEN superseded THEN 0 WHEN overfull THEN 1 ELSE copies END)::BIGINT AS kept_rows,
        sum(CASE WHEN superseded THEN copies ELSE 0 END)::BIGINT AS superseded_rows,

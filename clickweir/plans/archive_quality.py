@@ -89,7 +89,7 @@ def repair_archive(activity: DataFrame, repaired: PartitionedTable) -> DataFrame
 
 def archive_legacy_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the rows in which an older consumer swapped visitor and page and kept the line feed."""
-    repaired = activity_archive(spark, scratch_dir(spark, "archive"))
+    repaired = activity_archive(spark, scratch_dir(spark, "archive"), partitioned=False)
     return repair_archive(read_table(spark, data_dir, "stored_activity"), repaired)
 
 

@@ -1,19 +1,22 @@
 """Catching up on missed batch runs, one slice of time after another, with a ledger of what is done."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
+from itertools import batched
+from operator import or_
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import LOOK_BACK, epoch_ms, millis
-from clickweir.functions.hits import action_counts
+from clickweir.functions.hits import action_counts, sums
 from clickweir.functions.sql import ACTION_COUNTS_SQL
-from clickweir.runtime import cached, literal_rows, scratch_dir
+from clickweir.runtime import CONCURRENT_JOBS, collect_bounded, in_parallel, literal_rows, materialize, scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, record
 from clickweir.sources.datasets import copy_of_table, read_table
-from clickweir.storage.keyed import KeyedTable
+from clickweir.storage.keyed import Table
 from clickweir.storage.paths import Location
 from clickweir.storage.serving import BATCH_ACTIVITY
 
@@ -22,57 +25,84 @@ LEDGER_ENTRY = record(slice_start=BIGINT, rows_read=BIGINT, keys_inserted=BIGINT
 MISSED_FROM = datetime(2023, 2, 26, tzinfo=UTC)
 MISSED_UNTIL = datetime(2023, 3, 1, 6, tzinfo=UTC)
 
+SLICES_PER_PASS = 16
+
+
+class _Slice(NamedTuple):
+    """A span of epoch milliseconds, its end excluded, and its two possible entries in the ledger."""
+
+    start: int
+    end: int
+    ledger: Location
+
+    @property
+    def started(self) -> Location:
+        return self.ledger / "started" / f"{self.start}_{self.end}.json"
+
+    @property
+    def finished(self) -> Location:
+        return self.ledger / "finished" / self.started.name
+
 
 def backfill(
     activity: DataFrame,
-    counts: KeyedTable,
+    counts: Table,
     ledger_dir: str,
     start: datetime,
     end: datetime,
     slice_length: timedelta = LOOK_BACK,
-    concurrency: int = 4,
+    concurrency: int = CONCURRENT_JOBS,
 ) -> DataFrame:
     """Upsert the hourly counts from `start` up to `end`, and return the ledger's entry for each slice.
 
-    Slices that the ledger has as finished are skipped. Each of the others reads only its own hours of
-    the archive; they share no keys, so `concurrency` of them run at a time.
+    Slices that the ledger has as finished are skipped. The others are counted several to a pass over
+    the archive, and then written and recorded one by one; they share no keys, so writes may overlap.
     """
     spark = activity.sparkSession
     ledger = Location(spark, ledger_dir)
-    stored = counts.read()
+    first, last, step = epoch_ms(start), epoch_ms(end), millis(slice_length)
+    slices = [_Slice(begin, min(begin + step, last), ledger) for begin in range(first, last, step)]
+    for group in batched((part for part in slices if not part.finished.exists()), SLICES_PER_PASS):
+        fresh = materialize(_slice_counts(activity, group), "backfill", partition_by=["slice_start"])
+        entries = _ledger_entries(fresh, _sliced(counts.read(), group))
+        writes = (partial(_write_slice, part, fresh, entries, counts) for part in group)
+        in_parallel(spark, *writes, at_once=concurrency)
+    recorded = (part.finished.read_json() for part in slices)
+    return literal_rows(spark, ([entry[name] for name in LEDGER_ENTRY.names] for entry in recorded), LEDGER_ENTRY)
 
-    def run_slice(slice_start: int) -> dict[str, int]:
-        slice_end = min(slice_start + millis(slice_length), epoch_ms(end))
-        name = f"{slice_start}_{slice_end}.json"
-        started, finished = ledger / "started" / name, ledger / "finished" / name
-        if not finished.exists():
-            in_slice = F.col("timestamp_hour").between(slice_start, slice_end - 1)
-            with cached(_slice_counts(activity.where(in_slice))) as fresh:
-                # The entry is written first: after the upsert, new keys can't be told from old ones.
-                started.remember(lambda: {"slice_start": slice_start, **_summary(fresh, stored.where(in_slice))})
-                counts.upsert(fresh, unique=True)
-            started.move_to(finished)
-        return finished.read_json()
 
-    with ThreadPoolExecutor(concurrency) as pool:
-        starts = range(epoch_ms(start), epoch_ms(end), millis(slice_length))
-        entries = list(pool.map(inheritable_thread_target(spark)(run_slice), starts))
-    return literal_rows(spark, ([entry[name] for name in LEDGER_ENTRY.names] for entry in entries), LEDGER_ENTRY)
+def _sliced(rows: DataFrame, slices: Sequence[_Slice]) -> DataFrame:
+    """The rows of some slices, each with its `slice_start`. The folders of other hours are not opened."""
+    hours = {part.start: F.col("timestamp_hour").between(part.start, part.end - 1) for part in slices}
+    slice_start = F.coalesce(*(F.when(inside, start) for start, inside in hours.items())).cast("bigint")
+    return rows.where(reduce(or_, hours.values())).withColumn("slice_start", slice_start)
 
 
-def _slice_counts(activity: DataFrame) -> DataFrame:
-    keyed = activity.where(F.col("product").isNotNull())
-    return keyed.groupBy(*PRODUCT_HOUR).agg(F.count("*").alias("rows_read"), *action_counts())
+def _slice_counts(activity: DataFrame, slices: Sequence[_Slice]) -> DataFrame:
+    keyed = _sliced(activity.where(F.col("product").isNotNull()), slices)
+    return keyed.groupBy(*PRODUCT_HOUR, "slice_start").agg(F.count("*").alias("rows_read"), *action_counts())
 
 
-def _summary(fresh: DataFrame, stored: DataFrame) -> dict[str, int]:
+def _ledger_entries(fresh: DataFrame, stored: DataFrame) -> dict[int, dict[str, int]]:
     known = stored.select(*PRODUCT_HOUR, F.lit(True).alias("known"))
-    totals = fresh.join(known, list(PRODUCT_HOUR), "left").agg(
-        F.count_if(F.col("known").isNull()).alias("keys_inserted"),
-        F.count("known").alias("keys_replaced"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_read", *COUNTS)),
+    totals = (
+        fresh.join(known, list(PRODUCT_HOUR), "left")
+        .groupBy("slice_start")
+        .agg(
+            F.count_if(F.col("known").isNull()).alias("keys_inserted"),
+            F.count("known").alias("keys_replaced"),
+            *sums("rows_read", *COUNTS),
+        )
     )
-    return totals.first().asDict()
+    return {row.slice_start: row.asDict() for row in collect_bounded(totals, SLICES_PER_PASS, "slices")}
+
+
+def _write_slice(part: _Slice, fresh: DataFrame, entries: Mapping[int, dict[str, int]], counts: Table) -> None:
+    empty = dict.fromkeys(LEDGER_ENTRY.names, 0) | {"slice_start": part.start}
+    # The entry is written first: after the upsert, new keys can't be told from old ones.
+    part.started.remember(lambda: entries.get(part.start, empty))
+    counts.upsert(fresh.where(F.col("slice_start") == part.start), unique=True)
+    part.started.move_to(part.finished)
 
 
 def batch_layer_backfill(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from clickweir.functions.sql import (
 )
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions_and_visitors
-from clickweir.runtime import cached, scratch_dir
+from clickweir.runtime import cached, in_parallel, scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, DATE, TEXT, record
 from clickweir.sources.datasets import ARCHIVE_AS_OF, copy_of_table, log_file_folder, read_table
 from clickweir.sources.files import read_lines
-from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.storage.partitioned import PartitionedTable
-from clickweir.storage.serving import BATCH_ACTIVITY, BATCH_VISITORS
+from clickweir.storage.serving import BATCH_ACTIVITY, BATCH_VIEWS, BATCH_VISITORS
 
 PRODUCT_DATE = ("product", "shifted_date")
 DAILY_ACTIVITY = TableSpec("daily_activity", record(product=TEXT, shifted_date=DATE, **COUNT_COLUMNS), PRODUCT_DATE)
@@ -45,20 +46,25 @@ def recent(activity: DataFrame, as_of: datetime | None = None, look_back: timede
     return activity.where(F.col("timestamp_hour") >= epoch_ms((as_of or datetime.now(UTC)) - look_back))
 
 
-def publish_views(activity: DataFrame, counts: KeyedTable, visitors: KeyedTable) -> None:
+def upsert_each(totals: DataFrame, *tables: Table) -> None:
+    """Give each table its own columns of an aggregate by their common key."""
+    for table in tables:
+        table.upsert(totals, unique=True)
+
+
+def publish_views(activity: DataFrame, counts: Table, visitors: Table) -> None:
     """Upsert hourly counts and visitors, both computed in one pass. Rows without a product have no key.
 
     Each write is atomic and replaces whole rows, so a rerun completes a run that stopped between them.
     """
     with cached(count_actions_and_visitors(activity.where(F.col("product").isNotNull()))) as totals:
-        counts.upsert(totals, unique=True)
-        visitors.upsert(totals, unique=True)
+        upsert_each(totals, counts, visitors)
 
 
 def refresh_hourly_views(
     activity: DataFrame,
-    counts: KeyedTable,
-    visitors: KeyedTable,
+    counts: Table,
+    visitors: Table,
     as_of: datetime | None = None,
     look_back: timedelta = LOOK_BACK,
 ) -> None:
@@ -66,7 +72,7 @@ def refresh_hourly_views(
     publish_views(recent(activity, as_of, look_back), counts, visitors)
 
 
-def side_by_side(counts: KeyedTable, visitors: KeyedTable) -> DataFrame:
+def side_by_side(counts: Table, visitors: Table) -> DataFrame:
     """One row per key of either table, with nulls for a table that lacks it."""
     return counts.read().join(visitors.read(), list(counts.spec.key), "full")
 
@@ -96,8 +102,7 @@ def run_daily_batch(
         .dropna(subset=list(PRODUCT_DATE))
     )
     with cached(count_actions_and_visitors(dated, PRODUCT_DATE)) as totals:
-        visitors.upsert(totals, unique=True)
-        counts.upsert(totals, unique=True)
+        upsert_each(totals, counts, visitors)
         history.append(totals)
     return side_by_side(counts, visitors).select(*PRODUCT_DATE, "unique_visitors", *COUNTS, cart_score())
 
@@ -121,7 +126,7 @@ SELECT *, {CART_SCORE_SQL} FROM (
 
 def batch_layer_hourly_refresh(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_AS_OF) -> DataFrame:
     """Both hourly batch views after the last six hours have been recomputed into them."""
-    counts, visitors = copy_of_table(spark, data_dir, BATCH_ACTIVITY), copy_of_table(spark, data_dir, BATCH_VISITORS)
+    counts, visitors = in_parallel(spark, *(partial(copy_of_table, spark, data_dir, spec) for spec in BATCH_VIEWS))
     refresh_hourly_views(read_table(spark, data_dir, "stored_activity"), counts, visitors, as_of)
     return side_by_side(counts, visitors)
 
@@ -137,7 +142,7 @@ SELECT * FROM (
 """
 
 
-def run_text_batch(spark: SparkSession, folders: Sequence[str], counts: KeyedTable, visitors: KeyedTable) -> None:
+def run_text_batch(spark: SparkSession, folders: Sequence[str], counts: Table, visitors: Table) -> None:
     """Run the batch layer over folders of log files instead of the archive."""
     publish_views(parse_lines(read_lines(spark, *folders)), counts, visitors)
 

@@ -10,7 +10,9 @@ from clickweir.functions.clock import LOOK_BACK, epoch_ms
 from clickweir.functions.hits import sums
 from clickweir.operators.joins import lookup_join
 from clickweir.runtime import materialize, scratch_dir, shuffle_width
+from clickweir.schemas import LOG_PARTITION
 from clickweir.sources.datasets import ARCHIVE_AS_OF, read_table
+from clickweir.sources.offsets import per_partition
 from clickweir.storage.partitioned import PartitionedTable, activity_archive
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -31,7 +33,7 @@ def compact(table: PartitionedTable, closed: Column, target_bytes: int = TARGET_
     Folders with few enough files are skipped, so a rerun does only what is left. A large folder is
     written by several tasks. One that gets a late append in the meantime is left for the next run.
     """
-    table.recover()
+    table.finish_swaps()
     if not table.location.names():
         return 0
     folder = table.partition_by
@@ -83,12 +85,23 @@ def folder_inventory(archive: PartitionedTable, closed: Column) -> DataFrame:
     )
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_AS_OF, appends: int = 3) -> DataFrame:
-    """Load the saved batches into an archive in several appends, compact its closed hours, and list it."""
-    activity = read_table(spark, data_dir, "stored_activity")
+def restore_archive(saved: DataFrame, archive: PartitionedTable, appends: int = 3) -> None:
+    """Load saved activity into a new archive in the order of its offsets, in several appends.
+
+    Each append takes the next stretch of every log partition. A rerun makes only those that are missing.
+    """
+    offset = F.col("from_offset").try_cast("double")
+    spans = per_partition(saved.groupBy(*LOG_PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high")))
+    stretch = F.least(F.width_bucket(offset, "low", "high", appends), F.lit(appends))
+    located = saved.join(F.broadcast(spans), list(LOG_PARTITION))
+    for number in range(1, appends + 1):
+        archive.append(located.where(stretch == number), write_id=f"restore-{number}-of-{appends}")
+
+
+def archive_compaction(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_AS_OF) -> DataFrame:
+    """Restore the saved activity as a partitioned archive, compact its closed hours, and list its folders."""
     archive = activity_archive(spark, scratch_dir(spark, "archive"))
-    for number in range(appends):
-        archive.append(activity.where(F.pmod(F.xxhash64("from_offset"), F.lit(appends)) == number))
+    restore_archive(read_table(spark, data_dir, "stored_activity"), archive)
     closed = closed_hours(as_of)
     compact(archive, closed)
     return folder_inventory(archive, closed)

@@ -8,7 +8,7 @@ from clickweir.functions.hits import action_counts, unique_visitors
 from clickweir.functions.sql import ACTION_COUNTS_SQL, PENDING_MESSAGES_SQL, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.joins import lookup_join
-from clickweir.runtime import materialize, scratch_dir
+from clickweir.runtime import materialize
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, PRODUCT_HOUR, TEXT, record
 from clickweir.sources.datasets import read_table
 from clickweir.sources.offsets import resume_offsets, starting_at
@@ -40,7 +40,7 @@ def late_hours(archived: DataFrame, messages: DataFrame) -> DataFrame:
 
 def late_hours_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the product-hours that late messages have changed, and no others, into a keyed table."""
-    corrections = KeyedTable(spark, scratch_dir(spark, CORRECTIONS.name), CORRECTIONS)
+    corrections = KeyedTable.scratch(spark, CORRECTIONS)
     archived = read_table(spark, data_dir, "stored_activity")
     corrections.upsert(late_hours(archived, read_table(spark, data_dir, "weblog_messages")), unique=True)
     return corrections.read()

@@ -1,4 +1,4 @@
-"""Batch passes over the message log: what it holds, what the parser rejects, and how far it is ahead."""
+"""Batch passes over the message log: what it holds, what was sent twice, and how far it is ahead."""
 
 from datetime import timedelta
 
@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import BATCH_INTERVAL, batch_time_after
-from clickweir.functions.sql import BATCH_TIME_SQL, RESUME_OFFSETS_SQL, VALID_MESSAGES_SQL, int64_sql
-from clickweir.functions.weblog import parse_lines, rejected_lines
-from clickweir.runtime import scratch_dir
-from clickweir.schemas import BIGINT, HIT_FIELDS, INT, LOG_PARTITION, LOG_POSITION, TEXT, record
-from clickweir.sources.datasets import read_table
-from clickweir.sources.offsets import per_partition, resume_points
-from clickweir.storage.keyed import KeyedTable, TableSpec
-
-QUARANTINE = TableSpec(
-    "quarantine",
-    record(
-        topic=TEXT, log_partition=BIGINT, log_offset=BIGINT, line=TEXT, field_count=INT, reason=TEXT, deliveries=BIGINT
-    ),
-    LOG_POSITION,
-)
+from clickweir.functions.sql import BATCH_TIME_SQL, RESUME_OFFSETS_SQL, VALID_MESSAGES_SQL, parsed_lines_sql
+from clickweir.functions.weblog import parse_lines
+from clickweir.operators.joins import lookup_join, skew_join
+from clickweir.runtime import materialize
+from clickweir.schemas import HIT_FIELDS, LOG_PARTITION, LOG_POSITION
+from clickweir.sources.datasets import read_table, saved_archive
+from clickweir.sources.offsets import offset_summary, per_partition, resume_points
 
 
 def parse_weblog_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,37 +24,48 @@ def parse_weblog_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_WEBLOG_MESSAGES_SQL = f"SELECT * EXCLUDE (arrived_at) FROM {VALID_MESSAGES_SQL}"
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Each message that the parser rejects, once, with the reason and how often it was delivered."""
-    rejected = rejected_lines(messages)
-    return rejected.groupBy(*LOG_POSITION, "line", "field_count", "reason").agg(F.count("*").alias("deliveries"))
+def resends(messages: DataFrame) -> DataFrame:
+    """The messages whose valid line had been sent before, each with the position of its first sending.
+
+    A producer that misses an acknowledgement sends a line again, and the log gives it a new offset.
+    Nearly all lines are unique, so they are ruled out by a hash before any text is shuffled.
+    """
+    hashed = messages.withColumn("line_hash", F.xxhash64("line"))
+    position = F.xxhash64(*LOG_POSITION)
+    sent_twice = hashed.groupBy("line_hash").agg((F.min(position) < F.max(position)).alias("twice")).where("twice")
+    suspected = lookup_join(hashed, materialize(sent_twice, "resent-hashes"), ["line_hash"], "left_semi")
+    sent = parse_lines(suspected.withColumn("text", F.col("line"))).select("text", "arrived_at", *LOG_POSITION)
+    sent = materialize(sent.distinct(), "resent-messages").withColumn("sending", F.struct("arrived_at", *LOG_POSITION))
+    return (
+        skew_join(sent, sent.groupBy("text").agg(F.min("sending").alias("first")), ["text"])
+        .where(F.col("sending") != F.col("first"))
+        .select(
+            *LOG_POSITION,
+            *(F.col(f"first.{name}").alias(f"first_{name}") for name in LOG_POSITION),
+            (F.unix_millis("arrived_at") - F.unix_millis("first.arrived_at")).alias("after_ms"),
+        )
+    )
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the rejected messages aside in a quarantine table, unchanged, so they can be replayed."""
-    quarantine = KeyedTable(spark, scratch_dir(spark, QUARANTINE.name), QUARANTINE)
-    quarantine.upsert(rejected_messages(read_table(spark, data_dir, "weblog_messages")), unique=True)
-    return quarantine.read()
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits that producers' retries have put in the log twice, which no check of offsets can find."""
+    return resends(read_table(spark, data_dir, "weblog_messages"))
 
 
-QUARANTINE_BAD_MESSAGES_SQL = f"""
-SELECT topic, log_partition, log_offset, line, len(f)::INT AS field_count,
-       CASE WHEN line IS NULL THEN 'null_line' WHEN len(f) < 7 THEN 'too_few_fields'
-            WHEN len(f) > 7 THEN 'too_many_fields' WHEN {int64_sql("f[1]")} IS NULL THEN 'bad_timestamp' END AS reason,
-       count(*) AS deliveries
-FROM (SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM weblog_messages)
-WHERE reason IS NOT NULL GROUP BY ALL
+RESENT_MESSAGES_SQL = f"""
+SELECT topic, log_partition, log_offset, first(topic) OVER sendings AS first_topic,
+       first(log_partition) OVER sendings AS first_log_partition, first(log_offset) OVER sendings AS first_log_offset,
+       epoch_us(arrived_at) // 1000 - first(epoch_us(arrived_at) // 1000) OVER sendings AS after_ms
+FROM {parsed_lines_sql("(SELECT DISTINCT *, line AS sent FROM weblog_messages)")}
+WINDOW sendings AS (PARTITION BY sent ORDER BY arrived_at, topic, log_partition, log_offset)
+QUALIFY row_number() OVER sendings > 1
 """
 
 
 def batch_ranges(messages: DataFrame, interval: timedelta = BATCH_INTERVAL) -> DataFrame:
     """The offsets that a batch at every `interval` takes from each partition that is not idle."""
-    return messages.groupBy(*LOG_PARTITION, batch_time_after(F.col("arrived_at"), interval).alias("batch_time")).agg(
-        F.min("log_offset").alias("from_offset"),
-        (F.max("log_offset") + 1).alias("until_offset"),
-        F.count_distinct("log_offset").alias("messages"),
-        F.count("*").alias("deliveries"),
-    )
+    batched_messages = messages.withColumn("batch_time", batch_time_after(F.col("arrived_at"), interval))
+    return offset_summary(batched_messages, "batch_time").drop("first_at")
 
 
 def microbatch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +83,16 @@ FROM weblog_messages GROUP BY ALL
 def consumer_lag(archived: DataFrame, messages: DataFrame) -> DataFrame:
     """For each partition of the archive or the log: where it resumes, where it ends and what is pending."""
     resume = per_partition(resume_points(archived))
-    pending = F.col("resume_offset").isNull() | (F.col("log_offset") >= F.col("resume_offset"))
+    located = messages.join(F.broadcast(resume), list(LOG_PARTITION), "left").withColumn(
+        "pending", F.col("resume_offset").isNull() | (F.col("log_offset") >= F.col("resume_offset"))
+    )
     lag = (
-        messages.join(F.broadcast(resume), list(LOG_PARTITION), "left")
+        offset_summary(located, "pending")
         .groupBy(*LOG_PARTITION)
         .agg(
-            (F.max("log_offset") + 1).alias("end_offset"),
-            F.count_distinct(F.when(pending, F.col("log_offset"))).alias("pending_messages"),
-            F.min(F.when(pending, F.col("arrived_at"))).alias("oldest_pending_at"),
+            F.max("until_offset").alias("end_offset"),
+            F.sum(F.when(F.col("pending"), F.col("messages"))).alias("pending_messages"),
+            F.min(F.when(F.col("pending"), F.col("first_at"))).alias("oldest_pending_at"),
         )
     )
     return resume.join(lag, list(LOG_PARTITION), "full").fillna(0, ["pending_messages"])
@@ -95,7 +100,7 @@ def consumer_lag(archived: DataFrame, messages: DataFrame) -> DataFrame:
 
 def resume_offsets_and_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset at which each partition must resume, and how far the log has run ahead of the archive."""
-    return consumer_lag(read_table(spark, data_dir, "stored_activity"), read_table(spark, data_dir, "weblog_messages"))
+    return consumer_lag(saved_archive(spark, data_dir).read(), read_table(spark, data_dir, "weblog_messages"))
 
 
 RESUME_OFFSETS_AND_LAG_SQL = f"""

@@ -13,7 +13,8 @@ from clickweir.sources.datasets import read_table
 
 def _shared_sql(actions: str) -> str:
     return f"""
-choices AS (SELECT DISTINCT visitor, product FROM site_hits WHERE action IN ({actions}) AND visitor <> '' AND product <> ''),
+choices AS (
+    SELECT DISTINCT visitor, product FROM site_hits WHERE action IN ({actions}) AND visitor <> '' AND product <> ''),
 sizes AS (SELECT product, count(*) AS size FROM choices GROUP BY ALL),
 pairs AS (
     SELECT a.product, b.product AS other_product, count(*) AS shared FROM choices a JOIN choices b USING (visitor)
@@ -50,7 +51,8 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
 WITH {_shared_sql("'purchase'")}
-SELECT product, other_product, (row_number() OVER (PARTITION BY product ORDER BY shared DESC, other_product))::INT AS place,
+SELECT product, other_product,
+       (row_number() OVER (PARTITION BY product ORDER BY shared DESC, other_product))::INT AS place,
        shared AS shared_buyers, shared / size AS confidence
 FROM pairs JOIN sizes USING (product) QUALIFY place <= 5
 """
@@ -79,7 +81,7 @@ def affinity_groups(hits: DataFrame, one_in: int = 20, bulk_basket: int = BULK_B
 
     joined = connected_components(links).toDF("product", "group_id")
     sizes = joined.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    leaders = choosers.products.join(joined, "product", "left_anti").select("product", F.col("product").alias("group_id"))
+    leaders = choosers.products.join(joined, "product", "left_anti").selectExpr("product", "product AS group_id")
     members = skew_join(joined.unionByName(leaders), sizes, ["group_id"], "left")
     return members.select("product", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
@@ -98,5 +100,6 @@ reach(product, other) AS (
     SELECT product, product FROM sizes
     UNION
     SELECT r.product, other_product FROM reach r JOIN links l ON l.product = r.other)
-SELECT product, min(other) AS group_id, count(*) OVER (PARTITION BY min(other)) AS group_size FROM reach GROUP BY product
+SELECT product, min(other) AS group_id, count(*) OVER (PARTITION BY min(other)) AS group_size
+FROM reach GROUP BY product
 """

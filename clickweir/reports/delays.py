@@ -32,7 +32,8 @@ def delay_profile(messages: DataFrame) -> DataFrame:
         "beyond_lookback": delay > look_back,
     }
     hour = (floor_div(F.unix_millis("arrived_at"), HOUR_MS) * HOUR_MS).alias("arrival_hour")
-    return _with_delay(messages).groupBy("topic", hour).agg(*(F.count_if(fits).alias(name) for name, fits in bands.items()))
+    counts = [F.count_if(fits).alias(name) for name, fits in bands.items()]
+    return _with_delay(messages).groupBy("topic", hour).agg(*counts)
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ SELECT topic, {floor_sql("arrived_ms", 3_600_000)} AS arrival_hour, count(*) FIL
        count(*) FILTER (delay > 4000 AND delay <= 7200000) AS within_timeout,
        count(*) FILTER (delay > 7200000 AND delay <= 21600000) AS within_lookback,
        count(*) FILTER (delay > 21600000) AS beyond_lookback
-FROM (SELECT topic, {floor_sql("epoch_us(arrived_at)", 1000)} // 1000 AS arrived_ms, arrived_ms::HUGEINT - ts_ms AS delay
+FROM (SELECT topic, {floor_sql("epoch_us(arrived_at)", 1000)} // 1000 AS arrived_ms,
+             arrived_ms::HUGEINT - ts_ms AS delay
       FROM {VALID_MESSAGES_SQL})
 GROUP BY ALL
 """

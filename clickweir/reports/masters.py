@@ -1,6 +1,8 @@
 """Traffic held against the master files: by referrer, by brand, and what only one side knows."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import utc_date
@@ -11,7 +13,7 @@ from clickweir.operators.joins import lookup_join
 from clickweir.runtime import literal_rows
 from clickweir.schemas import COUNTS, TEXT, record
 from clickweir.sources.datasets import read_table
-from clickweir.sources.masters import listed, with_brand
+from clickweir.sources.masters import listed, product_master, with_brand
 
 
 def traffic_by_referrer(activity: DataFrame, referrer_lines: DataFrame) -> DataFrame:
@@ -24,7 +26,8 @@ def traffic_by_referrer(activity: DataFrame, referrer_lines: DataFrame) -> DataF
         .groupBy(status.alias("status"), name.alias("referrer"))
         .agg(F.count("*").alias("hits"), *action_counts(), unique_visitors())
     )
-    others = literal_rows(activity.sparkSession, [("missing", ""), ("unlisted", "")], record(status=TEXT, referrer=TEXT))
+    catch_alls = [("missing", ""), ("unlisted", "")]
+    others = literal_rows(activity.sparkSession, catch_alls, record(status=TEXT, referrer=TEXT))
     lines = master.select(F.lit("listed").alias("status"), "referrer").unionByName(others)
     return lines.join(traffic, ["status", "referrer"], "left").fillna(0)
 
@@ -104,3 +107,46 @@ FROM stored_activity ANTI JOIN product_lines ON product = line WHERE product <>
 UNION
 SELECT line, 'no_traffic', 0, NULL, NULL FROM product_lines ANTI JOIN stored_activity ON product = line WHERE line <> ''
 """
+
+
+def plain_spelling(text: Column) -> Column:
+    """Text without the differences that readers don't see: Unicode form, case and white space."""
+
+    @F.arrow_udf("string")
+    def normalized(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
+
+    return F.lower(F.trim(F.regexp_replace(normalized(text), r"[ \t\r\n\xA0]+", " ")))
+
+
+def aliases(activity: DataFrame, product_lines: DataFrame) -> DataFrame:
+    """The unlisted products that differ from a listed one only in spelling, with it and with their hits.
+
+    Of several listed products with that spelling, the one that comes first in the master is taken.
+    Hits are counted per product first, so only distinct names are compared.
+    """
+    spelling = plain_spelling(F.col("product")).alias("spelling")
+    master = (
+        product_master(product_lines)
+        .select("*", spelling)
+        .groupBy("spelling")
+        .agg(F.min_by("product", "first_line_no").alias("listed_product"))
+    )
+    unlisted = coverage_gaps(activity, product_lines).where(F.col("status") == "unlisted")
+    return unlisted.select("*", spelling).join(master, "spelling").select("product", "listed_product", "hits")
+
+
+def product_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map misspelled products in the traffic to the master, so that their hits can be credited."""
+    return aliases(read_table(spark, data_dir, "stored_activity"), read_table(spark, data_dir, "product_lines"))
+
+
+def _spelling_sql(text: str) -> str:
+    return rf"lower(trim(regexp_replace(nfc_normalize({text}), '[ \t\r\n\xA0]+', ' ', 'g'), ' '))"
+
+
+PRODUCT_ALIASES_SQL = f"""
+SELECT product, arg_min(line, line_no) AS listed_product, hits
+FROM ({CATALOG_COVERAGE_SQL}) JOIN product_lines ON {_spelling_sql("product")} = {_spelling_sql("line")}
+WHERE status = 'unlisted' AND line <> '' GROUP BY ALL
+"""

@@ -1,13 +1,19 @@
 """The shop as a graph: pages, linked by the moves that visitors make between them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.hits import INTERNAL, filled
+from clickweir.functions.clock import SESSION_GAP, millis
+from clickweir.functions.hits import INTERNAL, filled, unique_visitors
+from clickweir.functions.numbers import saturating_subtract
 from clickweir.operators.counts import distinct_hits
 from clickweir.operators.graphs import breadth_first, page_rank
-from clickweir.operators.joins import skew_join
+from clickweir.operators.joins import hot_keys, skew_join
+from clickweir.operators.ordering import with_max_before, with_range_blocks
 from clickweir.runtime import materialize
+from clickweir.schemas import HIT_ORDER
 from clickweir.sources.datasets import read_table
 
 HOME_PAGE = "Page-0"
@@ -47,6 +53,41 @@ FROM {_MOVES_SQL} GROUP BY prev_page, page
 """
 
 
+def three_page_paths(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """How often, and by how many visitors, each run of three pages is walked.
+
+    A walk is two successive moves of a visitor, the second starting where the first ended and at most
+    `gap` later. A busy visitor's moves are cut into blocks, so a crawler is not sorted in one task.
+    """
+    known = hits.where(_is_move() & filled("visitor"))
+    moves = distinct_hits(known, "ts_ms", "visitor", "prev_page", "page")
+    moves = with_range_blocks(moves, hot_keys(known, ["visitor"]), HIT_ORDER)
+    move = F.struct(*HIT_ORDER, "prev_page", "page")
+    pause = saturating_subtract(F.col("ts_ms"), F.col("before.ts_ms"))
+    return (
+        with_max_before(moves, "before", move, ["visitor"], HIT_ORDER, F.col("block"))
+        .where((F.col("before.page") == F.col("prev_page")) & (pause <= millis(gap)))
+        .selectExpr("before.prev_page AS first_page", "prev_page AS second_page", "page AS third_page", "visitor")
+        .groupBy("first_page", "second_page", "third_page")
+        .agg(F.count("*").alias("walks"), unique_visitors())
+    )
+
+
+def page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three-page paths through the shop, which show where visitors go given where they came from."""
+    return three_page_paths(read_table(spark, data_dir, "site_hits"))
+
+
+PAGE_PATHS_SQL = f"""
+SELECT first_page, prev_page AS second_page, page AS third_page, count(*) AS walks,
+       count(DISTINCT visitor) AS unique_visitors
+FROM (SELECT *, lag(prev_page) OVER in_time AS first_page FROM {_MOVES_SQL} WHERE visitor <> ''
+      WINDOW in_time AS (PARTITION BY visitor ORDER BY ts_ms, hit_id)
+      QUALIFY lag(page) OVER in_time = prev_page AND ts_ms::HUGEINT - lag(ts_ms) OVER in_time <= 1800000)
+GROUP BY ALL
+"""
+
+
 def importance(hits: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of each page, with links weighted by their numbers of moves."""
     edges = _moves_as_edges(hits).groupBy("source", "target").agg(F.count_distinct("hit_id").alias("weight"))

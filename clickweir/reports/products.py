@@ -32,8 +32,8 @@ def top_products_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PRODUCTS_PER_HOUR_SQL = """
 SELECT timestamp_hour, product, count(*) FILTER (action = 'purchase') AS purchase_count,
        count(*) FILTER (action = 'page_view') AS page_view_count,
-       (row_number() OVER (PARTITION BY timestamp_hour ORDER BY purchase_count DESC, page_view_count DESC, product))::INT
-           AS place
+       (row_number() OVER (PARTITION BY timestamp_hour
+                           ORDER BY purchase_count DESC, page_view_count DESC, product))::INT AS place
 FROM stored_activity WHERE product <> ''
 GROUP BY timestamp_hour, product HAVING purchase_count > 0 QUALIFY place <= 10
 """
@@ -111,7 +111,8 @@ def rolling_day_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLING_DAY_VISITORS_SQL = """
 WITH visits AS (SELECT DISTINCT product, timestamp_hour, visitor FROM stored_activity)
-SELECT h.product, h.timestamp_hour, count(DISTINCT visitor) FILTER (v.timestamp_hour = h.timestamp_hour) AS hour_visitors,
+SELECT h.product, h.timestamp_hour,
+       count(DISTINCT visitor) FILTER (v.timestamp_hour = h.timestamp_hour) AS hour_visitors,
        count(DISTINCT visitor) AS day_visitors
 FROM (SELECT DISTINCT product, timestamp_hour FROM visits) h
 JOIN visits v ON h.product = v.product AND h.timestamp_hour - v.timestamp_hour BETWEEN 0 AND 82800000

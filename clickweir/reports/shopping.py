@@ -1,4 +1,4 @@
-"""The way to a purchase: the funnel, carts that are left behind, and the referrer that gets the credit."""
+"""The way to a purchase: the funnel, and carts that are left behind."""
 
 from datetime import datetime, timedelta
 
@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import CONVERSION_WINDOW, epoch_ms
-from clickweir.functions.hits import ACTIONS, ADD_TO_CART, INTERNAL, PAGE_VIEW, PURCHASE, filled, is_action
-from clickweir.functions.numbers import saturating_subtract
-from clickweir.operators.counts import distinct_hits
-from clickweir.operators.joins import hot_keys, skew_join
-from clickweir.operators.ordering import with_max_before, with_range_blocks
+from clickweir.functions.hits import ACTIONS, ADD_TO_CART, PAGE_VIEW, PURCHASE, filled, is_action, sums
+from clickweir.operators.joins import lookup_join, skew_join
+from clickweir.runtime import materialize
 from clickweir.sources.datasets import HITS_AS_OF, read_table
 
 SHOPPER = ("visitor", "product")
@@ -26,24 +24,37 @@ def funnel(hits: DataFrame) -> DataFrame:
     """Per product, the visitors who viewed it, of those who then added it to the cart, and who then bought it.
 
     A visitor has bought in order exactly if one of their carts lies between their first view and last
-    purchase. So a few extremes per visitor and product are enough, and no history has to be sorted.
+    purchase. Their first and last cart nearly always settle that, so no history has to be sorted.
+    Only where those two lie on either side of the span are the other carts looked up.
     """
     steps = hits.where(filled(*SHOPPER) & is_action(*ACTIONS))
     spans = steps.groupBy(*SHOPPER).agg(
         F.min(_time_of(PAGE_VIEW)).alias("first_view"),
+        F.min(_time_of(ADD_TO_CART)).alias("first_cart"),
+        F.max(_time_of(ADD_TO_CART)).alias("last_cart"),
         F.max(_time_of(PURCHASE)).alias("last_purchase"),
     )
+    first_view, first_cart, last_cart, last_purchase = map(F.col, spans.columns[len(SHOPPER) :])
+    bought = first_cart.between(first_view, last_purchase) | last_cart.between(first_view, last_purchase)
+    unsettled = (first_cart < first_view) & (first_view <= last_purchase) & (last_purchase < last_cart)
+    # Settled visitors are added up per product. Each of the others keeps a row of their own.
+    if_unsettled = (F.when(unsettled, F.col(name)).alias(name) for name in ("visitor", "first_view", "last_purchase"))
+    tallies = (
+        spans.where(first_view.isNotNull())
+        .select("product", *if_unsettled, (last_cart >= first_view).alias("carted"), bought.alias("bought"))
+        .groupBy(*SHOPPER, first_view, last_purchase)
+        .agg(F.count("*").alias("viewers"), F.count_if("carted").alias("carters"), F.count_if("bought").alias("buyers"))
+    )
+    tallies = materialize(tallies, "funnel")
     carts = steps.where(is_action(ADD_TO_CART)).select(*SHOPPER, "ts_ms")
-    viewed = spans.where(F.col("first_view").isNotNull())
-    carted = (
-        skew_join(carts, viewed, SHOPPER)
-        .where(F.col("ts_ms") >= F.col("first_view"))
-        .groupBy(*SHOPPER)
-        .agg(F.bool_or(F.col("ts_ms") <= F.col("last_purchase")).alias("bought"))
+    further = (
+        lookup_join(carts, tallies.where(F.col("visitor").isNotNull()), SHOPPER)
+        .where(F.col("ts_ms").between(first_view, last_purchase))
         .groupBy("product")
-        .agg(F.count("*").alias("carters"), F.count_if("bought").alias("buyers"))
+        .agg(F.count_distinct("visitor").alias("buyers"))
     )
-    return viewed.groupBy("product").agg(F.count("*").alias("viewers")).join(carted, "product", "left").fillna(0)
+    both = tallies.unionByName(further, allowMissingColumns=True)
+    return both.groupBy("product").agg(*sums("viewers", "carters", "buyers"))
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,50 +103,7 @@ ABANDONED_CARTS_SQL = f"""
 WITH hits AS {_SHOPPING_SQL}
 SELECT visitor, product, count(*) AS open_carts, min(ts_ms) AS first_cart_ms, max(ts_ms) AS last_cart_ms
 FROM (FROM hits WHERE action = 'add_to_cart') c
-ANTI JOIN (FROM hits WHERE action = 'purchase') p ON p.visitor = c.visitor AND p.product = c.product AND p.ts_ms >= c.ts_ms
+ANTI JOIN (FROM hits WHERE action = 'purchase') p
+    ON p.visitor = c.visitor AND p.product = c.product AND p.ts_ms >= c.ts_ms
 GROUP BY visitor, product HAVING last_cart_ms <= 1677708000000
 """
-
-
-def last_touch(hits: DataFrame) -> DataFrame:
-    """Each purchase with the visitor's last hit from an outside referrer, which may be the purchase itself."""
-    is_touch = filled("referrer", "visitor") & (F.col("referrer") != INTERNAL)
-    relevant = hits.where(is_touch | is_action(PURCHASE)).withColumns(
-        {
-            "referrer": F.when(is_touch, F.col("referrer")),
-            "purchased": is_action(PURCHASE),
-            "product": F.when(is_action(PURCHASE), F.col("product")),
-        }
-    )
-    order = ["ts_ms", "hit_id"]
-    events = distinct_hits(relevant, "ts_ms", "visitor", "product", "referrer", "purchased")
-    events = with_range_blocks(events, hot_keys(relevant, ["visitor"]), order)
-    own_touch = F.when(F.col("referrer").isNotNull(), F.struct(*order, "referrer"))
-    return (
-        with_max_before(events, "earlier_touch", own_touch, ["visitor"], order, F.col("block"))
-        .where("purchased")
-        .withColumn("touch", F.coalesce(own_touch, "earlier_touch"))
-        .select(
-            "hit_id",
-            "visitor",
-            "product",
-            F.col("touch.hit_id").alias("touch_hit_id"),
-            "touch.referrer",
-            saturating_subtract(F.col("ts_ms"), F.col("touch.ts_ms")).alias("lag_ms"),
-        )
-    )
-
-
-def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the outside referrer that last brought its visitor to the shop."""
-    return last_touch(read_table(spark, data_dir, "site_hits"))
-
-
-PURCHASE_ATTRIBUTION_SQL = """
-SELECT hit_id, visitor, product, touch.id AS touch_hit_id, touch.name AS referrer, ts_ms - touch.ms AS lag_ms
-FROM (SELECT *, last_value(CASE WHEN referrer NOT IN ('', 'Internal') AND visitor <> ''
-                                THEN {id: hit_id, name: referrer, ms: ts_ms} END IGNORE NULLS)
-                OVER (PARTITION BY visitor ORDER BY ts_ms, hit_id) AS touch
-      FROM (SELECT DISTINCT * FROM site_hits))
-WHERE action = 'purchase'
-"""

@@ -8,7 +8,7 @@ from clickweir.functions.hits import INTERNAL, filled, visitor_sketch
 from clickweir.operators.counts import at_all_grains
 from clickweir.operators.joins import lookup_join
 from clickweir.operators.ordering import with_global_place
-from clickweir.runtime import materialize, scratch_dir
+from clickweir.runtime import materialize
 from clickweir.schemas import BIGINT, BINARY, PRODUCT_HOUR, TEXT, record
 from clickweir.sources.datasets import read_table
 from clickweir.sources.masters import listed
@@ -45,7 +45,7 @@ def rollup_sketches(sketches: DataFrame) -> DataFrame:
 
 def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store visitor summaries per product and hour, and estimate all coarser grains from that table."""
-    sketches = KeyedTable(spark, scratch_dir(spark, VISITOR_SKETCHES.name), VISITOR_SKETCHES)
+    sketches = KeyedTable.scratch(spark, VISITOR_SKETCHES)
     sketches.upsert(hourly_sketches(read_table(spark, data_dir, "stored_activity")), unique=True)
     return rollup_sketches(sketches.read())
 

@@ -1,25 +1,24 @@
-"""How visitors behave: where their sessions begin, whether they return, and which of them are machines."""
+"""How visitors behave: where their sessions begin, how many are in the shop at once, and who returns."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import MINUTE_MS, SESSION_GAP, millis, utc_date
-from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action, sums
+from clickweir.functions.clock import HOUR_MS, MINUTE_MS, SESSION_GAP, millis, utc_date
+from clickweir.functions.hits import PURCHASE, filled, is_action, sums
 from clickweir.functions.numbers import floor_div
-from clickweir.functions.sql import utc_date_sql
-from clickweir.operators.counts import distinct_hits
+from clickweir.functions.sql import floor_sql, utc_date_sql
 from clickweir.operators.ordering import lower_median
 from clickweir.operators.windows import group_into_sessions
 from clickweir.runtime import materialize
 from clickweir.sources.datasets import read_table
 
-_VISITS_SQL = "(SELECT DISTINCT * FROM site_hits WHERE visitor <> '')"
+VISITS_SQL = "(SELECT DISTINCT * FROM site_hits WHERE visitor <> '')"
 
 
 def sessions(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per session, with its `landing_page` and `duration_ms`, and whether it `bounced` or `bought`.
+    """One row per session, with its `landing_page`, `start_ms` and `duration_ms`, and if it `bounced` or `bought`.
 
     Every aggregate here ignores copies of a hit, so they need not be removed first.
     """
@@ -38,6 +37,7 @@ def sessions(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .select(
             "visitor",
             F.coalesce("entry.page", F.lit("")).alias("landing_page"),
+            F.col("entry.ts_ms").alias("start_ms"),
             (F.col("exit.ts_ms") - F.col("entry.ts_ms")).alias("duration_ms"),
             (F.col("exit.hit_id") == F.col("entry.hit_id")).alias("bounced"),
             F.col("bought").eqNullSafe(True).alias("bought"),
@@ -67,17 +67,63 @@ def landing_page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_pages(read_table(spark, data_dir, "site_hits"))
 
 
-LANDING_PAGE_SESSIONS_SQL = f"""
-WITH gaps AS (SELECT *, ts_ms::HUGEINT - lag(ts_ms) OVER (PARTITION BY visitor ORDER BY ts_ms) AS gap FROM {_VISITS_SQL}),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY visitor ORDER BY ts_ms) AS visit FROM gaps),
-visits AS (
+_SESSIONS_SQL = f"""(
+    WITH gaps AS (
+        SELECT *, ts_ms::HUGEINT - lag(ts_ms) OVER (PARTITION BY visitor ORDER BY ts_ms) AS gap FROM {VISITS_SQL}),
+    numbered AS (
+        SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY visitor ORDER BY ts_ms) AS visit FROM gaps)
     SELECT first(coalesce(page, '') ORDER BY ts_ms, hit_id) AS landing_page, count(*) AS hits,
-           bool_or(action = 'purchase') AS bought, max(ts_ms) - min(ts_ms) AS duration
-    FROM numbered GROUP BY visitor, visit)
+           bool_or(action = 'purchase') AS bought, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
+           end_ms - start_ms AS duration
+    FROM numbered GROUP BY visitor, visit)"""
+
+LANDING_PAGE_SESSIONS_SQL = f"""
 SELECT landing_page, count(*) AS sessions, count(*) FILTER (hits = 1) AS bounces,
        count(*) FILTER (bought) AS buying_sessions,
        list(duration ORDER BY duration)[(count(*) + 1) // 2] AS median_duration_ms
-FROM visits GROUP BY landing_page
+FROM {_SESSIONS_SQL} GROUP BY landing_page
+"""
+
+
+def session_load(hits: DataFrame) -> DataFrame:
+    """Per hour: the sessions that begin, the minutes they are open in all, and the most open in one minute.
+
+    A session is open in every clock minute from its first hit's to its last hit's. Sessions with the
+    same first and last minute are added up before they are spread over their minutes.
+    """
+    first = floor_div(F.col("start_ms"), MINUTE_MS).alias("first")
+    last = floor_div(F.col("start_ms") + F.col("duration_ms"), MINUTE_MS).alias("last")
+    minute, open_sessions = F.col("minute"), F.col("open")
+    return (
+        sessions(hits)
+        .groupBy(first, last)
+        .agg(F.count("*").alias("open"))
+        .withColumn("minute", F.explode(F.sequence("first", "last")))
+        .groupBy("minute")
+        .agg(*sums("open"), F.sum(F.when(minute == F.col("first"), open_sessions).otherwise(0)).alias("started"))
+        .groupBy((floor_div(minute, 60) * HOUR_MS).alias("timestamp_hour"))
+        .agg(
+            F.sum("started").alias("sessions_started"),
+            F.sum("open").alias("session_minutes"),
+            F.max("open").alias("peak_sessions"),
+            (F.min_by(minute, F.struct(-open_sessions, minute)) * MINUTE_MS).alias("peak_minute"),
+        )
+    )
+
+
+def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions are open at once in each hour, which is what the web tier must be sized for."""
+    return session_load(read_table(spark, data_dir, "site_hits"))
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+SELECT {floor_sql("ms", 3_600_000)} AS timestamp_hour, sum(started)::BIGINT AS sessions_started,
+       sum(n)::BIGINT AS session_minutes, max(n) AS peak_sessions, first(ms ORDER BY n DESC, ms) AS peak_minute
+FROM (SELECT ms, count(*) AS n, count(*) FILTER (ms <= start_ms) AS started
+      FROM (SELECT start_ms, unnest(generate_series({floor_sql("start_ms", 60_000)}, end_ms, 60000)) AS ms
+            FROM {_SESSIONS_SQL})
+      GROUP BY ms)
+GROUP BY 1
 """
 
 
@@ -108,59 +154,3 @@ SELECT cohort_date, (day - cohort_date)::INT AS days_since, count(*) AS active_v
        count(*) / cohort_size AS retention
 FROM days JOIN cohorts USING (visitor) GROUP BY cohort_date, days_since, cohort_size
 """
-
-
-def visitor_pace(hits: DataFrame) -> DataFrame:
-    """Each visitor's hits, shopping hits, and most hits within any 60 seconds.
-
-    The 60 seconds that end in some clock minute hold that minute's hits so far, and the previous
-    minute's hits at a later second. So each minute is swept alone, over at most 60,000 instants.
-    """
-    visits = distinct_hits(hits.where(filled("visitor")), "visitor", "ts_ms", "action")
-    own = F.col("minutes_later") == 0
-    instants = (
-        visits.withColumn("minutes_later", F.explode(F.lit([0, 1])))
-        .groupBy(
-            "visitor",
-            (floor_div(F.col("ts_ms"), MINUTE_MS) + F.col("minutes_later")).alias("minute"),
-            F.pmod("ts_ms", F.lit(MINUTE_MS)).alias("instant"),
-        )
-        .agg(
-            F.count_if(own).alias("hits"),
-            F.count_if(own & is_action(ADD_TO_CART, PURCHASE)).alias("shopping_hits"),
-            F.count_if(~own).alias("expiring"),
-        )
-    )
-    minute = Window.partitionBy("visitor", "minute").orderBy("instant")
-    at_start = F.sum("expiring").over(minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    change = F.sum(F.col("hits") - F.col("expiring")).over(minute.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        instants.withColumn("in_span", at_start + change)
-        .groupBy("visitor")
-        .agg(*sums("hits", "shopping_hits"), F.max("in_span").alias("peak_minute_hits"))
-    )
-
-
-def suspects(hits: DataFrame, burst_hits: int = 30, idle_hits: int = 100) -> DataFrame:
-    """The visitors with `burst_hits` in one minute, or with `idle_hits` and no shopping at all."""
-    reason = F.when(F.col("peak_minute_hits") >= burst_hits, "burst").when(
-        (F.col("hits") >= idle_hits) & (F.col("shopping_hits") == 0), "never_shops"
-    )
-    return visitor_pace(hits).withColumn("reason", reason).where(F.col("reason").isNotNull())
-
-
-def suspect_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawlers and scrapers that inflate page views."""
-    return suspects(read_table(spark, data_dir, "site_hits"))
-
-
-SUSPECT_VISITORS_SQL = f"""
-SELECT visitor, count(*) AS hits, count(*) FILTER (action IN ('add_to_cart', 'purchase')) AS shopping_hits,
-       max(in_span) AS peak_minute_hits,
-       CASE WHEN peak_minute_hits >= 30 THEN 'burst' WHEN hits >= 100 AND shopping_hits = 0 THEN 'never_shops' END
-           AS reason
-FROM (SELECT *, count(*) OVER (PARTITION BY visitor ORDER BY ts_ms RANGE BETWEEN CURRENT ROW AND 59999 FOLLOWING)
-                AS in_span
-      FROM {_VISITS_SQL})
-GROUP BY visitor HAVING reason IS NOT NULL
-"""

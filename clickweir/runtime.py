@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from clickweir.storage.paths import Location
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CONCURRENT_JOBS = 4
 
 
@@ -43,10 +39,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for a shuffle whose width adaptive execution cannot choose."""
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a shuffle whose width adaptive execution cannot choose.
+
+    That is the session's own setting if it has one, and otherwise enough for all cores.
+    """
+    width, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is not None:
+        return width
+    return cores if is_local(spark) else max(width, cores)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -87,13 +87,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
+def in_parallel[Result](
+    spark: SparkSession, *jobs: Callable[[], Result], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
         # Each job is wrapped separately, so that each gets its own copy of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         try:
             return [job.result() for job in running]
         finally:

@@ -32,6 +32,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 PRODUCT_HOUR = ("product", "timestamp_hour")
+HIT_ORDER = ("ts_ms", "hit_id")
 LOG_PARTITION = ("topic", "log_partition")
 LOG_POSITION = (*LOG_PARTITION, "log_offset")
 

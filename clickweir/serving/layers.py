@@ -1,6 +1,6 @@
 """Reads that put the speed view and the batch views together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import utc_date
@@ -46,26 +46,33 @@ FROM stream_activity_by_product s JOIN batch_activity_by_product b USING (produc
 """
 
 
-def _by_key(speed: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row per key with the counts of each layer as a struct, which is null if the layer lacks the key."""
+def _stacked(speed: DataFrame, batch: DataFrame) -> DataFrame:
+    return speed.withColumn("is_batch", F.lit(False)).unionByName(batch.withColumn("is_batch", F.lit(True)))
 
-    def packed(rows: DataFrame, layer: str) -> DataFrame:
-        return rows.select(*PRODUCT_HOUR, F.struct(*COUNTS).alias(layer))
 
-    return packed(speed, "speed").join(packed(batch, "batch"), list(PRODUCT_HOUR), "full")
+def _preferring_batch() -> list[Column]:
+    layer = F.when(F.max("is_batch"), "batch").when(~F.max("is_batch"), "speed")
+    return [*(F.max_by(name, "is_batch").alias(name) for name in COUNTS), layer.alias("layer")]
 
 
 def best_layer(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """Each key's counts from the batch view if it has the key, else from the speed view, with the `layer`."""
-    layer = F.when(F.col("batch").isNotNull(), "batch").otherwise("speed")
-    chosen = _by_key(speed, batch).withColumn("chosen", F.coalesce("batch", "speed"))
-    return chosen.select(*PRODUCT_HOUR, "chosen.*", layer.alias("layer"))
+    return _stacked(speed, batch).groupBy(*PRODUCT_HOUR).agg(*_preferring_batch())
 
 
 def merged_view(speed: DataFrame, batch: DataFrame, visitors: DataFrame) -> DataFrame:
-    """The complete hourly view: the best layer's counts, and visitors where the batch layer has them."""
-    merged = best_layer(speed, batch).join(visitors, list(PRODUCT_HOUR), "left")
-    return merged.select(*PRODUCT_HOUR, *COUNTS, "unique_visitors", "layer")
+    """The complete hourly view: the best layer's counts, and visitors where the batch layer has them.
+
+    The three tables meet in one aggregation, so each row is shuffled once and none is sorted.
+    """
+    return (
+        _stacked(speed, batch)
+        .unionByName(visitors, allowMissingColumns=True)
+        .groupBy(*PRODUCT_HOUR)
+        .agg(*_preferring_batch(), F.max("unique_visitors").alias("unique_visitors"))
+        .where(F.col("layer").isNotNull())
+        .select(*PRODUCT_HOUR, *COUNTS, "unique_visitors", "layer")
+    )
 
 
 def serving_merged_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +86,15 @@ FROM {_BEST_LAYER_SQL} LEFT JOIN batch_visitors_by_product USING (product, times
 """
 
 
+def _by_key(speed: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per key with the counts of each layer as a struct, which is null if the layer lacks the key."""
+
+    def packed(rows: DataFrame, layer: str) -> DataFrame:
+        return rows.select(*PRODUCT_HOUR, F.struct(*COUNTS).alias(layer))
+
+    return packed(speed, "speed").join(packed(batch, "batch"), list(PRODUCT_HOUR), "full")
+
+
 def disagreements(speed: DataFrame, batch: DataFrame) -> DataFrame:
     """The keys whose counts differ or that one layer lacks, with speed minus batch for each count."""
     status = (

@@ -1,38 +1,35 @@
-"""Filling the serving tables from saved data: a full rebuild, and a backlog of snapshots."""
+"""Rebuilding the serving tables from saved views."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.runtime import literal_rows, scratch_dir
-from clickweir.schemas import BIGINT, COUNT_COLUMNS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
+from clickweir.runtime import in_parallel, literal_rows, scratch_dir
 from clickweir.sources.datasets import read_table
-from clickweir.storage.keyed import KeyedTable, TableSpec
-from clickweir.storage.serving import SPEED_ACTIVITY, VIEWS, WORDS, ServingSchema
+from clickweir.storage.keyed import Table
+from clickweir.storage.serving import VIEWS, WORDS, ServingSchema
 
 # Known rows that a rebuild writes and reads back, to show that the schema works even if all views are empty.
 PROBE_WORDS = (("bar", 20), ("foo", 10))
 
-TIMED_TOTALS = TableSpec(
-    "timed_totals",
-    record(product=TEXT, timestamp_hour=BIGINT, **COUNT_COLUMNS, written_at=TIMESTAMP),
-    PRODUCT_HOUR,
-    version="written_at",
-)
-
 
 def rebuild(schema: ServingSchema, saved_views: Mapping[str, DataFrame]) -> DataFrame:
     """Drop and recreate the schema, load saved views by table name, and summarize what is read back."""
     tables = schema.recreate().tables()
-    for name, rows in {**saved_views, WORDS.name: literal_rows(schema.spark, PROBE_WORDS, WORDS.schema)}.items():
-        tables[name].upsert(rows)
+    contents = {**saved_views, WORDS.name: literal_rows(schema.spark, PROBE_WORDS, WORDS.schema)}
+    in_parallel(schema.spark, *(partial(_load_in_key_order, rows, tables[name]) for name, rows in contents.items()))
     return reduce(DataFrame.unionByName, map(table_summary, tables.values()))
 
 
-def table_summary(table: KeyedTable) -> DataFrame:
+def _load_in_key_order(rows: DataFrame, table: Table) -> None:
+    """Give each file a range of keys, so that a product's rows lie together and a lookup can skip the rest."""
+    table.upsert(rows.repartitionByRange(*table.spec.clustering()))
+
+
+def table_summary(table: Table) -> DataFrame:
     """One row of control totals for a table whose values are numbers."""
     spec = table.spec
     return table.read().agg(
@@ -62,30 +59,3 @@ SERVING_TABLES_REBUILD_SQL = " UNION ALL ".join(
         "SELECT 'words', 'word', 2, 30, 0",
     ]
 )
-
-
-def apply_snapshots(snapshots: DataFrame, table: KeyedTable, writes: int = 3) -> None:
-    """Upsert a backlog of running totals in several writes, each a share of its batches.
-
-    The table is versioned by the snapshots' time, so the writes may be repeated or come in any order.
-    """
-    timed = snapshots.withColumnRenamed("batch_time", "written_at")
-    for number in range(writes):
-        table.upsert(timed.where(F.pmod(F.xxhash64("written_at"), F.lit(writes)) == number))
-
-
-def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed view after its backlog of snapshots has been applied, the newest per key winning."""
-    table = KeyedTable(spark, scratch_dir(spark, TIMED_TOTALS.name), TIMED_TOTALS)
-    table.upsert(read_table(spark, data_dir, SPEED_ACTIVITY.name).withColumn("written_at", F.lit(None)))
-    apply_snapshots(read_table(spark, data_dir, "state_snapshots"), table)
-    return table.read()
-
-
-SNAPSHOT_UPSERT_SQL = """
-SELECT * FROM (
-    FROM stream_activity_by_product
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (batch_time), make_timestamp(epoch_us(batch_time)) AS written_at FROM state_snapshots)
-QUALIFY row_number() OVER (PARTITION BY product, timestamp_hour ORDER BY written_at DESC NULLS LAST) = 1
-"""

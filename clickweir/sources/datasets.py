@@ -8,6 +8,7 @@ from clickweir import schemas
 from clickweir.runtime import scratch_dir
 from clickweir.sources.files import stream_parquet, unpack_log_files
 from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.storage.partitioned import PartitionedTable, activity_archive
 
 # When the archive and the hits were saved. Queries that need a present moment default to these.
 ARCHIVE_AS_OF = datetime(2023, 3, 1, 3, tzinfo=UTC)
@@ -42,9 +43,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def saved_archive(spark: SparkSession, data_dir: str) -> PartitionedTable:
+    """The data set's archive, for reading. It is empty if the data set has none."""
+    return activity_archive(spark, table_path(data_dir, "stored_activity"), partitioned=False)
+
+
 def copy_of_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTable:
     """A writable copy of one of the data set's serving views. The data set itself is never changed."""
-    table = KeyedTable(spark, scratch_dir(spark, spec.name), spec)
+    table = KeyedTable.scratch(spark, spec)
     table.upsert(read_table(spark, data_dir, spec.name), unique=True)
     return table
 

@@ -9,8 +9,8 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.sources.message_log import offsets_at
-from clickweir.sources.offsets import Offsets
+from clickweir.functions.clock import epoch_ms
+from clickweir.sources.message_log import Position
 
 # In `startingOffsets`, the value that stands for a partition's beginning.
 _EARLIEST = -2
@@ -36,17 +36,20 @@ class KafkaLog:
         topics = (entry.split(":") for entry in parts.path.strip("/").split(","))
         return cls(spark, parts.netloc, {topic: int(count) for topic, count in topics}, dict(parse_qsl(parts.query)))
 
-    def source_options(self, start: Offsets | None = None) -> dict[str, str]:
-        starts = {
-            topic: {str(number): (start or {}).get(topic, {}).get(str(number), _EARLIEST) for number in range(count)}
+    def source_options(self, start: Position | None = None) -> dict[str, str]:
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(self.partitions)}
+        return {**subscription, **self._start_options(start), **self.options}
+
+    def _start_options(self, start: Position | None) -> dict[str, str]:
+        if isinstance(start, int):
+            return {"startingTimestamp": str(start), "startingOffsetsByTimestampStrategy": "latest"}
+        if not start:
+            return {"startingOffsets": "earliest"}
+        offsets = {
+            topic: {str(number): start.get(topic, {}).get(str(number), _EARLIEST) for number in range(count)}
             for topic, count in self.partitions.items()
         }
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(self.partitions),
-            "startingOffsets": json.dumps(starts) if start else "earliest",
-            **self.options,
-        }
+        return {"startingOffsets": json.dumps(offsets)}
 
     def sink_options(self, topic: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": topic, **self.options}
@@ -54,12 +57,12 @@ class KafkaLog:
     def read(self) -> DataFrame:
         return as_messages(self.spark.read.format("kafka").options(**self.source_options()).load())
 
-    def stream(self, start: Offsets | None = None) -> DataFrame:
+    def stream(self, start: Position | None = None) -> DataFrame:
         return as_messages(self.spark.readStream.format("kafka").options(**self.source_options(start)).load())
 
-    def offsets_at(self, moment: datetime) -> Offsets:
-        """Scans the retained messages once, since Spark offers no way to ask a broker for offsets."""
-        return offsets_at(self.read(), moment)
+    def position_at(self, moment: datetime) -> int:
+        """The brokers find the offsets of a time themselves, so no message is read for it."""
+        return epoch_ms(moment)
 
     def publish(self, lines: DataFrame, topic: str, publication: str) -> None:
         """Spark's Kafka sink delivers at least once. A header names the publication, to trace repeats."""

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.hits import filled
 from clickweir.operators.joins import lookup_join
-from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, TEXT, record
 from clickweir.sources.datasets import read_table
+from clickweir.sources.files import read_lines
 from clickweir.storage.keyed import KeyedTable, TableSpec
 
 UNKNOWN_BRAND = "(unknown)"
@@ -17,6 +17,11 @@ PRODUCTS = TableSpec(
 )
 
 
+def read_master_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a master file, each with a `line_no` that orders them but may have gaps."""
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_no"), "line")
+
+
 def listed(lines: DataFrame, name: str) -> DataFrame:
     """The distinct non-empty lines of a master file under a column name, each with `listed` true."""
     return lines.where(filled("line")).select(F.col("line").alias(name)).distinct().withColumn("listed", F.lit(True))
@@ -43,16 +48,16 @@ def product_master(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_brand(hits: DataFrame, product_lines: DataFrame) -> DataFrame:
+def with_brand(hits: DataFrame, product_lines: DataFrame, past_hits: DataFrame | None = None) -> DataFrame:
     """Add the `brand` of each hit's product, which is known only if the master lists it with one."""
-    matched = lookup_join(hits, listed(product_lines, "product"), ["product"], "left")
+    matched = lookup_join(hits, listed(product_lines, "product"), ["product"], "left", typical=past_hits)
     brand = F.coalesce(F.when(F.col("listed"), _brand(F.col("product"))), F.lit(UNKNOWN_BRAND))
     return matched.select(*hits.columns, brand.alias("brand"))
 
 
 def product_master_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product master file into a keyed table of products with brand and name."""
-    products = KeyedTable(spark, scratch_dir(spark, "products"), PRODUCTS)
+    products = KeyedTable.scratch(spark, PRODUCTS)
     products.replace_all(product_master(read_table(spark, data_dir, "product_lines")), unique=True)
     return products.read()
 

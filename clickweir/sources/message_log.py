@@ -1,7 +1,7 @@
 """The message log between the web tier and the speed layer."""
 
 import math
-import time
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import moment_literal
-from clickweir.operators.ordering import row_in_task
-from clickweir.runtime import literal_rows, scratch_dir, shuffle_width
-from clickweir.schemas import LOG_PARTITION, LOG_POSITION, MESSAGE
+from clickweir.functions.numbers import floor_div
+from clickweir.operators.ordering import MAX_TASK_ROWS, row_in_task
+from clickweir.runtime import literal_rows, scratch_dir
+from clickweir.schemas import LOG_PARTITION, MESSAGE
 from clickweir.sources.datasets import table_path
-from clickweir.sources.files import stream_parquet
-from clickweir.sources.offsets import Offsets, offset_rows, starting_at, to_offsets
+from clickweir.sources.files import MAX_BATCH_BYTES, stream_parquet
+from clickweir.sources.offsets import Offsets, starting_at, to_offsets, with_start_offset
 from clickweir.storage.paths import Location
 
 DEFAULT_TOPIC = "weblogs-text"
 
+# Where a stream starts: at offsets or, in a log that can look messages up by time, at epoch milliseconds.
+type Position = Offsets | int
+
+_ALL_FILES = 2**31 - 1
+# Lines hardly ever repeat, so Parquet would build a dictionary of them only to give it up.
+_PLAIN_LINES = {"parquet.enable.dictionary#line": "false"}
+
 
 class MessageLog(Protocol):
     """A partitioned log of lines. Its rows have the columns of `schemas.MESSAGE`."""
@@ -28,11 +36,11 @@ class MessageLog(Protocol):
     def read(self) -> DataFrame:
         """All messages that the log holds now."""
 
-    def stream(self, start: Offsets | None = None) -> DataFrame:
-        """The messages from the given offsets on. A partition without one starts at its beginning."""
+    def stream(self, start: Position | None = None) -> DataFrame:
+        """The messages from a position on. A partition without an offset starts at its beginning."""
 
-    def offsets_at(self, moment: datetime) -> Offsets:
-        """Where each partition ended at a moment; its beginning if it was empty then."""
+    def position_at(self, moment: datetime) -> Position:
+        """Where the log ended at a moment, as a JSON value that `stream` takes."""
 
     def publish(self, lines: DataFrame, topic: str, publication: str) -> None:
         """Append the column `line` to a topic, under a name that identifies these lines."""
@@ -52,6 +60,7 @@ class FolderLog:
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    partitions: int = 4
 
     def read(self) -> DataFrame:
         if not Location(self.spark, self.path).names():
@@ -61,31 +70,32 @@ class FolderLog:
     def stream(self, start: Offsets | None = None) -> DataFrame:
         return starting_at(stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch), start or {})
 
-    def offsets_at(self, moment: datetime) -> Offsets:
+    def position_at(self, moment: datetime) -> Offsets:
         return offsets_at(self.read(), moment)
 
     def publish(self, lines: DataFrame, topic: str, publication: str) -> None:
         """All lines appear at once or not at all, and a name that was published before is skipped.
 
-        Each task feeds one partition of the topic. One publisher may write to a topic at a time.
+        Each task feeds one of the topic's `partitions`, from a range of offsets of its own. So nothing is
+        shuffled, and offsets have gaps between tasks. One publisher may write to a topic at a time.
         """
         folder = Location(self.spark, self.path) / f"lines-{quote(f'{topic}/{publication}', safe='')}"
-        folder.create_once(lambda new: self._as_messages(lines, topic).write.parquet(new.path))
+        folder.create_once(lambda new: self._as_messages(lines, topic).write.options(**_PLAIN_LINES).parquet(new.path))
 
     def _as_messages(self, lines: DataFrame, topic: str) -> DataFrame:
-        numbered = lines.coalesce(self.spark.sparkContext.defaultParallelism).select(
+        task = F.spark_partition_id().cast("bigint")
+        numbered = lines.select(
             F.lit(topic).alias("topic"),
-            F.spark_partition_id().cast("bigint").alias("log_partition"),
-            row_in_task().alias("log_offset"),
+            (task % self.partitions).alias("log_partition"),
+            (floor_div(task, self.partitions) * MAX_TASK_ROWS + row_in_task()).alias("log_offset"),
             F.current_timestamp().alias("arrived_at"),
             "line",
         )
-        ends = F.broadcast(offset_rows(self.spark, self._ends(topic)))
-        return (
-            numbered.join(ends, list(LOG_PARTITION), "left")
-            .withColumn("log_offset", F.col("log_offset") + F.zeroifnull("start_offset"))
-            .select(*MESSAGE.names)
-        )
+        ends = self._ends(topic)
+        if ends:
+            continued = F.col("log_offset") + F.zeroifnull("start_offset")
+            numbered = with_start_offset(numbered, ends).withColumn("log_offset", continued)
+        return numbered.select(*MESSAGE.names)
 
     def _ends(self, topic: str) -> Offsets:
         messages = self.read().where(F.col("topic") == topic)
@@ -97,21 +107,24 @@ def recorded_log(spark: SparkSession, data_dir: str) -> FolderLog:
     return FolderLog(spark, table_path(data_dir, "weblog_messages"))
 
 
-def in_arrival_order(messages: DataFrame, batches: int = 3) -> FolderLog:
-    """Sort recorded messages into a log that replays them in order of arrival, in several batches.
+def in_arrival_order(recording: FolderLog, batch_bytes: int = MAX_BATCH_BYTES) -> Iterator[DataFrame]:
+    """Replay a recording, whose files may be in any order, to a job that follows the arrival clock.
 
-    Jobs that follow the arrival clock need this order, which the files of a recording may lack.
+    The same stream is yielded once for each batch, with the next span of time added to it. The job
+    must drain it each time. A recording that fits one batch needs no sorting and is read in place.
     """
-    spark = messages.sparkSession
+    spark = recording.spark
+    batches = math.ceil(Location(spark, recording.path).size() / batch_bytes)
+    if batches <= 1:
+        yield FolderLog(spark, recording.path, _ALL_FILES).stream()
+        return
+    messages, arrival = recording.read(), F.unix_millis("arrived_at")
+    shares = [number / batches for number in range(1, batches)]
+    limits = messages.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]
+    span = F.size(F.filter(F.lit(limits), lambda limit: limit < arrival))
     folder = Location(spark, scratch_dir(spark, "replay"))
-    # The task number comes last in the order so that many copies of one message can still be divided.
-    ranges = messages.withColumn("_task", F.spark_partition_id()).repartitionByRange(
-        batches * shuffle_width(spark), "arrived_at", *LOG_POSITION, "_task"
-    )
-    ranges.drop("_task").write.parquet(folder.path)
-    # A stream takes files by age. Spark names each file "part-<number of its range>-...".
-    files = sorted(folder.names(), key=lambda name: int(name.split("-")[1]))
-    first_second = int(time.time()) - len(files)
-    for position, name in enumerate(files):
-        (folder / name).set_modified(1000 * (first_second + position))
-    return FolderLog(spark, folder.path, math.ceil(len(files) / batches))
+    waiting, released = folder / "waiting", folder / "released"
+    messages.withColumn("span", span).hint("rebalance", "span").write.partitionBy("span").parquet(waiting.path)
+    for number in sorted(int(name.removeprefix("span=")) for name in waiting.names()):
+        (waiting / f"span={number}").move_to(released / str(number))
+        yield FolderLog(spark, released.path, _ALL_FILES).stream()

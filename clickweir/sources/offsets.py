@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.functions.hits import sums
 from clickweir.functions.numbers import to_int64
 from clickweir.runtime import collect_bounded, literal_rows
 from clickweir.schemas import BIGINT, LOG_PARTITION, TEXT, record
@@ -72,3 +73,24 @@ def with_offset_range(batch: DataFrame) -> DataFrame:
         F.min("log_offset").alias("from_offset"), (F.max("log_offset") + 1).alias("until_offset")
     )
     return batch.join(F.broadcast(per_partition(ranges)), list(LOG_PARTITION))
+
+
+def offset_summary(messages: DataFrame, by: str) -> DataFrame:
+    """Per partition and value of a column: the offset range, distinct `messages`, `deliveries` and `first_at`.
+
+    Distinct offsets are counted as bits of 64-bit masks, so the shuffle carries one row for 64 messages.
+    """
+    offset = F.col("log_offset")
+    masks = messages.groupBy(*LOG_PARTITION, by, F.shiftright(offset, 6)).agg(
+        F.min(offset).alias("least"),
+        F.max(offset).alias("greatest"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(log_offset & 63))"))).alias("messages"),
+        F.count("*").alias("deliveries"),
+        F.min("arrived_at").alias("first_at"),
+    )
+    return masks.groupBy(*LOG_PARTITION, by).agg(
+        F.min("least").alias("from_offset"),
+        (F.max("greatest") + 1).alias("until_offset"),
+        *sums("messages", "deliveries"),
+        F.min("first_at").alias("first_at"),
+    )

@@ -1,5 +1,6 @@
 """Where results go: keyed tables, partitioned folders and the serving schema, all plain Parquet.
 
 Every write is staged and then made visible by a rename, so the file system must rename folders
-atomically. Nothing here deletes a file: replaced data stays in place for its owner to keep or not.
+atomically. A job removes only what it has itself written and superseded since it started; anything
+older stays in place for its owner to keep or not.
 """

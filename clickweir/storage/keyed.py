@@ -1,31 +1,34 @@
 """Tables with one row per key, written by upsert.
 
-An upsert adds one folder of Parquet files, so it costs what it writes and not what the table holds.
-Readers take each key's row from the latest folder that has it. Folders never change once they are
-visible, which makes every `read()` a consistent snapshot.
+In Parquet, an upsert adds one folder of files, so it costs what it writes and not what the table
+holds. Readers take each key's row from the latest folder that has it. Folders never change once
+they are visible, which makes every `read()` a consistent snapshot.
 """
 
 import threading
+import time
 from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import timedelta
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from clickweir.runtime import literal_rows
+from clickweir.runtime import literal_rows, scratch_dir
 from clickweir.schemas import TEXT, conform
 from clickweir.storage.paths import Location
 
 MERGE_EVERY = 16
+RETENTION = timedelta(minutes=30)
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """The columns and key of a table.
 
-    If `version` names a column, its greatest value wins a key whatever the order of the writes.
-    Otherwise the last write wins.
+    If `version` names a timestamp column, its greatest value wins a key whatever the order of the
+    writes, and null is the least. Otherwise the last write wins.
     """
 
     name: str
@@ -41,6 +44,38 @@ class TableSpec:
         """The order of rows in a file: by the first key column, and newest first within it."""
         return [F.asc(self.key[0]), *map(F.desc, self.key[1:])]
 
+    def winners(self, rows: DataFrame, precedence: Column) -> DataFrame:
+        """One row per key: that with the greatest version or, in a table without versions, precedence."""
+        if self.version:
+            precedence = F.coalesce(F.unix_micros(self.version), F.lit(-(2**63)))
+        chosen = [F.max_by(name, precedence).alias(name) for name in self.values]
+        return rows.groupBy(*self.key).agg(*chosen).select(*self.schema.names)
+
+    def checked(self, rows: DataFrame, unique: bool) -> DataFrame:
+        """Rows as they are written: in the table's types, one per key, and failing on a null key."""
+        rows = conform(rows, self.schema)
+        if not unique:
+            # Rows of one write that share a key are settled by their content, so a retry picks the same one.
+            rows = self.winners(rows, F.xxhash64(*self.values))
+        keys = {name: F.coalesce(name, F.raise_error(f"null {name} in the key of {self.name}")) for name in self.key}
+        return rows.withColumns(keys)
+
+
+class Table(Protocol):
+    """What the jobs need from a keyed table, wherever it is stored."""
+
+    spec: TableSpec
+
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
+
+    def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
+        """Insert rows, replacing those with the same key. Repeating a write changes nothing.
+
+        `unique` vouches that no two rows share a key, as in the result of an aggregation by it; the
+        write then needs no shuffle.
+        """
+
 
 class _Commit(NamedTuple):
     """A folder that holds the outcome of the writes numbered `first` to `last`."""
@@ -54,58 +89,66 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A keyed table in a folder. One process may write it at a time; any number may read."""
+    """A keyed table in a Parquet folder. One process may write it at a time; any number may read.
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    A writer removes the folders that it wrote itself once they have been superseded for `retention`.
+    So a stream's table doesn't grow with its batches, and a reader has that long to finish.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, retention: timedelta = RETENTION):
         self.spark = spark
         self.spec = spec
         self.location = Location(spark, path)
-        self._numbering = threading.Lock()
+        self.retention = retention
+        self._committing = threading.Lock()
+        # The folders that this object wrote, each with the time at which it was found superseded, if it was.
+        self._written: dict[_Commit, float | None] = {}
 
     @classmethod
     def inside(cls, spark: SparkSession, folder: str, spec: TableSpec) -> "KeyedTable":
         """The table that lies under its own name in a folder."""
         return cls(spark, f"{folder}/{spec.name}", spec)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, spec: TableSpec) -> "KeyedTable":
+        """A new, empty table in the session's shared folder."""
+        return cls(spark, scratch_dir(spark, spec.name), spec)
+
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
-        return self._read(self._live())
+        """Filters on key columns reach the Parquet scan."""
+        return self._read(_live(self._commits()))
 
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
-        """Insert rows, replacing those with the same key. Repeating a write changes nothing.
-
-        A null key fails the whole write and leaves the table as it was. `unique` vouches that no two
-        rows share a key, as in the result of an aggregation by it; the write then needs no shuffle.
-        """
-        number = self._commit(rows, unique, replace_all=False)
-        # Writes are merged in tiers of 16, 256, ..., so a row is rewritten a logarithmic number of times.
-        span = 1
-        while number % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
-        if span > 1:
-            self._merge([commit for commit in self._live() if number - span < commit.last <= number])
+        """The write is atomic: one that fails, on a null key for example, leaves the table as it was."""
+        staged = self._stage(self.spec.checked(rows, unique))
+        with self._committing:
+            live = self._commit(staged, replace_all=False)
+            # Writes are merged in tiers of 16, 256, ..., so a row is rewritten a logarithmic number of times.
+            number, span = live[-1].last, 1
+            while number % (span * MERGE_EVERY) == 0:
+                span *= MERGE_EVERY
+            self._merge([commit for commit in live if commit.last > number - span])
 
     def replace_all(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Make these rows the whole content of the table."""
-        self._commit(rows, unique, replace_all=True)
+        staged = self._stage(self.spec.checked(rows, unique))
+        with self._committing:
+            self._commit(staged, replace_all=True)
 
     def compact(self) -> None:
         """Merge all writes into one, after which a read is a plain scan."""
-        self._merge(self._live())
+        with self._committing:
+            self._merge(_live(self._commits()))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
         commits = self._commits()
-        live = set(_uncovered(commits))
-        return [(self.location / commit.folder).path for commit in commits if commit not in live]
+        return [(self.location / commit.folder).path for commit in sorted(set(commits) - set(_live(commits)))]
 
     def _commits(self) -> list[_Commit]:
         ranges = (name.removeprefix("commit=") for name in self.location.names() if name.startswith("commit="))
         return [_Commit(*map(int, text.split("-"))) for text in ranges]
 
-    def _live(self) -> list[_Commit]:
-        return _uncovered(self._commits())
-
     def _read(self, commits: list[_Commit]) -> DataFrame:
         schema = self.spec.schema
         paths = [(self.location / commit.folder).path for commit in commits]
@@ -115,38 +158,41 @@ class KeyedTable:
             return self.spark.read.schema(schema).parquet(*paths)
         reader = self.spark.read.schema(StructType([*schema, StructField("commit", TEXT)]))
         rows = reader.option("basePath", self.location.path).parquet(*paths)
-        return self._winners(rows, F.substring_index("commit", "-", -1).cast("bigint"))
-
-    def _winners(self, rows: DataFrame, precedence: Column) -> DataFrame:
-        spec = self.spec
-        if spec.version:
-            precedence = F.struct(spec.version, precedence)
-        winners = [F.max_by(name, precedence).alias(name) for name in spec.values]
-        return rows.groupBy(*spec.key).agg(*winners).select(*spec.schema.names)
-
-    def _commit(self, rows: DataFrame, unique: bool, replace_all: bool) -> int:
-        rows = conform(rows, self.spec.schema)
-        # Rows of one write that share a key are settled by their content, so a retry picks the same one.
-        staged = self._stage(rows if unique else self._winners(rows, F.xxhash64(*self.spec.values)))
-        with self._numbering:
-            number = 1 + max((commit.last for commit in self._commits()), default=0)
-            staged.move_to(self.location / _Commit(1 if replace_all else number, number).folder)
-        return number
-
-    def _merge(self, commits: list[_Commit]) -> None:
-        if len(commits) > 1:
-            merged = _Commit(commits[0].first, commits[-1].last)
-            self._stage(self._read(commits)).move_to(self.location / merged.folder)
+        return self.spec.winners(rows, F.substring_index("commit", "-", -1).cast("bigint"))
 
     def _stage(self, rows: DataFrame) -> Location:
-        spec = self.spec
-        keys = {name: F.coalesce(name, F.raise_error(f"null {name} in the key of {spec.name}")) for name in spec.key}
         staged = self.location.staging()
-        rows.withColumns(keys).sortWithinPartitions(*spec.clustering()).write.parquet(staged.path)
+        rows.sortWithinPartitions(*self.spec.clustering()).write.parquet(staged.path)
         return staged
 
+    def _commit(self, staged: Location, replace_all: bool) -> list[_Commit]:
+        """Make a staged folder the newest write, and return the commits that are then live."""
+        earlier = self._commits()
+        number = 1 + max((commit.last for commit in earlier), default=0)
+        commit = _Commit(1 if replace_all else number, number)
+        self._publish(staged, commit)
+        live = _live([*earlier, commit])
+        self._discard_expired(live)
+        return live
+
+    def _merge(self, commits: list[_Commit]) -> None:
+        if len(commits) > 1:
+            self._publish(self._stage(self._read(commits)), _Commit(commits[0].first, commits[-1].last))
+
+    def _publish(self, staged: Location, commit: _Commit) -> None:
+        staged.move_to(self.location / commit.folder)
+        self._written[commit] = None
+
+    def _discard_expired(self, live: list[_Commit]) -> None:
+        now = time.monotonic()
+        for commit in self._written.keys() - live:
+            superseded_at = self._written[commit] = self._written[commit] or now
+            if now - superseded_at >= self.retention.total_seconds():
+                (self.location / commit.folder).discard()
+                del self._written[commit]
+
 
-def _uncovered(commits: list[_Commit]) -> list[_Commit]:
+def _live(commits: list[_Commit]) -> list[_Commit]:
     """The commits that no wider one contains, oldest first."""
     live: list[_Commit] = []
     for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):

@@ -1,22 +1,22 @@
 """Partitioned Parquet folders that take each write exactly once.
 
-The folders are ordinary ones that any Parquet reader can open. A write goes through three hidden
-folders beside them: it is produced in `_staging`, becomes certain when it is renamed into
-`_pending`, and is renamed into `_applied` once all its files are in place. Whoever writes next
-finishes a pending write. Folders that a write replaces are kept, whole, in `_replaced`.
+The folders are ordinary ones that any Parquet reader can open. A write is produced in the hidden
+folder `_staging` and becomes certain when it is renamed into `_appending` or `_swapping`. Its files
+are then moved into place; if that is interrupted, the next write of the same kind finishes it.
+`_appended` has a receipt for each append with an id, and `_replaced` keeps what was swapped out.
 """
 
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.runtime import literal_rows, settings
+from clickweir.runtime import is_local, literal_rows, settings
 from clickweir.schemas import ACTIVITY, LOG_PARTITION, TEXT, conform
-from clickweir.storage.paths import Location
+from clickweir.storage.paths import Location, for_each_path
 
 ARCHIVE_FOLDERS = (*LOG_PARTITION, "timestamp_hour")
 
@@ -26,6 +26,8 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
+# In a single process, a Spark job lists folders no faster than the session does, and is slow to start.
+_LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
 
 
 def fingerprint(file_names: Iterable[str]) -> int:
@@ -34,7 +36,10 @@ def fingerprint(file_names: Iterable[str]) -> int:
 
 
 class PartitionedTable:
-    """Parquet files in one folder per value of the partition columns, which are never null."""
+    """Parquet files in one folder per value of the partition columns, which are never null.
+
+    One process may append to the table while another replaces folders of it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
         self.spark = spark
@@ -46,8 +51,7 @@ class PartitionedTable:
         """All rows, in the declared types. A missing or empty folder has none."""
         if not self.location.names():
             return literal_rows(self.spark, [], self.schema)
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        with settings(self.spark, _LOCAL_LISTING if is_local(self.spark) else {}):
             rows = self.spark.read.schema(self.schema).parquet(self.location.path)
         # A folder name cannot tell empty text from null.
         texts = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
@@ -55,15 +59,37 @@ class PartitionedTable:
             *(F.coalesce(name, F.lit("")).alias(name) if name in texts else name for name in self.schema.names)
         )
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Add rows. A write whose id has been seen before is not made again."""
-        self.recover()
-        if write_id is None or not (self.location / "_applied" / write_id).exists():
-            self._commit(self.stage(self._balanced(rows)), write_id)
+    def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
+        """Add rows, unless a write with this id has been made before. Returns whether they were added now."""
+        self._finish_appends()
+        receipt = self._receipt(write_id or uuid.uuid4().hex)
+        if receipt.exists():
+            return False
+        self.stage(self._balanced(rows)).location.parent.move_to(self.location / "_appending" / receipt.name)
+        self._finish_appends()
+        # What is left of the staged write is empty folders.
+        (receipt / "rows" if write_id else receipt).discard()
+        return True
+
+    def batch_appender(self) -> Callable[[DataFrame, str], None]:
+        """`append` for the batches of one stream. Only the latest can be retried, so older receipts are not kept."""
+        own_receipts: set[str] = set()
+
+        def append_batch(rows: DataFrame, write_id: str) -> None:
+            if self.append(rows, write_id):
+                while own_receipts:
+                    self._receipt(own_receipts.pop()).discard()
+                own_receipts.add(write_id)
+
+        return append_batch
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders for which there are rows, and leave the others alone."""
-        self.swap_in(self.stage(self._balanced(rows)), {})
+        self.recover()
+        if self.location.names():
+            self.swap_in(self.stage(self._balanced(rows)), {})
+        else:
+            self.append(rows)
 
     def stage(self, rows: DataFrame) -> "PartitionedTable":
         """Write rows, spread over tasks as they are, to a hidden table with the same layout."""
@@ -78,55 +104,58 @@ class PartitionedTable:
         A folder that `expected` names is left as it is unless its files still have that fingerprint.
         Each swap takes two renames, between which a reader does not see the folder.
         """
-        self.recover()
-        (staged.location.parent / "replaces.json").remember(lambda: dict(expected))
-        self._commit(staged, None)
+        self.finish_swaps()
+        write = staged.location.parent
+        (write / "expected.json").write_json(dict(expected))
+        write.move_to(self.location / "_swapping" / write.name)
+        self.finish_swaps()
 
     def recover(self) -> None:
-        """Finish the writes that were stopped after they had become certain."""
-        for write_id in (self.location / "_pending").names():
-            self._apply(write_id)
+        """Finish the writes that were stopped after they had become certain. No writer may be running."""
+        self.finish_swaps()
+        self._finish_appends()
+
+    def finish_swaps(self) -> None:
+        """Finish the replacements that have become certain. Appends may go on meanwhile."""
+        for write_id in (self.location / "_swapping").names():
+            self._swap(self.location / "_swapping" / write_id, self.location / "_replaced" / write_id)
+
+    def _finish_appends(self) -> None:
+        for write_id in (self.location / "_appending").names():
+            write = self.location / "_appending" / write_id
+            (write / "rows").merge_into(self.location, len(self.partition_by))
+            write.move_to(self._receipt(write_id))
+
+    def _swap(self, write: Location, replaced: Location) -> None:
+        expected = (write / "expected.json").read_json()
+
+        def swap_folder(folder: str) -> None:
+            new, current, old = write / "rows" / folder, self.location / folder, replaced / folder
+            if current.exists() and not old.exists():
+                current.move_to(old)
+            # The files are compared after the move, when no append can reach them any more.
+            if folder in expected and fingerprint(old.names()) != expected[folder]:
+                current.create_folder()
+                old.merge_into(current)
+            elif current.exists():
+                new.merge_into(current)
+            else:
+                new.move_to(current)
+
+        for_each_path(swap_folder, (write / "rows").descendants(len(self.partition_by)))
+        write.move_to(replaced / "_write")
+
+    def _receipt(self, write_id: str) -> Location:
+        return self.location / "_appended" / write_id
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema).hint("rebalance", *self.partition_by)
-
-    def _commit(self, staged: "PartitionedTable", write_id: str | None) -> None:
-        write_id = write_id or uuid.uuid4().hex
-        staged.location.parent.move_to(self.location / "_pending" / write_id)
-        self._apply(write_id)
-
-    def _apply(self, write_id: str) -> None:
-        pending = self.location / "_pending" / write_id
-        levels = len(self.partition_by)
-        if (pending / "replaces.json").exists():
-            expected = (pending / "replaces.json").read_json()
-            for folder in _folders(pending / "rows", levels):
-                replaced = self.location / "_replaced" / write_id / folder
-                _swap(pending / "rows" / folder, self.location / folder, replaced, expected.get(folder))
-        else:
-            (pending / "rows").merge_into(self.location, levels)
-        pending.move_to(self.location / "_applied" / write_id)
+        rows = conform(rows, self.schema)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
 
-def activity_archive(spark: SparkSession, path: str) -> PartitionedTable:
-    """The archive of parsed activity that the speed layer writes and the batch layer reads."""
-    return PartitionedTable(spark, path, ACTIVITY, ARCHIVE_FOLDERS)
+def activity_archive(spark: SparkSession, path: str, partitioned: bool = True) -> PartitionedTable:
+    """The archive of parsed activity that the speed layer writes and the batch layer reads.
 
-
-def _folders(root: Location, levels: int) -> Iterator[str]:
-    for name in root.names():
-        if levels == 1:
-            yield name
-        else:
-            yield from (f"{name}/{rest}" for rest in _folders(root / name, levels - 1))
-
-
-def _swap(new: Location, current: Location, replaced: Location, expected: int | None) -> None:
-    """Exchange one folder, in steps that can be repeated after a stop."""
-    if current.exists() and not replaced.exists():
-        current.move_to(replaced)
-    # The files are compared after the move, when no append can reach them any more.
-    if expected is None or fingerprint(replaced.names()) == expected:
-        new.move_to(current)
-    elif replaced.exists():
-        replaced.move_to(current)
+    A live archive is partitioned. The one that a data set holds is a plain table.
+    """
+    return PartitionedTable(spark, path, ACTIVITY, ARCHIVE_FOLDERS if partitioned else ())

@@ -2,19 +2,31 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_CALLS = 32
+_CALLS_PER_THREAD = 16
+
+
+def for_each_path[Result](call: Callable[[str], Result], paths: Sequence[str]) -> list[Result]:
+    """Make many file system calls side by side. Each mostly waits for a name node or an object store."""
+    threads = min(_CONCURRENT_CALLS, len(paths) // _CALLS_PER_THREAD)
+    if threads < 2:
+        return [call(path) for path in paths]
+    with ThreadPoolExecutor(threads) as pool:
+        return list(pool.map(call, paths))
+
 
 class _FileSystem:
     """A Hadoop file system in the JVM. Every call there is a round trip, so the handles are looked up once."""
 
     def __init__(self, spark: SparkSession, path: str):
-        apache = spark._jvm.org.apache
-        self.path = apache.hadoop.fs.Path
+        self.path = spark._jvm.org.apache.hadoop.fs.Path
         self.java = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
@@ -33,10 +45,17 @@ class Location:
     def _java(self) -> Any:
         return self._system.path(self.path)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._system.java.makeQualified(self._java).getParent().toString(), self._system)
 
+    def on_local_disk(self) -> bool:
+        return self._system.java.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._system.java.exists(self._java)
 
@@ -50,13 +69,19 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def descendants(self, levels: int) -> Iterator[str]:
+    def descendants(self, levels: int) -> list[str]:
         """The relative paths of the entries that lie exactly `levels` below this folder."""
-        for name in self.names():
-            if levels == 1:
-                yield name
-            else:
-                yield from (f"{name}/{rest}" for rest in (self / name).descendants(levels - 1))
+        found = self.names()
+        for _ in range(levels - 1):
+            found = self._entries_of(found)
+        return found
+
+    def _entries_of(self, folders: Sequence[str]) -> list[str]:
+        listings = for_each_path(lambda folder: [f"{folder}/{name}" for name in (self / folder).names()], folders)
+        return [entry for listing in listings for entry in listing]
+
+    def create_folder(self) -> None:
+        self._system.java.mkdirs(self._java)
 
     def rename(self, target: "Location") -> None:
         """Rename to a path that is known to be free and whose parent exists."""
@@ -70,17 +95,24 @@ class Location:
         self._system.java.mkdirs(target._java.getParent())
         self.rename(target)
 
-    def merge_into(self, target: "Location", levels: int) -> None:
+    def merge_into(self, target: "Location", levels: int = 0) -> None:
         """Move uniquely named files that lie `levels` folders deep to the same places in an existing folder.
 
         A folder that the target lacks moves in one rename. A stopped merge can simply be repeated.
         """
-        for name in self.names():
-            source, destination = self / name, target / name
-            if levels and destination.exists():
-                source.merge_into(destination, levels - 1)
-            else:
-                source.rename(destination)
+
+        def move_unless_taken(entry: str) -> bool:
+            destination = target / entry
+            taken = destination.exists()
+            if not taken:
+                (self / entry).rename(destination)
+            return taken
+
+        entries = self.names()
+        for _ in range(levels):
+            taken = for_each_path(move_unless_taken, entries)
+            entries = self._entries_of([entry for entry, stays in zip(entries, taken, strict=True) if stays])
+        for_each_path(move_unless_taken, entries)
 
     def staging(self) -> "Location":
         """A new path inside this folder that no reader of the folder sees."""
@@ -113,9 +145,6 @@ class Location:
         self.create_once(lambda staged: staged.write_json(compute()))
         return self.read_json()
 
-    def set_modified(self, epoch_ms: int) -> None:
-        self._system.java.setTimes(self._java, epoch_ms, -1)
-
     def discard(self) -> None:
         """Remove a folder. Only for one that the caller itself has written in this run."""
         self._system.java.delete(self._java, True)

@@ -12,7 +12,8 @@ BATCH_ACTIVITY = TableSpec("batch_activity_by_product", HOURLY_COUNTS, PRODUCT_H
 BATCH_VISITORS = TableSpec("batch_visitors_by_product", HOURLY_VISITORS, PRODUCT_HOUR)
 WORDS = TableSpec("words", record(word=TEXT, count=INT), ("word",))
 
-VIEWS = (SPEED_ACTIVITY, BATCH_ACTIVITY, BATCH_VISITORS)
+BATCH_VIEWS = (BATCH_ACTIVITY, BATCH_VISITORS)
+VIEWS = (SPEED_ACTIVITY, *BATCH_VIEWS)
 TABLES = (*VIEWS, WORDS)
 
 _GENERATION = "generation-"

@@ -1,13 +1,13 @@
 """Streams that must recognize what they have seen before: messages, visitors, and carts that get bought."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import CONVERSION_WINDOW, millis
+from clickweir.functions.clock import ARRIVAL_DISORDER, CONVERSION_WINDOW, interval_text, millis
 from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action, visitor_sketch
 from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import hourly_counts_sql, parsed_lines_sql
@@ -16,8 +16,8 @@ from clickweir.operators.counts import count_actions
 from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, LOG_POSITION, PRODUCT_HOUR, TEXT, record
 from clickweir.sources.datasets import stream_table
-from clickweir.sources.message_log import recorded_log
-from clickweir.storage.keyed import TableSpec
+from clickweir.sources.message_log import in_arrival_order, recorded_log
+from clickweir.storage.keyed import KeyedTable, TableSpec
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import StreamJob, drain_into_table
 
@@ -26,11 +26,10 @@ VISITOR_ESTIMATES = TableSpec(
 )
 
 
-def without_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Pass each row of a stream once, however far apart its copies come. The state holds only identities.
+def with_fewer_copies(stream: DataFrame) -> DataFrame:
+    """Thin out identical rows inside each task, one Arrow batch at a time.
 
-    Spark sends all copies of a row to one task without combining them first. So each task thins out
-    its own copies beforehand, one Arrow batch at a time.
+    Unlike an aggregation, a stream's `dropDuplicates` sends all copies of a row to one task uncombined.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,18 +37,28 @@ def without_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
             rows = pa.Table.from_batches([batch])
             yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(identity))
+    return stream.mapInArrow(thin_out, stream.schema)
 
 
-def deduplicated_counts(messages: DataFrame) -> DataFrame:
-    """Running counts in which a position of the log counts once, however often it is delivered."""
-    activity = parse_lines(messages).select(*LOG_POSITION, *PRODUCT_HOUR, "action")
-    return count_actions(without_copies(activity, LOG_POSITION))
+def deduplicated_counts(messages: DataFrame, disorder: timedelta | None = None) -> DataFrame:
+    """Running counts in which a position of the log counts once, however often it is delivered.
+
+    By default the state remembers every position. If first deliveries come in order of arrival, up
+    to `disorder`, it needs only that much: a copy keeps its arrival time, so an older row must be one.
+    """
+    activity = with_fewer_copies(parse_lines(messages).select(*LOG_POSITION, "arrived_at", *PRODUCT_HOUR, "action"))
+    if disorder is not None:
+        activity = activity.withWatermark("arrived_at", interval_text(disorder))
+    return count_actions(activity.dropDuplicates([*LOG_POSITION, "arrived_at"]))
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per product and hour that repeated deliveries don't inflate."""
-    return drain_into_table(deduplicated_counts(recorded_log(spark, data_dir).stream()), SPEED_ACTIVITY)
+    totals, job = KeyedTable.scratch(spark, SPEED_ACTIVITY), StreamJob.one_off(spark)
+    for messages in in_arrival_order(recorded_log(spark, data_dir)):
+        with job:
+            job.upsert("totals", deduplicated_counts(messages, ARRIVAL_DISORDER), totals)
+    return totals.read()
 
 
 STREAM_DEDUPLICATED_COUNTS_SQL = hourly_counts_sql(parsed_lines_sql("(SELECT DISTINCT * FROM weblog_messages)"))
@@ -66,27 +75,31 @@ def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_into_table(visitor_estimates(recorded_log(spark, data_dir).stream()), VISITOR_ESTIMATES)
 
 
-def cart_purchase_matches(hits: DataFrame, within: timedelta = CONVERSION_WINDOW) -> DataFrame:
+def cart_purchase_matches(
+    hits: DataFrame, within: timedelta = CONVERSION_WINDOW, max_delay: timedelta | None = None
+) -> DataFrame:
     """Join each cart addition to the same visitor's purchases of the product in the time that follows.
 
-    There is no watermark, so either side may come late. Time is part of the join key: a cart meets
-    only the purchases of its own period and the next, and a busy visitor's state is spread over tasks.
+    Time is part of the join key: a purchase meets only the carts of its own period and the one before,
+    and a busy visitor's state is spread over tasks. By default either side may come however late, so the
+    state keeps all shopping hits. `max_delay` bounds it, for hits whose clocks can be trusted: one that
+    trails the newest by more than that may go unmatched.
     """
     period = floor_div(F.col("ts_ms"), millis(within))
 
     def side(action: str, prefix: str, periods: Column) -> DataFrame:
         rows = hits.where(is_action(action) & filled("visitor", "product"))
-        return without_copies(rows.select("hit_id", "ts_ms", "visitor", "product"), ["hit_id"]).select(
-            "visitor",
-            "product",
-            periods.alias("period"),
-            F.col("hit_id").alias(f"{prefix}_hit_id"),
-            F.col("ts_ms").alias(f"{prefix}_ms"),
-        )
-
-    carts = side(ADD_TO_CART, "cart", F.explode(F.array(period, period + 1)))
+        rows = with_fewer_copies(rows.select("hit_id", "ts_ms", "visitor", "product")).withColumn("period", periods)
+        if max_delay is not None:
+            rows = rows.withColumn("period", F.timestamp_millis(F.col("period") * millis(within)))
+            rows = rows.withWatermark("period", interval_text(max_delay + 2 * within))
+        names = {"hit_id": f"{prefix}_hit_id", "ts_ms": f"{prefix}_ms"}
+        return rows.dropDuplicates(["hit_id", "period"]).withColumnsRenamed(names)
+
+    purchases = side(PURCHASE, "purchase", F.explode(F.array(period - 1, period)))
     return (
-        carts.join(side(PURCHASE, "purchase", period), ["visitor", "product", "period"])
+        side(ADD_TO_CART, "cart", period)
+        .join(purchases, ["visitor", "product", "period"])
         .withColumn("wait_ms", F.col("purchase_ms") - F.col("cart_ms"))
         .where(F.col("wait_ms").between(0, millis(within)))
         .select("cart_hit_id", "purchase_hit_id", "visitor", "product", "wait_ms")

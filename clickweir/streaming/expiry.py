@@ -17,7 +17,7 @@ from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT,
 from clickweir.sources.message_log import in_arrival_order, recorded_log
 from clickweir.storage.keyed import KeyedTable, TableSpec
 from clickweir.streaming.inputs import united_lines
-from clickweir.streaming.job import StreamJob, drain_into_table
+from clickweir.streaming.job import StreamJob
 
 ARRIVAL_SLOTS = TableSpec(
     "arrival_slots",
@@ -71,8 +71,12 @@ def lives(slots: DataFrame, timeout: timedelta = STATE_TIMEOUT) -> DataFrame:
 
 def stream_idle_timeout_counts(spark: SparkSession, data_dir: str, timeout: timedelta = STATE_TIMEOUT) -> DataFrame:
     """The counts of every life of every key, and whether the life has expired by the arrival clock."""
-    messages = in_arrival_order(recorded_log(spark, data_dir).read()).stream()
-    return lives(drain_into_table(arrival_slots(messages, timeout), ARRIVAL_SLOTS), timeout)
+    slots = KeyedTable.scratch(spark, ARRIVAL_SLOTS)
+    job = StreamJob(spark, scratch_dir(spark, "checkpoint"), drain=True)
+    for messages in in_arrival_order(recorded_log(spark, data_dir)):
+        with job:
+            job.upsert(ARRIVAL_SLOTS.name, arrival_slots(messages, timeout), slots)
+    return lives(slots.read(), timeout)
 
 
 STREAM_IDLE_TIMEOUT_COUNTS_SQL = f"""
@@ -127,7 +131,7 @@ def start_wall_clock_snapshots(
 
 def stream_wall_clock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published snapshot: every live key's totals, when it was last seen, and the snapshot's time."""
-    table = KeyedTable(spark, scratch_dir(spark, LIVE_TOTALS.name), LIVE_TOTALS)
+    table = KeyedTable.scratch(spark, LIVE_TOTALS)
     with StreamJob.one_off(spark) as job:
         start_wall_clock_snapshots(job, recorded_log(spark, data_dir).stream(), table)
     return table.read().drop("write_id")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir.functions.clock import BATCH_INTERVAL, interval_text
-from clickweir.runtime import scratch_dir, settings, shuffle_width
-from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.runtime import cached, scratch_dir, settings, shuffle_width
+from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.storage.paths import Location
 
 # State lives in RocksDB, so it is not limited by the heap, and a batch uploads only its changes.
@@ -21,6 +21,14 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# Hadoop already keeps a checksum beside each local file, and its other API starts a process for every rename.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 _POLL_SECONDS = 0.2
@@ -40,11 +48,18 @@ class StreamJob:
         self.interval = interval
         self.drain = drain
         self.queries: list[StreamingQuery] = []
+        self._defaults = {
+            **_STATE_DEFAULTS,
+            **(_LOCAL_DISK_DEFAULTS if self.checkpoint.on_local_disk() else {}),
+            "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        }
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "StreamJob":
-        """A job that drains its input, starting from empty state."""
-        return cls(spark, scratch_dir(spark, "checkpoint"), drain=True)
+        """A job that drains its input, starting from empty state. It spends no batch on tidying its last state."""
+        job = cls(spark, scratch_dir(spark, "checkpoint"), drain=True)
+        job._defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+        return job
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -59,7 +74,7 @@ class StreamJob:
         """A JSON value that is computed at the first start and stays the same over restarts."""
         return (self.checkpoint / f"{name}.json").remember(compute)
 
-    def upsert(self, name: str, changes: DataFrame, table: KeyedTable) -> None:
+    def upsert(self, name: str, changes: DataFrame, table: Table) -> None:
         """After each batch, write the changed rows of an aggregation by the table's key.
 
         They hold totals and not increments, so a retried batch writes the same rows again.
@@ -77,6 +92,17 @@ class StreamJob:
         """Append the stream's rows to a Parquet folder, exactly once."""
         self._start(name, stream.writeStream.format("parquet").option("path", folder))
 
+    def show(self, name: str, stream: DataFrame, rows: int = 20) -> None:
+        """Print the first new or changed rows of each batch."""
+
+        def print_batch(batch: DataFrame, _: str) -> None:
+            # Spark commits a batch's state only if all its rows are computed, not just those that are printed.
+            with cached(batch):
+                print(f"{name}: {batch.count()} rows")
+                batch.show(rows, truncate=False)
+
+        self.for_each_batch(name, stream, print_batch)
+
     def wait(self) -> None:
         """Block until the job is drained or stopped. If one query fails, stop the rest and raise."""
         try:
@@ -85,6 +111,7 @@ class StreamJob:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             self.stop()
+            self.queries = []
 
     def stop(self) -> None:
         for query in self.queries:
@@ -92,8 +119,7 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval_text(self.interval)}
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in self._defaults.items() if self.spark.conf.get(key, None) is None}
         with settings(self.spark, unset):
             self.queries.append(writer.trigger(**trigger).start(checkpointLocation=(self.checkpoint / name).path))
 
@@ -101,7 +127,7 @@ class StreamJob:
 def drain_into_table(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Run a streaming aggregation over all available input into a new keyed table, and read that."""
     spark = changes.sparkSession
-    table = KeyedTable(spark, scratch_dir(spark, spec.name), spec)
+    table = KeyedTable.scratch(spark, spec)
     with StreamJob.one_off(spark) as job:
         job.upsert(spec.name, changes, table)
     return table.read()

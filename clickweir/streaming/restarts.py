@@ -4,78 +4,87 @@ Whatever is recovered at such a start is stored in the new checkpoint. Later res
 do not look at the archive or the log's end again.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.hits import ACTIONS, is_action, sums
+from clickweir.functions.hits import action_flags, sums
 from clickweir.functions.numbers import to_int64
 from clickweir.functions.sql import ACTION_COUNTS_SQL, PENDING_MESSAGES_SQL, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines, rejected_lines
 from clickweir.operators.counts import count_actions
 from clickweir.runtime import scratch_dir
 from clickweir.schemas import COUNTS, HOURLY_COUNTS, LOG_PARTITION, PRODUCT_HOUR
-from clickweir.sources.datasets import read_table, table_path
-from clickweir.sources.message_log import MessageLog, recorded_log
-from clickweir.sources.offsets import Offsets, offset_rows, resume_offsets, with_start_offset
-from clickweir.storage.keyed import KeyedTable
+from clickweir.sources.datasets import read_table, saved_archive
+from clickweir.sources.message_log import MessageLog, Position, recorded_log
+from clickweir.sources.offsets import resume_offsets, with_start_offset
+from clickweir.storage.keyed import KeyedTable, Table
 from clickweir.storage.partitioned import ARCHIVE_FOLDERS, PartitionedTable, activity_archive
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import StreamJob
-from clickweir.streaming.speed_layer import start_archiving
+from clickweir.streaming.speed_layer import start_archiving, with_hour_start, within_horizon
 
 FIRST_START = datetime(2023, 3, 1, 6, tzinfo=UTC)
 
 
-def start_offsets(
+def start_position(
     job: StreamJob, log: MessageLog, archive: PartitionedTable, skip_before: datetime | None = None
-) -> Offsets:
+) -> Position:
     """Where the job reads from: after what the archive holds.
 
     With nothing archived it starts at the log's beginning or, given `skip_before`, where the log
     ended at that moment.
     """
 
-    def find() -> Offsets:
+    def find() -> Position:
         archive.recover()
         stored = resume_offsets(archive.read())
-        return stored if stored or skip_before is None else log.offsets_at(skip_before)
+        return stored if stored or skip_before is None else log.position_at(skip_before)
 
-    return job.pinned("start_offsets", find)
+    return job.pinned("start_position", find)
 
 
 def start_counting_from_archive(
-    job: StreamJob, messages: DataFrame, archive: PartitionedTable, totals: KeyedTable
+    job: StreamJob, messages: DataFrame, archive: PartitionedTable, totals: Table, horizon: timedelta | None = None
 ) -> None:
     """Keep running counts that begin at the archive's totals, so no serving row falls back to zero.
 
     `messages` must start where the archive ends. Its totals enter the aggregation as a second stream,
     which Spark reads once, in the first batch. Only keys that get new traffic are written.
+
+    By default every hit counts, however late, and the state keeps every hour. With a `horizon` it keeps
+    only the hours around the present, and hits that arrive further from theirs are left to the batch layer.
     """
     seed = job.checkpoint / "archive_totals"
     seed.create_once(lambda new: count_actions(archive.read()).write.parquet(new.path))
-    recovered = job.spark.readStream.schema(HOURLY_COUNTS).parquet(seed.path)
-    streamed = parse_lines(messages).select(
-        *PRODUCT_HOUR, *(is_action(action).cast("bigint").alias(f"{action}_count") for action in ACTIONS)
-    )
+    recovered = job.spark.readStream.schema(HOURLY_COUNTS).parquet(seed.path).withColumn("streamed", F.lit(False))
+    activity, key = parse_lines(messages), PRODUCT_HOUR
+    if horizon is not None:
+        activity, recovered, key = within_horizon(activity, horizon), with_hour_start(recovered), (*key, "hour_start")
     running = (
-        streamed.withColumn("streamed", F.lit(True))
-        .unionByName(recovered.withColumn("streamed", F.lit(False)))
-        .groupBy(*PRODUCT_HOUR)
+        activity.select(*key, *action_flags(), F.lit(True).alias("streamed"))
+        .unionByName(recovered)
+        .groupBy(*key)
         .agg(*sums(*COUNTS), F.bool_or("streamed").alias("streamed"))
     )
     job.upsert("recovered_totals", running.where("streamed"), totals)
 
 
 def resume_speed_layer(
-    job: StreamJob, log: MessageLog, archive: PartitionedTable, totals: KeyedTable, skip_before: datetime | None = None
+    job: StreamJob,
+    log: MessageLog,
+    archive: PartitionedTable,
+    totals: Table,
+    skip_before: datetime | None = None,
+    horizon: timedelta | None = None,
 ) -> None:
     """Run the speed layer from its checkpoint or, failing that, from the archive's offsets and totals."""
     with job:
-        messages = log.stream(start_offsets(job, log, archive, skip_before))
+        messages = log.stream(start_position(job, log, archive, skip_before))
         # The totals are recovered before archiving starts, so that they cover the same rows as the offsets.
-        start_counting_from_archive(job, messages, archive, totals)
+        start_counting_from_archive(job, messages, archive, totals, horizon)
         start_archiving(job, messages, archive)
 
 
@@ -85,7 +94,7 @@ def speed_layer_resume_from_archive(spark: SparkSession, data_dir: str) -> DataF
     archive = activity_archive(spark, scratch_dir(spark, "archive"))
     archive.append(read_table(spark, data_dir, "stored_activity"))
     with StreamJob.one_off(spark) as job:
-        offsets = start_offsets(job, log, archive)
+        offsets = start_position(job, log, archive)
         start_archiving(job, log.stream(offsets), archive)
     until, start = to_int64(F.col("until_offset")), F.col("start_offset")
     return (
@@ -111,7 +120,7 @@ def speed_layer_cold_start(spark: SparkSession, data_dir: str, started_at: datet
     log = recorded_log(spark, data_dir)
     archive = activity_archive(spark, scratch_dir(spark, "archive"))
     with StreamJob.one_off(spark) as job:
-        offsets = start_offsets(job, log, archive, skip_before=started_at)
+        offsets = start_position(job, log, archive, skip_before=started_at)
         start_archiving(job, log.stream(offsets), archive)
     messages = with_start_offset(log.read(), offsets)
     skipped = F.col("log_offset") < F.col("start_offset")
@@ -120,10 +129,10 @@ def speed_layer_cold_start(spark: SparkSession, data_dir: str, started_at: datet
         "archived_rows": archive.read(),
         "dropped_rows": rejected_lines(messages.where(~skipped)),
     }
-    report = offset_rows(spark, offsets)
-    for name, rows in outcomes.items():
-        report = report.join(rows.groupBy(*LOG_PARTITION).agg(F.count("*").alias(name)), list(LOG_PARTITION), "left")
-    return report.fillna(0, list(outcomes))
+    labelled = (rows.select(*LOG_PARTITION, F.lit(name).alias("outcome")) for name, rows in outcomes.items())
+    counts = [F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
+    report = reduce(DataFrame.union, labelled).groupBy(*LOG_PARTITION).agg(*counts)
+    return with_start_offset(report, offsets).select(*LOG_PARTITION, "start_offset", *outcomes)
 
 
 SPEED_LAYER_COLD_START_SQL = f"""
@@ -145,10 +154,10 @@ GROUP BY topic, log_partition, start_offset
 
 def speed_layer_warm_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover offsets and totals from the archive, stream the rest of the log, and return the keys written."""
-    totals = KeyedTable(spark, scratch_dir(spark, "totals"), SPEED_ACTIVITY)
-    log, archive = recorded_log(spark, data_dir), activity_archive(spark, table_path(data_dir, "stored_activity"))
+    totals = KeyedTable.scratch(spark, SPEED_ACTIVITY)
+    log, archive = recorded_log(spark, data_dir), saved_archive(spark, data_dir)
     with StreamJob.one_off(spark) as job:
-        start_counting_from_archive(job, log.stream(start_offsets(job, log, archive)), archive, totals)
+        start_counting_from_archive(job, log.stream(start_position(job, log, archive)), archive, totals)
     return totals.read()
 
 

@@ -4,8 +4,13 @@ These are two streaming queries over the same messages, each with its own checkp
 write therefore never holds up the counts, and either can fail and resume without the other.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweir.functions.clock import ARRIVAL_DISORDER, interval_text, millis
+from clickweir.functions.numbers import saturating_subtract
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
@@ -13,7 +18,7 @@ from clickweir.runtime import scratch_dir
 from clickweir.sources.datasets import copy_of_table
 from clickweir.sources.message_log import recorded_log
 from clickweir.sources.offsets import with_offset_range
-from clickweir.storage.keyed import KeyedTable
+from clickweir.storage.keyed import Table
 from clickweir.storage.partitioned import PartitionedTable, activity_archive
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import StreamJob
@@ -25,17 +30,36 @@ def start_archiving(job: StreamJob, messages: DataFrame, archive: PartitionedTab
     The offset ranges are taken before parsing. They cover invalid lines too, so a restart from the
     archive does not read those again.
     """
-    job.for_each_batch(
-        "archive", messages, lambda batch, write_id: archive.append(parse_lines(with_offset_range(batch)), write_id)
-    )
+    append = archive.batch_appender()
+
+    def archive_batch(batch: DataFrame, write_id: str) -> None:
+        append(parse_lines(with_offset_range(batch)), write_id)
+
+    job.for_each_batch("archive", messages, archive_batch)
+
+
+def within_horizon(activity: DataFrame, horizon: timedelta) -> DataFrame:
+    """The hits that arrived within `horizon` of their hour, with a watermark on the hour's `hour_start`.
+
+    An aggregation by it forgets an hour once no such hit can come any more. Clocks that run ahead are
+    held to the same horizon, so they cannot push the watermark past hours that are still open.
+    """
+    delay = saturating_subtract(F.unix_millis("arrived_at"), F.col("timestamp_hour"))
+    timely = with_hour_start(activity.where(delay.between(-millis(horizon), millis(horizon))))
+    return timely.withWatermark("hour_start", interval_text(2 * horizon + ARRIVAL_DISORDER))
+
+
+def with_hour_start(rows: DataFrame) -> DataFrame:
+    """Add the hour as a timestamp, which is null for one that lies beyond all dates."""
+    return rows.withColumn("hour_start", F.timestamp_micros(F.try_multiply("timestamp_hour", F.lit(1000))))
 
 
-def start_counting(job: StreamJob, lines: DataFrame, totals: KeyedTable) -> None:
+def start_counting(job: StreamJob, lines: DataFrame, totals: Table) -> None:
     """Keep running counts per product and hour, and upsert those that change after each batch."""
     job.upsert("totals", count_actions(parse_lines(lines)), totals)
 
 
-def run_speed_layer(job: StreamJob, messages: DataFrame, archive: PartitionedTable, totals: KeyedTable) -> None:
+def run_speed_layer(job: StreamJob, messages: DataFrame, archive: PartitionedTable, totals: Table) -> None:
     """Archive and count a stream of messages until the job is drained or stopped."""
     with job:
         start_archiving(job, messages, archive)

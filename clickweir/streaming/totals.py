@@ -66,7 +66,7 @@ def start_exposure_snapshots(
 
 def stream_under_exposed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last snapshot of page views per purchase, which shows products that sell well but are seldom seen."""
-    table = KeyedTable(spark, scratch_dir(spark, EXPOSURE.name), EXPOSURE)
+    table = KeyedTable.scratch(spark, EXPOSURE)
     with StreamJob.one_off(spark) as job:
         start_exposure_snapshots(job, recorded_log(spark, data_dir).stream(), table)
     return table.read()
@@ -104,9 +104,11 @@ def _after_intervals(changed: DataFrame) -> DataFrame:
 
 def stream_running_totals_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the running state: a key's totals and ratio after each 4-second batch that touched it."""
-    log = KeyedTable(spark, scratch_dir(spark, TOTALS_LOG.name), TOTALS_LOG)
-    with StreamJob.one_off(spark) as job:
-        start_totals_log(job, in_arrival_order(recorded_log(spark, data_dir).read()).stream(), log)
+    log = KeyedTable.scratch(spark, TOTALS_LOG)
+    job = StreamJob.one_off(spark)
+    for messages in in_arrival_order(recorded_log(spark, data_dir)):
+        with job:
+            start_totals_log(job, messages, log)
     return log.read()
 
 
@@ -139,7 +141,7 @@ def start_closing_hours(
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time counts per product and hour, with the number of hits that came after the hour had closed."""
-    totals = KeyedTable(spark, scratch_dir(spark, ON_TIME_TOTALS.name), ON_TIME_TOTALS)
+    totals = KeyedTable.scratch(spark, ON_TIME_TOTALS)
     with StreamJob.one_off(spark) as job:
         start_closing_hours(job, recorded_log(spark, data_dir).stream(), totals, scratch_dir(spark, "late_activity"))
     return totals.read()
@@ -154,9 +156,12 @@ GROUP BY ALL
 """
 
 
-def brand_totals(hits: DataFrame, product_lines: DataFrame) -> DataFrame:
-    """Hits and actions per brand and hour, for a stream of hits against the static product master."""
-    branded = with_brand(hits.select("product", "ts_ms", "action"), product_lines)
+def brand_totals(hits: DataFrame, product_lines: DataFrame, past_hits: DataFrame | None = None) -> DataFrame:
+    """Hits and actions per brand and hour, for a stream of hits against the static product master.
+
+    If the master is too large to broadcast, `past_hits` show which products must be spread over tasks.
+    """
+    branded = with_brand(hits.select("product", "ts_ms", "action"), product_lines, past_hits)
     return branded.groupBy("brand", hour_of(F.col("ts_ms")).alias("timestamp_hour")).agg(
         F.count("*").alias("hits"), *action_counts()
     )
@@ -164,8 +169,8 @@ def brand_totals(hits: DataFrame, product_lines: DataFrame) -> DataFrame:
 
 def stream_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per brand and hour, with brands looked up in the product master."""
-    hits = stream_table(spark, data_dir, "site_hits")
-    return drain_into_table(brand_totals(hits, read_table(spark, data_dir, "product_lines")), BRAND_TOTALS)
+    master, past_hits = read_table(spark, data_dir, "product_lines"), read_table(spark, data_dir, "site_hits")
+    return drain_into_table(brand_totals(stream_table(spark, data_dir, "site_hits"), master, past_hits), BRAND_TOTALS)
 
 
 STREAM_BRAND_COUNTS_SQL = f"""

@@ -4,14 +4,26 @@ Each stream keeps one running aggregate per key and slot of time and upserts it
 Windows and sessions are views of that table. A hit then updates one row instead of seven, and a late
 hit that joins two sessions needs nothing retracted. Spark's own session window would have to drop
 late hits by a watermark, or write all sessions again after every batch.
+
+The state is bounded without looking at the rows' own clocks. Aggregates are kept per `intake`, the
+wall-clock hour in which the job read the rows, and leave the state an hour after it. A row that
+comes later starts a further part of its slot, and the views add the parts up.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import BATCH_INTERVAL, SESSION_GAP, SLIDING_WINDOW, micros, millis
+from clickweir.functions.clock import (
+    BATCH_INTERVAL,
+    SESSION_GAP,
+    SLIDING_WINDOW,
+    batch_time_after,
+    interval_text,
+    micros,
+    millis,
+)
 from clickweir.functions.hits import action_counts, filled, sums
 from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import ACTION_COUNTS_SQL, floor_sql
@@ -21,18 +33,28 @@ from clickweir.sources.datasets import stream_table
 from clickweir.storage.keyed import TableSpec
 from clickweir.streaming.job import drain_into_table
 
-PRODUCT_SLOTS = TableSpec("product_slots", record(product=TEXT, slot=BIGINT, **COUNT_COLUMNS), ("product", "slot"))
+PRODUCT_SLOTS = TableSpec(
+    "product_slots", record(product=TEXT, slot=BIGINT, intake=TIMESTAMP, **COUNT_COLUMNS), ("product", "slot", "intake")
+)
 SNAPSHOT_SLOTS = TableSpec(
     "snapshot_slots",
-    record(product=TEXT, timestamp_hour=BIGINT, slot=BIGINT, batch_time=TIMESTAMP, **COUNT_COLUMNS),
-    (*PRODUCT_HOUR, "slot"),
+    record(product=TEXT, timestamp_hour=BIGINT, slot=BIGINT, intake=TIMESTAMP, batch_time=TIMESTAMP, **COUNT_COLUMNS),
+    (*PRODUCT_HOUR, "slot", "intake"),
 )
 VISITOR_SLOTS = TableSpec(
     "visitor_slots",
-    record(visitor=TEXT, slot=BIGINT, start_ms=BIGINT, end_ms=BIGINT, hits=BIGINT, **COUNT_COLUMNS),
-    ("visitor", "slot"),
+    record(visitor=TEXT, slot=BIGINT, intake=TIMESTAMP, start_ms=BIGINT, end_ms=BIGINT, hits=BIGINT, **COUNT_COLUMNS),
+    ("visitor", "slot", "intake"),
 )
 
+INTAKE_PERIOD = timedelta(hours=1)
+
+
+def _per_intake(stream: DataFrame, *key: Column | str) -> GroupedData:
+    # In a stream the current time is that of the batch, which a retry takes from the checkpoint.
+    stamped = stream.withColumn("intake", batch_time_after(F.current_timestamp(), INTAKE_PERIOD))
+    return stamped.withWatermark("intake", interval_text(2 * INTAKE_PERIOD)).groupBy(*key, "intake")
+
 
 def _slots_per_window(length: timedelta, slide: timedelta) -> int:
     if length < slide or length % slide:
@@ -43,10 +65,12 @@ def _slots_per_window(length: timedelta, slide: timedelta) -> int:
 def product_slots(hits: DataFrame, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
     """Action counts per product and slot; a slot includes its start."""
     slot = floor_div(F.col("ts_ms"), millis(slide)).alias("slot")
-    return hits.where(F.col("product").isNotNull()).groupBy("product", slot).agg(*action_counts())
+    return _per_intake(hits.where(F.col("product").isNotNull()), "product", slot).agg(*action_counts())
 
 
-def sliding_counts(slots: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
+def sliding_counts(
+    slots: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL
+) -> DataFrame:
     """Action counts per product and sliding window, from `product_slots` with the same slide."""
     end = (F.col("last_slot") + 1) * millis(slide)
     return (
@@ -76,7 +100,7 @@ def _newest_snapshot() -> list[Column]:
 def snapshot_slots(snapshots: DataFrame, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
     """Each key's newest snapshot per slot; a slot includes its end, since a batch is named after its end."""
     slot = (-floor_div(-F.unix_micros("batch_time"), micros(slide))).alias("slot")
-    return snapshots.groupBy(*PRODUCT_HOUR, slot).agg(*_newest_snapshot())
+    return _per_intake(snapshots, *PRODUCT_HOUR, slot).agg(*_newest_snapshot())
 
 
 def latest_in_windows(
@@ -108,15 +132,9 @@ QUALIFY row_number() OVER (PARTITION BY product, timestamp_hour, end_us ORDER BY
 
 def visitor_slots(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The span and counts of each visitor's hits per slot of the session gap's length."""
-    return (
-        hits.where(filled("visitor"))
-        .groupBy("visitor", floor_div(F.col("ts_ms"), millis(gap)).alias("slot"))
-        .agg(
-            F.min("ts_ms").alias("start_ms"),
-            F.max("ts_ms").alias("end_ms"),
-            F.count("*").alias("hits"),
-            *action_counts(),
-        )
+    slot = floor_div(F.col("ts_ms"), millis(gap)).alias("slot")
+    return _per_intake(hits.where(filled("visitor")), "visitor", slot).agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count("*").alias("hits"), *action_counts()
     )
 
 

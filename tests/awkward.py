@@ -8,7 +8,8 @@ from tests.support import DAY, HOUR, MINUTE, at, write_parquet
 
 MARCH_1 = 1677628800000
 BEST_SELLER = "Quorvane,Everyday Oat Drink 1 l"
-LISTED = [BEST_SELLER, 'A,"x, ""y"""', "A,b,c", "no comma", ",nameless", 'B,"', 'B,""', '"q"', " A,b", "é,1", "😀,1", "～,1"]
+LISTED = [BEST_SELLER, 'A,"x, ""y"""', "A,b,c", "no comma", ",nameless", 'B,"', 'B,""', '"q"', " A,b"]
+LISTED += ["é,1", "😀,1", "～,1"]
 PRODUCTS = [*LISTED, *[BEST_SELLER] * 7, "é,1", "a,b,c", "A,b,c\n", "A,b,c\n\n", "A,b,c\r", "x\ty", "", None]
 VISITORS = [*(f"Visitor-{number}" for number in range(12)), *["Visitor-0"] * 6, "visitor-1", "Page-3", "", None]
 PAGES = [*(f"Page-{number}" for number in range(9)), "Page-0", "Page-0", "Visitor-2", "", None]
@@ -80,7 +81,9 @@ def _activity(chance):
                 span = (span[0], chance.choice(BAD_TIMES))
             for _ in range(chance.randint(1, 8)):
                 referrer, action, prev_page, visitor, page, product = _fields(chance)
-                rows.append((_hour(chance), referrer, action, prev_page, page, visitor, product, topic, partition, *span))
+                rows.append(
+                    (_hour(chance), referrer, action, prev_page, page, visitor, product, topic, partition, *span)
+                )
     return _with_copies(chance, rows)
 
 
@@ -90,8 +93,15 @@ def _hits(chance):
         return chance.choice([usual + chance.choice(NUDGES)] * 40 + [0, -1, -HOUR - 1, usual // 1000, usual * 1000])
 
     rows = [(time(), *_fields(chance)) for _ in range(900)]
-    for visitor, hits, step in [("just too slow", 31, 2069), ("just fast", 30, 2068), ("at once", 30, 0), ("idle", 100, HOUR)]:
-        rows += [(MARCH_1 - 31_000 + n * step, "Mail", "page_view", "", visitor, "Page-1", "A,b,c") for n in range(hits)]
+    for visitor, hits, step in [
+        ("just too slow", 31, 2069),
+        ("just fast", 30, 2068),
+        ("at once", 30, 0),
+        ("idle", 100, HOUR),
+    ]:
+        rows += [
+            (MARCH_1 - 31_000 + n * step, "Mail", "page_view", "", visitor, "Page-1", "A,b,c") for n in range(hits)
+        ]
     ids = chance.sample(range(-50, 5000), len(rows))
     return _with_copies(chance, [(hit_id, *row) for hit_id, row in zip(ids, rows, strict=True)])
 

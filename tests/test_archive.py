@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickweir.plans.archive_batches import audit_offsets, remove_replays
+from clickweir.plans.archive_batches import OffsetsChangedError, audit_offsets, remove_replays
 from clickweir.plans.archive_quality import repair_archive
 from clickweir.plans.compaction import RowCountError, archive_compaction, closed_hours, compact
 from clickweir.plans.hourly import write_hour_folders
@@ -70,7 +70,7 @@ def test_compaction_merges_closed_folders_only(fragmented, tmp_path):
     assert compact(fragmented, closed()) == 0
 
 
-@pytest.mark.parametrize("rename", [2, 3, 4, 6, 9])
+@pytest.mark.parametrize("rename", range(1, 9))
 def test_compaction_that_is_rerun_after_a_crash_keeps_every_row_once(fragmented, tmp_path, monkeypatch, rename):
     crash_at_rename(monkeypatch, rename)
     with pytest.raises(Crash):
@@ -92,6 +92,32 @@ def test_a_late_append_during_compaction_is_not_lost(spark, fragmented, monkeypa
     assert tuples(fragmented.read()) == sorted([*BATCH * 2, late])
 
 
+def test_an_append_between_the_two_renames_of_a_swap_is_not_lost(spark, fragmented, monkeypatch):
+    crash_at_rename(monkeypatch, 3)
+    with pytest.raises(Crash):
+        compact(fragmented, closed())
+    fragmented.append(activity_of(spark, BATCH))
+    compact(fragmented, closed())
+    assert tuples(fragmented.read()) == sorted(BATCH * 3)
+
+
+def test_a_stream_keeps_only_its_latest_receipt_and_those_of_earlier_runs(spark, archive, tmp_path):
+    for run in (["0", "1"], ["1", "2", "3", "3"]):
+        append_batch = archive.batch_appender()
+        for write_id in run:
+            append_batch(activity_of(spark, BATCH[:1]), write_id)
+    assert archive.read().count() == 4
+    assert sorted(path.name for path in (tmp_path / "_appended").rglob("*")) == ["1", "3"]
+
+
+def test_appends_to_many_folders_keep_every_row(spark, archive):
+    rows = [stored(0, 1, hour=number * HOUR) for number in range(40)]
+    for _ in range(2):
+        archive.append(activity_of(spark, rows))
+    assert compact(archive, F.lit(True)) == 40
+    assert tuples(archive.read()) == sorted(rows * 2)
+
+
 def test_incomplete_compacted_files_replace_nothing(fragmented, tmp_path, monkeypatch):
     before, stage = data_files(tmp_path), PartitionedTable.stage
     monkeypatch.setattr(PartitionedTable, "stage", lambda self, rows: stage(self, rows.limit(5)))
@@ -121,7 +147,9 @@ def test_the_compacted_archive_has_the_rows_of_the_saved_one(spark, awkward_dir)
 def test_the_audit_follows_coverage_across_distant_offsets(spark):
     far = 10**12
     rows = [stored(0, far), stored(far // 2, far // 2 + 1), stored(far, far + 1), *[stored(far + 5, far + 6)] * 3]
-    assert tuples(audit_offsets(activity_of(spark, rows)), "from_offset", "missing_before", "overlapping", "surplus_rows") == [
+    assert tuples(
+        audit_offsets(activity_of(spark, rows)), "from_offset", "missing_before", "overlapping", "surplus_rows"
+    ) == [
         (far // 2, 0, 1, 0),
         (far + 5, 4, 0, 2),
     ]
@@ -135,6 +163,12 @@ def test_cleanup_removes_replays_but_keeps_hits_that_look_alike(spark, archive):
     assert tuples(report) == [("web", 0, 0, 7, 1, 1)]
 
 
+def test_cleanup_fails_if_the_new_archive_would_resume_elsewhere(spark, archive):
+    archive.append(activity_of(spark, [stored(7, 8)]))
+    with pytest.raises(OffsetsChangedError):
+        remove_replays(activity_of(spark, [stored(0, 1)]), archive)
+
+
 def test_the_repaired_archive_has_every_row_once(spark, archive):
     legacy = (0, "Mail", "page_view", "", "Visitor-1", "Page-1", "tea\n", "web", 0, "0", "1")
     for _ in range(2):

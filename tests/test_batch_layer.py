@@ -59,7 +59,9 @@ def test_a_stopped_backfill_goes_on_and_reports_the_same(spark, counts, tmp_path
     rows = [stored(0, 9), stored(0, 9, product="jam"), stored(0, 9, hour=12 * HOUR), stored(0, 9, hour=13 * HOUR)]
 
     def run(activity):
-        return backfill(activity_of(spark, activity), counts, str(tmp_path / "ledger"), at(0), at(13 * HOUR), concurrency=1)
+        return backfill(
+            activity_of(spark, activity), counts, str(tmp_path / "ledger"), at(0), at(13 * HOUR), concurrency=1
+        )
 
     crash_at_rename(monkeypatch, rename)
     with pytest.raises(Crash):

@@ -1,12 +1,18 @@
 """A day in the life of a deployment, through the command line."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from clickweir import catalog
 from clickweir.cli import main
+from clickweir.cli.streams import LIVE_VIEWS
+from clickweir.functions.clock import epoch_ms
 from clickweir.schemas import HIT
+from clickweir.sources.masters import PRODUCTS
+from clickweir.storage.keyed import KeyedTable
+from clickweir.storage.partitioned import activity_archive
 from tests.support import HOUR, hit, line, tuples, write_parquet
 
 PRODUCT = 'A,"b, c"'
@@ -61,3 +67,49 @@ def test_queries_are_listed_and_run_by_name(run, tiny_dir):
     assert "|place|" in run("query", "", "cart_score_top_five", "--data", tiny_dir)
     with pytest.raises(SystemExit):
         run("query", "", "no_such_query", "--data", tiny_dir)
+
+
+@pytest.fixture
+def published(run, tmp_path):
+    """Three recent hits of one visitor, recorded in `hits` and published to `log`."""
+    now = epoch_ms(datetime.now(UTC))
+    actions = ["page_view", "add_to_cart", "purchase"]
+    write_parquet(tmp_path / "hits", [hit(n, now, action, product=PRODUCT) for n, action in enumerate(actions)], HIT)
+    (tmp_path / "products").write_text(f"{PRODUCT}\n")
+    run("publish", "hits log", "--publication", "today")
+
+
+@pytest.mark.parametrize("view", LIVE_VIEWS)
+def test_each_stream_keeps_a_live_view(run, published, view):
+    source = {"brands": "hits products", "sliding": "hits", "sessions": "hits"}.get(view, "log")
+    run(f"stream-{view}", f"{source} work checkpoint", "--drain")
+    assert {"brands": "|A ", "sessions": "|Visitor-1"}.get(view, PRODUCT) in run("live", "work", view)
+
+
+def test_conversions_products_and_the_console(spark, run, published, tmp_path):
+    run("stream-conversions", "hits work checkpoint", "--drain", "--max-delay=24")
+    assert tuples(spark.read.parquet(str(tmp_path / "work" / "conversions"))) == [(1, 2, "Visitor-1", PRODUCT, 0)]
+    run("load-products", "products work")
+    assert tuples(KeyedTable.inside(spark, str(tmp_path / "work"), PRODUCTS).read()) == [(PRODUCT, "A", "b, c", 0, 1)]
+    assert run("tail", "log checkpoint", "--drain", "--show=2").count(PRODUCT) == 2
+    assert run("cassandra-ddl", "").count("CREATE TABLE") == 4
+
+
+def test_upkeep_of_a_sound_deployment_finds_nothing_to_mend(spark, run, published, tmp_path):
+    run("create-serving", "serving")
+    run("speed-layer", "log archive serving checkpoint", "--drain", "--from-beginning", "--horizon=24")
+    run("refresh", "archive serving")
+    run("late-hours", "archive log serving")
+    assert run("compact-serving", "serving").count("commit=") == 4
+    assert PRODUCT not in run("compare-layers", "serving")
+    assert "weblogs" not in run("audit", "archive")
+    assert "_" not in run("quarantine", "log work")
+    assert run("reconcile", "archive log").replace(" ", "").count("|3|3|0|0|") == 1
+    assert run("lag", "archive log").replace(" ", "").count("|3|3|0|NULL|") == 1
+    statement = """SELECT sum(cart_score(page_view_count, add_to_cart_count)) AS n
+                   FROM activity JOIN stream_activity_by_product USING (product)"""
+    assert "|3 " in run("sql", "archive serving", statement)
+    archived = tuples(activity_archive(spark, str(tmp_path / "archive")).read())
+    for command in ("remove-replays", "repair"):
+        run(command, "archive", f"--new-archive={tmp_path / command}")
+        assert tuples(activity_archive(spark, str(tmp_path / command)).read()) == archived

@@ -35,10 +35,13 @@ def test_running_visitor_estimates(spark, data_dir):
 
 def test_visitors_from_stored_summaries(spark, data_dir):
     exact = f"""
-        SELECT ['product_day', 'product', 'day', 'all'][1 + grouping(product, day)], product, day, count(DISTINCT visitor)
+        SELECT ['product_day', 'product', 'day', 'all'][1 + grouping(product, day)], product, day,
+               count(DISTINCT visitor)
         FROM (SELECT *, {utc_date_sql("timestamp_hour")} AS day FROM stored_activity)
         WHERE product IS NOT NULL AND visitor IS NOT NULL GROUP BY CUBE (product, day)"""
-    assert_close_counts(tuples(sketches.visitor_sketch_rollup(spark, data_dir)), duck(data_dir).execute(exact).fetchall())
+    assert_close_counts(
+        tuples(sketches.visitor_sketch_rollup(spark, data_dir)), duck(data_dir).execute(exact).fetchall()
+    )
 
 
 def assert_heavy_hitters(reported, exact):
@@ -60,7 +63,9 @@ def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
     share = F.col("id") % 10_000
     value = F.when(share < 3000, "hot").when(share < 3050, "enough").when(share < 3089, "too few")
     activity = spark.range(600_000).select(
-        F.coalesce(value, F.col("id").cast("string")).alias("visitor"), F.lit("").alias("product"), F.lit("").alias("page")
+        F.coalesce(
+            value, F.col("id").cast("string")
+        ).alias("visitor"), F.lit("").alias("product"), F.lit("").alias("page")
     )
     reported = dict(tuples(sketches.heavy_hitters(activity), "field_value", "approx_hits"))
     assert reported == pytest.approx({"hot": 180_000, "enough": 3000}, abs=600)
@@ -108,7 +113,9 @@ def assert_overlaps(rows, audiences):
 def test_referrer_overlap(spark, data_dir):
     exact = """SELECT line, list(visitor) FROM referrer_lines LEFT JOIN stored_activity ON referrer = line
                WHERE line NOT IN ('', 'Internal') GROUP BY ALL"""
-    audiences = {referrer: set(visitors) - {"", None} for referrer, visitors in duck(data_dir).execute(exact).fetchall()}
+    audiences = {
+        referrer: set(visitors) - {"", None} for referrer, visitors in duck(data_dir).execute(exact).fetchall()
+    }
     assert_overlaps(tuples(sketches.approx_referrer_overlap(spark, data_dir)), audiences)
 
 
@@ -116,7 +123,9 @@ def test_overlap_of_audiences_far_larger_than_the_sketch(spark):
     spans = {"a": (0, 400_000), "b": (300_000, 500_000), "c": (10, 15)}
     activity = spark.range(500_000).select(
         F.col("id").cast("string").alias("visitor"),
-        F.explode(F.array(*(F.when(F.col("id").between(a, b - 1), name) for name, (a, b) in spans.items()))).alias("referrer"),
+        F.explode(
+            F.array(*(F.when(F.col("id").between(a, b - 1), name) for name, (a, b) in spans.items()))
+        ).alias("referrer"),
     )
     rows = tuples(sketches.referrer_overlap(activity, literal_rows(spark, enumerate(spans), MASTER_LINE)))
     assert_overlaps(rows, {name: set(range(*span)) for name, span in spans.items()})

@@ -52,7 +52,12 @@ def test_dates_are_utc(evaluate):
 
 
 def test_a_month_end_stays_a_month_end(evaluate):
-    shifts = {"2023-02-28": "2023-03-31", "2024-02-28": "2024-03-28", "2023-01-30": "2023-02-28", "2023-12-15": "2024-01-15"}
+    shifts = {
+        "2023-02-28": "2023-03-31",
+        "2024-02-28": "2024-03-28",
+        "2023-01-30": "2023-02-28",
+        "2023-12-15": "2024-01-15",
+    }
     assert list(map(str, evaluate(month_later, map(date.fromisoformat, shifts), DATE))) == list(shifts.values())
 
 
@@ -62,7 +67,13 @@ def test_a_message_on_a_batch_boundary_belongs_to_the_next_batch(evaluate):
 
 def test_every_line_is_either_parsed_or_rejected_with_a_reason(spark):
     start = "1\ta\tb\t\tv\tp"
-    products = {f"{start}\tx\n": "x", f"{start}\t\n": "", f"{start}\tx\t\t": "x", f"{start}\tx\r\n": "x\r", f"{start}\tx\n\n": "x\n"}
+    products = {
+        f"{start}\tx\n": "x",
+        f"{start}\t\n": "",
+        f"{start}\tx\t\t": "x",
+        f"{start}\tx\r\n": "x\r",
+        f"{start}\tx\n\n": "x\n",
+    }
     reasons = {
         None: (None, "null_line"),
         "": (1, "too_few_fields"),
@@ -73,7 +84,9 @@ def test_every_line_is_either_parsed_or_rejected_with_a_reason(spark):
     }
     lines = lines_of(spark, [*products, *reasons])
     assert tuples(parse_lines(lines), "number", "product") == list(enumerate(products.values()))
-    assert [row[1:] for row in tuples(rejected_lines(lines), "number", "field_count", "reason")] == list(reasons.values())
+    assert [
+        row[1:] for row in tuples(rejected_lines(lines), "number", "field_count", "reason")
+    ] == list(reasons.values())
 
 
 def test_the_legacy_field_order_swaps_visitor_and_page(spark):
@@ -98,7 +111,9 @@ def test_encoded_hits_parse_back(spark):
 
 
 def test_ratios_are_whole_numbers_and_never_null(spark):
-    counts = literal_rows(spark, [(0, 3, 0), (1, 3, 4), (2, 15, 7), (3, None, 2), (4, 1, None)], record(**COUNT_COLUMNS))
+    counts = literal_rows(
+        spark, [(0, 3, 0), (1, 3, 4), (2, 15, 7), (3, None, 2), (4, 1, None)], record(**COUNT_COLUMNS)
+    )
     register_cart_score(spark)
     by_name = F.expr("cart_score(page_view_count, add_to_cart_count)")
     ratios = tuples(counts, "purchase_count", cart_score(), by_name, under_exposed())

@@ -20,7 +20,11 @@ MOVES = """SELECT prev_page, page FROM (SELECT DISTINCT * FROM site_hits)
 
 def hits_with_moves(spark, moves):
     rows = [hit(number, move=move) for number, move in enumerate(moves)]
-    no_moves = [hit(-1, referrer="Mail", move=("Page-0", "landing")), hit(-2, move=("Page-0", None)), hit(-3, move=("", ""))]
+    no_moves = [
+        hit(-1, referrer="Mail", move=("Page-0", "landing")),
+        hit(-2, move=("Page-0", None)),
+        hit(-3, move=("", "")),
+    ]
     return hits_of(spark, [*rows, *rows[:2], *no_moves])
 
 
@@ -42,7 +46,9 @@ def plain_depths(moves):
     return reached
 
 
-@pytest.mark.parametrize("moves", [["ab", "ab", "ac", "bb", "ca", "cd", "ea"], ["ab", "bc"]], ids=["cycles", "dead end"])
+@pytest.mark.parametrize(
+    "moves", [["ab", "ab", "ac", "bb", "ca", "cd", "ea"], ["ab", "bc"]], ids=["cycles", "dead end"]
+)
 def test_importance_with_loops_and_pages_without_exits(spark, moves):
     assert dict(tuples(importance(hits_with_moves(spark, moves)))) == pytest.approx(plain_page_rank(moves), abs=1e-12)
 
@@ -92,7 +98,9 @@ def test_best_partners_are_exact_with_bulk_buyers(spark, bulk_buyers):
     for product, own in buyers.items():
         ranked = sorted((-len(own & others), other) for other, others in buyers.items() if other != product)
         best = [(other, -shared) for shared, other in ranked[:5] if -shared >= 2]
-        expected += [(product, other, place, shared, shared / len(own)) for place, (other, shared) in enumerate(best, 1)]
+        expected += [
+            (product, other, place, shared, shared / len(own)) for place, (other, shared) in enumerate(best, 1)
+        ]
     assert tuples(bought_together(purchases(spark, buyers), bulk_basket=5)) == sorted(expected)
 
 

@@ -1,11 +1,17 @@
 import random
+from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from clickweir.runtime import literal_rows
+from clickweir.runtime import in_parallel, literal_rows
 from clickweir.schemas import BIGINT, HOURLY_VISITORS, SNAPSHOT, TEXT, record
-from clickweir.serving.loading import TIMED_TOTALS, apply_snapshots, rebuild
+from clickweir.serving.loading import rebuild
+from clickweir.serving.snapshots import TIMED_TOTALS, apply_snapshots
+from clickweir.storage.external import ConnectorTable, cassandra_ddl, cassandra_table
 from clickweir.storage.keyed import MERGE_EVERY, KeyedTable, TableSpec
 from clickweir.storage.serving import BATCH_VISITORS, WORDS, ServingSchema
 from tests.support import Crash, at, crash_at_rename, data_files, plan_of, tuples
@@ -70,6 +76,46 @@ def test_many_writes_are_merged_without_changing_the_rows(table):
     assert "Exchange" not in plan_of(table.read())
 
 
+def test_a_writer_removes_only_its_own_superseded_folders(spark, table, tmp_path):
+    table.upsert(stock(table, ("tea", 1, 0)))
+    later_run = KeyedTable(spark, str(tmp_path), SPEC, retention=timedelta(0))
+    for units in (1, 2, 3):
+        later_run.replace_all(stock(table, ("tea", 1, units)))
+    assert [Path(folder).name for folder in table.superseded()] == ["commit=000000000001-000000000001"]
+    assert tuples(table.read()) == [("tea", 1, 3)]
+
+
+def test_writes_from_several_threads_all_arrive(spark, table):
+    rows = [("tea", hour, hour) for hour in range(MERGE_EVERY + 3)]
+    in_parallel(spark, *(partial(table.upsert, stock(table, row)) for row in rows))
+    assert tuples(table.read()) == rows
+
+
+def test_a_connector_gets_one_checked_row_per_key(spark, tmp_path):
+    # Parquet stands in for the connector of a store, which no test can reach.
+    table = ConnectorTable(spark, SPEC, "parquet", {"path": str(tmp_path / "store")})
+    table.upsert(stock(table, ("tea", 1, 5), ("tea", 1, 5)).withColumn("other", F.lit(1)))
+    with pytest.raises(Exception, match="null hour in the key of stock"):
+        table.upsert(stock(table, ("tea", None, 6)))
+    assert tuples(table.read()) == [("tea", 1, 5)]
+
+
+def test_cassandra_tables_are_named_by_a_url_and_clustered_newest_first(spark):
+    # The host is made up; nothing connects to it.
+    table = cassandra_table(spark, "cassandra://db.invalid:9042/shop?spark.cassandra.output.ttl=60", SPEC)
+    assert table.options == {
+        "spark.cassandra.connection.host": "db.invalid:9042",
+        "keyspace": "shop",
+        "table": "stock",
+        "spark.cassandra.output.ttl": "60",
+    }
+    assert cassandra_ddl(SPEC) == (
+        "CREATE TABLE IF NOT EXISTS stock (product text, hour bigint, units bigint, PRIMARY KEY (product, hour))"
+        " WITH CLUSTERING ORDER BY (hour DESC);"
+    )
+    assert cassandra_ddl(WORDS).endswith("(word text, count int, PRIMARY KEY (word));")
+
+
 def test_files_hold_each_product_newest_first(table, tmp_path):
     table.upsert(stock(table, *((product, hour, 0) for hour in range(20) for product in "ba")))
     for name in data_files(tmp_path):

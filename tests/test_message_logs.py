@@ -1,13 +1,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweir.plans.two_layer import publish_hits
 from clickweir.runtime import literal_rows
 from clickweir.schemas import BIGINT, BINARY, INT, MESSAGE, TEXT, TIMESTAMP, record
 from clickweir.sources.kafka import KafkaLog, as_messages
 from clickweir.sources.message_log import FolderLog, in_arrival_order
-from tests.support import Crash, at, crash_at_rename, hit, hits_of, message, messages_of, tuples
+from clickweir.storage.paths import Location
+from tests.support import Crash, at, crash_at_rename, hit, hits_of, message, tuples
 
 
 def test_a_publication_appears_once_however_often_it_is_tried(spark, tmp_path, monkeypatch):
@@ -30,15 +32,25 @@ def test_offsets_continue_without_gaps_in_each_topic(spark, tmp_path):
 
 
 def test_a_log_that_does_not_exist_yet_is_empty(spark, tmp_path):
-    assert FolderLog(spark, str(tmp_path / "missing")).offsets_at(at(0)) == {}
+    assert FolderLog(spark, str(tmp_path / "missing")).position_at(at(0)) == {}
 
 
-def test_a_replay_brings_messages_in_order_of_arrival(spark, new_job):
+def test_tasks_that_share_a_partition_never_share_an_offset(spark, tmp_path):
+    log = FolderLog(spark, str(tmp_path), partitions=2)
+    for publication in ("monday", "tuesday"):
+        log.publish(spark.range(30, numPartitions=5).select(F.lit(publication).alias("line")), "web", publication)
+    published = tuples(log.read(), "log_partition", "log_offset", "line")
+    assert len({row[:2] for row in published}) == 60
+    assert published == sorted(published, key=lambda row: (row[0], row[2]))
+
+
+def test_a_replay_brings_messages_in_order_of_arrival(spark, feed, new_job):
     times = [offset * 37 % 101 for offset in range(101)]
-    log = in_arrival_order(messages_of(spark, [message(time, arrived_ms=time) for time in times]), batches=3)
-    batches = []
-    with new_job() as job:
-        job.for_each_batch("query", log.stream(), lambda batch, _: batches.append(tuples(batch, "log_offset")))
+    feed.add(*(message(time, arrived_ms=time) for time in times))
+    a_third, batches = Location(spark, feed.log.path).size() // 3 + 1, []
+    for messages in in_arrival_order(feed.log, batch_bytes=a_third):
+        with new_job() as job:
+            job.for_each_batch("query", messages, lambda batch, _: batches.append(tuples(batch, "log_offset")))
     assert len(batches) == 3
     assert [offset for batch in batches for (offset,) in batch] == sorted(times)
 
@@ -57,6 +69,14 @@ def test_kafka_partitions_without_a_stored_offset_start_at_their_beginning(spark
     assert log.sink_options("web")["kafka.acks"] == "all"
 
 
+def test_kafka_skips_its_backlog_by_time_without_reading_it(spark):
+    # The host is made up; nothing connects to it.
+    log = KafkaLog.from_url(spark, "kafka://one.invalid:9092/web:2")
+    options = log.source_options(log.position_at(at(5000)))
+    assert (options["startingTimestamp"], options["startingOffsetsByTimestampStrategy"]) == ("5000", "latest")
+    assert "startingOffsets" not in options
+
+
 def test_kafka_records_become_messages(spark):
     schema = record(key=BINARY, value=BINARY, topic=TEXT, partition=INT, offset=BIGINT, timestamp=TIMESTAMP)
     messages = as_messages(literal_rows(spark, [(None, "é\n".encode(), "web", 0, 5, at(9))], schema))

@@ -78,7 +78,8 @@ def test_segments_of_too_few_visitors(spark):
 
 
 def products_seen(data_dir, condition):
-    sql = f"SELECT visitor, list(product) FROM site_hits WHERE visitor <> '' AND product <> '' AND {condition} GROUP BY 1"
+    sql = f"""SELECT visitor, list(product) FROM site_hits
+              WHERE visitor <> '' AND product <> '' AND {condition} GROUP BY 1"""
     return {visitor: set(products) for visitor, products in duck(data_dir).execute(sql).fetchall()}
 
 
@@ -112,7 +113,9 @@ def test_recommendations_beat_the_most_popular_products(spark, request, tables):
 def test_visitors_who_know_most_products_get_all_the_rest(spark):
     catalog = [f"product {number}" for number in range(40)]
     known = {"all": set(catalog), "most": set(catalog[3:]), "some": set(catalog[10:]), "one": {catalog[0]}}
-    rows = [hit(0, visitor=visitor, product=product) for visitor, seen in known.items() for product in [*seen, "", None]]
+    rows = [
+        hit(0, visitor=visitor, product=product) for visitor, seen in known.items() for product in [*seen, "", None]
+    ]
     assert checked_recommendations(recommend(hits_of(spark, rows)), known)["most"] == set(catalog[:3])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweir.operators import joins
 from clickweir.operators.ordering import lower_median, with_global_place
-from clickweir.reports.shopping import PURCHASE_ATTRIBUTION_SQL, purchase_attribution
+from clickweir.reports.attribution import PURCHASE_ATTRIBUTION_SQL, purchase_attribution
 from clickweir.runtime import literal_rows, settings
 from clickweir.schemas import BIGINT, TEXT, record
 from tests.support import assert_matches_sql, plan_of, tuples

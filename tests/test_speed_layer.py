@@ -96,6 +96,19 @@ def test_without_a_checkpoint_offsets_and_totals_come_from_the_archive(spark, fe
     assert len(ranges(archive)) == len(set(ranges(archive))) == 6
 
 
+def test_a_horizon_bounds_the_state_and_a_wrong_clock_closes_no_hour(spark, feed, new_job, archive, totals, tmp_path):
+    archive.append(activity_of(spark, [stored(0, 1, hour=HOUR), stored(0, 1, hour=2**62, product="far")]))
+    feed.add(message(1, line(HOUR), arrived_ms=HOUR), message(2, line(900 * HOUR), arrived_ms=HOUR))
+    feed.add(message(3, line(2 * HOUR), arrived_ms=2 * HOUR))
+    feed.add(message(4, line(HOUR), arrived_ms=3 * HOUR), message(5, line(HOUR), arrived_ms=3 * HOUR + 1))
+    feed.add(message(6, line(20 * HOUR), arrived_ms=20 * HOUR))
+    resume_speed_layer(new_job(), feed.log, archive, totals, horizon=timedelta(hours=2))
+    assert tuples(totals.read(), "timestamp_hour", "page_view_count") == [(HOUR, 3), (2 * HOUR, 1), (20 * HOUR, 1)]
+    assert archive.read().count() == 8
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "recovered_totals"))
+    assert tuples(state.where("key.product = 'tea'"), "key.timestamp_hour") == [(20 * HOUR,)]
+
+
 def test_a_first_start_skips_the_backlog_but_a_restart_does_not(feed, new_job, archive, totals):
     feed.add(message(0, arrived_ms=1), message(1, arrived_ms=2))
     resume_speed_layer(new_job(), feed.log, archive, totals, skip_before=at(10))

@@ -100,6 +100,47 @@ def test_carts_and_purchases_match_whichever_comes_first(spark, run_in_pieces, a
     assert_matches_sql(spark.read.parquet(folder), distinct.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
 
 
+def test_a_bounded_match_forgets_old_carts_but_finds_those_within_the_delay(spark, feed, new_job, tmp_path):
+    feed.add(hit(1, 4 * HOUR, "add_to_cart"), hit(2, 23 * HOUR, "add_to_cart"), schema=HIT)
+    feed.add(hit(3, 26 * HOUR, "add_to_cart", "other"), hit(4, 26 * HOUR, "purchase", "other"), schema=HIT)
+    feed.add(hit(5, 26 * HOUR), schema=HIT)
+    feed.add(hit(6, 25 * HOUR, "purchase"), hit(7, 5 * HOUR, "purchase"), schema=HIT)
+    matches = distinct.cart_purchase_matches(feed.stream(HIT), max_delay=timedelta(hours=1))
+    with new_job() as job:
+        job.append("query", matches, str(tmp_path / "matches"))
+    assert tuples(spark.read.parquet(str(tmp_path / "matches")), "cart_hit_id", "purchase_hit_id") == [(2, 6), (3, 4)]
+
+
+def test_a_copy_is_recognized_after_its_position_has_left_the_state(spark, feed, new_job, table_for, tmp_path):
+    table, first, later = table_for(SPEED_ACTIVITY), message(0, arrived_ms=HOUR), message(1, arrived_ms=9 * HOUR)
+    for batch in ([first], [first, later], [first, later], [first]):
+        feed.add(*batch)
+        with new_job() as job:
+            job.upsert("query", distinct.deduplicated_counts(feed.stream(), timedelta(minutes=10)), table)
+    assert tuples(table.read()) == [("tea", 0, 0, 0, 2)]
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "query"), operatorId=1)
+    assert tuples(state, "key.log_offset") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("aggregate", "spec", "view", "sql"),
+    [
+        (windows.visitor_slots, windows.VISITOR_SLOTS, windows.visitor_sessions, windows.STREAM_VISITOR_SESSIONS_SQL),
+        (windows.product_slots, windows.PRODUCT_SLOTS, windows.sliding_counts, windows.STREAM_SLIDING_COUNTS_SQL),
+    ],
+    ids=["sessions", "sliding counts"],
+)
+def test_late_hits_count_after_their_slots_have_left_the_state(
+    spark, run_in_pieces, table_for, awkward_dir, tmp_path, monkeypatch, aggregate, spec, view, sql
+):
+    monkeypatch.setattr(windows, "INTAKE_PERIOD", timedelta(milliseconds=1))
+    table = table_for(spec)
+    run_in_pieces("site_hits", lambda job, stream: job.upsert("query", aggregate(stream), table))
+    assert_matches_sql(view(table.read()), sql, awkward_dir)
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "query"))
+    assert (len(set(tuples(state, "key.intake"))), len(set(tuples(table.read(), "intake")))) == (1, 3)
+
+
 def test_brands_are_found_in_a_master_too_large_to_broadcast(spark, run_in_pieces, table_for, awkward_dir):
     table, master = table_for(totals.BRAND_TOTALS), read_table(spark, awkward_dir, "product_lines")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
