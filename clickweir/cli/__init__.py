@@ -26,7 +26,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    # Recording the Python call site of every column expression would take up much of a 4-second batch.
+    # Recording the Python call site of a column expression takes milliseconds, and streams build some in every batch.
     return SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
 

@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.functions.clock import BATCH_INTERVAL, LOOK_BACK, STATE_TIMEOUT
+from clickweir.functions.clock import ARRIVAL_DISORDER, BATCH_INTERVAL, LOOK_BACK, STATE_TIMEOUT
 from clickweir.schemas import HIT
 from clickweir.sources.kafka import KafkaLog
 from clickweir.sources.message_log import DEFAULT_TOPIC, FolderLog, MessageLog
@@ -56,6 +56,7 @@ OPTIONS = {
     "--from-beginning": {"action": "store_true", "help": "with an empty archive, don't skip to the log's end"},
     "--horizon": {"type": hours, "help": "count only hits that arrive within so many hours; bounds the state"},
     "--timeout": {"type": minutes, "default": STATE_TIMEOUT, "help": "minutes to wait for a key (default: 120)"},
+    "--disorder": {"type": minutes, "default": ARRIVAL_DISORDER, "help": "minutes a partition may trail (default: 10)"},
     "--max-delay": {"type": hours, "help": "hours by which a hit may trail the newest; bounds the state"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone (default: now)"},
     "--look-back": {"type": hours, "default": LOOK_BACK, "help": "hours that are still open (default: 6)"},

@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from clickweir.cli.options import RESULT, STREAM, Commands, Invocation
-from clickweir.functions.clock import ARRIVAL_DISORDER
 from clickweir.functions.weblog import parse_lines
 from clickweir.plans.two_layer import publish_hits
 from clickweir.schemas import HIT
@@ -96,11 +95,11 @@ def stream_exposure(run, args):
         start_exposure_snapshots(job, run.log().stream(), run.work_table(EXPOSURE))
 
 
-@commands.add("stream-totals-log", "--log", "--work", *STREAM)
+@commands.add("stream-totals-log", "--log", "--work", *STREAM, "--disorder")
 def stream_totals_log(run, args):
     """Log each key's running totals after every interval that touches it."""
     with run.job() as job:
-        start_totals_log(job, run.log().stream(), run.work_table(TOTALS_LOG))
+        start_totals_log(job, run.log().stream(), run.work_table(TOTALS_LOG), args.disorder)
 
 
 @commands.add("stream-closed-hours", "--log", "--work", *STREAM, "--timeout")
@@ -111,11 +110,12 @@ def stream_closed(run, args):
         start_closing_hours(job, run.log().stream(), totals, late_folder, args.timeout)
 
 
-@commands.add("stream-idle-timeout", "--log", "--work", *STREAM, "--timeout")
+@commands.add("stream-idle-timeout", "--log", "--work", *STREAM, "--timeout", "--disorder")
 def stream_idle_timeout(run, args):
     """Keep counts that start afresh when a key has been quiet by the arrival clock."""
+    slots = arrival_slots(run.log().stream(), args.timeout, args.disorder)
     with run.job() as job:
-        job.upsert("slots", arrival_slots(run.log().stream(), args.timeout), run.work_table(ARRIVAL_SLOTS))
+        job.upsert("slots", slots, run.work_table(ARRIVAL_SLOTS))
 
 
 @commands.add("stream-snapshots", "--log", "--work", *STREAM, "--timeout")
@@ -125,11 +125,11 @@ def stream_snapshots(run, args):
         start_wall_clock_snapshots(job, run.log().stream(), run.work_table(LIVE_TOTALS), args.timeout)
 
 
-@commands.add("stream-deduplicated", "--log", "--work", *STREAM)
+@commands.add("stream-deduplicated", "--log", "--work", *STREAM, "--disorder")
 def stream_deduplicated(run, args):
     """Keep counts in which a message that is delivered again counts once."""
     with run.job() as job:
-        job.upsert("totals", deduplicated_counts(run.log().stream(), ARRIVAL_DISORDER), run.work_table(SPEED_ACTIVITY))
+        job.upsert("totals", deduplicated_counts(run.log().stream(), args.disorder), run.work_table(SPEED_ACTIVITY))
 
 
 @commands.add("stream-visitors", "--log", "--work", *STREAM)

@@ -1,5 +1,7 @@
 """Exact 64-bit arithmetic that gives the same results with and without ANSI mode."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,8 @@ def saturating_subtract(minuend: Column, subtrahend: Column) -> Column:
     """A difference that stops at the ends of the 64-bit range instead of failing the job."""
     limit = F.when(minuend > subtrahend, 2**63 - 1).when(minuend < subtrahend, -(2**63))
     return F.coalesce(F.try_subtract(minuend, subtrahend), limit)
+
+
+def is_among(expression: str, numbers: Sequence[int]) -> Column:
+    """Whether an SQL expression is one of many numbers. `isin` would hand each to the JVM in a call of its own."""
+    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})") if numbers else F.lit(False)

@@ -1,7 +1,7 @@
 """A visitor's behaviour as four numbers, which the visitor models take as features."""
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import DAY_MS
@@ -23,9 +23,14 @@ def visitor_profiles(hits: DataFrame) -> DataFrame:
     )
 
 
+def features() -> list[Column]:
+    """The profile on a log scale, so that crawlers don't dominate it."""
+    return [F.log1p(name) for name in PROFILE]
+
+
 def with_features(profiles: DataFrame) -> DataFrame:
-    """Add the profile as a `features` vector, on a log scale so that crawlers don't dominate it."""
-    return profiles.withColumn("features", array_to_vector(F.array(*map(F.log1p, PROFILE))))
+    """Add the `features` as one vector."""
+    return profiles.withColumn("features", array_to_vector(F.array(*features())))
 
 
 def training_points(profiles: DataFrame, *labels: str) -> DataFrame:

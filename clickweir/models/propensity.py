@@ -2,14 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import epoch_ms
 from clickweir.functions.hits import PURCHASE, is_action
-from clickweir.models.profiles import training_points, visitor_profiles, with_features
+from clickweir.models.profiles import features, training_points, visitor_profiles
 from clickweir.sources.datasets import HITS_AS_OF, read_table
 
 HORIZON = timedelta(hours=72)
@@ -38,11 +37,16 @@ def propensity(hits: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON)
         probability = F.lit((by_label.get(1.0, 0) + 1) / (sum(by_label.values()) + 2))
     else:
         model = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4).fit(points)
-        visitors = model.transform(with_features(visitors))
-        probability = vector_to_array("probability")[1]
+        probability = _as_expression(model)
     return visitors.select("visitor", probability.alias("probability"), "bought")
 
 
+def _as_expression(model: LogisticRegressionModel) -> Column:
+    """The model's probability as generated code, so that neither vectors nor the model reach the tasks."""
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features(), strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = HITS_AS_OF - HORIZON) -> DataFrame:
     """The learned chance that each visitor buys in the last three days of the hits, and whether they did."""
     return propensity(read_table(spark, data_dir, "site_hits"), cutoff)

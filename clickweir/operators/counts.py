@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.hits import action_counts, unique_visitors
-from clickweir.schemas import PRODUCT_HOUR
+from clickweir.runtime import literal_rows
+from clickweir.schemas import PRODUCT_HOUR, TEXT, record
 
 
 def count_actions(activity: DataFrame, key: Sequence[str] = PRODUCT_HOUR) -> DataFrame:
@@ -32,9 +33,16 @@ def distinct_hits(hits: DataFrame, *columns: str) -> DataFrame:
     return hits.select("hit_id", *columns).distinct()
 
 
-def at_all_grains(rows: DataFrame, subject: str, *aggregates: Column) -> DataFrame:
-    """Aggregate by a subject and `activity_date`, by each alone and over all rows; `grain` says which."""
-    names = F.lit([f"{subject}_day", subject, "day", "all"])
-    grain = F.get(names, F.grouping_id().cast("int")).alias("grain")
-    totals = rows.cube(subject, "activity_date").agg(grain, *aggregates)
-    return totals.select("grain", *(name for name in totals.columns if name != "grain"))
+def at_all_grains(rows: DataFrame, subject: str, *counts: Column) -> DataFrame:
+    """Count by a subject and `activity_date`, by each alone and over all rows; `grain` says which.
+
+    Unlike a cube, this gives the grand total, as zeros, even if there are no rows.
+    """
+    key = ["grain", subject, "activity_date"]
+    grains = F.expr(
+        f"""stack(4, '{subject}_day', {subject}, activity_date, '{subject}', {subject}, NULL,
+                     'day', NULL, activity_date, 'all', NULL, NULL)"""
+    )
+    copies = rows.select(grains.alias(*key), *(name for name in rows.columns if name not in key))
+    grand_total = literal_rows(rows.sparkSession, [("all",)], record(grain=TEXT))
+    return copies.unionByName(grand_total, allowMissingColumns=True).groupBy(*key).agg(*counts).fillna(0)

@@ -4,21 +4,40 @@ All are loops of joins and aggregations. Their steps are written to the shared f
 short and a lost executor costs only the step in progress.
 """
 
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.joins import hot_keys, skew_join
-from clickweir.runtime import literal_rows, materialize, settings
+from clickweir.operators.joins import HotKeys, hot_keys, skew_join
+from clickweir.runtime import cached, in_parallel, literal_rows, materialize, shuffle_width
 from clickweir.schemas import INT, TEXT, record
 
-_STEPS_PER_TABLE = 5
+_LEVELS_PER_TABLE = 10
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+@contextmanager
+def _adjacency(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare edges for many joins, each with a table that has at most one row per `source`.
+
+    The edges are shuffled and sorted once and then cached, so a step moves only its nodes. The edges of
+    hubs stay spread over all tasks instead, and the few rows that belong to hubs are broadcast to them.
+    """
+    hubs = hot_keys(edges, ["source"])
+    ordinary = edges.where(~hubs.match()).repartition(shuffle_width(edges.sparkSession), "source")
+    with cached(ordinary.sortWithinPartitions("source")) as by_source:
+
+        def follow(nodes: DataFrame) -> DataFrame:
+            followed = by_source.join(nodes, "source")
+            if not hubs:
+                return followed
+            from_hubs = edges.where(hubs.match()).join(F.broadcast(nodes.where(hubs.match())), "source")
+            return followed.unionByName(from_hubs)
+
+        yield follow
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -28,52 +47,50 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     is linear, so Spark only follows how one unit per node flows, step by step. The shares are worked
     out afterwards from the totals of the steps, and no step has to wait for a global sum.
     """
-    edges = materialize(edges, "edges").dropna(subset=["source", "target"])
-    hubs = hot_keys(edges, ["source"])
+    edges = materialize(edges, "edges")
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = skew_join(edges, outflow, ["source"], hot=hubs).select("source", "target", share)
-    links = materialize(links, "links").where(F.col("source").isNotNull() & F.col("target").isNotNull())
-
+    links = materialize(skew_join(edges, outflow, ["source"]).select("source", "target", share), "links")
     nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    tables = [materialize(nodes.withColumns({"flow": F.lit(1.0), "step": F.lit(0)}), "flow")]
-    for done in range(0, iterations, _STEPS_PER_TABLE):
-        flow, steps = tables[-1].where(F.col("step") == done).drop("step"), []
-        for step in range(done + 1, min(done + _STEPS_PER_TABLE, iterations) + 1):
-            moved = skew_join(links, flow, ["source"], hot=hubs)
-            flow = moved.groupBy(F.col("target").alias("source")).agg(F.sum(moved.flow * moved.share).alias("flow"))
-            steps.append(flow.withColumn("step", F.lit(step)))
-        tables.append(materialize(_union(steps), "flow"))
-
-    flows = _union(tables)
-    totals = dict(flows.groupBy("step").sum("flow").collect())
-    shares: list[float] = []  # shares[age] is what each node was handed that many iterations ago
+
+    steps = [materialize(nodes.withColumn("flow", F.lit(1.0)), "flow")]
+    arriving = F.sum(F.col("flow") * F.col("share"))
+    with _adjacency(links) as follow:
+        for _ in range(iterations):
+            steps.append(materialize(follow(steps[-1]).groupBy("target").agg(arriving).toDF("source", "flow"), "flow"))
+
+    flows = reduce(DataFrame.union, (flow.selectExpr("*", f"{age} AS age") for age, flow in enumerate(steps)))
+    shares = _equal_shares(dict(flows.groupBy("age").sum("flow").collect()), iterations)
+    rank = F.sum(F.col("flow") * F.get(F.lit(shares), "age"))
+    return flows.groupBy(F.col("source").alias("node")).agg(rank.alias("rank"))
+
+
+def _equal_shares(totals: Mapping[int, float], iterations: int) -> list[float]:
+    """What each node was handed 0, 1, ... iterations before the end, given the total flow of each age."""
+    shares: list[float] = []
     for _ in range(iterations + 1):
         flowing = sum(share * totals.get(age, 0) for age, share in enumerate(shares, start=1))
         shares.insert(0, (1 - flowing) / totals.get(0, 1))
-    rank = F.sum(F.col("flow") * F.get(F.lit(shares), "step"))
-    return flows.groupBy(F.col("source").alias("node")).agg(rank.alias("rank"))
+    return shares
 
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """Each reachable `node` with its least `depth`, and the least node one level up as `via`."""
-    edges = materialize(edges.select("source", "target").distinct(), "edges")
-    hubs = hot_keys(edges, ["source"])
-    levels = [literal_rows(edges.sparkSession, [(start, 0, None)], record(node=TEXT, depth=INT, via=TEXT))]
-    for depth in count(1):
-        frontier = levels[-1].select(F.col("node").alias("source"))
-        level = (
-            skew_join(edges, frontier, ["source"], hot=hubs)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-            .join(_union(levels).select("node"), "node", "left_anti")
-        )
-        level = materialize(level, "level")
-        if level.isEmpty():
-            return _union(levels)
-        if len(levels) > 2 * _STEPS_PER_TABLE:
-            levels = [materialize(_union(levels), "reached")]
-        levels.append(level)
+    reached = level = literal_rows(edges.sparkSession, [(start, 0, None)], record(node=TEXT, depth=INT, via=TEXT))
+    with _adjacency(materialize(edges.select("source", "target").distinct(), "edges")) as follow:
+        for depth in count(1):
+            level = (
+                follow(level.select(F.col("node").alias("source")))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
+                .join(reached.select("node"), "node", "left_anti")
+            )
+            level = materialize(level, "level")
+            if level.isEmpty():
+                return reached
+            reached = reached.unionByName(level)
+            if depth % _LEVELS_PER_TABLE == 0:
+                reached = materialize(reached, "reached")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -81,31 +98,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond". A chain takes a number of steps logarithmic in its length, and the edges
-    never grow in number. Hubs change from step to step, so adaptive execution splits them.
+    never grow in number. Hubs form as the steps go on, so they are looked for anew each time.
     """
     downward = edges.select(F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low"))
-    split_hubs = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-    with settings(edges.sparkSession, split_hubs):
-        edges = materialize(downward.where("high <> low").distinct(), "edges")
-        while not _is_star_forest(edges):
-            edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.toDF("node", "component")
+    edges = materialize(downward.where("high <> low").distinct(), "edges")
+    while True:
+        checks = (partial(_is_star_forest, edges), *(partial(hot_keys, edges, [end]) for end in ("low", "high")))
+        done, low_hubs, high_hubs = in_parallel(edges.sparkSession, *checks)
+        if done:
+            return edges.toDF("node", "component")
+        edges = materialize(_small_star(_large_star(edges, low_hubs), high_hubs), "edges")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node's larger neighbours to its least one."""
-    parents = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(parents, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    joined = skew_join(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"], "left", hubs)
+    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
+    joined = skew_join(edges, _least_neighbours(edges), ["high"], hot=hubs)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(moved, "least").toDF("high", "low").distinct()
+    return joined.select(moved, "least").toDF("high", "low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

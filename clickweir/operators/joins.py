@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from clickweir.functions.numbers import is_among
 from clickweir.runtime import shuffle_width
 
 BROADCAST_BYTES = 64 * 2**20
@@ -30,9 +31,7 @@ class HotKeys:
 
     def match(self) -> Column:
         """Whether a row has one of these keys."""
-        if not self.hashes:
-            return F.lit(False)
-        return F.expr(f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hashes))})")
+        return is_among(f"xxhash64({', '.join(self.columns)})", self.hashes)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:

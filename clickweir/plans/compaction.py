@@ -78,10 +78,13 @@ def _fragmented_folders(stored: DataFrame, folder: list[str], target_bytes: int)
 
 def folder_inventory(archive: PartitionedTable, closed: Column) -> DataFrame:
     """The rows, distinct products and data files of each folder."""
-    return archive.read().groupBy(*archive.partition_by, closed.alias("closed")).agg(
+    # An archive that has never had a row has no files, and so no file metadata either.
+    opens_file = F.col("_metadata.row_index") == 0 if archive.location.names() else F.lit(False)
+    folders = archive.read().groupBy(*archive.partition_by, closed.alias("closed"))
+    return folders.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("product").alias("products"),
-        F.count_if(F.col("_metadata.row_index") == 0).alias("file_count"),
+        F.count_if(opens_file).alias("file_count"),
     )
 
 

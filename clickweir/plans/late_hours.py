@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.clock import HOUR_MS
 from clickweir.functions.hits import action_counts, unique_visitors
+from clickweir.functions.numbers import is_among
 from clickweir.functions.sql import ACTION_COUNTS_SQL, PENDING_MESSAGES_SQL, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.joins import lookup_join
@@ -20,17 +21,19 @@ CORRECTIONS = TableSpec(
     PRODUCT_HOUR,
 )
 
+_MAX_LISTED_HOURS = 10_000
+
 
 def late_hours(archived: DataFrame, messages: DataFrame) -> DataFrame:
     """Full counts and visitors for each key with an unarchived message that arrived after its hour ended.
 
-    Activity is narrowed to those keys before it is aggregated, so only their rows are shuffled.
+    Only the archive's folders for those hours are opened, and only the rows of those keys are shuffled.
     """
     columns = [*PRODUCT_HOUR, "action", "visitor"]
     late = F.unix_millis("arrived_at") - HOUR_MS >= F.col("timestamp_hour")
     unarchived = parse_lines(starting_at(messages, resume_offsets(archived))).select(*columns, late.alias("late"))
     touched = materialize(unarchived.where("late").select(*PRODUCT_HOUR).distinct(), "late-keys")
-    activity = unarchived.unionByName(archived.select(*columns, F.lit(False).alias("late")))
+    activity = unarchived.unionByName(_in_hours_of(archived, touched).select(*columns, F.lit(False).alias("late")))
     return (
         lookup_join(activity, touched, PRODUCT_HOUR, "left_semi")
         .groupBy(*PRODUCT_HOUR)
@@ -38,6 +41,12 @@ def late_hours(archived: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _in_hours_of(archived: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow a scan to the hours of some keys. If they are too many to list, it is left whole."""
+    hours = [hour for (hour,) in keys.select("timestamp_hour").distinct().limit(_MAX_LISTED_HOURS + 1).collect()]
+    return archived.where(is_among("timestamp_hour", hours)) if len(hours) <= _MAX_LISTED_HOURS else archived
+
+
 def late_hours_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the product-hours that late messages have changed, and no others, into a keyed table."""
     corrections = KeyedTable.scratch(spark, CORRECTIONS)

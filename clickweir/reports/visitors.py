@@ -101,12 +101,12 @@ def session_load(hits: DataFrame) -> DataFrame:
         .withColumn("minute", F.explode(F.sequence("first", "last")))
         .groupBy("minute")
         .agg(*sums("open"), F.sum(F.when(minute == F.col("first"), open_sessions).otherwise(0)).alias("started"))
-        .groupBy((floor_div(minute, 60) * HOUR_MS).alias("timestamp_hour"))
+        .groupBy(F.try_multiply(floor_div(minute, 60), F.lit(HOUR_MS)).alias("timestamp_hour"))
         .agg(
             F.sum("started").alias("sessions_started"),
             F.sum("open").alias("session_minutes"),
             F.max("open").alias("peak_sessions"),
-            (F.min_by(minute, F.struct(-open_sessions, minute)) * MINUTE_MS).alias("peak_minute"),
+            F.try_multiply(F.min_by(minute, F.struct(-open_sessions, minute)), F.lit(MINUTE_MS)).alias("peak_minute"),
         )
     )
 

@@ -21,6 +21,7 @@ from clickweir.storage.paths import Location
 
 MERGE_EVERY = 16
 RETENTION = timedelta(minutes=30)
+_BULK_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -115,8 +116,18 @@ class KeyedTable:
         return cls(spark, scratch_dir(spark, spec.name), spec)
 
     def read(self) -> DataFrame:
-        """Filters on key columns reach the Parquet scan."""
-        return self._read(_live(self._commits()))
+        """The current rows. Filters on key columns reach the Parquet scan.
+
+        If the oldest write holds nearly all of the table, it only has the newer keys taken out of it.
+        While Spark finds those small enough to broadcast, that part is not shuffled.
+        """
+        commits = _live(self._commits())
+        if len(commits) > 1 and not self.spec.version:
+            oldest_bytes, *newer_bytes = ((self.location / commit.folder).size() for commit in commits)
+            if oldest_bytes > _BULK_RATIO * sum(newer_bytes):
+                bulk, newer = self._read(commits[:1]), self._read(commits[1:])
+                return newer.unionByName(bulk.join(newer, list(self.spec.key), "left_anti"))
+        return self._read(commits)
 
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
         """The write is atomic: one that fails, on a null key for example, leaves the table as it was."""

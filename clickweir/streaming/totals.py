@@ -24,7 +24,7 @@ from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT,
 from clickweir.sources.datasets import read_table, stream_table
 from clickweir.sources.masters import with_brand
 from clickweir.sources.message_log import in_arrival_order, recorded_log
-from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.streaming.job import StreamJob, drain_into_table
 
 EXPOSURE = TableSpec(
@@ -48,7 +48,7 @@ _UNDER_EXPOSED_SQL = "coalesce(page_view_count // nullif(purchase_count, 0), 0)
 
 
 def start_exposure_snapshots(
-    job: StreamJob, messages: DataFrame, table: KeyedTable, on_snapshot: Callable[[DataFrame], None] | None = None
+    job: StreamJob, messages: DataFrame, table: Table, on_snapshot: Callable[[DataFrame], None] | None = None
 ) -> None:
     """Keep page views per purchase for every product and hour.
 
@@ -77,7 +77,7 @@ SELECT * EXCLUDE (add_to_cart_count), {_UNDER_EXPOSED_SQL} FROM ({hourly_counts_
 """
 
 
-def start_totals_log(job: StreamJob, messages: DataFrame, log: KeyedTable) -> None:
+def start_totals_log(job: StreamJob, messages: DataFrame, log: Table, disorder: timedelta = ARRIVAL_DISORDER) -> None:
     """Log each key's totals after every 4-second interval that touches it. Messages must come in arrival order.
 
     The state has two kinds of rows: a key's overall totals, under a null `batch_time`, and its counts
@@ -87,7 +87,7 @@ def start_totals_log(job: StreamJob, messages: DataFrame, log: KeyedTable) -> No
     """
     both_levels = F.explode(F.array(batch_time_after(F.col("arrived_at")), F.lit(None)))
     activity = parse_lines(messages).withColumn("batch_time", both_levels)
-    counts = count_actions(activity.withWatermark("batch_time", interval_text(ARRIVAL_DISORDER)), TOTALS_LOG.key)
+    counts = count_actions(activity.withWatermark("batch_time", interval_text(disorder)), TOTALS_LOG.key)
     job.for_each_batch("totals_log", counts, lambda changed, _: log.upsert(_after_intervals(changed), unique=True))
 
 
@@ -125,7 +125,7 @@ SELECT *, {_UNDER_EXPOSED_SQL} FROM (
 
 
 def start_closing_hours(
-    job: StreamJob, messages: DataFrame, totals: KeyedTable, late_folder: str, grace: timedelta = STATE_TIMEOUT
+    job: StreamJob, messages: DataFrame, totals: Table, late_folder: str, grace: timedelta = STATE_TIMEOUT
 ) -> None:
     """Freeze an hour's counts once `grace` has passed after its end, and set later hits aside.
 

@@ -72,11 +72,12 @@ def sliding_counts(
     slots: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL
 ) -> DataFrame:
     """Action counts per product and sliding window, from `product_slots` with the same slide."""
-    end = (F.col("last_slot") + 1) * millis(slide)
+    slot_count = _slots_per_window(length, slide)
+    start, end = (F.try_multiply(F.col("last_slot") + shift, F.lit(millis(slide))) for shift in (1 - slot_count, 1))
     return (
-        group_into_sliding_windows(slots, ["product"], _slots_per_window(length, slide))
+        group_into_sliding_windows(slots, ["product"], slot_count)
         .agg(*sums(*COUNTS))
-        .select("product", (end - millis(length)).alias("window_start"), end.alias("window_end"), *COUNTS)
+        .select("product", start.alias("window_start"), end.alias("window_end"), *COUNTS)
     )
 
 

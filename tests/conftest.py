@@ -3,9 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from clickweir.sources.datasets import TABLES, table_path
 from clickweir.streaming.job import StreamJob
 from tests.awkward import write_awkward_tables
-from tests.support import Feed
+from tests.support import Feed, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,14 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in TABLES.items():
+        write_parquet(table_path(folder, name), [], schema)
+    return str(folder)
+
+
 @pytest.fixture
 def new_job(spark, tmp_path):
     """Makes jobs that drain their input. They share a checkpoint, so each is a restart of the last."""

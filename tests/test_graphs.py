@@ -5,12 +5,14 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickweir.operators import joins
 from clickweir.operators.audiences import Audiences
-from clickweir.operators.graphs import connected_components
+from clickweir.operators.graphs import breadth_first, connected_components, page_rank
 from clickweir.reports.baskets import affinity_groups, bought_together
 from clickweir.reports.pages import click_depths, importance, page_click_depth, page_importance
-from clickweir.runtime import literal_rows
+from clickweir.runtime import literal_rows, settings
 from clickweir.schemas import TEXT, record
 from tests.support import duck, hit, hits_of, tuples
 
@@ -76,6 +78,18 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert all(node[0] == component[0] for node, component in found.items())
 
 
+def test_hubs_that_are_spread_over_tasks_give_the_same_results(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 500)
+    spokes = [f"{initial}{number}" for initial in "Az" for number in range(1500)]
+    moves = [*(("Page-0", page) for page in spokes), *((page, "Page-0") for page in spokes[::2]), ("A1", "end")]
+    edges = literal_rows(spark, moves, record(source=TEXT, target=TEXT)).withColumn("weight", F.lit(1))
+    assert joins.hot_keys(edges, ["source"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert dict(tuples(page_rank(edges))) == pytest.approx(plain_page_rank(moves), abs=1e-12)
+        assert {row[0]: row[1:] for row in tuples(breadth_first(edges, "Page-0"))} == plain_depths(moves)
+        assert dict(tuples(connected_components(edges))) == dict.fromkeys([*spokes[1:], "Page-0", "end"], "A0")
+
+
 def random_buyers(seed, bulk_buyers):
     """Many small baskets and a few large ones over the same products."""
     chance, buyers = random.Random(seed), defaultdict(set)

@@ -76,6 +76,15 @@ def test_many_writes_are_merged_without_changing_the_rows(table):
     assert "Exchange" not in plan_of(table.read())
 
 
+def test_a_few_upserts_do_not_make_readers_shuffle_a_large_table(spark, table):
+    table.upsert(spark.range(50_000).selectExpr("'tea' AS product", "id AS hour", "id AS units"), unique=True)
+    table.upsert(stock(table, ("tea", 1, 7), ("tea", 2, 7)))
+    table.upsert(stock(table, ("tea", 2, None), ("jam", 0, 7)))
+    assert tuples(table.read().where("hour < 3")) == [("jam", 0, 7), ("tea", 0, 0), ("tea", 1, 7), ("tea", 2, None)]
+    assert table.read().count() == 50_001
+    assert "BroadcastHashJoin" in plan_of(table.read())
+
+
 def test_a_writer_removes_only_its_own_superseded_folders(spark, table, tmp_path):
     table.upsert(stock(table, ("tea", 1, 0)))
     later_run = KeyedTable(spark, str(tmp_path), SPEC, retention=timedelta(0))

@@ -1,9 +1,12 @@
 """Every query that SQL can state gives the rows of its statement."""
 
+from functools import partial
+
 import pytest
 
 from clickweir import catalog
-from tests.support import assert_matches_sql
+from clickweir.runtime import in_parallel
+from tests.support import assert_matches_sql, tuples
 
 STATED = {name: query for name, query in catalog.queries().items() if catalog.sql_of(query)}
 
@@ -13,3 +16,14 @@ STATED = {name: query for name, query in catalog.queries().items() if catalog.sq
 def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(STATED[name](spark, data_dir), catalog.sql_of(STATED[name]), data_dir)
+
+
+def test_every_query_runs_on_empty_tables(spark, empty_dir):
+    def check(query):
+        result = query(spark.newSession(), empty_dir)
+        if sql := catalog.sql_of(query):
+            assert_matches_sql(result, sql, empty_dir)
+        else:
+            assert tuples(result) in ([], [("all", None, None, 0)])
+
+    in_parallel(spark, *(partial(check, query) for query in catalog.queries().values()))
