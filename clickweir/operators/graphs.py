@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.joins import HotKeys, hot_keys, skew_join
+from clickweir.operators.joins import HotKeys, hot_keys, lookup_join, skew_join
 from clickweir.runtime import cached, in_parallel, literal_rows, materialize, shuffle_width
 from clickweir.schemas import INT, TEXT, record
 
@@ -47,13 +47,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     is linear, so Spark only follows how one unit per node flows, step by step. The shares are worked
     out afterwards from the totals of the steps, and no step has to wait for a global sum.
     """
-    edges = materialize(edges, "edges")
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    links = materialize(skew_join(edges, outflow, ["source"]).select("source", "target", share), "links")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-
-    steps = [materialize(nodes.withColumn("flow", F.lit(1.0)), "flow")]
+    nodes, links = _numbered(materialize(edges, "edges"), damping)
+    steps = [nodes.selectExpr("number AS source", "1D AS flow")]
     arriving = F.sum(F.col("flow") * F.col("share"))
     with _adjacency(links) as follow:
         for _ in range(iterations):
@@ -62,7 +57,19 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     flows = reduce(DataFrame.union, (flow.selectExpr("*", f"{age} AS age") for age, flow in enumerate(steps)))
     shares = _equal_shares(dict(flows.groupBy("age").sum("flow").collect()), iterations)
     rank = F.sum(F.col("flow") * F.get(F.lit(shares), "age"))
-    return flows.groupBy(F.col("source").alias("node")).agg(rank.alias("rank"))
+    ranks = flows.groupBy(F.col("source").alias("number")).agg(rank.alias("rank"))
+    return nodes.join(ranks, "number").select("node", "rank")
+
+
+def _numbered(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """Each `node`'s `number`, which joins faster than a name, and each edge's `share` of its source's flow."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    nodes, links = materialize(nodes.withColumn("number", F.monotonically_increasing_id()), "nodes"), edges
+    for end in ("source", "target"):
+        links = lookup_join(links, nodes.toDF(end, f"{end}_outflow", f"{end}_number"), [end], typical=edges)
+    links = links.select("source_number", "target_number", damping * F.col("weight") / F.col("source_outflow"))
+    return nodes, materialize(links.toDF("source", "target", "share"), "links")
 
 
 def _equal_shares(totals: Mapping[int, float], iterations: int) -> list[float]:

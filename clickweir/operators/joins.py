@@ -65,7 +65,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table that is usually small: by broadcast if it is, else as in `skew_join`.
 
-    For a stream of facts, `typical` can give earlier rows that show which keys are hot.
+    Where the facts are a stream or costly to compute, `typical` can give other rows that show the hot keys.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)

@@ -5,11 +5,14 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
+from clickweir import catalog
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.runtime import settings
 from clickweir.schemas import HIT, MESSAGE
 from clickweir.sources.datasets import TABLES, read_table, table_path
+from clickweir.sources.files import MAX_BATCH_BYTES
 from clickweir.storage.keyed import KeyedTable
+from clickweir.storage.paths import Location
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming import distinct, expiry, totals, windows
 from clickweir.streaming.job import StreamJob
@@ -154,6 +157,14 @@ def test_the_totals_log_continues_across_batches_that_split_an_interval(run_in_p
     assert_matches_sql(log.read(), totals.STREAM_RUNNING_TOTALS_LOG_SQL, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "query", [totals.stream_running_totals_log, expiry.stream_idle_timeout_counts, distinct.stream_deduplicated_counts]
+)
+def test_a_shuffled_recording_too_large_for_one_batch_loses_no_row(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(Location, "size", lambda _: 4 * MAX_BATCH_BYTES)
+    assert_matches_sql(query(spark, awkward_dir), catalog.sql_of(query), awkward_dir)
+
+
 def test_late_hits_go_to_the_side_table_with_their_position(spark, feed, new_job, table_for, tmp_path):
     table, late_folder = table_for(totals.ON_TIME_TOTALS), str(tmp_path / "late")
     late = message(1, line(0, "purchase"), arrived_ms=3 * HOUR)
