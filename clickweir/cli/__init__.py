@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog.queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("clickweir").setLevel(logging.INFO)
     result = COMMANDS[args.command].handler(Invocation(SparkSession.getActiveSession() or _session(), args), args)
     if result is not None and args.output:
         result.write.parquet(args.output)

@@ -1,5 +1,6 @@
 """Catching up on missed batch runs, one slice of time after another, with a ledger of what is done."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
@@ -20,6 +21,8 @@ from clickweir.storage.keyed import Table
 from clickweir.storage.paths import Location
 from clickweir.storage.serving import BATCH_ACTIVITY
 
+logger = logging.getLogger(__name__)
+
 LEDGER_ENTRY = record(slice_start=BIGINT, rows_read=BIGINT, keys_inserted=BIGINT, keys_replaced=BIGINT, **COUNT_COLUMNS)
 
 MISSED_FROM = datetime(2023, 2, 26, tzinfo=UTC)
@@ -100,9 +103,10 @@ def _ledger_entries(fresh: DataFrame, stored: DataFrame) -> dict[int, dict[str,
 def _write_slice(part: _Slice, fresh: DataFrame, entries: Mapping[int, dict[str, int]], counts: Table) -> None:
     empty = dict.fromkeys(LEDGER_ENTRY.names, 0) | {"slice_start": part.start}
     # The entry is written first: after the upsert, new keys can't be told from old ones.
-    part.started.remember(lambda: entries.get(part.start, empty))
+    entry = part.started.remember(lambda: entries.get(part.start, empty))
     counts.upsert(fresh.where(F.col("slice_start") == part.start), unique=True)
     part.started.move_to(part.finished)
+    logger.info("finished a slice: %s", entry)
 
 
 def batch_layer_backfill(

@@ -34,22 +34,22 @@ def compact(table: PartitionedTable, closed: Column, target_bytes: int = TARGET_
     written by several tasks. One that gets a late append in the meantime is left for the next run.
     """
     table.finish_swaps()
-    if not table.location.names():
+    if table.location.is_empty():
         return 0
     folder = table.partition_by
     stored = table.read().where(closed).select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
     plan = materialize(_fragmented_folders(stored, folder, target_bytes), "compaction-plan")
     # One entry per folder: less than the list of files that Spark already holds to plan the scan.
-    fingerprints, files = {}, 0
+    fingerprints, total_bytes = {}, 0
     for entry in plan.toLocalIterator():
         fingerprints["/".join(unquote(entry.file_path).split("/")[-1 - len(folder) : -1])] = entry.fingerprint
-        files += entry.new_files
-    if not files:
+        total_bytes += entry.file_size
+    if not fingerprints:
         return 0
 
     # Each folder gets as many consecutive tasks as it is to have files.
     task = F.hash(*folder) + F.pmod(F.xxhash64("file_path", "row_index"), F.col("new_files"))
-    tasks = max(shuffle_width(table.spark), plan.agg(F.sum("file_size")).first()[0] // target_bytes)
+    tasks = max(shuffle_width(table.spark), total_bytes // target_bytes)
     rows = lookup_join(stored, plan.select(*folder, "new_files"), folder)
     staged = table.stage(rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int")))
 
@@ -79,7 +79,7 @@ def _fragmented_folders(stored: DataFrame, folder: list[str], target_bytes: int)
 def folder_inventory(archive: PartitionedTable, closed: Column) -> DataFrame:
     """The rows, distinct products and data files of each folder."""
     # An archive that has never had a row has no files, and so no file metadata either.
-    opens_file = F.col("_metadata.row_index") == 0 if archive.location.names() else F.lit(False)
+    opens_file = F.lit(False) if archive.location.is_empty() else F.col("_metadata.row_index") == 0
     folders = archive.read().groupBy(*archive.partition_by, closed.alias("closed"))
     return folders.agg(
         F.count("*").alias("row_count"),

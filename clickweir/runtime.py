@@ -80,7 +80,9 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor storage while several actions use them; lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise a small result keeps the full width of its last shuffle, and is written as that many files.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

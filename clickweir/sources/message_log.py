@@ -7,6 +7,7 @@ from datetime import datetime
 from typing import Protocol
 from urllib.parse import quote
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,24 +47,21 @@ class MessageLog(Protocol):
         """Append the column `line` to a topic, under a name that identifies these lines."""
 
 
-def offsets_at(messages: DataFrame, moment: datetime) -> Offsets:
-    """The offset after the last message that arrived before a moment, else each partition's first."""
-    earlier = F.col("arrived_at") < moment_literal(moment)
-    end = F.coalesce(F.max(F.when(earlier, F.col("log_offset"))) + 1, F.min("log_offset"))
-    return to_offsets(messages.groupBy(*LOG_PARTITION).agg(end))
-
-
 @dataclass(frozen=True)
 class FolderLog:
-    """A message log kept as Parquet: a recording of a broker's topics, or a log without a broker."""
+    """A message log kept as Parquet: a recording of a broker's topics, or a log without a broker.
+
+    The files of a recording or a publication are in no order. By default a batch therefore takes all
+    that have landed, which keeps the offset ranges of successive batches from overlapping.
+    """
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = _ALL_FILES
     partitions: int = 4
 
     def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).names():
+        if Location(self.spark, self.path).is_empty():
             return literal_rows(self.spark, [], MESSAGE)
         return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
 
@@ -71,7 +69,10 @@ class FolderLog:
         return starting_at(stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch), start or {})
 
     def position_at(self, moment: datetime) -> Offsets:
-        return offsets_at(self.read(), moment)
+        """The offset after the last message that arrived before the moment, else each partition's first."""
+        earlier = F.col("arrived_at") < moment_literal(moment)
+        end = F.coalesce(F.max(F.when(earlier, F.col("log_offset"))) + 1, F.min("log_offset"))
+        return to_offsets(self.read().groupBy(*LOG_PARTITION).agg(end))
 
     def publish(self, lines: DataFrame, topic: str, publication: str) -> None:
         """All lines appear at once or not at all, and a name that was published before is skipped.
@@ -116,15 +117,15 @@ def in_arrival_order(recording: FolderLog, batch_bytes: int = MAX_BATCH_BYTES) -
     spark = recording.spark
     batches = math.ceil(Location(spark, recording.path).size() / batch_bytes)
     if batches <= 1:
-        yield FolderLog(spark, recording.path, _ALL_FILES).stream()
+        yield FolderLog(spark, recording.path).stream()
         return
-    messages, arrival = recording.read(), F.unix_millis("arrived_at")
-    shares = [number / batches for number in range(1, batches)]
-    limits = messages.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]
-    span = F.size(F.filter(F.lit(limits), lambda limit: limit < arrival))
+    timed = recording.read().withColumn("arrival", F.unix_millis("arrived_at").cast("double"))
+    spans = QuantileDiscretizer(numBuckets=batches, inputCol="arrival", outputCol="span").fit(timed).transform(timed)
     folder = Location(spark, scratch_dir(spark, "replay"))
     waiting, released = folder / "waiting", folder / "released"
-    messages.withColumn("span", span).hint("rebalance", "span").write.partitionBy("span").parquet(waiting.path)
+    spans = spans.select(*MESSAGE.names, F.col("span").cast("int")).hint("rebalance", "span")
+    spans.write.partitionBy("span").parquet(waiting.path)
+    folder.discard_at_exit()
     for number in sorted(int(name.removeprefix("span=")) for name in waiting.names()):
         (waiting / f"span={number}").move_to(released / str(number))
-        yield FolderLog(spark, released.path, _ALL_FILES).stream()
+        yield FolderLog(spark, released.path).stream()

@@ -49,7 +49,7 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows, in the declared types. A missing or empty folder has none."""
-        if not self.location.names():
+        if self.location.is_empty():
             return literal_rows(self.spark, [], self.schema)
         with settings(self.spark, _LOCAL_LISTING if is_local(self.spark) else {}):
             rows = self.spark.read.schema(self.schema).parquet(self.location.path)
@@ -86,10 +86,10 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the folders for which there are rows, and leave the others alone."""
         self.recover()
-        if self.location.names():
-            self.swap_in(self.stage(self._balanced(rows)), {})
-        else:
+        if self.location.is_empty():
             self.append(rows)
+        else:
+            self.swap_in(self.stage(self._balanced(rows)), {})
 
     def stage(self, rows: DataFrame) -> "PartitionedTable":
         """Write rows, spread over tasks as they are, to a hidden table with the same layout."""

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 from typing import Any
@@ -65,9 +65,15 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, less those that Spark hides. A missing folder has none."""
+        return sorted(self._visible())
+
+    def is_empty(self) -> bool:
+        return next(self._visible(), None) is None
+
+    def _visible(self) -> Iterator[str]:
         entries = self._system.java.listStatus(self._java) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return (name for name in names if not name.startswith(("_", ".")))
 
     def descendants(self, levels: int) -> list[str]:
         """The relative paths of the entries that lie exactly `levels` below this folder."""

@@ -72,7 +72,7 @@ def visitor_estimates(messages: DataFrame) -> DataFrame:
 
 def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors in the speed layer, estimated in bounded state per key."""
-    return drain_into_table(visitor_estimates(recorded_log(spark, data_dir).stream()), VISITOR_ESTIMATES)
+    return drain_into_table(visitor_estimates(stream_table(spark, data_dir, "weblog_messages")), VISITOR_ESTIMATES)
 
 
 def cart_purchase_matches(

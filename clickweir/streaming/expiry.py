@@ -14,6 +14,7 @@ from clickweir.operators.counts import count_actions
 from clickweir.operators.windows import group_into_sessions
 from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
+from clickweir.sources.datasets import stream_table
 from clickweir.sources.message_log import in_arrival_order, recorded_log
 from clickweir.storage.keyed import KeyedTable, TableSpec
 from clickweir.streaming.inputs import united_lines
@@ -133,5 +134,5 @@ def stream_wall_clock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
     """The last published snapshot: every live key's totals, when it was last seen, and the snapshot's time."""
     table = KeyedTable.scratch(spark, LIVE_TOTALS)
     with StreamJob.one_off(spark) as job:
-        start_wall_clock_snapshots(job, recorded_log(spark, data_dir).stream(), table)
+        start_wall_clock_snapshots(job, stream_table(spark, data_dir, "weblog_messages"), table)
     return table.read().drop("write_id")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from clickweir.functions.sql import FILE_LINES_SQL, hourly_counts_sql, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
-from clickweir.sources.datasets import log_file_folder
+from clickweir.sources.datasets import log_file_folder, stream_table
 from clickweir.sources.files import stream_lines
-from clickweir.sources.message_log import DEFAULT_TOPIC, recorded_log
+from clickweir.sources.message_log import DEFAULT_TOPIC
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import drain_into_table
 
@@ -31,10 +31,9 @@ TEXT_FOLDER_STREAM_COUNTS_SQL = hourly_counts_sql(parsed_lines_sql(FILE_LINES_SQ
 
 def stream_union_of_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of running counts over three streams: the main topic, all other topics and the log files."""
-    log = recorded_log(spark, data_dir)
     lines = united_lines(
-        log.stream().where(F.col("topic") == DEFAULT_TOPIC),
-        log.stream().where(F.col("topic") != DEFAULT_TOPIC),
+        stream_table(spark, data_dir, "weblog_messages").where(F.col("topic") == DEFAULT_TOPIC),
+        stream_table(spark, data_dir, "weblog_messages").where(F.col("topic") != DEFAULT_TOPIC),
         stream_lines(spark, log_file_folder(spark, data_dir)),
     )
     return drain_into_table(count_actions(parse_lines(lines)), SPEED_ACTIVITY)

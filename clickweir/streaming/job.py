@@ -1,5 +1,6 @@
 """Starting, checkpointing and stopping the streaming queries that make up one job."""
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
@@ -9,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir.functions.clock import BATCH_INTERVAL, interval_text
-from clickweir.runtime import cached, scratch_dir, settings, shuffle_width
+from clickweir.runtime import cached, is_local, scratch_dir, settings, shuffle_width
 from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.storage.paths import Location
 
+logger = logging.getLogger(__name__)
+
 # State lives in RocksDB, so it is not limited by the heap, and a batch uploads only its changes.
 # A session that sets any of these itself keeps its own value.
 _STATE_DEFAULTS = {
@@ -48,11 +51,7 @@ class StreamJob:
         self.interval = interval
         self.drain = drain
         self.queries: list[StreamingQuery] = []
-        self._defaults = {
-            **_STATE_DEFAULTS,
-            **(_LOCAL_DISK_DEFAULTS if self.checkpoint.on_local_disk() else {}),
-            "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
-        }
+        self._defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if self.checkpoint.on_local_disk() else {})
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "StreamJob":
@@ -120,8 +119,15 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"availableNow": True} if self.drain else {"processingTime": interval_text(self.interval)}
         unset = {key: value for key, value in self._defaults.items() if self.spark.conf.get(key, None) is None}
-        with settings(self.spark, unset):
-            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=(self.checkpoint / name).path))
+        checkpoint = (self.checkpoint / name).path
+        with settings(self.spark, unset | {"spark.sql.shuffle.partitions": str(self._state_partitions())}):
+            self.queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        logger.info("started %s as query %s, with its checkpoint in %s", name, self.queries[-1].id, checkpoint)
+
+    def _state_partitions(self) -> int:
+        """Each has a store to open and commit in every batch, so a single process gets at most one per core."""
+        width = shuffle_width(self.spark)
+        return min(width, self.spark.sparkContext.defaultParallelism) if is_local(self.spark) else width
 
 
 def drain_into_table(changes: DataFrame, spec: TableSpec) -> DataFrame:

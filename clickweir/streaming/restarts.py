@@ -4,6 +4,7 @@ Whatever is recovered at such a start is stored in the new checkpoint. Later res
 do not look at the archive or the log's end again.
 """
 
+import logging
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -26,6 +27,8 @@ from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.speed_layer import start_archiving, with_hour_start, within_horizon
 
+logger = logging.getLogger(__name__)
+
 FIRST_START = datetime(2023, 3, 1, 6, tzinfo=UTC)
 
 
@@ -41,6 +44,7 @@ def start_position(
     def find() -> Position:
         archive.recover()
         stored = resume_offsets(archive.read())
+        logger.info("starting without a checkpoint; the archive ends at %s", stored or "no offset")
         return stored if stored or skip_before is None else log.position_at(skip_before)
 
     return job.pinned("start_position", find)

@@ -9,16 +9,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, interval_text, millis
+from clickweir.functions.clock import ARRIVAL_DISORDER, LOOK_BACK, interval_text, millis
 from clickweir.functions.numbers import saturating_subtract
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
 from clickweir.runtime import scratch_dir
+from clickweir.schemas import PRODUCT_HOUR
 from clickweir.sources.datasets import copy_of_table
-from clickweir.sources.message_log import recorded_log
+from clickweir.sources.message_log import in_arrival_order, recorded_log
 from clickweir.sources.offsets import with_offset_range
-from clickweir.storage.keyed import Table
+from clickweir.storage.keyed import KeyedTable, Table
 from clickweir.storage.partitioned import PartitionedTable, activity_archive
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.job import StreamJob
@@ -88,3 +89,18 @@ def speed_layer_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamJob.one_off(spark) as job:
         start_archiving(job, recorded_log(spark, data_dir).stream(), archive)
     return archive.read()
+
+
+def speed_layer_bounded_state(spark: SparkSession, data_dir: str, horizon: timedelta = LOOK_BACK) -> DataFrame:
+    """Running counts of the hits that arrive within six hours of their hour, in state that forgets older hours."""
+    totals, job = KeyedTable.scratch(spark, SPEED_ACTIVITY), StreamJob.one_off(spark)
+    for messages in in_arrival_order(recorded_log(spark, data_dir)):
+        timely = within_horizon(parse_lines(messages), horizon)
+        with job:
+            job.upsert("totals", count_actions(timely, [*PRODUCT_HOUR, "hour_start"]), totals)
+    return totals.read()
+
+
+SPEED_LAYER_BOUNDED_STATE_SQL = hourly_counts_sql(
+    f"(FROM {VALID_MESSAGES_SQL} WHERE abs(epoch_us(arrived_at) // 1000 - timestamp_hour::HUGEINT) <= 21600000)"
+)

@@ -68,7 +68,7 @@ def stream_under_exposed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last snapshot of page views per purchase, which shows products that sell well but are seldom seen."""
     table = KeyedTable.scratch(spark, EXPOSURE)
     with StreamJob.one_off(spark) as job:
-        start_exposure_snapshots(job, recorded_log(spark, data_dir).stream(), table)
+        start_exposure_snapshots(job, stream_table(spark, data_dir, "weblog_messages"), table)
     return table.read()
 
 
@@ -141,9 +141,9 @@ def start_closing_hours(
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time counts per product and hour, with the number of hits that came after the hour had closed."""
-    totals = KeyedTable.scratch(spark, ON_TIME_TOTALS)
+    totals, late_folder = KeyedTable.scratch(spark, ON_TIME_TOTALS), scratch_dir(spark, "late_activity")
     with StreamJob.one_off(spark) as job:
-        start_closing_hours(job, recorded_log(spark, data_dir).stream(), totals, scratch_dir(spark, "late_activity"))
+        start_closing_hours(job, stream_table(spark, data_dir, "weblog_messages"), totals, late_folder)
     return totals.read()
 
 

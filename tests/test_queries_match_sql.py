@@ -1,12 +1,13 @@
-"""Every query that SQL can state gives the rows of its statement."""
+"""Every query that SQL can state gives the rows of its statement, without operators that don't scale."""
 
+import re
 from functools import partial
 
 import pytest
 
 from clickweir import catalog
 from clickweir.runtime import in_parallel
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, plan_of, tuples
 
 STATED = {name: query for name, query in catalog.queries().items() if catalog.sql_of(query)}
 
@@ -15,7 +16,9 @@ STATED = {name: query for name, query in catalog.queries().items() if catalog.sq
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
 def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(STATED[name](spark, data_dir), catalog.sql_of(STATED[name]), data_dir)
+    result = STATED[name](spark, data_dir)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set", plan_of(result))
+    assert_matches_sql(result, catalog.sql_of(STATED[name]), data_dir)
 
 
 def test_every_query_runs_on_empty_tables(spark, empty_dir):

@@ -16,6 +16,7 @@ from clickweir.storage.paths import Location
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming import distinct, expiry, totals, windows
 from clickweir.streaming.job import StreamJob
+from clickweir.streaming.speed_layer import speed_layer_bounded_state
 from tests.support import (
     HOUR,
     MINUTE,
@@ -158,7 +159,13 @@ def test_the_totals_log_continues_across_batches_that_split_an_interval(run_in_p
 
 
 @pytest.mark.parametrize(
-    "query", [totals.stream_running_totals_log, expiry.stream_idle_timeout_counts, distinct.stream_deduplicated_counts]
+    "query",
+    [
+        totals.stream_running_totals_log,
+        expiry.stream_idle_timeout_counts,
+        distinct.stream_deduplicated_counts,
+        speed_layer_bounded_state,
+    ],
 )
 def test_a_shuffled_recording_too_large_for_one_batch_loses_no_row(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(Location, "size", lambda _: 4 * MAX_BATCH_BYTES)
