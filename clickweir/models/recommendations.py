@@ -7,13 +7,14 @@ Inside this module a product goes by its `item` number, which is its place by po
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import epoch_ms
 from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action
 from clickweir.operators.joins import hot_keys, lookup_join
 from clickweir.operators.ordering import top_per_group, with_global_place
+from clickweir.operators.windows import per_key
 from clickweir.runtime import materialize, shuffle_width
 from clickweir.sources.datasets import HITS_AS_OF, read_table
 
@@ -28,7 +29,7 @@ def product_links(interests: DataFrame) -> DataFrame:
     """The `strength` with which an `item` leads to a `candidate`: the share of its visitors who saw that nearby."""
     # The history of a visitor with very many products is cut into lanes, which are learned from separately.
     lane = F.when(hot_keys(interests, ["visitor"]).match(), F.col("item") % shuffle_width(interests.sparkSession))
-    in_time = Window.partitionBy("visitor", lane).orderBy("first_ms", "item")
+    in_time = per_key("visitor", lane).orderBy("first_ms", "item")
     own = F.struct("item", "audience")
     following = F.array(*(F.lead(own, step).over(in_time) for step in range(1, CONTEXT + 1)))
     return (

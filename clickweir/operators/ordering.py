@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.numbers import floor_div
 from clickweir.operators.joins import HotKeys
+from clickweir.operators.windows import per_key
 from clickweir.runtime import literal_rows, materialize
 from clickweir.schemas import BIGINT, INT, record
 
@@ -25,7 +26,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
     Spark applies the limit in every task before the shuffle, so a large group sends only its best rows.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    place = F.row_number().over(per_key(*group).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
@@ -92,9 +93,10 @@ def _with_prefix(
             aggregate(F.col("_total")).over(Window.partitionBy(*group).orderBy("_block").rowsBetween(*earlier)),
         )
     )
-    inside = aggregate(value).over(Window.partitionBy(*group, "_block").orderBy(*order).rowsBetween(*earlier))
+    inside = aggregate(value).over(per_key(*group, "_block").orderBy(*order).rowsBetween(*earlier))
     return (
-        blocked.withColumn("_inside", inside)
+        blocked.repartition(*group, "_block")
+        .withColumn("_inside", inside)
         .join(carried, [*group, "_block"], "left")
         .select(*rows.columns, combine(F.col("_carried"), F.col("_inside")).alias(name))
     )

@@ -7,7 +7,7 @@ many rows the key had.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickweir.functions.numbers import floor_div, saturating_subtract
@@ -15,17 +15,26 @@ from clickweir.functions.numbers import floor_div, saturating_subtract
 _WINDOWS_PER_BLOCK = 1024
 
 
+def per_key(*key: Column | str) -> WindowSpec:
+    """`Window.partitionBy` for keys such as visitors and products, whose texts mostly begin alike.
+
+    Spark sorts by the first eight bytes of a key and compares whole rows on a tie. A leading hash avoids the ties.
+    """
+    return Window.partitionBy(F.xxhash64(*key), *key)
+
+
 def group_into_sessions(slots: DataFrame, key: Sequence[str], first: Column, last: Column, gap: int) -> GroupedData:
     """Group each key's slots into sessions, which end at a pause longer than `gap`.
 
     `first` and `last` are a slot's least and greatest time. A slot must be no longer than the gap,
     so that no session ends inside one. It may come in several parts, which then overlap.
     """
-    in_time = Window.partitionBy(*key).orderBy(first)
+    in_time = per_key(*key).orderBy(first)
     reached = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = saturating_subtract(first, reached) <= gap
     return (
-        slots.withColumn("_opens", F.when(continues, 0).otherwise(1))
+        slots.repartition(*key)
+        .withColumn("_opens", F.when(continues, 0).otherwise(1))
         .withColumn("session", F.sum("_opens").over(in_time))
         .groupBy(*key, "session")
     )

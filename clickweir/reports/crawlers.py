@@ -9,6 +9,7 @@ from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import ACTION_COUNTS_SQL
 from clickweir.operators.counts import distinct_hits
 from clickweir.operators.joins import lookup_join
+from clickweir.operators.windows import per_key
 from clickweir.reports.visitors import VISITS_SQL
 from clickweir.runtime import materialize
 from clickweir.schemas import PRODUCT_HOUR
@@ -36,7 +37,7 @@ def visitor_pace(hits: DataFrame) -> DataFrame:
             F.count_if(~own).alias("expiring"),
         )
     )
-    minute = Window.partitionBy("visitor", "minute").orderBy("instant")
+    minute = per_key("visitor", "minute").orderBy("instant")
     at_start = F.sum("expiring").over(minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     change = F.sum(F.col("hits") - F.col("expiring")).over(minute.rowsBetween(Window.unboundedPreceding, 0))
     return (

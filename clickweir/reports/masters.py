@@ -116,7 +116,9 @@ def plain_spelling(text: Column) -> Column:
     def normalized(texts: pa.Array) -> pa.Array:
         return pc.utf8_normalize(texts, "NFD")
 
-    return F.lower(F.trim(F.regexp_replace(normalized(text), r"[ \t\r\n\xA0]+", " ")))
+    # With a result that may be null, a join would call Python a second time just to filter nulls out.
+    never_null = F.coalesce(normalized(text), F.lit(""))
+    return F.lower(F.trim(F.regexp_replace(never_null, r"[ \t\r\n\xA0]+", " ")))
 
 
 def aliases(activity: DataFrame, product_lines: DataFrame) -> DataFrame:

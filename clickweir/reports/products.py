@@ -11,6 +11,7 @@ from clickweir.functions.clock import DAY_MS, HOUR_MS
 from clickweir.functions.hits import PAGE_VIEW, filled, is_action
 from clickweir.operators.counts import count_actions
 from clickweir.operators.ordering import top_per_group
+from clickweir.operators.windows import per_key
 from clickweir.schemas import PRODUCT_HOUR
 from clickweir.sources.datasets import read_table
 
@@ -41,7 +42,7 @@ GROUP BY timestamp_hour, product HAVING purchase_count > 0 QUALIFY place <= 10
 
 def trending(activity: DataFrame, min_views: int = 5, min_lift: int = 3) -> DataFrame:
     """The product-hours with more than `min_lift` times the mean hourly views of the 24 hours before."""
-    day_before = Window.partitionBy("product").orderBy("timestamp_hour").rangeBetween(-DAY_MS, -1)
+    day_before = per_key("product").orderBy("timestamp_hour").rangeBetween(-DAY_MS, -1)
     views, prior = F.col("page_view_count"), F.col("prior_views")
     return (
         activity.where(is_action(PAGE_VIEW) & filled("product"))
@@ -77,7 +78,7 @@ def rolling_visitors(activity: DataFrame, hours: int = 24) -> DataFrame:
     """
     hour, reach = F.col("timestamp_hour"), (hours - 1) * HOUR_MS
     known = F.col("visitor").isNotNull()
-    in_time = Window.partitionBy("product", "visitor").orderBy("timestamp_hour")
+    in_time = per_key("product", "visitor").orderBy("timestamp_hour")
     visits = activity.where(F.col("product").isNotNull()).select(*PRODUCT_HOUR, "visitor").distinct()
     stretches = visits.withColumns(
         {
@@ -96,7 +97,7 @@ def rolling_visitors(activity: DataFrame, hours: int = 24) -> DataFrame:
             F.sum(F.when(leaving, -1).otherwise(F.col("starts").cast("int"))).alias("change"),
         )
     )
-    so_far = Window.partitionBy("product").orderBy(hour.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = per_key("product").orderBy(hour.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     return (
         changes.withColumn("day_visitors", F.sum("change").over(so_far))
         .where("visited")

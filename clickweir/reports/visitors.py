@@ -10,7 +10,7 @@ from clickweir.functions.hits import PURCHASE, filled, is_action, sums
 from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import floor_sql, utc_date_sql
 from clickweir.operators.ordering import lower_median
-from clickweir.operators.windows import group_into_sessions
+from clickweir.operators.windows import group_into_sessions, per_key
 from clickweir.runtime import materialize
 from clickweir.sources.datasets import read_table
 
@@ -132,7 +132,7 @@ def retention(hits: DataFrame) -> DataFrame:
     days = hits.where(filled("visitor")).select("visitor", utc_date(F.col("ts_ms")).alias("day")).distinct()
     return (
         days.where(F.col("day").isNotNull())
-        .withColumn("cohort_date", F.min("day").over(Window.partitionBy("visitor")))
+        .withColumn("cohort_date", F.min("day").over(per_key("visitor")))
         .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since"))
         .agg(F.count("*").alias("active_visitors"))
         .withColumn("cohort_size", F.max("active_visitors").over(Window.partitionBy("cohort_date")))

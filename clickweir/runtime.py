@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickweir.storage.paths import Location
+from clickweir.storage.paths import Location, OwnFolder
 
 CONCURRENT_JOBS = 4
 
@@ -49,8 +49,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(width, cores)
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder that `spark.checkpoint.dir` names.
+def _shared_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder that `spark.checkpoint.dir` names.
 
     Only a single-process session may leave that setting out; it gets a temporary folder.
     """
@@ -61,20 +61,31 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="clickweir-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/clickweir-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/clickweir-{context.applicationId}"
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the shared folder, for the output of a job that was given no place for it."""
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, label: str) -> Location:
+    """A new, empty folder in the shared one. It outlives any executor and is removed when the application ends."""
+    folder = OwnFolder(Location(spark, _shared_folder(spark)), label)
+    folder.location.create_folder()
+    folder.discard_at_exit()
+    return folder.location
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once into a table in the shared folder, and continue from that table.
+    """Compute rows once into a temporary table in the shared folder, and continue from that table.
 
-    The table outlives any executor and is removed when the application ends. Unlike a checkpoint it
-    also gives the planner a true size, which keeps the join strategies of iterative jobs sound.
+    Unlike a checkpoint it gives the planner a true size, which keeps the joins of iterative jobs sound.
     """
     spark = rows.sparkSession
-    folder = Location(spark, scratch_dir(spark, label))
-    rows.write.partitionBy(*partition_by).parquet(folder.path, mode="errorifexists")
-    folder.discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    path = temporary_folder(spark, label).path
+    rows.write.partitionBy(*partition_by).parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.clock import moment_literal
 from clickweir.functions.numbers import floor_div
 from clickweir.operators.ordering import MAX_TASK_ROWS, row_in_task
-from clickweir.runtime import literal_rows, scratch_dir
+from clickweir.runtime import literal_rows, temporary_folder
 from clickweir.schemas import LOG_PARTITION, MESSAGE
 from clickweir.sources.datasets import table_path
 from clickweir.sources.files import MAX_BATCH_BYTES, stream_parquet
@@ -121,11 +121,10 @@ def in_arrival_order(recording: FolderLog, batch_bytes: int = MAX_BATCH_BYTES) -
         return
     timed = recording.read().withColumn("arrival", F.unix_millis("arrived_at").cast("double"))
     spans = QuantileDiscretizer(numBuckets=batches, inputCol="arrival", outputCol="span").fit(timed).transform(timed)
-    folder = Location(spark, scratch_dir(spark, "replay"))
+    folder = temporary_folder(spark, "replay")
     waiting, released = folder / "waiting", folder / "released"
     spans = spans.select(*MESSAGE.names, F.col("span").cast("int")).hint("rebalance", "span")
     spans.write.partitionBy("span").parquet(waiting.path)
-    folder.discard_at_exit()
     for number in sorted(int(name.removeprefix("span=")) for name in waiting.names()):
         (waiting / f"span={number}").move_to(released / str(number))
         yield FolderLog(spark, released.path).stream()

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clickweir.runtime import literal_rows, scratch_dir
 from clickweir.schemas import TEXT, conform
-from clickweir.storage.paths import Location
+from clickweir.storage.paths import Location, OwnFolder
 
 MERGE_EVERY = 16
 RETENTION = timedelta(minutes=30)
@@ -102,8 +102,8 @@ class KeyedTable:
         self.location = Location(spark, path)
         self.retention = retention
         self._committing = threading.Lock()
-        # The folders that this object wrote, each with the time at which it was found superseded, if it was.
-        self._written: dict[_Commit, float | None] = {}
+        self._written: dict[_Commit, OwnFolder] = {}
+        self._superseded_at: dict[_Commit, float] = {}
 
     @classmethod
     def inside(cls, spark: SparkSession, folder: str, spec: TableSpec) -> "KeyedTable":
@@ -171,12 +171,12 @@ class KeyedTable:
         rows = reader.option("basePath", self.location.path).parquet(*paths)
         return self.spec.winners(rows, F.substring_index("commit", "-", -1).cast("bigint"))
 
-    def _stage(self, rows: DataFrame) -> Location:
+    def _stage(self, rows: DataFrame) -> OwnFolder:
         staged = self.location.staging()
-        rows.sortWithinPartitions(*self.spec.clustering()).write.parquet(staged.path)
+        rows.sortWithinPartitions(*self.spec.clustering()).write.parquet(staged.location.path)
         return staged
 
-    def _commit(self, staged: Location, replace_all: bool) -> list[_Commit]:
+    def _commit(self, staged: OwnFolder, replace_all: bool) -> list[_Commit]:
         """Make a staged folder the newest write, and return the commits that are then live."""
         earlier = self._commits()
         number = 1 + max((commit.last for commit in earlier), default=0)
@@ -190,17 +190,16 @@ class KeyedTable:
         if len(commits) > 1:
             self._publish(self._stage(self._read(commits)), _Commit(commits[0].first, commits[-1].last))
 
-    def _publish(self, staged: Location, commit: _Commit) -> None:
+    def _publish(self, staged: OwnFolder, commit: _Commit) -> None:
         staged.move_to(self.location / commit.folder)
-        self._written[commit] = None
+        self._written[commit] = staged
 
     def _discard_expired(self, live: list[_Commit]) -> None:
         now = time.monotonic()
         for commit in self._written.keys() - live:
-            superseded_at = self._written[commit] = self._written[commit] or now
-            if now - superseded_at >= self.retention.total_seconds():
-                (self.location / commit.folder).discard()
-                del self._written[commit]
+            if now - self._superseded_at.setdefault(commit, now) >= self.retention.total_seconds():
+                self._written.pop(commit).discard()
+                del self._superseded_at[commit]
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

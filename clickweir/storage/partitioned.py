@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from clickweir.runtime import is_local, literal_rows, settings
 from clickweir.schemas import ACTIVITY, LOG_PARTITION, TEXT, conform
-from clickweir.storage.paths import Location, for_each_path
+from clickweir.storage.paths import Location, OwnFolder, for_each_path
 
 ARCHIVE_FOLDERS = (*LOG_PARTITION, "timestamp_hour")
 
@@ -59,27 +59,21 @@ class PartitionedTable:
             *(F.coalesce(name, F.lit("")).alias(name) if name in texts else name for name in self.schema.names)
         )
 
-    def append(self, rows: DataFrame, write_id: str | None = None) -> bool:
-        """Add rows, unless a write with this id has been made before. Returns whether they were added now."""
-        self._finish_appends()
-        receipt = self._receipt(write_id or uuid.uuid4().hex)
-        if receipt.exists():
-            return False
-        self.stage(self._balanced(rows)).location.parent.move_to(self.location / "_appending" / receipt.name)
-        self._finish_appends()
-        # What is left of the staged write is empty folders.
-        (receipt / "rows" if write_id else receipt).discard()
-        return True
+    def append(self, rows: DataFrame, write_id: str | None = None) -> None:
+        """Add rows, unless a write with this id has been made before."""
+        receipt = self._append(rows, write_id or uuid.uuid4().hex)
+        if not write_id:
+            receipt.discard()
 
     def batch_appender(self) -> Callable[[DataFrame, str], None]:
         """`append` for the batches of one stream. Only the latest can be retried, so older receipts are not kept."""
-        own_receipts: set[str] = set()
+        receipts: list[OwnFolder] = []
 
         def append_batch(rows: DataFrame, write_id: str) -> None:
-            if self.append(rows, write_id):
-                while own_receipts:
-                    self._receipt(own_receipts.pop()).discard()
-                own_receipts.add(write_id)
+            if receipt := self._append(rows, write_id):
+                receipts.append(receipt)
+            while len(receipts) > 1:
+                receipts.pop(0).discard()
 
         return append_batch
 
@@ -93,10 +87,8 @@ class PartitionedTable:
 
     def stage(self, rows: DataFrame) -> "PartitionedTable":
         """Write rows, spread over tasks as they are, to a hidden table with the same layout."""
-        path = (self.location.staging() / "rows").path
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(path)
-        return PartitionedTable(self.spark, path, self.schema, self.partition_by)
+        staged = self._write(rows).location / "rows"
+        return PartitionedTable(self.spark, staged.path, self.schema, self.partition_by)
 
     def swap_in(self, staged: "PartitionedTable", expected: Mapping[str, int]) -> None:
         """Put staged folders in the place of the stored ones.
@@ -120,12 +112,32 @@ class PartitionedTable:
         for write_id in (self.location / "_swapping").names():
             self._swap(self.location / "_swapping" / write_id, self.location / "_replaced" / write_id)
 
+    def _write(self, rows: DataFrame) -> OwnFolder:
+        write = self.location.staging()
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
+            rows.select(*self.schema.names).write.parquet((write.location / "rows").path, partitionBy=self.partition_by)
+        return write
+
+    def _append(self, rows: DataFrame, write_id: str) -> OwnFolder | None:
+        """Make a write unless it has been made. Returns its receipt: its folder, emptied of files."""
+        self._finish_appends()
+        if self._receipt(write_id).exists():
+            return None
+        write = self._write(self._balanced(rows))
+        write.move_to(self.location / "_appending" / write_id)
+        self._move_files_in(write.location)
+        write.move_to(self._receipt(write_id))
+        return write
+
     def _finish_appends(self) -> None:
         for write_id in (self.location / "_appending").names():
             write = self.location / "_appending" / write_id
-            (write / "rows").merge_into(self.location, len(self.partition_by))
+            self._move_files_in(write)
             write.move_to(self._receipt(write_id))
 
+    def _move_files_in(self, write: Location) -> None:
+        (write / "rows").merge_into(self.location, len(self.partition_by))
+
     def _swap(self, write: Location, replaced: Location) -> None:
         expected = (write / "expected.json").read_json()
 

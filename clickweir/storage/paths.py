@@ -120,15 +120,15 @@ class Location:
             entries = self._entries_of([entry for entry, stays in zip(entries, taken, strict=True) if stays])
         for_each_path(move_unless_taken, entries)
 
-    def staging(self) -> "Location":
+    def staging(self) -> "OwnFolder":
         """A new path inside this folder that no reader of the folder sees."""
-        return self / "_staging" / uuid.uuid4().hex
+        return OwnFolder(self / "_staging", "write")
 
     def create_once(self, write: Callable[["Location"], None]) -> None:
         """Unless this path exists, have `write` fill a hidden one and rename that into place."""
         if not self.exists():
             staged = self.parent.staging()
-            write(staged)
+            write(staged.location)
             staged.move_to(self)
 
     def read_json(self) -> Any:
@@ -151,10 +151,23 @@ class Location:
         self.create_once(lambda staged: staged.write_json(compute()))
         return self.read_json()
 
+
+class OwnFolder:
+    """A folder that this process creates under a random name, followed through its renames.
+
+    Nothing else can be removed, so no job can delete what it was merely pointed to.
+    """
+
+    def __init__(self, parent: Location, label: str):
+        self.location = parent / f"{label}-{uuid.uuid4().hex}"
+
+    def move_to(self, target: Location) -> None:
+        self.location.move_to(target)
+        self.location = target
+
     def discard(self) -> None:
-        """Remove a folder. Only for one that the caller itself has written in this run."""
-        self._system.java.delete(self._java, True)
+        self.location._system.java.delete(self.location._java, True)
 
     def discard_at_exit(self) -> None:
         """Like `discard`, when the application ends."""
-        self._system.java.deleteOnExit(self._java)
+        self.location._system.java.deleteOnExit(self.location._java)

@@ -19,6 +19,7 @@ from clickweir.functions.hits import action_counts, under_exposed
 from clickweir.functions.sql import ACTION_COUNTS_SQL, BATCH_TIME_SQL, BRAND_SQL, VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
+from clickweir.operators.windows import per_key
 from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
 from clickweir.sources.datasets import read_table, stream_table
@@ -94,9 +95,7 @@ def start_totals_log(job: StreamJob, messages: DataFrame, log: Table, disorder:
 def _after_intervals(changed: DataFrame) -> DataFrame:
     overall = F.col("batch_time").isNull()
     overall_and_later = (
-        Window.partitionBy(*PRODUCT_HOUR)
-        .orderBy(F.desc_nulls_first("batch_time"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        per_key(*PRODUCT_HOUR).orderBy(F.desc_nulls_first("batch_time")).rowsBetween(Window.unboundedPreceding, -1)
     )
     totals = {name: F.sum(F.when(overall, 1).otherwise(-1) * F.col(name)).over(overall_and_later) for name in COUNTS}
     return changed.withColumns(totals).where(~overall).select("*", under_exposed())

@@ -107,7 +107,8 @@ def test_a_stream_keeps_only_its_latest_receipt_and_those_of_earlier_runs(spark,
         for write_id in run:
             append_batch(activity_of(spark, BATCH[:1]), write_id)
     assert archive.read().count() == 4
-    assert sorted(path.name for path in (tmp_path / "_appended").rglob("*")) == ["1", "3"]
+    assert sorted(path.name for path in (tmp_path / "_appended").iterdir()) == ["1", "3"]
+    assert not list((tmp_path / "_appended").rglob("*.parquet"))
 
 
 def test_appends_to_many_folders_keep_every_row(spark, archive):
