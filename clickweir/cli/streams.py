@@ -10,12 +10,8 @@ from clickweir.plans.two_layer import publish_hits
 from clickweir.schemas import HIT
 from clickweir.sources.files import read_lines, stream_lines, stream_parquet
 from clickweir.storage.serving import SPEED_ACTIVITY
-from clickweir.streaming.distinct import (
-    VISITOR_ESTIMATES,
-    cart_purchase_matches,
-    deduplicated_counts,
-    visitor_estimates,
-)
+from clickweir.streaming.conversions import start_matching
+from clickweir.streaming.distinct import VISITOR_ESTIMATES, deduplicated_counts, visitor_estimates
 from clickweir.streaming.expiry import ARRIVAL_SLOTS, LIVE_TOTALS, arrival_slots, lives, start_wall_clock_snapshots
 from clickweir.streaming.inputs import united_lines
 from clickweir.streaming.restarts import resume_speed_layer
@@ -142,7 +138,7 @@ def stream_visitors(run, args):
 @commands.add("stream-brands", "--hits", "--products", "--work", *STREAM)
 def stream_brands(run, args):
     """Keep counts per brand and hour, with brands from the product master."""
-    totals = brand_totals(_hit_stream(run), read_lines(run.spark, args.products))
+    totals = brand_totals(_hit_stream(run), read_lines(run.spark, args.products), past_hits=run.hits())
     with run.job() as job:
         job.upsert("brands", totals, run.work_table(BRAND_TOTALS))
 
@@ -164,9 +160,8 @@ def stream_sessions(run, args):
 @commands.add("stream-conversions", "--hits", "--work", *STREAM, "--max-delay")
 def stream_conversions(run, args):
     """Match cart additions with purchases, and append the pairs to the Parquet folder conversions."""
-    matches = cart_purchase_matches(_hit_stream(run), max_delay=args.max_delay)
     with run.job() as job:
-        job.append("conversions", matches, f"{args.work}/conversions")
+        start_matching(job, _hit_stream(run), run.hits(), f"{args.work}/conversions", args.max_delay)
 
 
 @commands.add("live", ("view", {"choices": LIVE_VIEWS}), "--work", "--timeout", *RESULT)

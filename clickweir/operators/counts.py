@@ -33,6 +33,11 @@ def distinct_hits(hits: DataFrame, *columns: str) -> DataFrame:
     return hits.select("hit_id", *columns).distinct()
 
 
+def merge_lane() -> Column:
+    """An extra key that spreads the sketches of one group over tasks, so that none merges those of all others."""
+    return (F.spark_partition_id() % 256).alias("lane")
+
+
 def at_all_grains(rows: DataFrame, subject: str, *counts: Column) -> DataFrame:
     """Count by a subject and `activity_date`, by each alone and over all rows; `grain` says which.
 

@@ -24,7 +24,7 @@ class HotKeys:
     """The hashes of the keys that need splitting. They steer how rows are spread, never the result."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -94,22 +94,30 @@ def skew_join(
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join that splits keys by the rows they produce, which adaptive execution cannot see.
-
-    A hot key's pairs are cut into a square of tiles, so it is spread whichever of its sides is large.
-    """
+    """An inner join that splits keys by the rows they produce, which adaptive execution cannot see."""
 
     def sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(F.xxhash64(*on).alias("key_hash")).agg(F.count("*").cast("double").alias(name))
 
     both = sizes(left, "left_rows").join(sizes(right, "right_rows"), "key_hash")
-    is_hot = _heaviest(both.withColumn("weight", F.col("left_rows") * F.col("right_rows")), on, HOT_PAIRS).match()
-    tasks = shuffle_width(left.sparkSession)
-    side, tile = math.ceil(math.sqrt(4 * tasks)), [*on, "_across", "_down"]
+    hot = _heaviest(both.withColumn("weight", F.col("left_rows") * F.col("right_rows")), on, HOT_PAIRS)
+    return tiled_join(left, right, on, hot, side=math.ceil(math.sqrt(4 * shuffle_width(left.sparkSession))))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotKeys, side: int) -> DataFrame:
+    """An inner join of tables or streams that cuts each hot key's pairs into `side` times `side` tiles.
+
+    So the key is spread whichever of its sides is large, and each of its rows is copied only `side` times.
+    """
+    if not hot:
+        return left.join(right, list(on))
+    is_hot, tile = hot.match(), [*on, "_across", "_down"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumn(own, _one_salt(is_hot, F.xxhash64(*rows.columns), side))
-        return placed.withColumn(other, _every_salt(is_hot, side)).repartition(tasks, *tile)
+        placed = placed.withColumn(other, _every_salt(is_hot, side))
+        # Tiles are small for the work in them. A stated width keeps adaptive execution from merging them.
+        return placed if rows.isStreaming else placed.repartition(shuffle_width(rows.sparkSession), *tile)
 
     return tiled(left, "_across", "_down").join(tiled(right, "_down", "_across"), tile).drop("_across", "_down")
 

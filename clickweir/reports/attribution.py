@@ -96,7 +96,7 @@ def referrer_credit(hits: DataFrame) -> DataFrame:
             F.count("*").alias("journeys"),
             F.count_if(F.col("referrer") == F.col("opener")).alias("first_touch"),
             F.count_if(F.col("referrer") == F.col("closer")).alias("last_touch"),
-            F.sum(F.col("touches") / F.col("all_touches")).alias("equal_shares"),
+            F.round(F.sum(F.col("touches") / F.col("all_touches")), 6).alias("equal_shares"),
         )
     )
 
@@ -117,6 +117,6 @@ touches AS (
            count(*) OVER (PARTITION BY purchase) AS places
     FROM ended WHERE purchase IS NOT NULL AND referrer NOT IN ('', 'Internal'))
 SELECT referrer, count(DISTINCT purchase) AS journeys, count(*) FILTER (place = 1) AS first_touch,
-       count(*) FILTER (place = places) AS last_touch, sum(1 / places) AS equal_shares
+       count(*) FILTER (place = places) AS last_touch, round(sum(1 / places), 6) AS equal_shares
 FROM touches GROUP BY referrer
 """

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import BATCH_INTERVAL, HOUR_MS, LOOK_BACK, STATE_TIMEOUT, millis
+from clickweir.functions.hits import sums
 from clickweir.functions.numbers import floor_div, saturating_subtract
 from clickweir.functions.sql import VALID_MESSAGES_SQL, floor_sql
 from clickweir.functions.weblog import parse_lines
+from clickweir.operators.counts import merge_lane
 from clickweir.schemas import LOG_PARTITION
 from clickweir.sources.datasets import read_table
 
@@ -56,12 +58,15 @@ GROUP BY ALL
 
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Estimated quantiles of each partition's delays. Only sketches are shuffled, and they hold real delays."""
-    sketch = F.kll_sketch_agg_bigint("delay", _SKETCH_SIZE)
-    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
+    merged = F.kll_merge_agg_bigint("sketch", _SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values())))
     return (
         _with_delay(messages)
+        .select("*", merge_lane())
+        .groupBy(*LOG_PARTITION, "lane")
+        .agg(F.count("*").alias("row_count"), F.kll_sketch_agg_bigint("delay", _SKETCH_SIZE).alias("sketch"))
         .groupBy(*LOG_PARTITION)
-        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
+        .agg(*sums("row_count"), estimates.alias("estimates"))
         .withColumns({name: F.get("estimates", position) for position, name in enumerate(QUANTILES)})
         .drop("estimates")
     )

@@ -110,3 +110,15 @@ def click_depths(hits: DataFrame, home: str = HOME_PAGE) -> DataFrame:
 def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page lies from the home page along observed moves."""
     return click_depths(read_table(spark, data_dir, "site_hits"))
+
+
+PAGE_CLICK_DEPTH_SQL = f"""
+WITH RECURSIVE links AS (SELECT DISTINCT prev_page, page FROM {_MOVES_SQL}),
+reached(page, click_depth, via_page) USING KEY (page) AS (
+    SELECT '{HOME_PAGE}', 0, NULL::TEXT
+    UNION ALL
+    SELECT l.page, min(r.click_depth) + 1, min(r.page) FROM reached r JOIN links l ON l.prev_page = r.page
+    WHERE l.page NOT IN (SELECT page FROM recurring.reached) GROUP BY l.page)
+SELECT * FROM (SELECT page FROM site_hits WHERE page <> '' UNION SELECT prev_page FROM links)
+LEFT JOIN reached USING (page)
+"""

@@ -9,10 +9,9 @@ from clickweir.functions.clock import CONVERSION_WINDOW, epoch_ms
 from clickweir.functions.hits import ACTIONS, ADD_TO_CART, PAGE_VIEW, PURCHASE, filled, is_action, sums
 from clickweir.operators.joins import lookup_join, skew_join
 from clickweir.runtime import materialize
+from clickweir.schemas import SHOPPER
 from clickweir.sources.datasets import HITS_AS_OF, read_table
 
-SHOPPER = ("visitor", "product")
-
 _SHOPPING_SQL = "(SELECT DISTINCT * FROM site_hits WHERE visitor <> '' AND product <> '')"
 
 

@@ -1,11 +1,11 @@
 """Estimates from mergeable sketches, whose size is bounded however much traffic they describe."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.clock import utc_date
 from clickweir.functions.hits import INTERNAL, filled, visitor_sketch
-from clickweir.operators.counts import at_all_grains
+from clickweir.operators.counts import at_all_grains, merge_lane
 from clickweir.operators.joins import lookup_join
 from clickweir.operators.ordering import with_global_place
 from clickweir.runtime import materialize
@@ -24,11 +24,6 @@ _TRACKED_VALUES = 10_000
 _THETA_BITS = 15
 
 
-def _merge_lane() -> Column:
-    """Spreads the sketches of one group over several tasks, so that no task merges those of all others."""
-    return (F.spark_partition_id() % 256).alias("lane")
-
-
 def hourly_sketches(activity: DataFrame) -> DataFrame:
     """One summary of the visitors per product and hour."""
     known = activity.where(F.col("product").isNotNull() & F.col("visitor").isNotNull())
@@ -62,7 +57,7 @@ def heavy_hitters(activity: DataFrame, min_share: float = 0.005, margin: float =
     return (
         activity.unpivot([], ["product", "visitor", "page"], "field_name", "field_value")
         .where(filled("field_value"))
-        .select("*", _merge_lane())
+        .select("*", merge_lane())
         .groupBy("field_name", "lane")
         .agg(accumulated.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("field_name")
@@ -88,7 +83,7 @@ def referrer_overlap(activity: DataFrame, referrer_lines: DataFrame) -> DataFram
     visits = lookup_join(activity.where(filled("visitor")).select("referrer", "visitor"), referrers, ["referrer"])
     audiences = (
         visits.unionByName(referrers, allowMissingColumns=True)
-        .select("*", _merge_lane())
+        .select("*", merge_lane())
         .groupBy("referrer", "lane")
         .agg(F.theta_sketch_agg("visitor", _THETA_BITS).alias("sketch"))
         .groupBy("referrer")

@@ -1,19 +1,17 @@
-"""Streams that must recognize what they have seen before: messages, visitors, and carts that get bought."""
+"""Streams that must recognize what they have seen before: messages and visitors."""
 
 from collections.abc import Iterator
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, CONVERSION_WINDOW, interval_text, millis
-from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action, visitor_sketch
-from clickweir.functions.numbers import floor_div
+from clickweir.functions.clock import ARRIVAL_DISORDER, interval_text
+from clickweir.functions.hits import visitor_sketch
 from clickweir.functions.sql import hourly_counts_sql, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
-from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, LOG_POSITION, PRODUCT_HOUR, TEXT, record
 from clickweir.sources.datasets import stream_table
 from clickweir.sources.message_log import in_arrival_order, recorded_log
@@ -73,51 +71,3 @@ def visitor_estimates(messages: DataFrame) -> DataFrame:
 def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct visitors in the speed layer, estimated in bounded state per key."""
     return drain_into_table(visitor_estimates(stream_table(spark, data_dir, "weblog_messages")), VISITOR_ESTIMATES)
-
-
-def cart_purchase_matches(
-    hits: DataFrame, within: timedelta = CONVERSION_WINDOW, max_delay: timedelta | None = None
-) -> DataFrame:
-    """Join each cart addition to the same visitor's purchases of the product in the time that follows.
-
-    Time is part of the join key: a purchase meets only the carts of its own period and the one before,
-    and a busy visitor's state is spread over tasks. By default either side may come however late, so the
-    state keeps all shopping hits. `max_delay` bounds it, for hits whose clocks can be trusted: one that
-    trails the newest by more than that may go unmatched.
-    """
-    period = floor_div(F.col("ts_ms"), millis(within))
-
-    def side(action: str, prefix: str, periods: Column) -> DataFrame:
-        rows = hits.where(is_action(action) & filled("visitor", "product"))
-        rows = with_fewer_copies(rows.select("hit_id", "ts_ms", "visitor", "product")).withColumn("period", periods)
-        if max_delay is not None:
-            rows = rows.withColumn("period", F.timestamp_millis(F.col("period") * millis(within)))
-            rows = rows.withWatermark("period", interval_text(max_delay + 2 * within))
-        names = {"hit_id": f"{prefix}_hit_id", "ts_ms": f"{prefix}_ms"}
-        return rows.dropDuplicates(["hit_id", "period"]).withColumnsRenamed(names)
-
-    purchases = side(PURCHASE, "purchase", F.explode(F.array(period - 1, period)))
-    return (
-        side(ADD_TO_CART, "cart", period)
-        .join(purchases, ["visitor", "product", "period"])
-        .withColumn("wait_ms", F.col("purchase_ms") - F.col("cart_ms"))
-        .where(F.col("wait_ms").between(0, millis(within)))
-        .select("cart_hit_id", "purchase_hit_id", "visitor", "product", "wait_ms")
-    )
-
-
-def stream_cart_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions as they happen: cart additions with the purchases that follow within two hours."""
-    matches = cart_purchase_matches(stream_table(spark, data_dir, "site_hits"))
-    folder = scratch_dir(spark, "conversions")
-    with StreamJob.one_off(spark) as job:
-        job.append("conversions", matches, folder)
-    return spark.read.schema(matches.schema).parquet(folder)
-
-
-STREAM_CART_PURCHASE_MATCH_SQL = """
-WITH hits AS (SELECT DISTINCT * FROM site_hits WHERE visitor <> '' AND product <> '')
-SELECT c.hit_id AS cart_hit_id, p.hit_id AS purchase_hit_id, visitor, product, p.ts_ms - c.ts_ms AS wait_ms
-FROM hits c JOIN hits p USING (visitor, product)
-WHERE c.action = 'add_to_cart' AND p.action = 'purchase' AND p.ts_ms::HUGEINT - c.ts_ms BETWEEN 0 AND 7200000
-"""

@@ -1,5 +1,7 @@
 """The wire format, time arithmetic and ratios. The lines here are made up, several of them corrupted on purpose."""
 
+import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -89,6 +91,21 @@ def test_every_line_is_either_parsed_or_rejected_with_a_reason(spark):
     ] == list(reasons.values())
 
 
+def test_random_lines_parse_as_they_do_in_plain_python(spark):
+    chance, texts, expected = random.Random(5), [], []
+    pieces = ["", "", "7", "7", "-3600001", "+", " ", "\n", "\r", "\t", "\0", "é", "😀", '"', "\\", "9" * 19]
+    for number in range(20_000):
+        width = chance.choice([6, 7, 7, 8])
+        texts.append("\t".join("".join(chance.choices(pieces, k=2)) for _ in range(width)))
+        ms, *fields = texts[-1].rstrip("\t").split("\t")
+        if len(fields) == 6 and re.fullmatch("[+-]?[0-9]+", ms) and LEAST <= int(ms) <= LARGEST:
+            expected.append((number, int(ms), *fields[:5], fields[5].removesuffix("\n")))
+    lines = lines_of(spark, texts)
+    assert len(expected) > 500
+    assert tuples(parse_lines(lines), "number", "ts_ms", *HIT_FIELDS) == expected
+    assert rejected_lines(lines).count() == len(texts) - len(expected)
+
+
 def test_the_legacy_field_order_swaps_visitor_and_page(spark):
     lines = lines_of(spark, [line()])
     assert tuples(parse_lines(lines), "visitor", "page") == [("Visitor-1", "Page-1")]

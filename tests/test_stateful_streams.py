@@ -7,14 +7,16 @@ import pytest
 
 from clickweir import catalog
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
+from clickweir.operators import joins
 from clickweir.runtime import settings
 from clickweir.schemas import HIT, MESSAGE
+from clickweir.serving.lookups import BEST_SELLER
 from clickweir.sources.datasets import TABLES, read_table, table_path
 from clickweir.sources.files import MAX_BATCH_BYTES
 from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.paths import Location
 from clickweir.storage.serving import SPEED_ACTIVITY
-from clickweir.streaming import distinct, expiry, totals, windows
+from clickweir.streaming import conversions, distinct, expiry, totals, windows
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.speed_layer import speed_layer_bounded_state
 from tests.support import (
@@ -25,6 +27,7 @@ from tests.support import (
     eventually,
     forget_last_commit,
     hit,
+    hits_of,
     line,
     message,
     tuples,
@@ -100,8 +103,19 @@ def test_rows_may_come_in_any_order(run_in_pieces, table_for, awkward_dir, name,
 
 def test_carts_and_purchases_match_whichever_comes_first(spark, run_in_pieces, awkward_dir, tmp_path):
     folder = str(tmp_path / "matches")
-    run_in_pieces("site_hits", lambda job, hits: job.append("query", distinct.cart_purchase_matches(hits), folder))
-    assert_matches_sql(spark.read.parquet(folder), distinct.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
+    run_in_pieces("site_hits", lambda job, hits: job.append("query", conversions.cart_purchase_matches(hits), folder))
+    assert_matches_sql(spark.read.parquet(folder), conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
+
+
+def test_busy_shoppers_stay_spread_the_same_way_after_a_restart(
+    spark, run_in_pieces, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    at_first = hits_of(spark, [hit(n, 0, "add_to_cart", "Visitor-0", BEST_SELLER) for n in range(3000)])
+    assert conversions.busy_shoppers(at_first)
+    histories, folder = iter([at_first, hits_of(spark, [])]), str(tmp_path / "matches")
+    run_in_pieces("site_hits", lambda job, hits: conversions.start_matching(job, hits, next(histories), folder))
+    assert_matches_sql(spark.read.parquet(folder), conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
 
 
 def test_a_bounded_match_forgets_old_carts_but_finds_those_within_the_delay(spark, feed, new_job, tmp_path):
@@ -109,7 +123,7 @@ def test_a_bounded_match_forgets_old_carts_but_finds_those_within_the_delay(spar
     feed.add(hit(3, 26 * HOUR, "add_to_cart", "other"), hit(4, 26 * HOUR, "purchase", "other"), schema=HIT)
     feed.add(hit(5, 26 * HOUR), schema=HIT)
     feed.add(hit(6, 25 * HOUR, "purchase"), hit(7, 5 * HOUR, "purchase"), schema=HIT)
-    matches = distinct.cart_purchase_matches(feed.stream(HIT), max_delay=timedelta(hours=1))
+    matches = conversions.cart_purchase_matches(feed.stream(HIT), max_delay=timedelta(hours=1))
     with new_job() as job:
         job.append("query", matches, str(tmp_path / "matches"))
     assert tuples(spark.read.parquet(str(tmp_path / "matches")), "cart_hit_id", "purchase_hit_id") == [(2, 6), (3, 4)]
