@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from clickweir import catalog
 from clickweir.cli import batch, reading, streams, upkeep
 from clickweir.cli.options import OPTIONS, Invocation
+from clickweir.runtime import SESSION_SETTINGS
 
 COMMANDS = {**streams.commands, **batch.commands, **reading.commands, **upkeep.commands}
 
@@ -26,11 +27,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    # Recording the Python call site of a column expression takes milliseconds, and streams build some in every batch.
-    return SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -39,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickweir").setLevel(logging.INFO)
-    result = COMMANDS[args.command].handler(Invocation(SparkSession.getActiveSession() or _session(), args), args)
+    spark = SparkSession.getActiveSession() or SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
+    result = COMMANDS[args.command].handler(Invocation(spark, args), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

@@ -67,3 +67,9 @@ def batch_time_after(moment: Column, interval: timedelta = BATCH_INTERVAL) -> Co
     """The end of the batch that takes a moment: the first multiple of the interval strictly after it."""
     step = micros(interval)
     return F.timestamp_micros((floor_div(F.unix_micros(moment), step) + 1) * step)
+
+
+def after_epoch(moment: Column) -> Column:
+    """A moment as a watermark column needs it. Spark's first watermark is the epoch, and drops all rows up to it."""
+    earliest = F.timestamp_millis(F.lit(1))
+    return F.when(moment < earliest, earliest).otherwise(moment)

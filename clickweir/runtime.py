@@ -16,6 +16,13 @@ from clickweir.storage.paths import Location, OwnFolder
 
 CONCURRENT_JOBS = 4
 
+# For a session that runs only these jobs. Neither changes a result; both cut the fixed cost of every
+# query and batch: recording where each column expression was built, and a class loader for each stream.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

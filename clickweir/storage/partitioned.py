@@ -38,7 +38,7 @@ def fingerprint(file_names: Iterable[str]) -> int:
 class PartitionedTable:
     """Parquet files in one folder per value of the partition columns, which are never null.
 
-    One process may append to the table while another replaces folders of it.
+    One process may append to the table while another compacts it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):

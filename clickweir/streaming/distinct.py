@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, interval_text
+from clickweir.functions.clock import ARRIVAL_DISORDER, after_epoch, interval_text
 from clickweir.functions.hits import visitor_sketch
 from clickweir.functions.sql import hourly_counts_sql, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines
@@ -44,10 +44,11 @@ def deduplicated_counts(messages: DataFrame, disorder: timedelta | None = None)
     By default the state remembers every position. If first deliveries come in order of arrival, up
     to `disorder`, it needs only that much: a copy keeps its arrival time, so an older row must be one.
     """
-    activity = with_fewer_copies(parse_lines(messages).select(*LOG_POSITION, "arrived_at", *PRODUCT_HOUR, "action"))
+    clock = after_epoch(F.col("arrived_at")).alias("clock")
+    activity = with_fewer_copies(parse_lines(messages).select(*LOG_POSITION, clock, *PRODUCT_HOUR, "action"))
     if disorder is not None:
-        activity = activity.withWatermark("arrived_at", interval_text(disorder))
-    return count_actions(activity.dropDuplicates([*LOG_POSITION, "arrived_at"]))
+        activity = activity.withWatermark("clock", interval_text(disorder))
+    return count_actions(activity.dropDuplicates([*LOG_POSITION, "clock"]))
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, STATE_TIMEOUT, interval_text, micros, moment_literal
+from clickweir.functions.clock import (
+    ARRIVAL_DISORDER,
+    STATE_TIMEOUT,
+    after_epoch,
+    batch_time_after,
+    interval_text,
+    micros,
+    moment_literal,
+)
 from clickweir.functions.hits import action_counts, sums
 from clickweir.functions.sql import ACTION_COUNTS_SQL, VALID_MESSAGES_SQL
 from clickweir.functions.weblog import parse_lines
@@ -51,10 +59,11 @@ def arrival_slots(
     """
     return (
         parse_lines(messages)
-        .withWatermark("arrived_at", interval_text(disorder))
-        .groupBy(*PRODUCT_HOUR, F.window("arrived_at", interval_text(timeout)))
+        .select(*PRODUCT_HOUR, "action", "arrived_at", batch_time_after(F.col("arrived_at"), timeout).alias("slot"))
+        .withColumn("clock", after_epoch(F.col("slot")))
+        .withWatermark("clock", interval_text(disorder))
+        .groupBy(*ARRIVAL_SLOTS.key, "clock")
         .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"), *action_counts())
-        .withColumn("slot", F.col("window.start"))
     )
 
 

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, LOOK_BACK, interval_text, millis
+from clickweir.functions.clock import ARRIVAL_DISORDER, LOOK_BACK, after_epoch, interval_text, millis
 from clickweir.functions.numbers import saturating_subtract
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.functions.weblog import parse_lines
@@ -51,8 +51,8 @@ def within_horizon(activity: DataFrame, horizon: timedelta) -> DataFrame:
 
 
 def with_hour_start(rows: DataFrame) -> DataFrame:
-    """Add the hour as a timestamp, which is null for one that lies beyond all dates."""
-    return rows.withColumn("hour_start", F.timestamp_micros(F.try_multiply("timestamp_hour", F.lit(1000))))
+    """Add the hour as a timestamp for a watermark, which is null for one that lies beyond all dates."""
+    return rows.withColumn("hour_start", after_epoch(F.timestamp_micros(F.try_multiply("timestamp_hour", F.lit(1000)))))
 
 
 def start_counting(job: StreamJob, lines: DataFrame, totals: Table) -> None:

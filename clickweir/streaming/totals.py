@@ -10,6 +10,7 @@ from clickweir.functions.clock import (
     ARRIVAL_DISORDER,
     HOUR_MS,
     STATE_TIMEOUT,
+    after_epoch,
     batch_time_after,
     hour_of,
     interval_text,
@@ -87,8 +88,14 @@ def start_totals_log(job: StreamJob, messages: DataFrame, log: Table, disorder:
     holds whether the batch spans many intervals or ends in the middle of one.
     """
     both_levels = F.explode(F.array(batch_time_after(F.col("arrived_at")), F.lit(None)))
-    activity = parse_lines(messages).withColumn("batch_time", both_levels)
-    counts = count_actions(activity.withWatermark("batch_time", interval_text(disorder)), TOTALS_LOG.key)
+    activity = (
+        parse_lines(messages)
+        .withColumn("batch_time", both_levels)
+        .withColumn("clock", after_epoch(F.col("batch_time")))
+        .select(*TOTALS_LOG.key, "clock", "action")
+        .withWatermark("clock", interval_text(disorder))
+    )
+    counts = count_actions(activity, [*TOTALS_LOG.key, "clock"])
     job.for_each_batch("totals_log", counts, lambda changed, _: log.upsert(_after_intervals(changed), unique=True))
 
 

@@ -96,7 +96,8 @@ def assert_matches_sql(frame, sql, data_dir):
     actual, expected = (
         Counter(connection.execute(f"SELECT {columns} FROM {name}").fetchall()) for name in ("actual", "expected")
     )
-    assert actual == expected, f"surplus {list(actual - expected)[:5]}, missing {list(expected - actual)[:5]}"
+    surplus, missing = list(actual - expected), list(expected - actual)
+    assert not surplus and not missing, f"in {data_dir}: surplus {surplus[:5]}, missing {missing[:5]}"
 
 
 class Feed:

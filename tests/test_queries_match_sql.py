@@ -9,24 +9,24 @@ from clickweir import catalog
 from clickweir.runtime import in_parallel
 from tests.support import assert_matches_sql, plan_of, tuples
 
-STATED = {name: query for name, query in catalog.queries().items() if catalog.sql_of(query)}
+QUERIES = catalog.queries()
+STATED = [name for name, query in QUERIES.items() if catalog.sql_of(query)]
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
+
+
+def assert_query_matches_its_sql(spark, query, data_dir):
+    result = query(spark.newSession(), data_dir)
+    assert not UNSCALABLE.findall(plan_of(result))
+    assert_matches_sql(result, catalog.sql_of(query), data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    result = STATED[name](spark, data_dir)
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set", plan_of(result))
-    assert_matches_sql(result, catalog.sql_of(STATED[name]), data_dir)
-
-
-def test_every_query_runs_on_empty_tables(spark, empty_dir):
-    def check(query):
-        result = query(spark.newSession(), empty_dir)
-        if sql := catalog.sql_of(query):
-            assert_matches_sql(result, sql, empty_dir)
-        else:
-            assert tuples(result) in ([], [("all", None, None, 0)])
-
-    in_parallel(spark, *(partial(check, query) for query in catalog.queries().values()))
+def test_query_matches_its_sql(spark, tiny_dir, awkward_dir, empty_dir, name):
+    check = partial(assert_query_matches_its_sql, spark, QUERIES[name])
+    in_parallel(spark, *(partial(check, data_dir) for data_dir in (tiny_dir, awkward_dir, empty_dir)))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_sql_finds_nothing_in_empty_tables(spark, empty_dir, name):
+    grand_total = [("all", None, None, 0)] if name == "visitor_sketch_rollup" else []
+    assert tuples(QUERIES[name](spark, empty_dir)) == grand_total

@@ -19,6 +19,7 @@ from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming import conversions, distinct, expiry, totals, windows
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.speed_layer import speed_layer_bounded_state
+from tests.awkward import write_awkward_tables
 from tests.support import (
     HOUR,
     MINUTE,
@@ -31,8 +32,16 @@ from tests.support import (
     line,
     message,
     tuples,
+    write_parquet,
 )
 
+BY_ARRIVAL_CLOCK = [
+    totals.stream_running_totals_log,
+    expiry.stream_idle_timeout_counts,
+    distinct.stream_deduplicated_counts,
+    speed_layer_bounded_state,
+]
+
 
 @pytest.fixture
 def table_for(spark, tmp_path):
@@ -172,15 +181,15 @@ def test_the_totals_log_continues_across_batches_that_split_an_interval(run_in_p
     assert_matches_sql(log.read(), totals.STREAM_RUNNING_TOTALS_LOG_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        totals.stream_running_totals_log,
-        expiry.stream_idle_timeout_counts,
-        distinct.stream_deduplicated_counts,
-        speed_layer_bounded_state,
-    ],
-)
+@pytest.mark.parametrize("query", BY_ARRIVAL_CLOCK)
+def test_no_watermark_drops_messages_from_the_epoch_or_before(spark, tmp_path, query):
+    arrivals = [-9 * HOUR, -4001, -1, 0, 1, HOUR]
+    rows = [message(offset, line(ms), arrived_ms=ms) for offset, ms in enumerate(arrivals)]
+    write_parquet(table_path(write_awkward_tables(tmp_path), "weblog_messages"), rows * 2, MESSAGE)
+    assert_matches_sql(query(spark, str(tmp_path)), catalog.sql_of(query), tmp_path)
+
+
+@pytest.mark.parametrize("query", BY_ARRIVAL_CLOCK)
 def test_a_shuffled_recording_too_large_for_one_batch_loses_no_row(spark, awkward_dir, monkeypatch, query):
     monkeypatch.setattr(Location, "size", lambda _: 4 * MAX_BATCH_BYTES)
     assert_matches_sql(query(spark, awkward_dir), catalog.sql_of(query), awkward_dir)
