@@ -152,7 +152,8 @@ class PartitionedTable:
             elif current.exists():
                 new.merge_into(current)
             else:
-                new.move_to(current)
+                current.parent.create_folder()
+                new.rename_folder(current)
 
         for_each_path(swap_folder, (write / "rows").descendants(len(self.partition_by)))
         write.move_to(replaced / "_write")

@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -94,6 +94,14 @@ class Location:
         if not self._system.java.rename(self._java, target._java):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def rename_folder(self, target: "Location") -> None:
+        """`rename` for a folder of files that another writer may create at the same moment.
+
+        Hadoop then puts this folder inside the other one, so its files are moved up a level.
+        """
+        self.rename(target)
+        (target / self.name).merge_into(target)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not be taken, creating its parents."""
         if target.exists():
@@ -107,18 +115,18 @@ class Location:
         A folder that the target lacks moves in one rename. A stopped merge can simply be repeated.
         """
 
-        def move_unless_taken(entry: str) -> bool:
+        def move_unless_taken(entry: str, move: Callable[[Location, Location], None]) -> bool:
             destination = target / entry
             taken = destination.exists()
             if not taken:
-                (self / entry).rename(destination)
+                move(self / entry, destination)
             return taken
 
         entries = self.names()
         for _ in range(levels):
-            taken = for_each_path(move_unless_taken, entries)
+            taken = for_each_path(partial(move_unless_taken, move=Location.rename_folder), entries)
             entries = self._entries_of([entry for entry, stays in zip(entries, taken, strict=True) if stays])
-        for_each_path(move_unless_taken, entries)
+        for_each_path(partial(move_unless_taken, move=Location.rename), entries)
 
     def staging(self) -> "OwnFolder":
         """A new path inside this folder that no reader of the folder sees."""

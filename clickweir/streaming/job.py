@@ -16,12 +16,12 @@ from clickweir.storage.paths import Location
 
 logger = logging.getLogger(__name__)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # State lives in RocksDB, so it is not limited by the heap, and a batch uploads only its changes.
-# A session that sets any of these itself keeps its own value.
+# A session keeps any value that it sets itself, and gets none of these if it chooses its own store.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -51,7 +51,10 @@ class StreamJob:
         self.interval = interval
         self.drain = drain
         self.queries: list[StreamingQuery] = []
-        self._defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if self.checkpoint.on_local_disk() else {})
+        self._defaults = {
+            **(_STATE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {}),
+            **(_LOCAL_DISK_DEFAULTS if self.checkpoint.on_local_disk() else {}),
+        }
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "StreamJob":

@@ -9,6 +9,7 @@ from clickweir.plans.compaction import RowCountError, archive_compaction, closed
 from clickweir.plans.hourly import write_hour_folders
 from clickweir.sources.offsets import resume_offsets
 from clickweir.storage.partitioned import PartitionedTable, activity_archive
+from clickweir.storage.paths import Location
 from tests.support import HOUR, Crash, activity_of, assert_matches_sql, at, crash_at_rename, data_files, stored, tuples
 
 ODD_TOPIC = "a/b=c %41+:"
@@ -101,6 +102,24 @@ def test_an_append_between_the_two_renames_of_a_swap_is_not_lost(spark, fragment
     assert tuples(fragmented.read()) == sorted(BATCH * 3)
 
 
+def test_a_folder_that_another_writer_has_just_created_gets_the_files_and_no_subfolder(
+    spark, archive, tmp_path, monkeypatch
+):
+    first, second, rename = stored(0, 1), stored(1, 2, hour=HOUR), Location.rename
+    archive.append(activity_of(spark, [first]))
+
+    def land_inside(self, target):
+        if target.name == f"timestamp_hour={HOUR}":
+            target.create_folder()
+            target /= self.name
+        rename(self, target)
+
+    monkeypatch.setattr(Location, "rename", land_inside)
+    archive.append(activity_of(spark, [second]))
+    assert [name.count("/") for name in data_files(tmp_path)] == [3, 3]
+    assert tuples(archive.read()) == [first, second]
+
+
 def test_a_stream_keeps_only_its_latest_receipt_and_those_of_earlier_runs(spark, archive, tmp_path):
     for run in (["0", "1"], ["1", "2", "3", "3"]):
         append_batch = archive.batch_appender()

@@ -116,6 +116,13 @@ def test_carts_and_purchases_match_whichever_comes_first(spark, run_in_pieces, a
     assert_matches_sql(spark.read.parquet(folder), conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
 
 
+def test_a_session_may_choose_another_state_store(spark, awkward_dir):
+    on_the_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_the_heap}):
+        matches = conversions.stream_cart_purchase_match(spark, awkward_dir)
+    assert_matches_sql(matches, conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
+
+
 def test_busy_shoppers_stay_spread_the_same_way_after_a_restart(
     spark, run_in_pieces, awkward_dir, tmp_path, monkeypatch
 ):
