@@ -1,5 +1,7 @@
 """What the archive's offset ranges reveal: batches that were lost, read again or stored twice."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,30 +92,39 @@ def remove_replays(activity: DataFrame, cleaned: PartitionedTable) -> DataFrame:
     Rows have no id, and equal rows can be different hits. So only the offsets are taken as proof: a
     batch goes if another one contains its range, and loses its copies if it has more rows than offsets.
     """
-    stored = _row_counts(activity, "timestamp_hour")
-    flawed = materialize(_flawed_batches(stored.groupBy(*BATCH).agg(*sums("row_count"))), "flawed-batches")
-    judged = lookup_join(with_range(activity), flawed, BATCH, "left")
+    # Rows are matched to their batches by the offsets' text, so that it is not parsed again for every row.
+    as_stored = ["from_offset", "until_offset", "timestamp_hour"]
+    stored = _row_counts(activity, *as_stored)
+    flaws = _flawed_batches(stored.groupBy(*BATCH).agg(*sums("row_count")))
+    flawed = materialize(stored.join(flaws, list(BATCH)).drop("first", "until"), "flawed-batches")
+    judged = lookup_join(activity, flawed, [*LOG_PARTITION, *as_stored], "left")
     sound = judged.where(F.col("flaw").isNull()).select(*ACTIVITY.names)
     thinned = judged.where(F.col("flaw") == "repeated").select(*ACTIVITY.names).distinct()
     cleaned.append(sound.unionByName(thinned), write_id="replay-cleanup")
 
-    superseded = F.when(F.col("flaw") == "superseded", F.col("row_count")).alias("superseded_rows")
-    before = stored.join(flawed, list(BATCH), "left").select(*ARCHIVE_FOLDERS, "row_count", superseded, "until")
-    after = with_range(cleaned.read()).selectExpr(*ARCHIVE_FOLDERS, "1 AS kept_rows", "until AS kept_until")
-    folders = (
-        before.unionByName(after, allowMissingColumns=True)
+    folders = materialize(_folder_totals(stored, flawed, cleaned.read()), "cleanup-report")
+    ends = folders.groupBy(*LOG_PARTITION).agg(F.max("until").eqNullSafe(F.max("kept_until")).alias("unchanged"))
+    if moved := ends.where(~F.col("unchanged")).first():
+        raise OffsetsChangedError(f"{cleaned.location.path} does not end where the archive ends: {moved}")
+    repeated = F.col("row_count") - F.col("kept_rows") - F.col("superseded_rows")
+    return folders.select(*ARCHIVE_FOLDERS, "kept_rows", "superseded_rows", repeated.alias("repeated_rows"))
+
+
+def _folder_totals(stored: DataFrame, flawed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each folder's rows and greatest offset before and after the cleanup, and its rows in dropped batches."""
+    parts = [
+        stored.select(*ARCHIVE_FOLDERS, "row_count", "until"),
+        flawed.where(F.col("flaw") == "superseded").selectExpr(*ARCHIVE_FOLDERS, "row_count AS superseded_rows"),
+        with_range(kept).selectExpr(*ARCHIVE_FOLDERS, "1 AS kept_rows", "until AS kept_until"),
+    ]
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy(*ARCHIVE_FOLDERS)
         .agg(
             *(F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "kept_rows", "superseded_rows")),
             *(F.max(name).alias(name) for name in ("until", "kept_until")),
         )
     )
-    folders = materialize(folders, "cleanup-report")
-    ends = folders.groupBy(*LOG_PARTITION).agg(F.max("until").eqNullSafe(F.max("kept_until")).alias("unchanged"))
-    if moved := ends.where(~F.col("unchanged")).first():
-        raise OffsetsChangedError(f"{cleaned.location.path} does not end where the archive ends: {moved}")
-    repeated = F.col("row_count") - F.col("kept_rows") - F.col("superseded_rows")
-    return folders.select(*ARCHIVE_FOLDERS, "kept_rows", "superseded_rows", repeated.alias("repeated_rows"))
 
 
 def _flawed_batches(batches: DataFrame) -> DataFrame:
