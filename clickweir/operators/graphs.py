@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.operators.joins import HotKeys, hot_keys, lookup_join, skew_join
-from clickweir.runtime import cached, in_parallel, literal_rows, materialize, shuffle_width
+from clickweir.runtime import cached, in_parallel, literal_rows, materialize, release, shuffle_width
 from clickweir.schemas import INT, TEXT, record
 
 _LEVELS_PER_TABLE = 10
@@ -114,7 +114,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         done, low_hubs, high_hubs = in_parallel(edges.sparkSession, *checks)
         if done:
             return edges.toDF("node", "component")
-        edges = materialize(_small_star(_large_star(edges, low_hubs), high_hubs), "edges")
+        superseded, edges = edges, materialize(_small_star(_large_star(edges, low_hubs), high_hubs), "edges")
+        release(superseded)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -76,23 +79,38 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> Location:
-    """A new, empty folder in the shared one. It outlives any executor and is removed when the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     folder = OwnFolder(Location(spark, _shared_folder(spark)), label)
     folder.location.create_folder()
     folder.discard_at_exit()
-    return folder.location
+    return folder
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def temporary_folder(spark: SparkSession, label: str) -> Location:
+    """A new, empty folder in the shared one. It outlives any executor and is removed when the application ends."""
+    return _new_folder(spark, label).location
+
+
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute rows once into a temporary table in the shared folder, and continue from that table.
 
     Unlike a checkpoint it gives the planner a true size, which keeps the joins of iterative jobs sound.
+    `options` go to the Parquet writer. The table lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
-    path = temporary_folder(spark, label).path
-    rows.write.partitionBy(*partition_by).parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, label)
+    rows.write.options(**options or {}).partitionBy(*partition_by).parquet(folder.location.path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(folder.location.path)
+    _MATERIALIZED[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _MATERIALIZED.pop(table).discard()
 
 
 @contextmanager

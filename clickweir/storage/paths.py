@@ -53,6 +53,11 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self._system.java.makeQualified(self._java).getParent().toString(), self._system)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.java.makeQualified(self._java).toUri().toString()
+
     def on_local_disk(self) -> bool:
         return self._system.java.getUri().getScheme() == "file"
 
@@ -148,9 +153,13 @@ class Location:
 
     def write_json(self, value: Any) -> None:
         """Create this file. Where it may be read at any moment, use `remember`, which is atomic."""
+        self.write_bytes(json.dumps(value).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist."""
         stream = self._system.java.create(self._java, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
