@@ -54,8 +54,13 @@ class Location:
         return Location(self.spark, self._system.java.makeQualified(self._java).getParent().toString(), self._system)
 
     @property
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.java.makeQualified(self._java).toString()
+
+    @property
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped."""
         return self._system.java.makeQualified(self._java).toUri().toString()
 
     def on_local_disk(self) -> bool:
