@@ -2,7 +2,8 @@
 
 A run is a bucketed Parquet table, sorted by `line_hash`, in a folder `runs/<first batch>-<end batch>`.
 Each line is in one run, that of the batch which brought it. So a batch finds its new lines by merge
-anti-joins that neither shuffle nor sort the runs. Its other lines go to `repeats/<batch>`, where they only add to counts.
+anti-joins that neither shuffle nor sort the runs. Its other lines go to `repeats/<batch>`, where
+they only add to the counts.
 """
 
 import uuid
@@ -19,7 +20,10 @@ from clickweir.storage.paths import Location, OwnFolder
 FAN_IN = 3
 
 _ENTRY = "line_hash binary, n_docs bigint, keeper bigint"
-_TRUST_SORT_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+_READ_BY_BUCKET_IN_ORDER = {
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 class LineIndex:
@@ -79,7 +83,7 @@ class LineIndex:
     def opened(self, runs: list[range]) -> Iterator[list[DataFrame]]:
         """Runs as tables whose buckets and order the planner knows."""
         with ExitStack() as stack:
-            stack.enter_context(settings(self._spark, _TRUST_SORT_ORDER))
+            stack.enter_context(settings(self._spark, _READ_BY_BUCKET_IN_ORDER))
             yield [self._spark.table(stack.enter_context(self._table(self._folder(run)))) for run in runs]
 
     def _compact(self) -> None:
