@@ -13,7 +13,7 @@ def text_signals(text: Column) -> Column:
 
     - `n_words`, `n_distinct_words`, `n_letterless_words`, and `n_short_words` of one to three letters;
     - `word_chars` in words, and among them `n_symbols` (`#*$%&|<>`), `n_non_letters` and `n_capitals`;
-    - `n_lines` with a word, and among them `n_dup_lines` equal to an earlier one and `n_closed_lines` that end a sentence;
+    - `n_lines` with a word, of which `n_dup_lines` equal an earlier one and `n_closed_lines` end a sentence;
     - `n_repeat_words` in windows of eight words that occur twice or more, the first occurrence included.
     """
 
