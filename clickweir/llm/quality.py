@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.llm.corpus import read_documents, row_key, store, text_or_empty, unused_name
+from clickweir.llm.corpus import read_documents, store, text_or_empty
 from clickweir.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from clickweir.llm.text_signals import text_signals
 from clickweir.runtime import collect_bounded
@@ -53,7 +53,7 @@ _MAX_PATTERNS = 3**11
 
 @dataclass(frozen=True)
 class Assessment:
-    """A fitted model, and each row's `key`, text signals, `votes`, `quality` probability, `base_failed` and `kept`."""
+    """A fitted model, and each row's `doc_id`, signals, `votes`, `quality` probability, `base_failed` and `kept`."""
 
     model: LabelModel
     verdicts: DataFrame
@@ -65,7 +65,11 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, least: float
     A null or blank text has no words: every rule abstains, and it fails the base test. Every row gets
     a verdict and counts in the fit, also with a null or repeated id. Other columns are ignored.
     """
-    signals = docs.select(row_key().alias("key"), F.inline(F.array(text_signals(text_or_empty()))))
+    return _assess(docs, F.col("doc_id"), rules, least)
+
+
+def _assess(docs: DataFrame, carried: Column, rules: Sequence[Rule], least: float) -> Assessment:
+    signals = docs.select(carried, F.inline(F.array(text_signals(text_or_empty()))))
     voted = store(signals, "signals").withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     patterns = collect_bounded(voted.groupBy("votes").count(), _MAX_PATTERNS, "patterns of votes")
     model = fit_label_model({tuple(votes): count for votes, count in patterns}, len(rules))
@@ -74,14 +78,12 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, least: float
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, least: float = MIN_PROBABILITY) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
-    key = unused_name(docs, "key")
-    rejected = assess_quality(docs, rules, least).verdicts.where("NOT kept").select(F.col("key").alias(key))
-    return docs.join(rejected.distinct(), row_key() == F.col(key), "left_anti")
+    """The rows that `assess_quality` keeps, with all their columns. They stay beside their signals, unshuffled."""
+    return _assess(docs, F.struct("*").alias("row"), rules, least).verdicts.where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and its probability of being good."""
     verdicts = assess_quality(read_documents(spark, data_dir)).verdicts
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("key.doc_id", *counts, "base_failed", "kept", "quality")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "quality")
