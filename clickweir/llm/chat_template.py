@@ -15,6 +15,8 @@ from clickweir.llm.tokenizing import ID, parse_ranks
 
 # The strings that open and close a turn of each usual role.
 _MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
+# The tokenizer fails on extremely long runs. Cutting before a word's space, where possible, changes no id.
+_STRETCH = re.compile(r".{1,50000}(?= \S|\Z)|.{1,50000}", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ class ChatCodec:
             next(spans, None)
 
     def _encode(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(self.escape(text))
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _STRETCH.findall(self.escape(text)))))
 
     def _decode(self, ids: np.ndarray) -> str:
         return self.unescape(self.render(ids))

@@ -27,6 +27,7 @@ ODD_TURNS = [
     (1, 2, "assistant", "/s> tied"),
     (1, 5, "tool[/ROLE]", " \n🙂\0"),
     (None, 0, "user", ""),
+    (3, 0, "assistant", " " * 1_100_000 + "a" * 1_100_000),
     (2, 2**63 - 1, "assistant", prose("long", 50_000)),
 ]
 
