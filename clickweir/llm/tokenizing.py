@@ -4,6 +4,7 @@ import base64
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +23,11 @@ BYTE_BPE = "byte_bpe_50k.tiktoken"
 # The pieces of text that the byte-level vocabulary was trained on. No token spans two of them.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHE_BYTES = 160 * 2**20
-_BYTES_PER_ENTRY = 125
-_WORDS_PER_CALL = 512
+_CACHE_BYTES = 64 * 2**20
+_CACHE_CHUNK_BYTES = 2**20
+_CACHED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_WORDS_PER_CALL = 128
+_SEPARATOR = " ~ "
 _SPACING_PROBE = " One two,  three\n\n4\t(five)\r\nsix\x0b.\x0cseven "
 
 
@@ -44,25 +47,29 @@ class WordCache:
 
     def __init__(self, encode_words: Callable[[list[bytes]], Sequence[bytes]]):
         self._encode_words = encode_words
-        self._ids: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.ListArray) -> pa.Array:
         """The ids of texts that are given as lists of words."""
         words = texts.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        encoded = pa.array([self._ids[word] for word in distinct], pa.large_binary())
-        ids, word_offsets = unpack(encoded.take(words.indices), ID)
+        ids, word_offsets = unpack(self._ids_of(words.dictionary).cast(pa.large_binary()).take(words.indices), ID)
         return pack(ids, word_offsets[offsets_of(texts.value_lengths().to_numpy())])
 
-    def _learn(self, words: list[bytes]) -> None:
-        if self._bytes > _CACHE_BYTES:
-            self._ids, self._bytes = {}, 0
-        if unknown := [word for word in words if word not in self._ids]:
-            encoded = self._encode_words(unknown)
-            self._ids.update(zip(unknown, encoded, strict=True))
-            self._bytes += sum(map(len, unknown)) + sum(map(len, encoded)) + _BYTES_PER_ENTRY * len(unknown)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The cache is scanned against the few words at hand, so it needs no hash table of its own."""
+        known = pa.Table.from_batches(self._known, _CACHED)
+        places = pc.index_in(known["word"], distinct)
+        ids, places = known["ids"].filter(places.is_valid()).chunks, places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), places)
+        unknown = distinct.take(missing)
+        learned = pa.record_batch([unknown, self._encode_words(unknown.to_numpy(False).tolist())], schema=_CACHED)
+        if known.nbytes > _CACHE_BYTES:
+            self._known.clear()
+        if self._known and self._known[-1].nbytes < _CACHE_CHUNK_BYTES:
+            self._known[-1] = pa.concat_batches([self._known[-1], learned])
+        else:
+            self._known.append(learned)
+        return pa.concat_arrays([*ids, learned["ids"]]).take(np.argsort(np.concatenate([places, missing])))
 
 
 class TextEncoder:
@@ -76,7 +83,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         drops_spacing = self._encode_text(_SPACING_PROBE) == b"".join(map(self._encode_text, _SPACING_PROBE.split()))
-        self._cache = WordCache(self._encode_words) if drops_spacing else None
+        self._separator = np.frombuffer(self._encode_text(_SEPARATOR), ID)
+        self._cache = WordCache(self._encode_words) if drops_spacing and len(self._separator) == 1 else None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts, each followed by the end id, and the offset of each text among them."""
@@ -88,16 +96,18 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        ids, lengths = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode(errors="replace") for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pack(np.concatenate(ids), offsets_of(np.concatenate(lengths))).to_numpy(zero_copy_only=False).tolist()
+        return [ids for some in batched(words, _WORDS_PER_CALL) for ids in self._encode_together(some)]
+
+    def _encode_together(self, words: Sequence[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words go in as one text and are told apart by a separator's id."""
+        encoded = self._encode_text(_SEPARATOR.encode().join(words).decode())
+        cuts = np.flatnonzero(np.frombuffer(encoded, ID) == self._separator) * 4
+        if len(cuts) != len(words) - 1:
+            return [self._encode_text(word.decode()) for word in words]
+        return [encoded[start + 4 : end] for start, end in pairwise([-4, *cuts.tolist(), len(encoded)])]
 
 
 @lru_cache(maxsize=1)
