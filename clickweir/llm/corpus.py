@@ -65,13 +65,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def hashed_side(rows: DataFrame) -> DataFrame:
+    """The small side of a join with texts, which then need no sorting. It grows with them, so it is never broadcast."""
+    return rows.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Add or replace columns of documents, from a table with at most one row for each row `key`.
 
     `columns` gets that row as a struct, which is null for a document without findings.
     """
     name = unused_name(docs, "found")
-    joined = docs.join(findings.select(F.struct("*").alias(name)), row_key() == F.col(name)["key"], "left")
+    joined = docs.join(hashed_side(findings.select(F.struct("*").alias(name))), row_key() == F.col(name)["key"], "left")
     return joined.withColumns(columns(F.col(name))).drop(name)
 
 
