@@ -10,7 +10,7 @@ ones make no task hot. The parts are taken in `waves`, and a wave's shuffle file
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -31,8 +31,10 @@ BACKOFF = 0.4
 WAVES = 4
 
 _BLOCK = "doc_ids array<bigint>, lengths binary, vocabulary binary, words binary, n_words bigint"
-_COUNTS = "part int, ngrams binary, counts binary"
+_PACKED_COUNTS = "counts binary, large_counts binary"
+_COUNTS = f"part int, ngrams binary, {_PACKED_COUNTS}"
 _SCORE = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unseen bigint, log10_score double"
+_LARGE = 255
 _BLOCK_BYTES = 4 * 2**20
 _NGRAMS_PER_PART = 2**21
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -42,7 +44,8 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class NgramCounts:
     """How often each n-gram up to an order occurs among `n_words` words.
 
-    `table` has a row for each of the `parts`, with its sorted `ngrams` and their `counts` as packed 64-bit integers.
+    `table` has a row for each of the `parts`, with the sorted 64-bit hashes of its `ngrams` and a byte for
+    each in `counts`. A byte of 255 stands for the next 64-bit number in `large_counts`.
     """
 
     table: DataFrame
@@ -109,6 +112,20 @@ def _ngrams(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ends, hashes[ends]
 
 
+def _pack_counts(counts: np.ndarray, bounds: Sequence[int]) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= _LARGE)
+    return {
+        "counts": pack(np.minimum(counts, _LARGE).astype(np.uint8), bounds),
+        "large_counts": pack(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE] = unpack(rows["large_counts"], "i8")[0]
+    return counts
+
+
 def _waves(parts: int, waves: int) -> list[range]:
     return [range(*span) for span in pairwise(sorted({parts * step // waves for step in range(waves + 1)}))]
 
@@ -127,7 +144,7 @@ def _exploded(blocks: DataFrame, order: int, parts: int, wave: range) -> DataFra
             yield pa.record_batch({
                 "part": part[bounds[:-1]],
                 "ngrams": pack(ngrams, bounds),
-                "counts": pack(counts.astype(np.int32), bounds),
+                **_pack_counts(counts, bounds),
                 "block": np.full(len(bounds) - 1, block["block"]),
             })
 
@@ -137,9 +154,10 @@ def _exploded(blocks: DataFrame, order: int, parts: int, wave: range) -> DataFra
 def _count(blocks: DataFrame, order: int, waves: int, least: int) -> NgramCounts:
     def total(rows: pa.Table) -> pa.Table:
         ngrams, inverse = np.unique(unpack(rows["ngrams"], "u8")[0], return_inverse=True)
-        counts = np.bincount(inverse, unpack(rows["counts"], "i4")[0]).astype(np.int64)
+        counts = np.bincount(inverse, _unpack_counts(rows)).astype(np.int64)
         ngrams, counts = ngrams[counts >= least], counts[counts >= least]
-        return pa.table({"part": rows["part"][:1], "ngrams": [ngrams.tobytes()], "counts": [counts.tobytes()]})
+        whole = [0, len(ngrams)]
+        return pa.table({"part": rows["part"][:1], "ngrams": pack(ngrams, whole), **_pack_counts(counts, whole)})
 
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     parts = max(math.ceil(order * n_words / _NGRAMS_PER_PART), shuffle_width(blocks.sparkSession), 2)
@@ -153,23 +171,23 @@ def _count(blocks: DataFrame, order: int, waves: int, least: int) -> NgramCounts
 def _join_counts(wanted: pa.Table, table: pa.Table) -> pa.Table:
     """A left join within one part: the count of each wanted n-gram, in its place, or 0."""
     ngrams, bounds = unpack(wanted["ngrams"], "u8")
-    known, counts = unpack(table["ngrams"], "u8")[0], unpack(table["counts"], "i8")[0]
+    known, counts = unpack(table["ngrams"], "u8")[0], _unpack_counts(table)
     found = pa.array(counts).take(pc.index_in(ngrams, pa.array(known))).fill_null(0)
-    return pa.table({"block": wanted["block"], "part": wanted["part"], "counts": pack(found.to_numpy(), bounds)})
+    return pa.table({"block": wanted["block"], "part": wanted["part"], **_pack_counts(found.to_numpy(), bounds)})
 
 
 def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, waves: int, leave_out: bool) -> DataFrame:
     order, n_words = counts.order, counts.n_words
 
     def sum_scores(block: pa.Table, found: pa.Table) -> pa.Table:
-        in_hash_order = unpack(found.sort_by("part")["counts"], "i8")[0]
+        in_hash_order = _unpack_counts(found.sort_by("part"))
         return _block_scores(block.to_pylist()[0], in_hash_order, order, n_words, backoff, leave_out)
 
     def joined(wave: range) -> DataFrame:
         table = counts.table.where(F.col("part").between(wave[0], wave[-1]))
         wanted = _exploded(blocks, order, counts.parts, wave).drop("counts")
         both = wanted.groupBy("part").cogroup(table.groupBy("part"))
-        return store(both.applyInArrow(_join_counts, "block bigint, part int, counts binary"), "found", LARGE_ROWS)
+        return store(both.applyInArrow(_join_counts, f"block bigint, part int, {_PACKED_COUNTS}"), "found", LARGE_ROWS)
 
     found = reduce(DataFrame.union, map(joined, _waves(counts.parts, waves)))
     scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(sum_scores, _SCORE)
