@@ -7,23 +7,20 @@ they only add to the counts.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.runtime import settings, shuffle_width
+from clickweir.runtime import read_folders, settings, shuffle_width
+from clickweir.schemas import BIGINT, BINARY, record
 from clickweir.storage.paths import Location, OwnFolder
 
 FAN_IN = 3
 
-_ENTRY = "line_hash binary, n_docs bigint, keeper bigint"
-_READ_BY_BUCKET_IN_ORDER = {
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-}
+_ENTRY = record(line_hash=BINARY, n_docs=BIGINT, keeper=BIGINT)
+_TRUST_SORT_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 class LineIndex:
@@ -74,8 +71,7 @@ class LineIndex:
 
     def common_lines(self, min_docs: int) -> DataFrame:
         """The `line_hash` and `keeper` of each line that so many documents hold."""
-        folders = [*map(self._folder, self.runs()), *(self._repeats / name for name in self._repeats.names())]
-        entries = self._spark.read.schema(_ENTRY).parquet(*(folder.path for folder in folders))
+        entries = self._read([*map(self._folder, self.runs()), *(self._repeats / n for n in self._repeats.names())])
         totals = entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
         return totals.where(F.col("n_docs") >= min_docs).drop("n_docs")
 
@@ -83,13 +79,13 @@ class LineIndex:
     def opened(self, runs: list[range]) -> Iterator[list[DataFrame]]:
         """Runs as tables whose buckets and order the planner knows."""
         with ExitStack() as stack:
-            stack.enter_context(settings(self._spark, _READ_BY_BUCKET_IN_ORDER))
+            stack.enter_context(settings(self._spark, _TRUST_SORT_ORDER))
             yield [self._spark.table(stack.enter_context(self._table(self._folder(run)))) for run in runs]
 
     def _compact(self) -> None:
         while len(newest := self.runs()[-self._fan_in :]) == self._fan_in and len(newest[0]) <= len(newest[-1]):
-            with self.opened(newest) as runs:
-                self._write_run(range(newest[0].start, newest[-1].stop), self._bucketed(reduce(DataFrame.union, runs)))
+            entries = self._read(map(self._folder, newest))
+            self._write_run(range(newest[0].start, newest[-1].stop), self._bucketed(entries))
             for run in self._written.keys() & newest:
                 self._written.pop(run).discard()
 
@@ -101,6 +97,9 @@ class LineIndex:
         staged.move_to(self._folder(run))
         self._written[run] = staged
 
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
+        return read_folders(self._spark, _ENTRY, [folder.path for folder in folders])
+
     def _bucketed(self, entries: DataFrame) -> DataFrame:
         return entries.repartition(self._buckets, "line_hash").sortWithinPartitions("line_hash")
 
@@ -112,7 +111,7 @@ class LineIndex:
         """Only the catalog can declare buckets. The table is external, so dropping it leaves the files."""
         name, location = f"line_run_{uuid.uuid4().hex}", folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
-            f"CREATE TABLE {name} ({_ENTRY}) USING parquet "
+            f"CREATE TABLE {name} ({_ENTRY.toDDL()}) USING parquet "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS LOCATION '{location}'"
         )
         try:
