@@ -1,28 +1,43 @@
 """Commands that run the batch layer."""
 
+from functools import partial
+
 from clickweir import catalog
 from clickweir.cli.options import RECENT, RESULT, Commands
+from clickweir.functions.clock import epoch_ms
 from clickweir.plans.backfill import backfill
-from clickweir.plans.batch_layer import refresh_hourly_views, run_daily_batch, run_text_batch, upsert_each
+from clickweir.plans.batch_layer import (
+    DAILY_VIEWS,
+    publish_views,
+    recent_hours,
+    run_daily_batch,
+    run_text_batch,
+    upsert_each,
+)
 from clickweir.plans.late_hours import late_hours
 from clickweir.plans.two_layer import run_both_layers
 from clickweir.runtime import cached
 from clickweir.sources.masters import PRODUCTS, product_master, read_master_file
+from clickweir.storage.external import cassandra_table
 from clickweir.storage.serving import BATCH_ACTIVITY, BATCH_VIEWS
 
 commands = Commands()
 
+_DAILY_STORE = ("--store", {"help": "cassandra://HOST/KEYSPACE for the two keyed tables (default: the work folder)"})
+
 
 @commands.add("refresh", "--archive", "--serving", *RECENT)
 def refresh(run, args):
     """Recompute the recent hours into both batch views."""
-    refresh_hourly_views(run.archive().read(), *map(run.serving, BATCH_VIEWS), args.as_of, args.look_back)
+    publish_views(run.archive().read(recent_hours(args.as_of, args.look_back)), *map(run.serving, BATCH_VIEWS))
 
 
-@commands.add("daily-batch", "--archive", "--work", *RECENT, "--upsert", *RESULT)
+@commands.add("daily-batch", "--archive", "--work", _DAILY_STORE, *RECENT, "--upsert", *RESULT)
 def daily_batch(run, args):
     """Publish and score the recent activity per product and month-shifted date."""
-    return run_daily_batch(run.archive().read(), args.work, args.as_of, args.look_back, args.upsert)
+    table = partial(cassandra_table, run.spark, args.store) if args.store else run.work_table
+    activity, history = run.archive().read(recent_hours(args.as_of, args.look_back)), f"{args.work}/activity_history"
+    return run_daily_batch(activity, *map(table, DAILY_VIEWS), history, args.as_of, args.look_back, args.upsert)
 
 
 @commands.add("text-batch", "--folders", "--serving")
@@ -34,13 +49,14 @@ def text_batch(run, args):
 @commands.add("backfill", "--archive", "--serving", "--ledger", "--start", "--end", *RESULT)
 def catch_up(run, args):
     """Catch up on missed batch runs. After a stop, run it again with the same ledger."""
-    return backfill(run.archive().read(), run.serving(BATCH_ACTIVITY), args.ledger, args.start, args.end)
+    activity = run.archive().read(range(epoch_ms(args.start), epoch_ms(args.end)))
+    return backfill(activity, run.serving(BATCH_ACTIVITY), args.ledger, args.start, args.end)
 
 
 @commands.add("late-hours", "--archive", "--log", "--serving")
 def recompute_late_hours(run, args):
     """Correct both batch views for the past hours that unarchived late messages touch."""
-    with cached(late_hours(run.archive().read(), run.log().read())) as corrections:
+    with cached(late_hours(run.archive(), run.log().read())) as corrections:
         upsert_each(corrections, *map(run.serving, BATCH_VIEWS))
 
 

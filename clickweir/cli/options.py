@@ -8,13 +8,14 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, BATCH_INTERVAL, LOOK_BACK, STATE_TIMEOUT
+from clickweir.functions.clock import BATCH_INTERVAL, LOOK_BACK, STATE_TIMEOUT
 from clickweir.schemas import HIT
 from clickweir.sources.kafka import KafkaLog
 from clickweir.sources.message_log import DEFAULT_TOPIC, FolderLog, MessageLog
 from clickweir.storage.external import cassandra_table
 from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.storage.partitioned import PartitionedTable, activity_archive
+from clickweir.storage.periods import Fold, PeriodTable
 from clickweir.storage.serving import ServingSchema
 from clickweir.streaming.job import StreamJob
 
@@ -38,7 +39,7 @@ def hours(text: str) -> timedelta:
 OPTIONS = {
     "--data": {"required": True, "help": "folder with one <table>.parquet for each table"},
     "--hits": {"required": True, "help": "Parquet file or folder of recorded hits"},
-    "--log": {"required": True, "help": "folder of messages, or kafka://HOST:PORT/TOPIC:PARTITIONS[,...]"},
+    "--log": {"required": True, "help": "folder of messages, or kafka://HOST:PORT/TOPIC[,...]"},
     "--folders": {"required": True, "nargs": "+", "help": "folders of tab-separated log files"},
     "--products": {"required": True, "help": "product master: a text file with one brand,name to a line"},
     "--archive": {"required": True, "help": "folder of the activity archive"},
@@ -54,10 +55,8 @@ OPTIONS = {
     "--interval": {"type": seconds, "default": BATCH_INTERVAL, "help": "seconds between batches (default: 4)"},
     "--drain": {"action": "store_true", "help": "process what has arrived, then end"},
     "--from-beginning": {"action": "store_true", "help": "with an empty archive, don't skip to the log's end"},
-    "--horizon": {"type": hours, "help": "count only hits that arrive within so many hours; bounds the state"},
+    "--horizon": {"type": hours, "help": "count only hits that arrive within so many hours; list the others"},
     "--timeout": {"type": minutes, "default": STATE_TIMEOUT, "help": "minutes to wait for a key (default: 120)"},
-    "--disorder": {"type": minutes, "default": ARRIVAL_DISORDER, "help": "minutes a partition may trail (default: 10)"},
-    "--max-delay": {"type": hours, "help": "hours by which a hit may trail the newest; bounds the state"},
     "--as-of": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone (default: now)"},
     "--look-back": {"type": hours, "default": LOOK_BACK, "help": "hours that are still open (default: 6)"},
     "--start": {"required": True, "type": datetime.fromisoformat, "help": "ISO time, included"},
@@ -117,3 +116,6 @@ class Invocation:
 
     def work_table(self, spec: TableSpec) -> KeyedTable:
         return KeyedTable.inside(self.spark, self.args.work, spec)
+
+    def work_periods(self, fold: Fold) -> PeriodTable:
+        return PeriodTable(self.spark, self.args.work, fold)

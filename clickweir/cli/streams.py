@@ -9,46 +9,49 @@ from clickweir.functions.weblog import parse_lines
 from clickweir.plans.two_layer import publish_hits
 from clickweir.schemas import HIT
 from clickweir.sources.files import read_lines, stream_lines, stream_parquet
+from clickweir.sources.offsets import archived_ranges
+from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.serving import SPEED_ACTIVITY
-from clickweir.streaming.conversions import start_matching
-from clickweir.streaming.distinct import VISITOR_ESTIMATES, deduplicated_counts, visitor_estimates
-from clickweir.streaming.expiry import ARRIVAL_SLOTS, LIVE_TOTALS, arrival_slots, lives, start_wall_clock_snapshots
+from clickweir.streaming.conversions import conversion_table, start_matching
+from clickweir.streaming.distinct import VISITOR_ESTIMATES, start_deduplicated_counts, visitor_estimates
+from clickweir.streaming.expiry import (
+    LIVE_TOTALS,
+    SNAPSHOT_RETENTION,
+    key_lives,
+    start_idle_timeout_counts,
+    start_wall_clock_snapshots,
+    with_expiry,
+)
 from clickweir.streaming.inputs import united_lines
+from clickweir.streaming.partitions import PARTITION_TRAFFIC, SHOP_TOPICS, partition_report, start_watching
 from clickweir.streaming.restarts import resume_speed_layer
 from clickweir.streaming.speed_layer import start_counting
 from clickweir.streaming.totals import (
     BRAND_TOTALS,
     EXPOSURE,
     ON_TIME_TOTALS,
-    TOTALS_LOG,
-    brand_totals,
+    start_brand_totals,
     start_closing_hours,
     start_exposure_snapshots,
     start_totals_log,
+    totals_log,
 )
-from clickweir.streaming.windows import (
-    PRODUCT_SLOTS,
-    VISITOR_SLOTS,
-    product_slots,
-    sliding_counts,
-    visitor_sessions,
-    visitor_slots,
-)
+from clickweir.streaming.windows import live_activity, product_windows, sliding_counts, visitor_sessions, visitor_spans
 
 commands = Commands()
 
-# The tables that the `stream-...` commands keep in their work folder, each with the view that readers want.
+# How to read what each `stream-...` command keeps in its work folder.
 LIVE_VIEWS = {
-    "exposure": (EXPOSURE, None),
-    "totals-log": (TOTALS_LOG, None),
-    "closed-hours": (ON_TIME_TOTALS, None),
-    "idle-timeout": (ARRIVAL_SLOTS, lambda slots, args: lives(slots, args.timeout)),
-    "snapshots": (LIVE_TOTALS, None),
-    "deduplicated": (SPEED_ACTIVITY, None),
-    "visitors": (VISITOR_ESTIMATES, None),
-    "brands": (BRAND_TOTALS, None),
-    "sliding": (PRODUCT_SLOTS, lambda slots, _: sliding_counts(slots)),
-    "sessions": (VISITOR_SLOTS, lambda slots, _: visitor_sessions(slots)),
+    "exposure": lambda run: run.work_table(EXPOSURE).read(),
+    "totals-log": lambda run: run.work_periods(totals_log()).read(),
+    "closed-hours": lambda run: run.work_table(ON_TIME_TOTALS).read(),
+    "idle-timeout": lambda run: with_expiry(run.work_periods(key_lives()).read(), run.args.timeout),
+    "snapshots": lambda run: run.work_table(LIVE_TOTALS).read(),
+    "deduplicated": lambda run: run.work_table(SPEED_ACTIVITY).read(),
+    "visitors": lambda run: run.work_table(VISITOR_ESTIMATES).read(),
+    "brands": lambda run: run.work_table(BRAND_TOTALS).read(),
+    "sliding": lambda run: run.work_periods(product_windows()).read(),
+    "sessions": lambda run: run.work_periods(visitor_sessions()).read(),
 }
 
 
@@ -91,11 +94,11 @@ def stream_exposure(run, args):
         start_exposure_snapshots(job, run.log().stream(), run.work_table(EXPOSURE))
 
 
-@commands.add("stream-totals-log", "--log", "--work", *STREAM, "--disorder")
+@commands.add("stream-totals-log", "--log", "--work", *STREAM)
 def stream_totals_log(run, args):
     """Log each key's running totals after every interval that touches it."""
     with run.job() as job:
-        start_totals_log(job, run.log().stream(), run.work_table(TOTALS_LOG), args.disorder)
+        start_totals_log(job, run.log().stream(), run.work_periods(totals_log()))
 
 
 @commands.add("stream-closed-hours", "--log", "--work", *STREAM, "--timeout")
@@ -106,26 +109,26 @@ def stream_closed(run, args):
         start_closing_hours(job, run.log().stream(), totals, late_folder, args.timeout)
 
 
-@commands.add("stream-idle-timeout", "--log", "--work", *STREAM, "--timeout", "--disorder")
+@commands.add("stream-idle-timeout", "--log", "--work", *STREAM, "--timeout")
 def stream_idle_timeout(run, args):
     """Keep counts that start afresh when a key has been quiet by the arrival clock."""
-    slots = arrival_slots(run.log().stream(), args.timeout, args.disorder)
     with run.job() as job:
-        job.upsert("slots", slots, run.work_table(ARRIVAL_SLOTS))
+        start_idle_timeout_counts(job, run.log().stream(), run.work_periods(key_lives(args.timeout)), args.timeout)
 
 
 @commands.add("stream-snapshots", "--log", "--work", *STREAM, "--timeout")
 def stream_snapshots(run, args):
     """Publish all live keys at every trigger, evicting those that are idle by the wall clock."""
+    table = KeyedTable.inside(run.spark, args.work, LIVE_TOTALS, SNAPSHOT_RETENTION)
     with run.job() as job:
-        start_wall_clock_snapshots(job, run.log().stream(), run.work_table(LIVE_TOTALS), args.timeout)
+        start_wall_clock_snapshots(job, run.log().stream(), table, args.timeout)
 
 
-@commands.add("stream-deduplicated", "--log", "--work", *STREAM, "--disorder")
+@commands.add("stream-deduplicated", "--log", "--work", *STREAM)
 def stream_deduplicated(run, args):
     """Keep counts in which a message that is delivered again counts once."""
     with run.job() as job:
-        job.upsert("totals", deduplicated_counts(run.log().stream(), args.disorder), run.work_table(SPEED_ACTIVITY))
+        start_deduplicated_counts(job, run.log().stream(), run.work_table(SPEED_ACTIVITY))
 
 
 @commands.add("stream-visitors", "--log", "--work", *STREAM)
@@ -138,35 +141,51 @@ def stream_visitors(run, args):
 @commands.add("stream-brands", "--hits", "--products", "--work", *STREAM)
 def stream_brands(run, args):
     """Keep counts per brand and hour, with brands from the product master."""
-    totals = brand_totals(_hit_stream(run), read_lines(run.spark, args.products), past_hits=run.hits())
     with run.job() as job:
-        job.upsert("brands", totals, run.work_table(BRAND_TOTALS))
+        start_brand_totals(job, _hit_stream(run), read_lines(run.spark, args.products), run.work_table(BRAND_TOTALS))
 
 
 @commands.add("stream-sliding", "--hits", "--work", *STREAM)
 def stream_sliding(run, args):
     """Keep each product's counts over a sliding 28-second window."""
     with run.job() as job:
-        job.upsert("slots", product_slots(_hit_stream(run)), run.work_table(PRODUCT_SLOTS))
+        job.fold(_hit_stream(run), sliding_counts, run.work_periods(product_windows()))
 
 
 @commands.add("stream-sessions", "--hits", "--work", *STREAM)
 def stream_sessions(run, args):
     """Keep each visitor's sessions."""
     with run.job() as job:
-        job.upsert("slots", visitor_slots(_hit_stream(run)), run.work_table(VISITOR_SLOTS))
+        job.fold(_hit_stream(run), visitor_spans, run.work_periods(visitor_sessions()))
 
 
-@commands.add("stream-conversions", "--hits", "--work", *STREAM, "--max-delay")
+@commands.add("stream-conversions", "--hits", "--work", *STREAM)
 def stream_conversions(run, args):
     """Match cart additions with purchases, and append the pairs to the Parquet folder conversions."""
     with run.job() as job:
-        start_matching(job, _hit_stream(run), run.hits(), f"{args.work}/conversions", args.max_delay)
+        start_matching(job, _hit_stream(run), conversion_table(run.spark, f"{args.work}/conversions"))
 
 
 @commands.add("live", ("view", {"choices": LIVE_VIEWS}), "--work", "--timeout", *RESULT)
 def live(run, args):
     """Read the current result of one of the stream-... commands."""
-    spec, view = LIVE_VIEWS[args.view]
-    rows = run.work_table(spec).read()
-    return view(rows, args) if view else rows
+    return LIVE_VIEWS[args.view](run)
+
+
+@commands.add("live-activity", "--work", "--as-of", *RESULT)
+def last_window(run, args):
+    """Show each product's counts in the last window of stream-sliding that has ended."""
+    return live_activity(run.work_periods(product_windows()), args.as_of or datetime.now(UTC))
+
+
+@commands.add("stream-partitions", "--log", "--work", *STREAM, ("--topics", {"nargs": "+", "default": SHOP_TOPICS}))
+def stream_partitions(run, args):
+    """Keep each log partition's number of messages per hour."""
+    with run.job() as job:
+        start_watching(job, run.log(), args.topics, run.work_table(PARTITION_TRAFFIC))
+
+
+@commands.add("partitions", "--work", "--archive", *RESULT)
+def partitions(run, args):
+    """Show the added, vanished, silent and overloaded partitions that stream-partitions has seen."""
+    return partition_report(run.work_table(PARTITION_TRAFFIC).read(), archived_ranges(run.archive()))

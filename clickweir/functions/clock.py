@@ -10,6 +10,7 @@ from clickweir.functions.numbers import floor_div
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+ALL_TIME = range(-(2**63), 2**63)
 
 BATCH_INTERVAL = timedelta(seconds=4)
 SLIDING_WINDOW = timedelta(seconds=28)
@@ -18,9 +19,6 @@ STATE_TIMEOUT = timedelta(minutes=120)
 CONVERSION_WINDOW = timedelta(minutes=120)
 LOOK_BACK = timedelta(hours=6)
 
-# How far one partition of a log that is read in arrival order may trail the others.
-ARRIVAL_DISORDER = timedelta(minutes=10)
-
 
 def millis(span: timedelta) -> int:
     """A duration in whole milliseconds."""
@@ -33,7 +31,7 @@ def micros(span: timedelta) -> int:
 
 
 def interval_text(span: timedelta) -> str:
-    """A duration in the form that triggers, windows and watermarks take."""
+    """A duration in the form that triggers and windows take."""
     return f"{millis(span)} milliseconds"
 
 
@@ -67,9 +65,3 @@ def batch_time_after(moment: Column, interval: timedelta = BATCH_INTERVAL) -> Co
     """The end of the batch that takes a moment: the first multiple of the interval strictly after it."""
     step = micros(interval)
     return F.timestamp_micros((floor_div(F.unix_micros(moment), step) + 1) * step)
-
-
-def after_epoch(moment: Column) -> Column:
-    """A moment as a watermark column needs it. Spark's first watermark is the epoch, and drops all rows up to it."""
-    earliest = F.timestamp_millis(F.lit(1))
-    return F.when(moment < earliest, earliest).otherwise(moment)

@@ -33,11 +33,6 @@ def action_counts(among: Column | None = None) -> list[Column]:
     ]
 
 
-def action_flags() -> list[Column]:
-    """The three counts of a single hit, each 1 or 0."""
-    return [F.when(is_action(action), 1).otherwise(0).cast("bigint").alias(f"{action}_count") for action in ACTIONS]
-
-
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up partial counts under their own names."""
     return [F.sum(name).alias(name) for name in names]

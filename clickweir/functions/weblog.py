@@ -15,6 +15,8 @@ from clickweir.functions.numbers import to_int64
 from clickweir.schemas import HIT_FIELDS
 
 FIELD_COUNT = 1 + len(HIT_FIELDS)
+VISITOR_PREFIX = "Visitor-"
+PAGE_PREFIX = "Page-"
 LINE_END = r"\r\n|\r|\n"
 
 # How older consumers named the fields: they took the visitor for the page and the page for the visitor.

@@ -16,7 +16,6 @@ HOT_ROWS = 20_000
 HOT_PAIRS = 250_000
 MAX_HOT_KEYS = 4096
 _PROBE_FRACTION = 0.01
-_BLIND_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table that is usually small: by broadcast if it is, else as in `skew_join`.
 
-    Where the facts are a stream or costly to compute, `typical` can give other rows that show the hot keys.
+    Where the facts are costly to compute, `typical` can give other rows that show the hot keys.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
@@ -77,18 +76,14 @@ def skew_join(
 ) -> DataFrame:
     """Join facts to a table of any size with few rows per key. `how` is inner or a kind of left join.
 
-    The facts of a hot key are spread over all tasks and its lookup rows are copied to each. A stream
-    cannot be probed, so without `hot` all its keys count as hot. The salt is the number of the task
-    that holds a row: that separates identical rows too, and a recomputed task salts its rows as before.
+    The facts of a hot key are spread over all tasks and its lookup rows are copied to each. The salt is
+    the number of the task that holds a row: that separates identical rows too, and a recomputed task
+    salts its rows as before.
     """
-    salts = shuffle_width(facts.sparkSession)
-    if hot is None and facts.isStreaming:
-        is_hot, salts = F.lit(True), min(salts, _BLIND_SALTS)
-    else:
-        hot = hot_keys(facts, on) if hot is None else hot
-        if not hot:
-            return facts.join(lookup, list(on), how)
-        is_hot = hot.match()
+    hot = hot_keys(facts, on) if hot is None else hot
+    if not hot:
+        return facts.join(lookup, list(on), how)
+    is_hot, salts = hot.match(), shuffle_width(facts.sparkSession)
     salted = facts.withColumn("_salt", _one_salt(is_hot, F.spark_partition_id(), salts))
     return salted.join(lookup.withColumn("_salt", _every_salt(is_hot, salts)), [*on, "_salt"], how).drop("_salt")
 
@@ -101,11 +96,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
     both = sizes(left, "left_rows").join(sizes(right, "right_rows"), "key_hash")
     hot = _heaviest(both.withColumn("weight", F.col("left_rows") * F.col("right_rows")), on, HOT_PAIRS)
-    return tiled_join(left, right, on, hot, side=math.ceil(math.sqrt(4 * shuffle_width(left.sparkSession))))
+    return _tiled_join(left, right, on, hot, side=math.ceil(math.sqrt(4 * shuffle_width(left.sparkSession))))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotKeys, side: int) -> DataFrame:
-    """An inner join of tables or streams that cuts each hot key's pairs into `side` times `side` tiles.
+def _tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotKeys, side: int) -> DataFrame:
+    """An inner join that cuts each hot key's pairs into `side` times `side` tiles.
 
     So the key is spread whichever of its sides is large, and each of its rows is copied only `side` times.
     """
@@ -117,7 +112,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], hot: HotKey
         placed = rows.withColumn(own, _one_salt(is_hot, F.xxhash64(*rows.columns), side))
         placed = placed.withColumn(other, _every_salt(is_hot, side))
         # Tiles are small for the work in them. A stated width keeps adaptive execution from merging them.
-        return placed if rows.isStreaming else placed.repartition(shuffle_width(rows.sparkSession), *tile)
+        return placed.repartition(shuffle_width(rows.sparkSession), *tile)
 
     return tiled(left, "_across", "_down").join(tiled(right, "_down", "_across"), tile).drop("_across", "_down")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.hits import ACTIONS, INTERNAL, filled, is_action, sums, unique_visitors
-from clickweir.functions.weblog import without_line_feed
+from clickweir.functions.weblog import PAGE_PREFIX, VISITOR_PREFIX, without_line_feed
 from clickweir.runtime import scratch_dir
 from clickweir.schemas import PRODUCT_HOUR
 from clickweir.sources.datasets import read_table
@@ -63,7 +63,7 @@ GROUP BY ALL
 def repair_rows(activity: DataFrame) -> DataFrame:
     """Put swapped visitors and pages back and cut the product's line feed; add `swapped` and `trimmed`."""
     page, visitor, product = F.col("page"), F.col("visitor"), F.col("product")
-    swapped = page.startswith("Visitor-") | visitor.startswith("Page-")
+    swapped = page.startswith(VISITOR_PREFIX) | visitor.startswith(PAGE_PREFIX)
     return activity.withColumns(
         {
             "page": F.when(swapped, visitor).otherwise(page),

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import LOOK_BACK, epoch_ms, month_later, utc_date
+from clickweir.functions.clock import ALL_TIME, LOOK_BACK, epoch_ms, month_later, utc_date
 from clickweir.functions.hits import cart_score
 from clickweir.functions.sql import (
     ACTION_COUNTS_SQL,
@@ -32,18 +32,21 @@ DAILY_ACTIVITY = TableSpec("daily_activity", record(product=TEXT, shifted_date=D
 DAILY_VISITORS = TableSpec(
     "daily_visitors", record(product=TEXT, shifted_date=DATE, unique_visitors=BIGINT), PRODUCT_DATE
 )
+DAILY_VIEWS = (DAILY_ACTIVITY, DAILY_VISITORS)
 
 
 class TableNotEmptyError(RuntimeError):
     """A job that was to fill new tables found rows in one."""
 
 
-def recent(activity: DataFrame, as_of: datetime | None = None, look_back: timedelta = LOOK_BACK) -> DataFrame:
-    """The activity of the hours that began at most `look_back` before `as_of` (default: now), or after it.
+def recent_hours(as_of: datetime | None = None, look_back: timedelta = LOOK_BACK) -> range:
+    """The times from `look_back` before `as_of` (default: now) on. An archive can be read for just their hours."""
+    return range(epoch_ms((as_of or datetime.now(UTC)) - look_back), ALL_TIME.stop)
 
-    The condition is on a partition column of the archive, so older folders are not opened.
-    """
-    return activity.where(F.col("timestamp_hour") >= epoch_ms((as_of or datetime.now(UTC)) - look_back))
+
+def recent(activity: DataFrame, as_of: datetime | None = None, look_back: timedelta = LOOK_BACK) -> DataFrame:
+    """The activity of the hours that began among the `recent_hours`."""
+    return activity.where(F.col("timestamp_hour") >= recent_hours(as_of, look_back).start)
 
 
 def upsert_each(totals: DataFrame, *tables: Table) -> None:
@@ -79,23 +82,22 @@ def side_by_side(counts: Table, visitors: Table) -> DataFrame:
 
 def run_daily_batch(
     activity: DataFrame,
-    output_dir: str,
+    counts: Table,
+    visitors: Table,
+    history_dir: str,
     as_of: datetime | None = None,
     look_back: timedelta = LOOK_BACK,
     upsert: bool = False,
 ) -> DataFrame:
     """Publish recent activity per product and date, with dates moved one month on, and return it scored.
 
-    The output folder gets two keyed tables and a history of the counts, partitioned by date, to which
-    every run appends. A run covers only part of a day, so it replaces stored rows only with `upsert`.
+    The tables have the specs `DAILY_VIEWS`. Every run also appends its counts to a history that is
+    partitioned by date. A run covers only part of a day, so it replaces stored rows only with `upsert`.
     """
-    spark = activity.sparkSession
-    counts = KeyedTable.inside(spark, output_dir, DAILY_ACTIVITY)
-    visitors = KeyedTable.inside(spark, output_dir, DAILY_VISITORS)
-    history = PartitionedTable(spark, f"{output_dir}/activity_history", DAILY_ACTIVITY.schema, ["shifted_date"])
+    history = PartitionedTable(activity.sparkSession, history_dir, DAILY_ACTIVITY.schema, ["shifted_date"])
     for table in (visitors, counts):
         if not upsert and not table.read().isEmpty():
-            raise TableNotEmptyError(f"{table.location.path} already holds rows")
+            raise TableNotEmptyError(f"{table.spec.name} already holds rows")
     dated = (
         recent(activity, as_of, look_back)
         .withColumn("shifted_date", month_later(utc_date(F.col("timestamp_hour"))))
@@ -109,7 +111,9 @@ def run_daily_batch(
 
 def batch_layer_job(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_AS_OF) -> DataFrame:
     """Visitors, action counts and cart score per product and month-shifted date, from the last six hours."""
-    return run_daily_batch(read_table(spark, data_dir, "stored_activity"), scratch_dir(spark, "daily"), as_of)
+    activity = read_table(spark, data_dir, "stored_activity")
+    tables = (KeyedTable.scratch(spark, spec) for spec in DAILY_VIEWS)
+    return run_daily_batch(activity, *tables, scratch_dir(spark, "history"), as_of)
 
 
 _RECENT_SQL = "(SELECT * FROM stored_activity WHERE timestamp_hour >= 1677618000000 AND product IS NOT NULL)"

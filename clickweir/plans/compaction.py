@@ -1,19 +1,19 @@
 """Merging the many small files that frequent appends leave in the archive."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from urllib.parse import unquote
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import LOOK_BACK, epoch_ms
+from clickweir.functions.clock import ALL_TIME, LOOK_BACK, epoch_ms
 from clickweir.functions.hits import sums
-from clickweir.operators.joins import lookup_join
-from clickweir.runtime import materialize, scratch_dir, shuffle_width
+from clickweir.runtime import collect_bounded, literal_rows, scratch_dir, shuffle_width
 from clickweir.schemas import LOG_PARTITION
 from clickweir.sources.datasets import ARCHIVE_AS_OF, read_table
 from clickweir.sources.offsets import per_partition
-from clickweir.storage.partitioned import PartitionedTable, activity_archive
+from clickweir.storage.partitioned import FOLDERS_PER_STEP, PartitionedTable, activity_archive, fingerprint_of
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -22,65 +22,76 @@ class RowCountError(RuntimeError):
     """Compacted files don't hold as many rows as the files they were to replace."""
 
 
-def closed_hours(as_of: datetime | None = None, look_back: timedelta = LOOK_BACK) -> Column:
-    """Selects the hours that are too old for the batch layer's next run at `as_of` (default: now)."""
-    return F.col("timestamp_hour") < epoch_ms((as_of or datetime.now(UTC)) - look_back)
+def closed_hours(as_of: datetime | None = None, look_back: timedelta = LOOK_BACK) -> range:
+    """The times whose hours are too old for the batch layer's next run at `as_of` (default: now)."""
+    return range(ALL_TIME.start, epoch_ms((as_of or datetime.now(UTC)) - look_back))
 
 
-def compact(table: PartitionedTable, closed: Column, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Rewrite the folders that `closed` selects as files of about `target_bytes`; return how many.
+def compact(
+    table: PartitionedTable, closed: range, target_bytes: int = TARGET_FILE_BYTES, step: int = FOLDERS_PER_STEP
+) -> int:
+    """Rewrite the folders of the `closed` hours as files of about `target_bytes`; return how many.
 
-    Folders with few enough files are skipped, so a rerun does only what is left. A large folder is
-    written by several tasks. One that gets a late append in the meantime is left for the next run.
+    It takes `step` folders at a time and skips those with few enough files, so a rerun does only what is
+    left. A large folder is written by several tasks. One that gets a late append meanwhile waits for the next run.
     """
     table.finish_swaps()
-    if table.location.is_empty():
-        return 0
-    folder = table.partition_by
-    stored = table.read().where(closed).select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
-    plan = materialize(_fragmented_folders(stored, folder, target_bytes), "compaction-plan")
-    # One entry per folder: less than the list of files that Spark already holds to plan the scan.
-    fingerprints, total_bytes = {}, 0
-    for entry in plan.toLocalIterator():
-        fingerprints["/".join(unquote(entry.file_path).split("/")[-1 - len(folder) : -1])] = entry.fingerprint
-        total_bytes += entry.file_size
-    if not fingerprints:
-        return 0
+    rewritten = 0
+    for folders in batched(table.folders(closed), step):
+        files = _compact_folders(table, folders, target_bytes)
+        rewritten += len(files)
+        # Tiny files are mostly overhead, so their rows may turn out to need fewer files still.
+        while split := [folder for folder, count in files.items() if count > 1]:
+            files = _compact_folders(table, split, target_bytes)
+    return rewritten
+
+
+def _compact_folders(table: PartitionedTable, folders: Sequence[str], target_bytes: int) -> dict[str, int]:
+    """Rewrite those of some folders that have more files than their bytes need; return each one's new number."""
+    key, metadata = table.partition_by, ("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
+    stored = table.read_folders(folders).select("*", *metadata)
+    fragmented = _fragmented_folders(stored, table, target_bytes)
+    entries = collect_bounded(fragmented, len(folders), "folders")
+    if not entries:
+        return {}
+    plan = literal_rows(table.spark, entries, fragmented.schema)
+    if len(entries) < len(folders):
+        stored = table.read_folders([entry.folder for entry in entries]).select("*", *metadata)
 
     # Each folder gets as many consecutive tasks as it is to have files.
-    task = F.hash(*folder) + F.pmod(F.xxhash64("file_path", "row_index"), F.col("new_files"))
-    tasks = max(shuffle_width(table.spark), total_bytes // target_bytes)
-    rows = lookup_join(stored, plan.select(*folder, "new_files"), folder)
+    task = F.hash(*key) + F.pmod(F.xxhash64("file_path", "row_index"), F.col("new_files"))
+    tasks = max(shuffle_width(table.spark), sum(entry.file_size for entry in entries) // target_bytes)
+    rows = stored.join(F.broadcast(plan.select(*key, "new_files")), key)
     staged = table.stage(rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int")))
 
-    written = staged.read().groupBy(*folder).agg(F.count("*").alias("written"))
-    wrong = plan.join(written, folder, "full").where(~F.col("row_count").eqNullSafe(F.col("written"))).first()
+    written = staged.read().groupBy(*key).agg(F.count("*").alias("written"))
+    wrong = plan.join(written, key, "full").where(~F.col("row_count").eqNullSafe(F.col("written"))).first()
     if wrong:
         raise RowCountError(f"nothing was replaced, because a compacted folder is incomplete: {wrong}")
-    table.swap_in(staged, fingerprints)
-    return len(fingerprints)
+    table.swap_in(staged, {entry.folder: entry.fingerprint for entry in entries})
+    return {entry.folder: entry.new_files for entry in entries}
 
 
-def _fragmented_folders(stored: DataFrame, folder: list[str], target_bytes: int) -> DataFrame:
-    files = stored.groupBy(*folder, "file_path", "file_size").agg(F.count("*").alias("row_count"))
+def _fragmented_folders(stored: DataFrame, table: PartitionedTable, target_bytes: int) -> DataFrame:
+    files = stored.groupBy(*table.partition_by, "file_path", "file_size").agg(F.count("*").alias("row_count"))
     return (
-        files.groupBy(*folder)
+        files.groupBy(*table.partition_by, table.folder_of("file_path").alias("folder"))
         .agg(
             *sums("row_count", "file_size"),
             F.count("*").alias("old_files"),
-            F.sum(F.crc32(F.substring_index("file_path", "/", -1))).alias("fingerprint"),
-            F.min("file_path").alias("file_path"),
+            fingerprint_of("file_path"),
         )
         .withColumn("new_files", F.ceil(F.col("file_size") / target_bytes))
         .where(F.col("old_files") > F.col("new_files"))
     )
 
 
-def folder_inventory(archive: PartitionedTable, closed: Column) -> DataFrame:
+def folder_inventory(archive: PartitionedTable, closed: range) -> DataFrame:
     """The rows, distinct products and data files of each folder."""
     # An archive that has never had a row has no files, and so no file metadata either.
     opens_file = F.lit(False) if archive.location.is_empty() else F.col("_metadata.row_index") == 0
-    folders = archive.read().groupBy(*archive.partition_by, closed.alias("closed"))
+    is_closed = F.col("timestamp_hour").between(closed.start, closed.stop - 1)
+    folders = archive.read().groupBy(*archive.partition_by, is_closed.alias("closed"))
     return folders.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("product").alias("products"),

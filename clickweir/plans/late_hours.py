@@ -11,9 +11,10 @@ from clickweir.functions.weblog import parse_lines
 from clickweir.operators.joins import lookup_join
 from clickweir.runtime import materialize
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, PRODUCT_HOUR, TEXT, record
-from clickweir.sources.datasets import read_table
-from clickweir.sources.offsets import resume_offsets, starting_at
+from clickweir.sources.datasets import read_table, saved_archive
+from clickweir.sources.offsets import archive_offsets, starting_at
 from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.storage.partitioned import PartitionedTable
 
 CORRECTIONS = TableSpec(
     "corrections",
@@ -24,24 +25,24 @@ CORRECTIONS = TableSpec(
 _MAX_LISTED_HOURS = 10_000
 
 
-def late_hours(archived: DataFrame, messages: DataFrame) -> DataFrame:
+def late_hours(archive: PartitionedTable, messages: DataFrame) -> DataFrame:
     """Full counts and visitors for each key with an unarchived message that arrived after its hour ended.
 
     Only the archive's folders for those hours are opened, and only the rows of those keys are shuffled.
     """
     columns = [*PRODUCT_HOUR, "action", "visitor"]
     late = F.unix_millis("arrived_at") - HOUR_MS >= F.col("timestamp_hour")
-    unarchived = parse_lines(starting_at(messages, resume_offsets(archived))).select(*columns, late.alias("late"))
+    unarchived = parse_lines(starting_at(messages, archive_offsets(archive))).select(*columns, late.alias("late"))
     touched = materialize(unarchived.where("late").select(*PRODUCT_HOUR).distinct(), "late-keys")
-    activity = unarchived.unionByName(_in_hours_of(archived, touched).select(*columns, F.lit(False).alias("late")))
+    archived = in_hours_of(archive.read(), touched).select(*columns, F.lit(False).alias("late"))
     return (
-        lookup_join(activity, touched, PRODUCT_HOUR, "left_semi")
+        lookup_join(unarchived.unionByName(archived), touched, PRODUCT_HOUR, "left_semi")
         .groupBy(*PRODUCT_HOUR)
         .agg(F.count_if("late").alias("late_rows"), *action_counts(), unique_visitors())
     )
 
 
-def _in_hours_of(archived: DataFrame, keys: DataFrame) -> DataFrame:
+def in_hours_of(archived: DataFrame, keys: DataFrame) -> DataFrame:
     """Narrow a scan to the hours of some keys. If they are too many to list, it is left whole."""
     hours = [hour for (hour,) in keys.select("timestamp_hour").distinct().limit(_MAX_LISTED_HOURS + 1).collect()]
     return archived.where(is_among("timestamp_hour", hours)) if len(hours) <= _MAX_LISTED_HOURS else archived
@@ -50,8 +51,8 @@ def _in_hours_of(archived: DataFrame, keys: DataFrame) -> DataFrame:
 def late_hours_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the product-hours that late messages have changed, and no others, into a keyed table."""
     corrections = KeyedTable.scratch(spark, CORRECTIONS)
-    archived = read_table(spark, data_dir, "stored_activity")
-    corrections.upsert(late_hours(archived, read_table(spark, data_dir, "weblog_messages")), unique=True)
+    archive = saved_archive(spark, data_dir)
+    corrections.upsert(late_hours(archive, read_table(spark, data_dir, "weblog_messages")), unique=True)
     return corrections.read()
 
 

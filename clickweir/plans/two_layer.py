@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.clock import LOOK_BACK
 from clickweir.functions.sql import ACTION_COUNTS_SQL, parsed_lines_sql
 from clickweir.functions.weblog import encode_line
-from clickweir.plans.batch_layer import refresh_hourly_views
+from clickweir.plans.batch_layer import recent_hours, refresh_hourly_views
 from clickweir.runtime import scratch_dir
 from clickweir.serving.layers import disagreements, merged_view
 from clickweir.sources.datasets import HITS_AS_OF, read_table
@@ -63,7 +63,7 @@ def run_both_layers(
 
     publish_hits(hits, log, "hits")
     run_speed_layer(StreamJob(spark, f"{work_dir}/checkpoint", drain=True), log.stream(), archive, speed)
-    refresh_hourly_views(archive.read(), batch, visitors, as_of, look_back)
+    refresh_hourly_views(archive.read(recent_hours(as_of, look_back)), batch, visitors, as_of, look_back)
 
     example = disagreements(speed.read(), batch.read()).where(F.col("status") != "speed_only").first()
     if example:

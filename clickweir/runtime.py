@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# In a single process, a Spark job lists folders no faster than the session does, and is slow to start.
+_LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
@@ -48,6 +50,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def read_folders(spark: SparkSession, schema: StructType, paths: Sequence[str], **options: str) -> DataFrame:
+    """The Parquet files of any number of folders, none included."""
+    if not paths:
+        return literal_rows(spark, [], schema)
+    with settings(spark, _LOCAL_LISTING if is_local(spark) else {}):
+        return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle whose width adaptive execution cannot choose.
 

@@ -63,3 +63,4 @@ MASTER_LINE = record(line_no=BIGINT, line=TEXT)
 HOURLY_COUNTS = record(product=TEXT, timestamp_hour=BIGINT, **COUNT_COLUMNS)
 HOURLY_VISITORS = record(product=TEXT, timestamp_hour=BIGINT, unique_visitors=BIGINT)
 SNAPSHOT = record(batch_time=TIMESTAMP, product=TEXT, timestamp_hour=BIGINT, **COUNT_COLUMNS)
+ERASURE_REQUEST = record(request_id=BIGINT, visitor=TEXT, requested_at=TIMESTAMP)

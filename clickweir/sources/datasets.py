@@ -25,6 +25,7 @@ TABLES = {
     "batch_activity_by_product": schemas.HOURLY_COUNTS,
     "batch_visitors_by_product": schemas.HOURLY_VISITORS,
     "state_snapshots": schemas.SNAPSHOT,
+    "erasure_requests": schemas.ERASURE_REQUEST,
 }
 
 
@@ -48,6 +49,13 @@ def saved_archive(spark: SparkSession, data_dir: str) -> PartitionedTable:
     return activity_archive(spark, table_path(data_dir, "stored_activity"), partitioned=False)
 
 
+def copy_of_archive(spark: SparkSession, data_dir: str) -> PartitionedTable:
+    """A writable, partitioned copy of the data set's archive."""
+    archive = activity_archive(spark, scratch_dir(spark, "archive"))
+    archive.append(read_table(spark, data_dir, "stored_activity"))
+    return archive
+
+
 def copy_of_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> KeyedTable:
     """A writable copy of one of the data set's serving views. The data set itself is never changed."""
     table = KeyedTable.scratch(spark, spec)

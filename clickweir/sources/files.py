@@ -9,17 +9,23 @@ from pyspark.sql.types import StructType
 MAX_BATCH_BYTES = 256 * 2**30
 
 
-def _watcher(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+def _watcher(spark: SparkSession, files_per_batch: int | None, batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     # By default Spark silently skips a new file whose time stamp is a week older than the newest.
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder and land there later, oldest first."""
     # A stream takes a single file, or a folder that doesn't exist yet, only as a pattern.
     folder, separator, name = path.rstrip("/").rpartition("/")
-    return _watcher(spark, files_per_batch).schema(schema).parquet(f"{folder}{separator}{{{name}}}")
+    return _watcher(spark, files_per_batch, batch_bytes).schema(schema).parquet(f"{folder}{separator}{{{name}}}")
 
 
 def read_lines(spark: SparkSession, *folders: str) -> DataFrame:

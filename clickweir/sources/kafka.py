@@ -1,8 +1,8 @@
 """Kafka topics as a message log. The session needs the `spark-sql-kafka-0-10` package."""
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from urllib.parse import parse_qsl, urlsplit
 
@@ -20,24 +20,40 @@ _EARLIEST = -2
 class KafkaLog:
     """Topics on a Kafka cluster.
 
-    `partitions` gives each topic's number of partitions, because Spark wants a start for every one.
+    Topics are followed by name: a partition that is added at any time is read from its first message.
     `options` go to the connector as they are, for example `maxOffsetsPerTrigger` or security settings.
     """
 
     spark: SparkSession
     servers: str
-    partitions: Mapping[str, int]
+    topics: tuple[str, ...]
     options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_url(cls, spark: SparkSession, url: str) -> "KafkaLog":
-        """The log at `kafka://HOST:PORT[,...]/TOPIC:PARTITIONS[,...][?OPTION=VALUE&...]`."""
+        """The log at `kafka://HOST:PORT[,...]/TOPIC[,...][?OPTION=VALUE&...]`."""
         parts = urlsplit(url)
-        topics = (entry.split(":") for entry in parts.path.strip("/").split(","))
-        return cls(spark, parts.netloc, {topic: int(count) for topic, count in topics}, dict(parse_qsl(parts.query)))
+        return cls(spark, parts.netloc, tuple(parts.path.strip("/").split(",")), dict(parse_qsl(parts.query)))
+
+    def following(self, topics: Sequence[str]) -> "KafkaLog":
+        return replace(self, topics=tuple(topics))
+
+    def partition_counts(self) -> dict[str, int]:
+        """Ask the brokers how many partitions each topic has, through the client that comes with the connector."""
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for name, value in self.source_options().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        admin = jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            described = admin.describeTopics(list(self.topics)).allTopicNames().get()
+            return {topic: len(described[topic].partitions()) for topic in self.topics}
+        finally:
+            admin.close()
 
     def source_options(self, start: Position | None = None) -> dict[str, str]:
-        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(self.partitions)}
+        subscription = {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(self.topics)}
         return {**subscription, **self._start_options(start), **self.options}
 
     def _start_options(self, start: Position | None) -> dict[str, str]:
@@ -45,9 +61,10 @@ class KafkaLog:
             return {"startingTimestamp": str(start), "startingOffsetsByTimestampStrategy": "latest"}
         if not start:
             return {"startingOffsets": "earliest"}
+        # Spark wants a start for every partition that the topics have now.
         offsets = {
             topic: {str(number): start.get(topic, {}).get(str(number), _EARLIEST) for number in range(count)}
-            for topic, count in self.partitions.items()
+            for topic, count in self.partition_counts().items()
         }
         return {"startingOffsets": json.dumps(offsets)}
 

@@ -1,32 +1,30 @@
 """The message log between the web tier and the speed layer."""
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import datetime
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import moment_literal
-from clickweir.functions.numbers import floor_div
-from clickweir.operators.ordering import MAX_TASK_ROWS, row_in_task
-from clickweir.runtime import literal_rows, temporary_folder
-from clickweir.schemas import LOG_PARTITION, MESSAGE
+from clickweir.functions.clock import epoch_ms, moment_literal
+from clickweir.operators.ordering import row_in_task
+from clickweir.runtime import literal_rows, materialize, release
+from clickweir.schemas import BIGINT, INT, LOG_PARTITION, MESSAGE, record
 from clickweir.sources.datasets import table_path
 from clickweir.sources.files import MAX_BATCH_BYTES, stream_parquet
-from clickweir.sources.offsets import Offsets, starting_at, to_offsets, with_start_offset
-from clickweir.storage.paths import Location
+from clickweir.sources.offsets import Offsets, starting_at, to_offsets
+from clickweir.storage.paths import Location, OwnFolder, for_each_path
 
 DEFAULT_TOPIC = "weblogs-text"
 
 # Where a stream starts: at offsets or, in a log that can look messages up by time, at epoch milliseconds.
 type Position = Offsets | int
 
-_ALL_FILES = 2**31 - 1
+_TASK_RANGE = record(task=INT, log_partition=BIGINT, first_offset=BIGINT, size=BIGINT)
 # Lines hardly ever repeat, so Parquet would build a dictionary of them only to give it up.
 _PLAIN_LINES = {"parquet.enable.dictionary#line": "false"}
 
@@ -40,6 +38,9 @@ class MessageLog(Protocol):
     def stream(self, start: Position | None = None) -> DataFrame:
         """The messages from a position on. A partition without an offset starts at its beginning."""
 
+    def following(self, topics: Sequence[str]) -> "MessageLog":
+        """The same log for just these topics, with whatever partitions they have or get."""
+
     def position_at(self, moment: datetime) -> Position:
         """Where the log ended at a moment, as a JSON value that `stream` takes."""
 
@@ -51,22 +52,29 @@ class MessageLog(Protocol):
 class FolderLog:
     """A message log kept as Parquet: a recording of a broker's topics, or a log without a broker.
 
-    The files of a recording or a publication are in no order. By default a batch therefore takes all
-    that have landed, which keeps the offset ranges of successive batches from overlapping.
+    A stream takes the files oldest first, `batch_bytes` or `files_per_batch` at a time. Publishing stamps
+    its files in the order of their offsets, so the offset ranges of successive batches never overlap. A
+    recording's don't either if its files landed in that order. Without `topics`, all are read.
     """
 
     spark: SparkSession
     path: str
-    files_per_batch: int = _ALL_FILES
+    files_per_batch: int | None = None
+    batch_bytes: int = MAX_BATCH_BYTES
     partitions: int = 4
+    topics: tuple[str, ...] | None = None
 
     def read(self) -> DataFrame:
         if Location(self.spark, self.path).is_empty():
             return literal_rows(self.spark, [], MESSAGE)
-        return self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return self._followed(self.spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, start: Offsets | None = None) -> DataFrame:
-        return starting_at(stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch), start or {})
+        messages = stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch, self.batch_bytes)
+        return starting_at(self._followed(messages), start or {})
+
+    def following(self, topics: Sequence[str]) -> "FolderLog":
+        return replace(self, topics=tuple(topics))
 
     def position_at(self, moment: datetime) -> Offsets:
         """The offset after the last message that arrived before the moment, else each partition's first."""
@@ -77,54 +85,58 @@ class FolderLog:
     def publish(self, lines: DataFrame, topic: str, publication: str) -> None:
         """All lines appear at once or not at all, and a name that was published before is skipped.
 
-        Each task feeds one of the topic's `partitions`, from a range of offsets of its own. So nothing is
-        shuffled, and offsets have gaps between tasks. One publisher may write to a topic at a time.
+        Each task feeds one of the topic's `partitions`. Its range of offsets follows from the numbers of
+        rows in the tasks, so offsets are dense and nothing is shuffled. One publisher may write to a topic at a time.
         """
-        folder = Location(self.spark, self.path) / f"lines-{quote(f'{topic}/{publication}', safe='')}"
-        folder.create_once(lambda new: self._as_messages(lines, topic).write.options(**_PLAIN_LINES).parquet(new.path))
-
-    def _as_messages(self, lines: DataFrame, topic: str) -> DataFrame:
-        task = F.spark_partition_id().cast("bigint")
-        numbered = lines.select(
-            F.lit(topic).alias("topic"),
-            (task % self.partitions).alias("log_partition"),
-            (floor_div(task, self.partitions) * MAX_TASK_ROWS + row_in_task()).alias("log_offset"),
-            F.current_timestamp().alias("arrived_at"),
-            "line",
+        folder, prefix, suffix = Location(self.spark, self.path), f"lines-{_quoted(topic)}+", f"+{_quoted(publication)}"
+        earlier = [name for name in folder.names() if name.startswith(prefix)]
+        if any(name.endswith(suffix) for name in earlier):
+            return
+        end = (folder / earlier[-1] / "_end.json").read_json() if earlier else self._recorded_end(topic)
+        if not (staged := self._stage(lines, topic, **end)):
+            stored = materialize(lines.select("line"), "lines")
+            staged = self._stage(stored, topic, **end)
+            release(stored)
+        number = int(earlier[-1].split("+")[1]) + 1 if earlier else 0
+        staged.move_to(folder / f"{prefix}{number:09}{suffix}")
+
+    def _stage(self, lines: DataFrame, topic: str, offsets: dict[str, int], stamp: int) -> OwnFolder | None:
+        """Write lines as the messages after some offsets, unless they are split differently each time they are read."""
+        placed = lines.select("line", F.spark_partition_id().alias("task"), row_in_task().alias("row"))
+        ends, ranges = Counter(offsets), []
+        for task, size in sorted(lines.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()):
+            ranges.append((task, task % self.partitions, ends[str(task % self.partitions)], size))
+            ends[str(task % self.partitions)] += size
+        placed = placed.join(F.broadcast(literal_rows(self.spark, ranges, _TASK_RANGE)), "task", "left")
+
+        staged, check = Location(self.spark, self.path).staging(), Observation()
+        messages = placed.observe(check, F.count_if(F.expr("(row < size) IS NOT TRUE")).alias("misplaced")).withColumns(
+            {"topic": F.lit(topic), "log_offset": F.expr("first_offset + row"), "arrived_at": F.current_timestamp()}
         )
-        ends = self._ends(topic)
-        if ends:
-            continued = F.col("log_offset") + F.zeroifnull("start_offset")
-            numbered = with_start_offset(numbered, ends).withColumn("log_offset", continued)
-        return numbered.select(*MESSAGE.names)
+        messages.select(*MESSAGE.names).write.options(**_PLAIN_LINES).parquet(staged.location.path)
+        if ranges and check.get["misplaced"]:
+            staged.discard()
+            return None
+        first_stamp = max(stamp, epoch_ms(datetime.now(UTC)))
+        files = sorted(staged.location.names(), key=lambda name: (len(name), name))
+        stamps = {name: first_stamp + number for number, name in enumerate(files)}
+        for_each_path(lambda name: (staged.location / name).stamp(stamps[name]), files)
+        (staged.location / "_end.json").write_json({"offsets": ends, "stamp": first_stamp + len(files)})
+        return staged
 
-    def _ends(self, topic: str) -> Offsets:
-        messages = self.read().where(F.col("topic") == topic)
-        return to_offsets(messages.groupBy(*LOG_PARTITION).agg(F.max("log_offset") + 1))
+    def _recorded_end(self, topic: str) -> dict:
+        """Where a topic ends that nothing was published to. Each publication stores its own end."""
+        ends = to_offsets(self.following([topic]).read().groupBy(*LOG_PARTITION).agg(F.max("log_offset") + 1))
+        return {"offsets": ends.get(topic, {}), "stamp": 0}
 
+    def _followed(self, messages: DataFrame) -> DataFrame:
+        return messages if self.topics is None else messages.where(F.col("topic").isin(*self.topics))
 
-def recorded_log(spark: SparkSession, data_dir: str) -> FolderLog:
-    """The message log of a data set."""
-    return FolderLog(spark, table_path(data_dir, "weblog_messages"))
 
+def _quoted(name: str) -> str:
+    return quote(name, safe="")
 
-def in_arrival_order(recording: FolderLog, batch_bytes: int = MAX_BATCH_BYTES) -> Iterator[DataFrame]:
-    """Replay a recording, whose files may be in any order, to a job that follows the arrival clock.
 
-    The same stream is yielded once for each batch, with the next span of time added to it. The job
-    must drain it each time. A recording that fits one batch needs no sorting and is read in place.
-    """
-    spark = recording.spark
-    batches = math.ceil(Location(spark, recording.path).size() / batch_bytes)
-    if batches <= 1:
-        yield FolderLog(spark, recording.path).stream()
-        return
-    timed = recording.read().withColumn("arrival", F.unix_millis("arrived_at").cast("double"))
-    spans = QuantileDiscretizer(numBuckets=batches, inputCol="arrival", outputCol="span").fit(timed).transform(timed)
-    folder = temporary_folder(spark, "replay")
-    waiting, released = folder / "waiting", folder / "released"
-    spans = spans.select(*MESSAGE.names, F.col("span").cast("int")).hint("rebalance", "span")
-    spans.write.partitionBy("span").parquet(waiting.path)
-    for number in sorted(int(name.removeprefix("span=")) for name in waiting.names()):
-        (waiting / f"span={number}").move_to(released / str(number))
-        yield FolderLog(spark, released.path).stream()
+def recorded_log(spark: SparkSession, data_dir: str) -> FolderLog:
+    """The message log of a data set."""
+    return FolderLog(spark, table_path(data_dir, "weblog_messages"))

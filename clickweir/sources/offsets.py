@@ -9,6 +9,7 @@ from clickweir.functions.hits import sums
 from clickweir.functions.numbers import to_int64
 from clickweir.runtime import collect_bounded, literal_rows
 from clickweir.schemas import BIGINT, LOG_PARTITION, TEXT, record
+from clickweir.storage.partitioned import PartitionedTable
 
 # Offsets by topic and partition number. As JSON this is the `startingOffsets` of a Kafka source.
 Offsets = dict[str, dict[str, int]]
@@ -16,6 +17,8 @@ Offsets = dict[str, dict[str, int]]
 # Partitions are configured and don't grow with the data. The bound makes one row for each safe to broadcast.
 MAX_LOG_PARTITIONS = 500_000
 
+_KEPT_OFFSETS = "_offsets"
+
 
 def _fetch(rows: DataFrame) -> list[Row]:
     return collect_bounded(rows, MAX_LOG_PARTITIONS, "log partitions")
@@ -50,10 +53,32 @@ def resume_points(activity: DataFrame) -> DataFrame:
 
 
 def resume_offsets(activity: DataFrame) -> Offsets:
-    """The offsets from which a stream continues an archive."""
+    """The `resume_points` of some activity as offsets."""
     return to_offsets(resume_points(activity))
 
 
+def _with_kept_ranges(rows: DataFrame, archive: PartitionedTable) -> DataFrame:
+    folder = archive.location / _KEPT_OFFSETS
+    kept = offset_rows(archive.spark, (folder / names[-1]).read_json() if (names := folder.names()) else {})
+    return rows.select(*LOG_PARTITION, "until_offset").union(kept.selectExpr(*LOG_PARTITION, "string(start_offset)"))
+
+
+def archived_ranges(archive: PartitionedTable) -> DataFrame:
+    """The partition and `until_offset` of all that an archive has read, including rows that have left it since."""
+    return _with_kept_ranges(archive.read(), archive)
+
+
+def archive_offsets(archive: PartitionedTable) -> Offsets:
+    """The offsets from which a stream continues an archive."""
+    return resume_offsets(archived_ranges(archive))
+
+
+def keep_offsets(archive: PartitionedTable, rows: DataFrame) -> None:
+    """Have an archive resume after some rows even when it does not hold them, so that they are not read again."""
+    folder = archive.location / _KEPT_OFFSETS
+    (folder / f"{len(folder.names()):09}.json").remember(lambda: resume_offsets(_with_kept_ranges(rows, archive)))
+
+
 def with_start_offset(rows: DataFrame, offsets: Offsets) -> DataFrame:
     """Add the `start_offset` of each row's partition, null for a partition without one."""
     return rows.join(F.broadcast(offset_rows(rows.sparkSession, offsets)), list(LOG_PARTITION), "left")

@@ -1,27 +1,27 @@
 """Tables with one row per key, written by upsert.
 
 In Parquet, an upsert adds one folder of files, so it costs what it writes and not what the table
-holds. Readers take each key's row from the latest folder that has it. Folders never change once
-they are visible, which makes every `read()` a consistent snapshot.
+holds. Readers take each key's row from the latest folder that has it, unless that row marks a
+deletion. Folders never change once they are visible, which makes every `read()` a consistent snapshot.
 """
 
 import threading
-import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from clickweir.runtime import literal_rows, scratch_dir
 from clickweir.schemas import TEXT, conform
-from clickweir.storage.paths import Location, OwnFolder
+from clickweir.storage.paths import Location, OwnFolder, Retirement
 
 MERGE_EVERY = 16
 RETENTION = timedelta(minutes=30)
 _BULK_RATIO = 4
+_DELETED = StructField("_deleted", BooleanType())
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A keyed table in a Parquet folder. One process may write it at a time; any number may read.
+    """A keyed table in a Parquet folder. Several processes may read and write it; the later write wins a key.
 
     A writer removes the folders that it wrote itself once they have been superseded for `retention`.
     So a stream's table doesn't grow with its batches, and a reader has that long to finish.
@@ -100,15 +100,16 @@ class KeyedTable:
         self.spark = spark
         self.spec = spec
         self.location = Location(spark, path)
-        self.retention = retention
+        self._retirement = Retirement(retention)
         self._committing = threading.Lock()
         self._written: dict[_Commit, OwnFolder] = {}
-        self._superseded_at: dict[_Commit, float] = {}
 
     @classmethod
-    def inside(cls, spark: SparkSession, folder: str, spec: TableSpec) -> "KeyedTable":
+    def inside(
+        cls, spark: SparkSession, folder: str, spec: TableSpec, retention: timedelta = RETENTION
+    ) -> "KeyedTable":
         """The table that lies under its own name in a folder."""
-        return cls(spark, f"{folder}/{spec.name}", spec)
+        return cls(spark, f"{folder}/{spec.name}", spec, retention)
 
     @classmethod
     def scratch(cls, spark: SparkSession, spec: TableSpec) -> "KeyedTable":
@@ -126,30 +127,38 @@ class KeyedTable:
             oldest_bytes, *newer_bytes = ((self.location / commit.folder).size() for commit in commits)
             if oldest_bytes > _BULK_RATIO * sum(newer_bytes):
                 bulk, newer = self._read(commits[:1]), self._read(commits[1:])
-                return newer.unionByName(bulk.join(newer, list(self.spec.key), "left_anti"))
-        return self._read(commits)
+                return _present(newer.unionByName(bulk.join(newer, list(self.spec.key), "left_anti")))
+        return _present(self._read(commits))
 
     def upsert(self, rows: DataFrame, *, unique: bool = False) -> None:
         """The write is atomic: one that fails, on a null key for example, leaves the table as it was."""
-        staged = self._stage(self.spec.checked(rows, unique))
-        with self._committing:
-            live = self._commit(staged, replace_all=False)
-            # Writes are merged in tiers of 16, 256, ..., so a row is rewritten a logarithmic number of times.
-            number, span = live[-1].last, 1
-            while number % (span * MERGE_EVERY) == 0:
-                span *= MERGE_EVERY
-            self._merge([commit for commit in live if commit.last > number - span])
+        self._commit(self.spec.checked(rows, unique))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Remove the rows with some keys, atomically. Keys that the table lacks change nothing."""
+        if self.spec.version:
+            raise ValueError(f"a deletion has no {self.spec.version} to win a key of {self.spec.name} with")
+        marks = keys.select(*self.spec.key).dropna().withColumns(dict.fromkeys(self.spec.values, F.lit(None)))
+        self._commit(conform(marks, self.spec.schema).withColumn(_DELETED.name, F.lit(True)))
 
     def replace_all(self, rows: DataFrame, *, unique: bool = False) -> None:
         """Make these rows the whole content of the table."""
-        staged = self._stage(self.spec.checked(rows, unique))
-        with self._committing:
-            self._commit(staged, replace_all=True)
+        self._commit(self.spec.checked(rows, unique), replace_all=True)
 
     def compact(self) -> None:
-        """Merge all writes into one, after which a read is a plain scan."""
-        with self._committing:
-            self._merge(_live(self._commits()))
+        """Merge all writes into one, after which a read is a plain scan. Writes may go on meanwhile."""
+        self._merge(_live(self._commits()))
+
+    def merge_small_writes(self) -> None:
+        """Merge the newest folders once there are many that each stand for about as many writes.
+
+        So a row is rewritten a logarithmic number of times. Writes may go on meanwhile.
+        """
+        commits = _live(self._commits())
+        for start, oldest in enumerate(commits[: 1 - MERGE_EVERY]):
+            if MERGE_EVERY * (oldest.last - oldest.first + 1) <= commits[-1].last - oldest.first + 1:
+                self._merge(commits[start:])
+                return
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open."""
@@ -161,7 +170,7 @@ class KeyedTable:
         return [_Commit(*map(int, text.split("-"))) for text in ranges]
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
-        schema = self.spec.schema
+        schema = StructType([*self.spec.schema, _DELETED])
         paths = [(self.location / commit.folder).path for commit in commits]
         if not paths:
             return literal_rows(self.spark, [], schema)
@@ -169,37 +178,39 @@ class KeyedTable:
             return self.spark.read.schema(schema).parquet(*paths)
         reader = self.spark.read.schema(StructType([*schema, StructField("commit", TEXT)]))
         rows = reader.option("basePath", self.location.path).parquet(*paths)
-        return self.spec.winners(rows, F.substring_index("commit", "-", -1).cast("bigint"))
+        return replace(self.spec, schema=schema).winners(rows, F.substring_index("commit", "-", -1).cast("bigint"))
 
     def _stage(self, rows: DataFrame) -> OwnFolder:
-        staged = self.location.staging()
+        staged = self.location.staging("_write")
         rows.sortWithinPartitions(*self.spec.clustering()).write.parquet(staged.location.path)
         return staged
 
-    def _commit(self, staged: OwnFolder, replace_all: bool) -> list[_Commit]:
-        """Make a staged folder the newest write, and return the commits that are then live."""
-        earlier = self._commits()
-        number = 1 + max((commit.last for commit in earlier), default=0)
-        commit = _Commit(1 if replace_all else number, number)
-        self._publish(staged, commit)
-        live = _live([*earlier, commit])
-        self._discard_expired(live)
-        return live
+    def _commit(self, rows: DataFrame, replace_all: bool = False) -> None:
+        """Make rows the newest write, under the next number that no other writer takes first."""
+        staged, published = self._stage(rows), False
+        while not published:
+            number = 1 + max((commit.last for commit in self._commits()), default=0)
+            published = self._publish(staged, _Commit(1 if replace_all else number, number))
 
     def _merge(self, commits: list[_Commit]) -> None:
         if len(commits) > 1:
-            self._publish(self._stage(self._read(commits)), _Commit(commits[0].first, commits[-1].last))
-
-    def _publish(self, staged: OwnFolder, commit: _Commit) -> None:
-        staged.move_to(self.location / commit.folder)
-        self._written[commit] = staged
-
-    def _discard_expired(self, live: list[_Commit]) -> None:
-        now = time.monotonic()
-        for commit in self._written.keys() - live:
-            if now - self._superseded_at.setdefault(commit, now) >= self.retention.total_seconds():
-                self._written.pop(commit).discard()
-                del self._superseded_at[commit]
+            merged, rows = _Commit(commits[0].first, commits[-1].last), self._read(commits)
+            staged = self._stage(_present(rows) if merged.first == 1 else rows)
+            if not self._publish(staged, merged):
+                staged.discard()
+
+    def _publish(self, staged: OwnFolder, commit: _Commit) -> bool:
+        with self._committing:
+            if not staged.claim(self.location / commit.folder):
+                return False
+            for own in [own for own in self._written if commit.first <= own.first and own.last <= commit.last]:
+                self._retirement.retire(self._written.pop(own))
+            self._written[commit] = staged
+            return True
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_DELETED.name).isNull()).drop(_DELETED.name)
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

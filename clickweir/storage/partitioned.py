@@ -8,17 +8,21 @@ are then moved into place; if that is interrupted, the next write of the same ki
 
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.runtime import is_local, literal_rows, settings
+from clickweir.runtime import read_folders, settings
 from clickweir.schemas import ACTIVITY, LOG_PARTITION, TEXT, conform
 from clickweir.storage.paths import Location, OwnFolder, for_each_path
 
 ARCHIVE_FOLDERS = (*LOG_PARTITION, "timestamp_hour")
+# Jobs that rewrite folders take so many at a time. That bounds what they hold in memory and what a failure costs.
+FOLDERS_PER_STEP = 2048
+_PARENTS_PER_LISTING = 512
 
 # Adaptive execution splits a folder that is too large for one task. Small tasks are not combined
 # below the cluster's parallelism, because a task's cost lies in the number of files it opens.
@@ -26,15 +30,30 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
-# In a single process, a Spark job lists folders no faster than the session does, and is slow to start.
-_LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
+# A staged write is hidden until it is complete, so its tasks can move their own files, side by side.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
+class SwapInProgressError(RuntimeError):
+    """Folders are being replaced, so a reader could miss some. Read again, or finish a stopped replacement."""
 
 
 def fingerprint(file_names: Iterable[str]) -> int:
-    """A number that identifies a set of files; in SQL it is `sum(crc32(name))`."""
+    """A number that identifies a set of files."""
     return sum(zlib.crc32(name.encode()) for name in file_names)
 
 
+def fingerprint_of(file_path: str) -> Column:
+    """The `fingerprint` as an aggregate over rows that each name one file."""
+    return F.sum(F.crc32(F.substring_index(file_path, "/", -1))).alias("fingerprint")
+
+
+def write_folders(rows: DataFrame, staged: Location, partition_by: Sequence[str]) -> None:
+    """Write partitioned Parquet to a path that no reader sees yet."""
+    with settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.options(**_TASKS_COMMIT).parquet(staged.path, partitionBy=list(partition_by))
+
+
 class PartitionedTable:
     """Parquet files in one folder per value of the partition columns, which are never null.
 
@@ -47,12 +66,44 @@ class PartitionedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
 
-    def read(self) -> DataFrame:
-        """All rows, in the declared types. A missing or empty folder has none."""
-        if self.location.is_empty():
-            return literal_rows(self.spark, [], self.schema)
-        with settings(self.spark, _LOCAL_LISTING if is_local(self.spark) else {}):
-            rows = self.spark.read.schema(self.schema).parquet(self.location.path)
+    def read(self, within: Container[int] | None = None) -> DataFrame:
+        """The rows, in the declared types. A missing or empty folder has none.
+
+        Given `within`, only the `folders` of those values are listed and read.
+        """
+        swaps = self._finished_swaps()
+        if within is not None:
+            rows = self.read_folders(list(self.folders(within)))
+        else:
+            rows = self._rows([] if self.location.is_empty() else [self.location.path])
+        if self._finished_swaps() != swaps:
+            raise SwapInProgressError(self.location.path)
+        return rows
+
+    def folders(self, within: Container[int]) -> Iterator[str]:
+        """The relative paths of the folders whose last partition value, a number, is among those given."""
+        depth = len(self.partition_by) - 1
+        for parents in batched(self.location.descendants(depth) if depth else [""], _PARENTS_PER_LISTING):
+            listings = for_each_path(lambda parent: (self.location / parent).names(), parents)
+            for parent, names in zip(parents, listings, strict=True):
+                yield from (f"{parent}/{name}".lstrip("/") for name in names if int(name.partition("=")[2]) in within)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of the `folders`."""
+        return self._rows([(self.location / folder).path for folder in folders], basePath=self.location.path)
+
+    def folder_of(self, file_path: str) -> Column:
+        """The relative folder of a column that holds `_metadata.file_path`."""
+        depth, path = len(self.partition_by), F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+        return F.substring_index(F.substring_index(path, "/", -depth - 1), "/", depth)
+
+    def _finished_swaps(self) -> list[str]:
+        if not (self.location / "_swapping").is_empty():
+            raise SwapInProgressError(self.location.path)
+        return (self.location / "_replaced").names()
+
+    def _rows(self, paths: Sequence[str], **options: str) -> DataFrame:
+        rows = read_folders(self.spark, self.schema, paths, **options)
         # A folder name cannot tell empty text from null.
         texts = [name for name in self.partition_by if self.schema[name].dataType == TEXT]
         return rows.select(
@@ -83,7 +134,12 @@ class PartitionedTable:
         if self.location.is_empty():
             self.append(rows)
         else:
-            self.swap_in(self.stage(self._balanced(rows)), {})
+            self.swap_in(self.stage(self.balanced(rows)), {})
+
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Rows spread over tasks so that a small folder gets one file, and a large one several."""
+        rows = conform(rows, self.schema)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def stage(self, rows: DataFrame) -> "PartitionedTable":
         """Write rows, spread over tasks as they are, to a hidden table with the same layout."""
@@ -93,8 +149,8 @@ class PartitionedTable:
     def swap_in(self, staged: "PartitionedTable", expected: Mapping[str, int]) -> None:
         """Put staged folders in the place of the stored ones.
 
-        A folder that `expected` names is left as it is unless its files still have that fingerprint.
-        Each swap takes two renames, between which a reader does not see the folder.
+        A folder that `expected` names is left as it is unless its files still have that fingerprint. If they
+        have, it goes even where nothing is staged for it. Until all are in place, readers get an error.
         """
         self.finish_swaps()
         write = staged.location.parent
@@ -112,10 +168,18 @@ class PartitionedTable:
         for write_id in (self.location / "_swapping").names():
             self._swap(self.location / "_swapping" / write_id, self.location / "_replaced" / write_id)
 
+    def set_aside_leftovers(self, target: Location) -> None:
+        """Move out the hidden folders that hold files which are no longer, or never became, part of the table.
+
+        No writer may be running.
+        """
+        for name in ("_replaced", "_expired", "_staging"):
+            if (self.location / name).exists():
+                (self.location / name).move_to(target / f"{name[1:]}-{uuid.uuid4().hex}")
+
     def _write(self, rows: DataFrame) -> OwnFolder:
         write = self.location.staging()
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.select(*self.schema.names).write.parquet((write.location / "rows").path, partitionBy=self.partition_by)
+        write_folders(rows.select(*self.schema.names), write.location / "rows", self.partition_by)
         return write
 
     def _append(self, rows: DataFrame, write_id: str) -> OwnFolder | None:
@@ -123,7 +187,7 @@ class PartitionedTable:
         self._finish_appends()
         if self._receipt(write_id).exists():
             return None
-        write = self._write(self._balanced(rows))
+        write = self._write(self.balanced(rows))
         write.move_to(self.location / "_appending" / write_id)
         self._move_files_in(write.location)
         write.move_to(self._receipt(write_id))
@@ -151,20 +215,16 @@ class PartitionedTable:
                 old.merge_into(current)
             elif current.exists():
                 new.merge_into(current)
-            else:
+            elif new.exists():
                 current.parent.create_folder()
                 new.rename_folder(current)
 
-        for_each_path(swap_folder, (write / "rows").descendants(len(self.partition_by)))
+        for_each_path(swap_folder, sorted({*expected, *(write / "rows").descendants(len(self.partition_by))}))
         write.move_to(replaced / "_write")
 
     def _receipt(self, write_id: str) -> Location:
         return self.location / "_appended" / write_id
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        rows = conform(rows, self.schema)
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
 
 def activity_archive(spark: SparkSession, path: str, partitioned: bool = True) -> PartitionedTable:
     """The archive of parsed activity that the speed layer writes and the batch layer reads.

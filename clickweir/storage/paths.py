@@ -1,9 +1,12 @@
 """Paths on any file system that Spark can write to."""
 
 import json
+import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import cached_property, partial
 from typing import Any
 
@@ -28,6 +31,17 @@ class _FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self.path = spark._jvm.org.apache.hadoop.fs.Path
         self.java = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+
+    @cached_property
+    def _listing_calls(self) -> tuple[Any, Any]:
+        return self._jvm.scala.Predef.genericWrapArray, self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+
+    def entries(self, folder: Any) -> list[str]:
+        """The names in a folder. They cross from the JVM as one text, so the number of calls is fixed."""
+        as_sequence, paths_of = self._listing_calls
+        listing = as_sequence(paths_of(self.java.listStatus(folder))).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
 
 class Location:
@@ -75,15 +89,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted entries of a folder, less those that Spark hides. A missing folder has none."""
-        return sorted(self._visible())
+        entries = self._system.entries(self._java) if self.exists() else []
+        return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def is_empty(self) -> bool:
-        return next(self._visible(), None) is None
-
-    def _visible(self) -> Iterator[str]:
-        entries = self._system.java.listStatus(self._java) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return (name for name in names if not name.startswith(("_", ".")))
+        return not self.names()
 
     def descendants(self, levels: int) -> list[str]:
         """The relative paths of the entries that lie exactly `levels` below this folder."""
@@ -99,6 +109,10 @@ class Location:
     def create_folder(self) -> None:
         self._system.java.mkdirs(self._java)
 
+    def stamp(self, modified_ms: int) -> None:
+        """Set this file's time of modification, by which a stream orders the files that it finds."""
+        self._system.java.setTimes(self._java, modified_ms, -1)
+
     def rename(self, target: "Location") -> None:
         """Rename to a path that is known to be free and whose parent exists."""
         if not self._system.java.rename(self._java, target._java):
@@ -138,9 +152,9 @@ class Location:
             entries = self._entries_of([entry for entry, stays in zip(entries, taken, strict=True) if stays])
         for_each_path(partial(move_unless_taken, move=Location.rename), entries)
 
-    def staging(self) -> "OwnFolder":
+    def staging(self, label: str = "write") -> "OwnFolder":
         """A new path inside this folder that no reader of the folder sees."""
-        return OwnFolder(self / "_staging", "write")
+        return OwnFolder(self / "_staging", label)
 
     def create_once(self, write: Callable[["Location"], None]) -> None:
         """Unless this path exists, have `write` fill a hidden one and rename that into place."""
@@ -187,9 +201,37 @@ class OwnFolder:
         self.location.move_to(target)
         self.location = target
 
-    def discard(self) -> None:
-        self.location._system.java.delete(self.location._java, True)
+    def claim(self, target: Location) -> bool:
+        """Move to a path unless another writer is there first. The folder then stays hidden, and can try another."""
+        hidden = self.location.name
+        try:
+            self.move_to(target)
+        except FileExistsError:
+            return False
+        # Hadoop puts the loser of a close race inside the winner.
+        if (target / hidden).exists():
+            self.location = target / hidden
+        return self.location is target
+
+    def discard(self, part: str = "") -> None:
+        """Remove the folder, or one of its entries."""
+        self.location._system.java.delete((self.location / part)._java, True)
 
     def discard_at_exit(self) -> None:
         """Like `discard`, when the application ends."""
         self.location._system.java.deleteOnExit(self.location._java)
+
+
+class Retirement:
+    """Removes what a writer has written and then superseded, once its readers have had some time to finish."""
+
+    def __init__(self, retention: timedelta):
+        self._seconds = retention.total_seconds()
+        self._waiting: deque[tuple[float, OwnFolder, str]] = deque()
+
+    def retire(self, folder: OwnFolder, part: str = "") -> None:
+        now = time.monotonic()
+        self._waiting.append((now + self._seconds, folder, part))
+        while self._waiting and self._waiting[0][0] <= now:
+            _, due, due_part = self._waiting.popleft()
+            due.discard(due_part)

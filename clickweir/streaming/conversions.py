@@ -2,79 +2,80 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import CONVERSION_WINDOW, interval_text, millis
+from clickweir.functions.clock import CONVERSION_WINDOW, millis
 from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action
 from clickweir.functions.numbers import floor_div
-from clickweir.operators.joins import HotKeys, hot_keys, tiled_join
-from clickweir.runtime import scratch_dir
+from clickweir.operators.joins import many_to_many_join
+from clickweir.runtime import cached, scratch_dir
 from clickweir.schemas import BIGINT, SHOPPER, TEXT, record
-from clickweir.sources.datasets import read_table, stream_table
-from clickweir.streaming.distinct import with_fewer_copies
+from clickweir.sources.datasets import stream_table
+from clickweir.storage.partitioned import PartitionedTable
+from clickweir.storage.periods import Fold
 from clickweir.streaming.job import StreamJob
 
 CONVERSION = record(cart_hit_id=BIGINT, purchase_hit_id=BIGINT, visitor=TEXT, product=TEXT, wait_ms=BIGINT)
-NO_BUSY_SHOPPERS = HotKeys(SHOPPER)
+_SHOPPING_HIT = record(hit_id=BIGINT, ts_ms=BIGINT, action=TEXT, visitor=TEXT, product=TEXT)
 
-# This lays out the state, so it must not depend on the size of the cluster.
-_TILES_PER_SIDE = 16
 
+def conversion_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A plain Parquet folder of conversions."""
+    return PartitionedTable(spark, path, CONVERSION, ())
 
-def busy_shoppers(past_hits: DataFrame) -> HotKeys:
-    """The pairs of visitor and product with so many carts and purchases that one task should not hold them."""
-    return hot_keys(past_hits.where(is_action(ADD_TO_CART, PURCHASE) & filled(*SHOPPER)), SHOPPER)
 
-
-def cart_purchase_matches(
-    hits: DataFrame,
-    within: timedelta = CONVERSION_WINDOW,
-    max_delay: timedelta | None = None,
-    busy: HotKeys = NO_BUSY_SHOPPERS,
-) -> DataFrame:
-    """Join each cart addition to the same visitor's purchases of the product in the time that follows.
+def new_matches(new: DataFrame, earlier: DataFrame, within: timedelta = CONVERSION_WINDOW) -> DataFrame:
+    """Each cart addition with the same visitor's purchases of the product that follow it, if either hit is new.
 
     Time is part of the join key: a purchase meets only the carts of its own period and the one before.
-    The hits of `busy` shoppers are spread further; that set must stay the same over restarts.
-
-    By default either side may come however late, so the state keeps all shopping hits. `max_delay` bounds
-    it, for hits whose clocks can be trusted: one that trails the newest by more than that may go unmatched.
+    Shoppers with very many pairs are found in each call, and spread over all tasks.
     """
-    period = floor_div(F.col("ts_ms"), millis(within))
-
-    def side(action: str, prefix: str, periods: Column) -> DataFrame:
-        rows = hits.where(is_action(action) & filled(*SHOPPER))
-        rows = with_fewer_copies(rows.select("hit_id", "ts_ms", *SHOPPER)).withColumn("period", periods)
-        if max_delay is not None:
-            rows = rows.withColumn("period", F.timestamp_millis(F.col("period") * millis(within)))
-            rows = rows.withWatermark("period", interval_text(max_delay + 2 * within))
-        names = {"hit_id": f"{prefix}_hit_id", "ts_ms": f"{prefix}_ms"}
-        return rows.dropDuplicates(["hit_id", "period"]).withColumnsRenamed(names)
-
-    purchases = side(PURCHASE, "purchase", F.explode(F.array(period - 1, period)))
-    return (
-        tiled_join(side(ADD_TO_CART, "cart", period), purchases, [*SHOPPER, "period"], busy, _TILES_PER_SIDE)
-        .withColumn("wait_ms", F.col("purchase_ms") - F.col("cart_ms"))
-        .where(F.col("wait_ms").between(0, millis(within)))
-        .select(*CONVERSION.names)
+    period, is_cart = floor_div(F.col("ts_ms"), millis(within)), is_action(ADD_TO_CART)
+    periods = F.explode(F.when(is_cart, F.array(period)).otherwise(F.array(period - 1, period))).alias("period")
+    seeking = new.select(*SHOPPER, periods, is_cart.alias("from_cart"), "hit_id", "ts_ms")
+    # A pair of two new hits is found from its cart only.
+    offered = earlier.unionByName(new.where(~is_cart)).select(
+        *SHOPPER, periods, (~is_cart).alias("from_cart"), F.expr("hit_id AS other_id"), F.expr("ts_ms AS other_ms")
     )
+    pairs = many_to_many_join(seeking, offered, [*SHOPPER, "period", "from_cart"]).selectExpr(
+        "IF(from_cart, hit_id, other_id) AS cart_hit_id",
+        "IF(from_cart, other_id, hit_id) AS purchase_hit_id",
+        *SHOPPER,
+        "IF(from_cart, other_ms - ts_ms, ts_ms - other_ms) AS wait_ms",
+    )
+    return pairs.where(F.col("wait_ms").between(0, millis(within)))
 
 
 def start_matching(
-    job: StreamJob, hits: DataFrame, past_hits: DataFrame, folder: str, max_delay: timedelta | None = None
+    job: StreamJob, hits: DataFrame, conversions: PartitionedTable, within: timedelta = CONVERSION_WINDOW
 ) -> None:
-    """Append conversions to a Parquet folder. At the job's first start, `past_hits` show the busy shoppers."""
-    busy = HotKeys(SHOPPER, tuple(job.pinned("busy_shoppers", lambda: busy_shoppers(past_hits).hashes)))
-    job.append("conversions", cart_purchase_matches(hits, max_delay=max_delay, busy=busy), folder)
+    """Append each conversion once, whichever of its hits comes first and however late the other.
+
+    Carts and purchases are stored by period, and a batch is joined only to the periods around its own hits.
+    """
+    job.require_unchanged("conversion_window", within.total_seconds())
+    period, append = floor_div(F.col("ts_ms"), millis(within)), conversions.batch_appender()
+    stored = job.state_table(Fold("shopping_hits", _SHOPPING_HIT, lambda rows: rows.distinct(), period))
+
+    def match(batch: DataFrame, write_id: str) -> None:
+        with cached(batch.distinct()) as shopping:
+            earlier = stored.read(own + step for own in stored.touched_by(shopping) for step in (-1, 0, 1))
+            with cached(shopping.join(earlier, "hit_id", "left_anti")) as new:
+                append(new_matches(new, earlier, within), write_id)
+            # The hits are stored last, so that a retry finds the same ones new.
+            stored.add(shopping, write_id)
+
+    shopping_hits = hits.where(is_action(ADD_TO_CART, PURCHASE) & filled(*SHOPPER)).select(*_SHOPPING_HIT.names)
+    job.for_each_batch("conversions", shopping_hits, match)
 
 
 def stream_cart_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions as they happen: cart additions with the purchases that follow within two hours."""
-    hits, folder = stream_table(spark, data_dir, "site_hits"), scratch_dir(spark, "conversions")
+    conversions = conversion_table(spark, scratch_dir(spark, "conversions"))
     with StreamJob.one_off(spark) as job:
-        start_matching(job, hits, read_table(spark, data_dir, "site_hits"), folder)
-    return spark.read.schema(CONVERSION).parquet(folder)
+        start_matching(job, stream_table(spark, data_dir, "site_hits"), conversions)
+    return conversions.read()
 
 
 STREAM_CART_PURCHASE_MATCH_SQL = """

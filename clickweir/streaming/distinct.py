@@ -1,62 +1,69 @@
 """Streams that must recognize what they have seen before: messages and visitors."""
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, after_epoch, interval_text
+from clickweir.functions.clock import HOUR_MS
 from clickweir.functions.hits import visitor_sketch
+from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import hourly_counts_sql, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
-from clickweir.schemas import BIGINT, LOG_POSITION, PRODUCT_HOUR, TEXT, record
+from clickweir.runtime import cached
+from clickweir.schemas import BIGINT, LOG_PARTITION, PRODUCT_HOUR, TEXT, record
 from clickweir.sources.datasets import stream_table
-from clickweir.sources.message_log import in_arrival_order, recorded_log
-from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.sources.message_log import recorded_log
+from clickweir.storage.keyed import KeyedTable, Table, TableSpec
+from clickweir.storage.periods import Fold
 from clickweir.storage.serving import SPEED_ACTIVITY
+from clickweir.streaming.folds import add_and_publish, hourly_sums
 from clickweir.streaming.job import StreamJob, drain_into_table
 
 VISITOR_ESTIMATES = TableSpec(
     "visitor_estimates", record(product=TEXT, timestamp_hour=BIGINT, approx_visitors=BIGINT), PRODUCT_HOUR
 )
 
+# Sixty-four consecutive offsets of a partition, as far as their messages arrived in one hour.
+_STRETCH = (*LOG_PARTITION, "arrival_hour", "stretch")
+_SEEN = record(topic=TEXT, log_partition=BIGINT, arrival_hour=BIGINT, stretch=BIGINT, seen=BIGINT)
 
-def with_fewer_copies(stream: DataFrame) -> DataFrame:
-    """Thin out identical rows inside each task, one Arrow batch at a time.
-
-    Unlike an aggregation, a stream's `dropDuplicates` sends all copies of a row to one task uncombined.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema)
+def _unite_bits(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_STRETCH).agg(F.bit_or("seen").alias("seen"))
 
 
-def deduplicated_counts(messages: DataFrame, disorder: timedelta | None = None) -> DataFrame:
-    """Running counts in which a position of the log counts once, however often it is delivered.
+def start_deduplicated_counts(job: StreamJob, messages: DataFrame, view: Table) -> None:
+    """Keep running counts in which a position of the log counts once, however often or late it is delivered.
 
-    By default the state remembers every position. If first deliveries come in order of arrival, up
-    to `disorder`, it needs only that much: a copy keeps its arrival time, so an older row must be one.
+    Every position that was counted is remembered, as one bit. A copy keeps its arrival time, so a batch
+    reads and writes only the bits of the hours in which its messages arrived.
     """
-    clock = after_epoch(F.col("arrived_at")).alias("clock")
-    activity = with_fewer_copies(parse_lines(messages).select(*LOG_POSITION, clock, *PRODUCT_HOUR, "action"))
-    if disorder is not None:
-        activity = activity.withWatermark("clock", interval_text(disorder))
-    return count_actions(activity.dropDuplicates([*LOG_POSITION, "clock"]))
+    totals = job.state_table(hourly_sums(view.spec))
+    positions = job.state_table(Fold("seen_positions", _SEEN, _unite_bits, F.col("arrival_hour")))
+
+    def count_new(batch: DataFrame, write_id: str) -> None:
+        with cached(batch.distinct()) as deliveries:
+            known = deliveries.join(positions.read(positions.touched_by(deliveries)), list(_STRETCH), "left")
+            add_and_publish(count_actions(known.where("coalesce(seen & bit, 0) = 0")), totals, view, write_id)
+            # The positions come last, so that a retry finds the same messages new.
+            positions.add(deliveries.withColumnRenamed("bit", "seen"), write_id)
+
+    activity = parse_lines(messages).select(
+        *LOG_PARTITION,
+        floor_div(F.unix_millis("arrived_at"), HOUR_MS).alias("arrival_hour"),
+        F.shiftright("log_offset", 6).alias("stretch"),
+        F.expr("shiftleft(1L, int(log_offset & 63)) AS bit"),
+        *PRODUCT_HOUR,
+        "action",
+    )
+    job.for_each_batch("deduplicated_totals", activity, count_new, writes=view)
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per product and hour that repeated deliveries don't inflate."""
-    totals, job = KeyedTable.scratch(spark, SPEED_ACTIVITY), StreamJob.one_off(spark)
-    for messages in in_arrival_order(recorded_log(spark, data_dir)):
-        with job:
-            job.upsert("totals", deduplicated_counts(messages, ARRIVAL_DISORDER), totals)
+    totals = KeyedTable.scratch(spark, SPEED_ACTIVITY)
+    with StreamJob.one_off(spark) as job:
+        start_deduplicated_counts(job, recorded_log(spark, data_dir).stream(), totals)
     return totals.read()
 
 

@@ -6,35 +6,20 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import (
-    ARRIVAL_DISORDER,
-    STATE_TIMEOUT,
-    after_epoch,
-    batch_time_after,
-    interval_text,
-    micros,
-    moment_literal,
-)
+from clickweir.functions.clock import STATE_TIMEOUT, batch_time_after, micros, moment_literal
 from clickweir.functions.hits import action_counts, sums
 from clickweir.functions.sql import ACTION_COUNTS_SQL, VALID_MESSAGES_SQL
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
-from clickweir.operators.windows import group_into_sessions
-from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
 from clickweir.sources.datasets import stream_table
-from clickweir.sources.message_log import in_arrival_order, recorded_log
 from clickweir.storage.keyed import KeyedTable, TableSpec
+from clickweir.storage.periods import Fold, PeriodTable
+from clickweir.streaming.folds import sessions
 from clickweir.streaming.inputs import united_lines
 from clickweir.streaming.job import StreamJob
 
-ARRIVAL_SLOTS = TableSpec(
-    "arrival_slots",
-    record(
-        product=TEXT, timestamp_hour=BIGINT, slot=TIMESTAMP, first_at=TIMESTAMP, last_at=TIMESTAMP, **COUNT_COLUMNS
-    ),
-    (*PRODUCT_HOUR, "slot"),
-)
+LIFE = record(product=TEXT, timestamp_hour=BIGINT, first_at=TIMESTAMP, last_at=TIMESTAMP, **COUNT_COLUMNS)
 LIVE_TOTALS = TableSpec(
     "live_totals",
     record(
@@ -47,46 +32,43 @@ LIVE_TOTALS = TableSpec(
     ),
     PRODUCT_HOUR,
 )
+# Every snapshot is a full copy, so the table of `LIVE_TOTALS` should keep old ones only this long.
+SNAPSHOT_RETENTION = timedelta(seconds=30)
 
 
-def arrival_slots(
-    messages: DataFrame, timeout: timedelta = STATE_TIMEOUT, disorder: timedelta = ARRIVAL_DISORDER
-) -> DataFrame:
-    """Running counts per key and slot of arrival time, for messages in order up to `disorder`.
+def key_lives(timeout: timedelta = STATE_TIMEOUT) -> Fold:
+    """Each key's counts per life: it starts afresh after a pause in its arrivals that exceeds the timeout.
 
-    A slot is as long as the timeout and leaves the state when the arrival clock has passed its end.
-    A key that has been quiet for the timeout thus has no state left; the table keeps its totals.
+    A life that has expired lies in a folder that later batches don't open, unless a late message belongs to it.
     """
-    return (
-        parse_lines(messages)
-        .select(*PRODUCT_HOUR, "action", "arrived_at", batch_time_after(F.col("arrived_at"), timeout).alias("slot"))
-        .withColumn("clock", after_epoch(F.col("slot")))
-        .withWatermark("clock", interval_text(disorder))
-        .groupBy(*ARRIVAL_SLOTS.key, "clock")
-        .agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"), *action_counts())
-    )
+    return sessions("lives", LIFE, PRODUCT_HOUR, "first_at", "last_at", micros(timeout))
 
 
-def lives(slots: DataFrame, timeout: timedelta = STATE_TIMEOUT) -> DataFrame:
-    """Join stored slots into lives: a key starts afresh after a pause longer than the timeout."""
-    first, last = F.unix_micros("first_at"), F.unix_micros("last_at")
-    clock = slots.agg(F.max(last)).first()[0]
-    return (
-        group_into_sessions(slots, PRODUCT_HOUR, first, last, micros(timeout))
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums(*COUNTS))
-        .withColumn("expired", last + micros(timeout) < F.lit(clock))
-        .drop("session")
-    )
+def start_idle_timeout_counts(
+    job: StreamJob, messages: DataFrame, lives: PeriodTable, timeout: timedelta = STATE_TIMEOUT
+) -> None:
+    """Keep a table of `key_lives` with the same timeout up to date."""
+    job.require_unchanged("idle_timeout", timeout.total_seconds())
+
+    def spans(batch: DataFrame) -> DataFrame:
+        slots = parse_lines(batch).groupBy(*PRODUCT_HOUR, batch_time_after(F.col("arrived_at"), timeout))
+        return slots.agg(F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"), *action_counts())
+
+    job.fold(messages.select("arrived_at", "line"), spans, lives)
+
+
+def with_expiry(lives: DataFrame, timeout: timedelta = STATE_TIMEOUT) -> DataFrame:
+    """Add whether each life has `expired` by the newest arrival of all."""
+    last = F.unix_micros("last_at")
+    return lives.withColumn("expired", last + micros(timeout) < F.lit(lives.agg(F.max(last)).first()[0]))
 
 
 def stream_idle_timeout_counts(spark: SparkSession, data_dir: str, timeout: timedelta = STATE_TIMEOUT) -> DataFrame:
     """The counts of every life of every key, and whether the life has expired by the arrival clock."""
-    slots = KeyedTable.scratch(spark, ARRIVAL_SLOTS)
-    job = StreamJob(spark, scratch_dir(spark, "checkpoint"), drain=True)
-    for messages in in_arrival_order(recorded_log(spark, data_dir)):
-        with job:
-            job.upsert(ARRIVAL_SLOTS.name, arrival_slots(messages, timeout), slots)
-    return lives(slots.read(), timeout)
+    lives = PeriodTable.scratch(spark, key_lives(timeout))
+    with StreamJob.one_off(spark) as job:
+        start_idle_timeout_counts(job, stream_table(spark, data_dir, "weblog_messages"), lives, timeout)
+    return with_expiry(lives.read(), timeout)
 
 
 STREAM_IDLE_TIMEOUT_COUNTS_SQL = f"""
@@ -133,9 +115,10 @@ def start_wall_clock_snapshots(
             snapshot = next_snapshot(previous, activity, clock(), timeout)
             table.replace_all(snapshot.withColumn("write_id", F.lit(write_id)), unique=True)
 
-    # Spark skips a trigger that has no input. A tick per second, which the parser drops, keeps them coming.
-    ticks = job.spark.readStream.format("rate").load(numPartitions=1).select(F.lit("").alias("line"))
-    lines = united_lines(messages) if job.drain else united_lines(messages, ticks)
+    # Spark skips a trigger that has no input. A tick in each batch, which the parser drops, keeps them coming.
+    # A draining job has the ticks too, because a checkpoint fits only one set of sources.
+    ticks = job.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    lines = united_lines(messages, ticks.select(F.lit("").alias("line")))
     job.for_each_batch("snapshots", lines, lambda batch, write_id: publish(parse_lines(batch), write_id))
 
 

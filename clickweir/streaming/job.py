@@ -1,6 +1,7 @@
 """Starting, checkpointing and stopping the streaming queries that make up one job."""
 
 import logging
+import time
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
@@ -13,6 +14,7 @@ from clickweir.functions.clock import BATCH_INTERVAL, interval_text
 from clickweir.runtime import cached, is_local, scratch_dir, settings, shuffle_width
 from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.storage.paths import Location
+from clickweir.storage.periods import Fold, PeriodTable
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +26,6 @@ _STATE_DEFAULTS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # Hadoop already keeps a checksum beside each local file, and its other API starts a process for every rename.
 _LOCAL_DISK_DEFAULTS = {
@@ -35,6 +36,7 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 _POLL_SECONDS = 0.2
+_UPKEEP_SECONDS = 10
 
 
 class StreamJob:
@@ -51,6 +53,7 @@ class StreamJob:
         self.interval = interval
         self.drain = drain
         self.queries: list[StreamingQuery] = []
+        self._keyed_tables: list[KeyedTable] = []
         self._defaults = {
             **(_STATE_DEFAULTS if spark.conf.get(_STATE_STORE, None) is None else {}),
             **(_LOCAL_DISK_DEFAULTS if self.checkpoint.on_local_disk() else {}),
@@ -58,10 +61,8 @@ class StreamJob:
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "StreamJob":
-        """A job that drains its input, starting from empty state. It spends no batch on tidying its last state."""
-        job = cls(spark, scratch_dir(spark, "checkpoint"), drain=True)
-        job._defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        return job
+        """A job that drains its input, starting from empty state."""
+        return cls(spark, scratch_dir(spark, "checkpoint"), drain=True)
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -76,15 +77,46 @@ class StreamJob:
         """A JSON value that is computed at the first start and stays the same over restarts."""
         return (self.checkpoint / f"{name}.json").remember(compute)
 
+    def require_unchanged(self, name: str, value: Any) -> None:
+        """Refuse to restart with another value of a setting on which the stored state depends."""
+        if (first := self.pinned(name, lambda: value)) != value:
+            raise ValueError(f"{name} was {first} at the first start; {value} takes a new checkpoint")
+
+    def state_table(self, fold: Fold) -> PeriodTable:
+        """A table that belongs to the job's checkpoint, and is lost or kept with it."""
+        return PeriodTable(self.spark, (self.checkpoint / "tables").path, fold, retention=timedelta(0))
+
     def upsert(self, name: str, changes: DataFrame, table: Table) -> None:
         """After each batch, write the changed rows of an aggregation by the table's key.
 
         They hold totals and not increments, so a retried batch writes the same rows again.
         """
-        self.for_each_batch(name, changes, lambda batch, _: table.upsert(batch, unique=True))
+        self.for_each_batch(name, changes, lambda batch, _: table.upsert(batch, unique=True), writes=table)
+
+    def fold(self, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: PeriodTable) -> None:
+        """Merge a summary of each batch into a table, exactly once. The table is the query's only state."""
+
+        def require_new_table() -> str:
+            if not table.location.is_empty():
+                raise FileExistsError(f"a new checkpoint would count the rows of {table.location.path} again")
+            return table.location.path
+
+        def add(batch: DataFrame, write_id: str) -> None:
+            with cached(summarize(batch)) as summary:
+                table.add(summary, write_id)
+
+        self.pinned(f"{table.fold.name}_table", require_new_table)
+        self.for_each_batch(table.fold.name, stream, add)
 
-    def for_each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
-        """Call `handle` with each batch and an id that only a retry of that same batch repeats."""
+    def for_each_batch(
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], None], writes: Table | None = None
+    ) -> None:
+        """Call `handle` with each batch and an id that only a retry of that same batch repeats.
+
+        The small writes that it leaves in the table that it `writes` are merged beside the batches, never in one.
+        """
+        if isinstance(writes, KeyedTable):
+            self._keyed_tables.append(writes)
         # Spark's batch numbers start again at 0 with a new checkpoint.
         lineage = self.pinned("lineage", lambda: uuid.uuid4().hex)
         writer = stream.writeStream.outputMode("update")
@@ -108,12 +140,15 @@ class StreamJob:
     def wait(self) -> None:
         """Block until the job is drained or stopped. If one query fails, stop the rest and raise."""
         try:
-            running = list(self.queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            running, last_upkeep = list(self.queries), time.monotonic()
+            while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
+                if time.monotonic() - last_upkeep >= _UPKEEP_SECONDS:
+                    for table in self._keyed_tables:
+                        table.merge_small_writes()
+                    last_upkeep = time.monotonic()
         finally:
             self.stop()
-            self.queries = []
+            self.queries, self._keyed_tables = [], []
 
     def stop(self) -> None:
         for query in self.queries:
@@ -140,3 +175,11 @@ def drain_into_table(changes: DataFrame, spec: TableSpec) -> DataFrame:
     with StreamJob.one_off(spark) as job:
         job.upsert(spec.name, changes, table)
     return table.read()
+
+
+def drain_into_periods(stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], fold: Fold) -> DataFrame:
+    """Merge all available input into a new table of periods, and read that."""
+    table = PeriodTable.scratch(stream.sparkSession, fold)
+    with StreamJob.one_off(stream.sparkSession) as job:
+        job.fold(stream, summarize, table)
+    return table.read()

@@ -11,21 +11,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.hits import action_flags, sums
 from clickweir.functions.numbers import to_int64
 from clickweir.functions.sql import ACTION_COUNTS_SQL, PENDING_MESSAGES_SQL, parsed_lines_sql
 from clickweir.functions.weblog import parse_lines, rejected_lines
 from clickweir.operators.counts import count_actions
-from clickweir.runtime import scratch_dir
-from clickweir.schemas import COUNTS, HOURLY_COUNTS, LOG_PARTITION, PRODUCT_HOUR
-from clickweir.sources.datasets import read_table, saved_archive
+from clickweir.runtime import cached, scratch_dir
+from clickweir.schemas import LOG_PARTITION, PRODUCT_HOUR
+from clickweir.sources.datasets import copy_of_archive, saved_archive
 from clickweir.sources.message_log import MessageLog, Position, recorded_log
-from clickweir.sources.offsets import resume_offsets, with_start_offset
+from clickweir.sources.offsets import archive_offsets, with_start_offset
 from clickweir.storage.keyed import KeyedTable, Table
 from clickweir.storage.partitioned import ARCHIVE_FOLDERS, PartitionedTable, activity_archive
 from clickweir.storage.serving import SPEED_ACTIVITY
+from clickweir.streaming.folds import hourly_sums
 from clickweir.streaming.job import StreamJob
-from clickweir.streaming.speed_layer import start_archiving, with_hour_start, within_horizon
+from clickweir.streaming.speed_layer import start_archiving, start_counting_timely
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def start_position(
 
     def find() -> Position:
         archive.recover()
-        stored = resume_offsets(archive.read())
+        stored = archive_offsets(archive)
         logger.info("starting without a checkpoint; the archive ends at %s", stored or "no offset")
         return stored if stored or skip_before is None else log.position_at(skip_before)
 
@@ -55,25 +55,29 @@ def start_counting_from_archive(
 ) -> None:
     """Keep running counts that begin at the archive's totals, so no serving row falls back to zero.
 
-    `messages` must start where the archive ends. Its totals enter the aggregation as a second stream,
-    which Spark reads once, in the first batch. Only keys that get new traffic are written.
+    `messages` must start where the archive ends. Its totals are stored once, by hour, and added to the
+    keys that a batch changes. So the state holds only keys with new traffic, and only those are written.
 
-    By default every hit counts, however late, and the state keeps every hour. With a `horizon` it keeps
-    only the hours around the present, and hits that arrive further from theirs are left to the batch layer.
+    By default every hit counts, however late. With a `horizon`, hits that arrive further from their hour
+    are left to the batch layer, and listed in the checkpoint's folder `untimely`; see `start_counting_timely`.
     """
-    seed = job.checkpoint / "archive_totals"
-    seed.create_once(lambda new: count_actions(archive.read()).write.parquet(new.path))
-    recovered = job.spark.readStream.schema(HOURLY_COUNTS).parquet(seed.path).withColumn("streamed", F.lit(False))
-    activity, key = parse_lines(messages), PRODUCT_HOUR
-    if horizon is not None:
-        activity, recovered, key = within_horizon(activity, horizon), with_hour_start(recovered), (*key, "hour_start")
-    running = (
-        activity.select(*key, *action_flags(), F.lit(True).alias("streamed"))
-        .unionByName(recovered)
-        .groupBy(*key)
-        .agg(*sums(*COUNTS), F.bool_or("streamed").alias("streamed"))
-    )
-    job.upsert("recovered_totals", running.where("streamed"), totals)
+    stored = job.state_table(hourly_sums(SPEED_ACTIVITY))
+
+    def recover() -> int:
+        with cached(count_actions(archive.read().where(F.col("product").isNotNull()))) as archived:
+            return len(stored.add(archived, "archive"))
+
+    def publish(streamed: DataFrame, _: str) -> None:
+        with cached(streamed):
+            archived = stored.read(stored.touched_by(streamed)).join(streamed, list(PRODUCT_HOUR), "left_semi")
+            totals.upsert(stored.fold.merge(streamed.unionByName(archived)), unique=True)
+
+    job.require_unchanged("has_horizon", horizon is not None)
+    job.pinned("recovered_hours", recover)
+    if horizon is None:
+        job.for_each_batch("recovered_totals", count_actions(parse_lines(messages)), publish, writes=totals)
+    else:
+        start_counting_timely(job, messages, stored, totals, horizon, (job.checkpoint / "untimely").path)
 
 
 def resume_speed_layer(
@@ -94,9 +98,7 @@ def resume_speed_layer(
 
 def speed_layer_resume_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go on archiving from where a copy of the archive ends; count each folder's old and new rows."""
-    log = recorded_log(spark, data_dir)
-    archive = activity_archive(spark, scratch_dir(spark, "archive"))
-    archive.append(read_table(spark, data_dir, "stored_activity"))
+    log, archive = recorded_log(spark, data_dir), copy_of_archive(spark, data_dir)
     with StreamJob.one_off(spark) as job:
         offsets = start_position(job, log, archive)
         start_archiving(job, log.stream(offsets), archive)

@@ -9,19 +9,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import ARRIVAL_DISORDER, LOOK_BACK, after_epoch, interval_text, millis
+from clickweir.functions.clock import LOOK_BACK, millis
 from clickweir.functions.numbers import saturating_subtract
-from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
+from clickweir.functions.sql import ACTION_COUNTS_SQL, VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
 from clickweir.runtime import scratch_dir
-from clickweir.schemas import PRODUCT_HOUR
+from clickweir.schemas import HOURLY_COUNTS, PRODUCT_HOUR
 from clickweir.sources.datasets import copy_of_table
-from clickweir.sources.message_log import in_arrival_order, recorded_log
+from clickweir.sources.message_log import recorded_log
 from clickweir.sources.offsets import with_offset_range
 from clickweir.storage.keyed import KeyedTable, Table
 from clickweir.storage.partitioned import PartitionedTable, activity_archive
+from clickweir.storage.periods import PeriodTable
 from clickweir.storage.serving import SPEED_ACTIVITY
+from clickweir.streaming.folds import add_and_publish, hourly_sums
 from clickweir.streaming.job import StreamJob
 
 
@@ -39,25 +41,29 @@ def start_archiving(job: StreamJob, messages: DataFrame, archive: PartitionedTab
     job.for_each_batch("archive", messages, archive_batch)
 
 
-def within_horizon(activity: DataFrame, horizon: timedelta) -> DataFrame:
-    """The hits that arrived within `horizon` of their hour, with a watermark on the hour's `hour_start`.
+def start_counting(job: StreamJob, lines: DataFrame, totals: Table) -> None:
+    """Keep running counts per product and hour, and upsert those that change after each batch."""
+    job.upsert("totals", count_actions(parse_lines(lines)), totals)
+
 
-    An aggregation by it forgets an hour once no such hit can come any more. Clocks that run ahead are
-    held to the same horizon, so they cannot push the watermark past hours that are still open.
+def start_counting_timely(
+    job: StreamJob, messages: DataFrame, stored: PeriodTable, totals: Table, horizon: timedelta, untimely_folder: str
+) -> None:
+    """Count the hits that arrive within `horizon` of their hour, and append all others to a Parquet folder.
+
+    The counts are added to the `stored` hourly sums and Spark keeps no state, so a batch works only on
+    the hours around its arrivals. Each message is judged by its own arrival time, so the result does not
+    depend on how batches fall or how far a partition trails.
     """
+    activity = parse_lines(messages)
     delay = saturating_subtract(F.unix_millis("arrived_at"), F.col("timestamp_hour"))
-    timely = with_hour_start(activity.where(delay.between(-millis(horizon), millis(horizon))))
-    return timely.withWatermark("hour_start", interval_text(2 * horizon + ARRIVAL_DISORDER))
+    timely = delay.between(-millis(horizon), millis(horizon))
 
+    def count(batch: DataFrame, write_id: str) -> None:
+        add_and_publish(count_actions(batch), stored, totals, write_id)
 
-def with_hour_start(rows: DataFrame) -> DataFrame:
-    """Add the hour as a timestamp for a watermark, which is null for one that lies beyond all dates."""
-    return rows.withColumn("hour_start", after_epoch(F.timestamp_micros(F.try_multiply("timestamp_hour", F.lit(1000)))))
-
-
-def start_counting(job: StreamJob, lines: DataFrame, totals: Table) -> None:
-    """Keep running counts per product and hour, and upsert those that change after each batch."""
-    job.upsert("totals", count_actions(parse_lines(lines)), totals)
+    job.for_each_batch("timely_totals", activity.where(timely).select(*PRODUCT_HOUR, "action"), count, writes=totals)
+    job.append("untimely_activity", activity.where(~timely), untimely_folder)
 
 
 def run_speed_layer(job: StreamJob, messages: DataFrame, archive: PartitionedTable, totals: Table) -> None:
@@ -92,15 +98,21 @@ def speed_layer_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_layer_bounded_state(spark: SparkSession, data_dir: str, horizon: timedelta = LOOK_BACK) -> DataFrame:
-    """Running counts of the hits that arrive within six hours of their hour, in state that forgets older hours."""
-    totals, job = KeyedTable.scratch(spark, SPEED_ACTIVITY), StreamJob.one_off(spark)
-    for messages in in_arrival_order(recorded_log(spark, data_dir)):
-        timely = within_horizon(parse_lines(messages), horizon)
-        with job:
-            job.upsert("totals", count_actions(timely, [*PRODUCT_HOUR, "hour_start"]), totals)
-    return totals.read()
-
-
-SPEED_LAYER_BOUNDED_STATE_SQL = hourly_counts_sql(
-    f"(FROM {VALID_MESSAGES_SQL} WHERE abs(epoch_us(arrived_at) // 1000 - timestamp_hour::HUGEINT) <= 21600000)"
-)
+    """Running counts of the hits that arrive within six hours of their hour, and how many were set aside instead."""
+    totals, folder = KeyedTable.scratch(spark, SPEED_ACTIVITY), scratch_dir(spark, "untimely")
+    with StreamJob.one_off(spark) as job:
+        stored = job.state_table(hourly_sums(SPEED_ACTIVITY))
+        start_counting_timely(job, recorded_log(spark, data_dir).stream(), stored, totals, horizon, folder)
+    set_aside = spark.read.schema(HOURLY_COUNTS).parquet(folder).groupBy(*PRODUCT_HOUR)
+    untimely = set_aside.agg(F.count("*").alias("untimely_rows"))
+    return totals.read().join(untimely, list(PRODUCT_HOUR), "full").fillna(0)
+
+
+SPEED_LAYER_BOUNDED_STATE_SQL = f"""
+SELECT product, timestamp_hour, {ACTION_COUNTS_SQL}, count(*) FILTER (untimely) AS untimely_rows
+FROM (SELECT product, timestamp_hour,
+             abs(epoch_us(arrived_at) // 1000 - timestamp_hour::HUGEINT) > 21600000 AS untimely,
+             CASE WHEN NOT untimely THEN action END AS action
+      FROM {VALID_MESSAGES_SQL})
+GROUP BY ALL
+"""

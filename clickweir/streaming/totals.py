@@ -3,42 +3,32 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickweir.functions.clock import (
-    ARRIVAL_DISORDER,
-    HOUR_MS,
-    STATE_TIMEOUT,
-    after_epoch,
-    batch_time_after,
-    hour_of,
-    interval_text,
-    millis,
-)
-from clickweir.functions.hits import action_counts, under_exposed
+from clickweir.functions.clock import HOUR_MS, STATE_TIMEOUT, batch_time_after, hour_of, millis
+from clickweir.functions.hits import action_counts, sums, under_exposed
+from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import ACTION_COUNTS_SQL, BATCH_TIME_SQL, BRAND_SQL, VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
 from clickweir.operators.windows import per_key
-from clickweir.runtime import scratch_dir
+from clickweir.runtime import cached, scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
 from clickweir.sources.datasets import read_table, stream_table
 from clickweir.sources.masters import with_brand
-from clickweir.sources.message_log import in_arrival_order, recorded_log
 from clickweir.storage.keyed import KeyedTable, Table, TableSpec
-from clickweir.streaming.job import StreamJob, drain_into_table
+from clickweir.storage.periods import Fold, PeriodTable
+from clickweir.streaming.folds import add_and_publish, hourly_sums
+from clickweir.streaming.job import StreamJob
 
 EXPOSURE = TableSpec(
     "exposure",
     record(product=TEXT, timestamp_hour=BIGINT, purchase_count=BIGINT, page_view_count=BIGINT, under_exposed=BIGINT),
     PRODUCT_HOUR,
 )
-TOTALS_LOG = TableSpec(
-    "totals_log",
-    record(product=TEXT, timestamp_hour=BIGINT, batch_time=TIMESTAMP, **COUNT_COLUMNS, under_exposed=BIGINT),
-    (*PRODUCT_HOUR, "batch_time"),
-)
+TOTALS_UPDATE = record(product=TEXT, timestamp_hour=BIGINT, batch_time=TIMESTAMP, **COUNT_COLUMNS, under_exposed=BIGINT)
 ON_TIME_TOTALS = TableSpec(
     "on_time_totals", record(product=TEXT, timestamp_hour=BIGINT, **COUNT_COLUMNS, late_rows=BIGINT), PRODUCT_HOUR
 )
@@ -63,7 +53,7 @@ def start_exposure_snapshots(
         if on_snapshot:
             on_snapshot(table.read())
 
-    job.for_each_batch("exposure", count_actions(parse_lines(messages)).select("*", under_exposed()), publish)
+    job.for_each_batch("exposure", count_actions(parse_lines(messages)).select("*", under_exposed()), publish, table)
 
 
 def stream_under_exposed_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,43 +69,40 @@ SELECT * EXCLUDE (add_to_cart_count), {_UNDER_EXPOSED_SQL} FROM ({hourly_counts_
 """
 
 
-def start_totals_log(job: StreamJob, messages: DataFrame, log: Table, disorder: timedelta = ARRIVAL_DISORDER) -> None:
-    """Log each key's totals after every 4-second interval that touches it. Messages must come in arrival order.
+def totals_log() -> Fold:
+    """Each key's totals after every 4-second interval that touches it, and what was `added_` in that interval.
 
-    The state has two kinds of rows: a key's overall totals, under a null `batch_time`, and its counts
-    within a recent interval, which the watermark clears away. The intervals that a batch touches are
-    the key's latest, so the totals after one are the overall totals less the intervals after it. That
-    holds whether the batch spans many intervals or ends in the middle of one.
+    A message from a partition that trails the others joins its own interval, and raises all later totals.
     """
-    both_levels = F.explode(F.array(batch_time_after(F.col("arrived_at")), F.lit(None)))
-    activity = (
-        parse_lines(messages)
-        .withColumn("batch_time", both_levels)
-        .withColumn("clock", after_epoch(F.col("batch_time")))
-        .select(*TOTALS_LOG.key, "clock", "action")
-        .withWatermark("clock", interval_text(disorder))
-    )
-    counts = count_actions(activity, [*TOTALS_LOG.key, "clock"])
-    job.for_each_batch("totals_log", counts, lambda changed, _: log.upsert(_after_intervals(changed), unique=True))
-
-
-def _after_intervals(changed: DataFrame) -> DataFrame:
-    overall = F.col("batch_time").isNull()
-    overall_and_later = (
-        per_key(*PRODUCT_HOUR).orderBy(F.desc_nulls_first("batch_time")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    totals = {name: F.sum(F.when(overall, 1).otherwise(-1) * F.col(name)).over(overall_and_later) for name in COUNTS}
-    return changed.withColumns(totals).where(~overall).select("*", under_exposed())
+    added = [f"added_{name}" for name in COUNTS]
+    so_far = per_key(*PRODUCT_HOUR).orderBy("batch_time")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        intervals = rows.repartition(*PRODUCT_HOUR).groupBy(*PRODUCT_HOUR, "batch_time").agg(*sums(*added))
+        totals = {name: F.sum(f"added_{name}").over(so_far) for name in COUNTS}
+        return intervals.withColumns(totals).select("*", under_exposed())
+
+    schema = StructType([*TOTALS_UPDATE, *record(**dict.fromkeys(added, BIGINT))])
+    return Fold("totals_log", schema, merge, floor_div(F.col("timestamp_hour"), HOUR_MS))
+
+
+def start_totals_log(job: StreamJob, messages: DataFrame, log: PeriodTable) -> None:
+    """Keep a table of `totals_log` up to date."""
+
+    def intervals(batch: DataFrame) -> DataFrame:
+        timed = parse_lines(batch).withColumn("batch_time", batch_time_after(F.col("arrived_at")))
+        counts = count_actions(timed, [*PRODUCT_HOUR, "batch_time"]).select("*", under_exposed())
+        return counts.withColumns({f"added_{name}": F.col(name) for name in COUNTS})
+
+    job.fold(messages.select("arrived_at", "line"), intervals, log)
 
 
 def stream_running_totals_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of the running state: a key's totals and ratio after each 4-second batch that touched it."""
-    log = KeyedTable.scratch(spark, TOTALS_LOG)
-    job = StreamJob.one_off(spark)
-    for messages in in_arrival_order(recorded_log(spark, data_dir)):
-        with job:
-            start_totals_log(job, messages, log)
-    return log.read()
+    log = PeriodTable.scratch(spark, totals_log())
+    with StreamJob.one_off(spark) as job:
+        start_totals_log(job, stream_table(spark, data_dir, "weblog_messages"), log)
+    return log.read().select(*TOTALS_UPDATE.names)
 
 
 STREAM_RUNNING_TOTALS_LOG_SQL = f"""
@@ -162,21 +149,28 @@ GROUP BY ALL
 """
 
 
-def brand_totals(hits: DataFrame, product_lines: DataFrame, past_hits: DataFrame | None = None) -> DataFrame:
-    """Hits and actions per brand and hour, for a stream of hits against the static product master.
+def start_brand_totals(job: StreamJob, hits: DataFrame, product_lines: DataFrame, view: Table) -> None:
+    """Keep hits and actions per brand and hour, for a stream of hits against the static product master.
 
-    If the master is too large to broadcast, `past_hits` show which products must be spread over tasks.
+    A batch is counted by product before it meets the master, so no product is ever hot in that join.
     """
-    branded = with_brand(hits.select("product", "ts_ms", "action"), product_lines, past_hits)
-    return branded.groupBy("brand", hour_of(F.col("ts_ms")).alias("timestamp_hour")).agg(
-        F.count("*").alias("hits"), *action_counts()
-    )
+    totals = job.state_table(hourly_sums(BRAND_TOTALS))
+
+    def count(batch: DataFrame, write_id: str) -> None:
+        with cached(batch.groupBy(*PRODUCT_HOUR).agg(F.count("*").alias("hits"), *action_counts())) as by_product:
+            by_brand = with_brand(by_product, product_lines).groupBy(*BRAND_TOTALS.key).agg(*sums(*BRAND_TOTALS.values))
+            add_and_publish(by_brand, totals, view, write_id)
+
+    activity = hits.select("product", hour_of(F.col("ts_ms")).alias("timestamp_hour"), "action")
+    job.for_each_batch("brand_totals", activity, count, writes=view)
 
 
 def stream_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per brand and hour, with brands looked up in the product master."""
-    master, past_hits = read_table(spark, data_dir, "product_lines"), read_table(spark, data_dir, "site_hits")
-    return drain_into_table(brand_totals(stream_table(spark, data_dir, "site_hits"), master, past_hits), BRAND_TOTALS)
+    master, view = read_table(spark, data_dir, "product_lines"), KeyedTable.scratch(spark, BRAND_TOTALS)
+    with StreamJob.one_off(spark) as job:
+        start_brand_totals(job, stream_table(spark, data_dir, "site_hits"), master, view)
+    return view.read()
 
 
 STREAM_BRAND_COUNTS_SQL = f"""

@@ -1,59 +1,30 @@
 """Sliding windows and visitor sessions over streams in which every late row counts.
 
-Each stream keeps one running aggregate per key and slot of time and upserts it into a table.
-Windows and sessions are views of that table. A hit then updates one row instead of seven, and a late
-hit that joins two sessions needs nothing retracted. Spark's own session window would have to drop
-late hits by a watermark, or write all sessions again after every batch.
-
-The state is bounded without looking at the rows' own clocks. Aggregates are kept per `intake`, the
-wall-clock hour in which the job read the rows, and leave the state an hour after it. A row that
-comes later starts a further part of its slot, and the views add the parts up.
+A batch is summarized by key and slot of time, and merged into the stored windows or sessions that it
+touches. Spark's own windows would have to drop late rows by a watermark, or keep all windows in state.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.clock import (
-    BATCH_INTERVAL,
-    SESSION_GAP,
-    SLIDING_WINDOW,
-    batch_time_after,
-    interval_text,
-    micros,
-    millis,
-)
+from clickweir.functions.clock import BATCH_INTERVAL, HOUR_MS, SESSION_GAP, SLIDING_WINDOW, epoch_ms, micros, millis
 from clickweir.functions.hits import action_counts, filled, sums
 from clickweir.functions.numbers import floor_div
 from clickweir.functions.sql import ACTION_COUNTS_SQL, floor_sql
-from clickweir.operators.windows import group_into_sessions, group_into_sliding_windows
+from clickweir.operators.windows import group_into_sliding_windows
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
 from clickweir.sources.datasets import stream_table
-from clickweir.storage.keyed import TableSpec
-from clickweir.streaming.job import drain_into_table
+from clickweir.storage.periods import Fold, PeriodTable
+from clickweir.streaming.folds import sessions
+from clickweir.streaming.job import drain_into_periods
 
-PRODUCT_SLOTS = TableSpec(
-    "product_slots", record(product=TEXT, slot=BIGINT, intake=TIMESTAMP, **COUNT_COLUMNS), ("product", "slot", "intake")
-)
-SNAPSHOT_SLOTS = TableSpec(
-    "snapshot_slots",
-    record(product=TEXT, timestamp_hour=BIGINT, slot=BIGINT, intake=TIMESTAMP, batch_time=TIMESTAMP, **COUNT_COLUMNS),
-    (*PRODUCT_HOUR, "slot", "intake"),
+PRODUCT_WINDOW = record(product=TEXT, window_start=BIGINT, window_end=BIGINT, **COUNT_COLUMNS)
+SNAPSHOT_WINDOW = record(
+    product=TEXT, timestamp_hour=BIGINT, window_end=TIMESTAMP, batch_time=TIMESTAMP, **COUNT_COLUMNS
 )
-VISITOR_SLOTS = TableSpec(
-    "visitor_slots",
-    record(visitor=TEXT, slot=BIGINT, intake=TIMESTAMP, start_ms=BIGINT, end_ms=BIGINT, hits=BIGINT, **COUNT_COLUMNS),
-    ("visitor", "slot", "intake"),
-)
-
-INTAKE_PERIOD = timedelta(hours=1)
-
-
-def _per_intake(stream: DataFrame, *key: Column | str) -> GroupedData:
-    # In a stream the current time is that of the batch, which a retry takes from the checkpoint.
-    stamped = stream.withColumn("intake", batch_time_after(F.current_timestamp(), INTAKE_PERIOD))
-    return stamped.withWatermark("intake", interval_text(2 * INTAKE_PERIOD)).groupBy(*key, "intake")
+SESSION = record(visitor=TEXT, start_ms=BIGINT, end_ms=BIGINT, hits=BIGINT, **COUNT_COLUMNS)
 
 
 def _slots_per_window(length: timedelta, slide: timedelta) -> int:
@@ -62,17 +33,10 @@ def _slots_per_window(length: timedelta, slide: timedelta) -> int:
     return length // slide
 
 
-def product_slots(hits: DataFrame, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
-    """Action counts per product and slot; a slot includes its start."""
-    slot = floor_div(F.col("ts_ms"), millis(slide)).alias("slot")
-    return _per_intake(hits.where(F.col("product").isNotNull()), "product", slot).agg(*action_counts())
-
-
-def sliding_counts(
-    slots: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL
-) -> DataFrame:
-    """Action counts per product and sliding window, from `product_slots` with the same slide."""
-    slot_count = _slots_per_window(length, slide)
+def sliding_counts(hits: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
+    """The action counts of some hits per product and sliding window, which includes its start."""
+    slot_count, slot = _slots_per_window(length, slide), floor_div(F.col("ts_ms"), millis(slide)).alias("slot")
+    slots = hits.where(F.col("product").isNotNull()).groupBy("product", slot).agg(*action_counts())
     start, end = (F.try_multiply(F.col("last_slot") + shift, F.lit(millis(slide))) for shift in (1 - slot_count, 1))
     return (
         group_into_sliding_windows(slots, ["product"], slot_count)
@@ -81,9 +45,25 @@ def sliding_counts(
     )
 
 
+def product_windows() -> Fold:
+    """The sums of all batches' `sliding_counts`, by the hour in which the windows end."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product", "window_start", "window_end").agg(*sums(*COUNTS))
+
+    return Fold("product_windows", PRODUCT_WINDOW, merge, floor_div(F.zeroifnull("window_end"), HOUR_MS))
+
+
+def live_activity(windows: PeriodTable, now: datetime, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
+    """Each product's counts in the last window that has ended. Only one folder of `product_windows` is read."""
+    end = epoch_ms(now) // millis(slide) * millis(slide)
+    return windows.read([end // HOUR_MS]).where(F.col("window_end") == end)
+
+
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's actions in a 28-second window that slides every 4 seconds."""
-    return sliding_counts(drain_into_table(product_slots(stream_table(spark, data_dir, "site_hits")), PRODUCT_SLOTS))
+    hits = stream_table(spark, data_dir, "site_hits").select("product", "ts_ms", "action")
+    return drain_into_periods(hits, sliding_counts, product_windows())
 
 
 STREAM_SLIDING_COUNTS_SQL = f"""
@@ -98,16 +78,12 @@ def _newest_snapshot() -> list[Column]:
     return [F.max("batch_time").alias("batch_time"), *(F.max_by(name, "batch_time").alias(name) for name in COUNTS)]
 
 
-def snapshot_slots(snapshots: DataFrame, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
-    """Each key's newest snapshot per slot; a slot includes its end, since a batch is named after its end."""
-    slot = (-floor_div(-F.unix_micros("batch_time"), micros(slide))).alias("slot")
-    return _per_intake(snapshots, *PRODUCT_HOUR, slot).agg(*_newest_snapshot())
-
-
 def latest_in_windows(
-    slots: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL
+    snapshots: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL
 ) -> DataFrame:
-    """Each key's newest totals per sliding window, from `snapshot_slots` with the same slide."""
+    """Each key's newest totals per sliding window. A window includes its end, since a batch is named after its end."""
+    slot = (-floor_div(-F.unix_micros("batch_time"), micros(slide))).alias("slot")
+    slots = snapshots.groupBy(*PRODUCT_HOUR, slot).agg(*_newest_snapshot())
     window_end = F.timestamp_micros(F.col("last_slot") * micros(slide)).alias("window_end")
     return (
         group_into_sliding_windows(slots, PRODUCT_HOUR, _slots_per_window(length, slide))
@@ -116,10 +92,18 @@ def latest_in_windows(
     )
 
 
+def snapshot_windows() -> Fold:
+    """The newest of all batches' `latest_in_windows`, by the hour in which the windows end."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PRODUCT_HOUR, "window_end").agg(*_newest_snapshot())
+
+    return Fold("snapshot_windows", SNAPSHOT_WINDOW, merge, floor_div(F.unix_millis("window_end"), HOUR_MS))
+
+
 def snapshot_window_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slide a 28-second window over the running-total snapshots and keep each key's newest in each."""
-    snapshots = stream_table(spark, data_dir, "state_snapshots")
-    return latest_in_windows(drain_into_table(snapshot_slots(snapshots), SNAPSHOT_SLOTS))
+    return drain_into_periods(stream_table(spark, data_dir, "state_snapshots"), latest_in_windows, snapshot_windows())
 
 
 SNAPSHOT_WINDOW_LATEST_SQL = f"""
@@ -131,26 +115,23 @@ QUALIFY row_number() OVER (PARTITION BY product, timestamp_hour, end_us ORDER BY
 """
 
 
-def visitor_slots(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def visitor_spans(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The span and counts of each visitor's hits per slot of the session gap's length."""
-    slot = floor_div(F.col("ts_ms"), millis(gap)).alias("slot")
-    return _per_intake(hits.where(filled("visitor")), "visitor", slot).agg(
+    slots = hits.where(filled("visitor")).groupBy("visitor", floor_div(F.col("ts_ms"), millis(gap)))
+    return slots.agg(
         F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count("*").alias("hits"), *action_counts()
     )
 
 
-def visitor_sessions(slots: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """All sessions, open ones included, from `visitor_slots` with the same gap."""
-    return (
-        group_into_sessions(slots, ["visitor"], F.col("start_ms"), F.col("end_ms"), millis(gap))
-        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *sums("hits", *COUNTS))
-        .drop("session")
-    )
+def visitor_sessions(gap: timedelta = SESSION_GAP) -> Fold:
+    """All sessions, open ones included, from `visitor_spans` with the same gap."""
+    return sessions("sessions", SESSION, ["visitor"], "start_ms", "end_ms", millis(gap))
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group streaming hits into sessions that end after 30 idle minutes, each with its span and counts."""
-    return visitor_sessions(drain_into_table(visitor_slots(stream_table(spark, data_dir, "site_hits")), VISITOR_SLOTS))
+    hits = stream_table(spark, data_dir, "site_hits").select("visitor", "ts_ms", "action")
+    return drain_into_periods(hits, visitor_spans, visitor_sessions())
 
 
 STREAM_VISITOR_SESSIONS_SQL = f"""

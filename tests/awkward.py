@@ -15,6 +15,7 @@ VISITORS = [*(f"Visitor-{number}" for number in range(12)), *["Visitor-0"] * 6,
 PAGES = [*(f"Page-{number}" for number in range(9)), "Page-0", "Page-0", "Visitor-2", "", None]
 REFERRERS = ["Internal"] * 5 + ["Mail", "Mail", "Search", "internal", "Unlisted", "", None]
 ACTIONS = ["page_view"] * 6 + ["add_to_cart"] * 3 + ["purchase"] * 2 + ["Purchase", "", None]
+ERASED = ["Visitor-0", "Visitor-2", "Visitor-2", "Visitor-99", "visitor-3", "Page-3", "", None]
 NUDGES = [0, 0, 0, 1, -1, 4000, 4001]
 BAD_TIMES = ["", "n/a", " 5", "5 ", "5.0", "1e3", "+", "-", "٣", "9223372036854775808", "﻿5"]
 PARTITIONS = [("weblogs-text", 0), ("weblogs-text", 1), ("weblogs-app", 0), ("007", 3), ("a/b=c %41+:", 0), ("", 2)]
@@ -33,6 +34,7 @@ def write_awkward_tables(folder, seed=7):
         "batch_activity_by_product": _view(chance, 3),
         "batch_visitors_by_product": _view(chance, 1),
         "state_snapshots": _snapshots(chance),
+        "erasure_requests": [(number, visitor, at(MARCH_1)) for number, visitor in enumerate(ERASED)] * 2,
     }
     for name, rows in tables.items():
         chance.shuffle(rows)

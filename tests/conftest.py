@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clickweir.runtime import SESSION_SETTINGS
-from clickweir.sources.datasets import TABLES, table_path
 from clickweir.streaming.job import StreamJob
 from tests.awkward import write_awkward_tables
-from tests.support import Feed, write_parquet
+from tests.support import Feed, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,19 +27,25 @@ def spark():
     session.stop()
 
 
+def saved_data_set(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the saved data sets")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return saved_data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return saved_data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return saved_data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +55,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in TABLES.items():
-        write_parquet(table_path(folder, name), [], schema)
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -71,6 +71,13 @@ def write_parquet(path, rows, schema):
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 
+def write_tables(folder, **rows):
+    """A data set in which all tables but those given are empty."""
+    for name, schema in TABLES.items():
+        write_parquet(table_path(folder, name), rows.get(name, []), schema)
+    return str(folder)
+
+
 def data_files(folder):
     """The Parquet files that a reader of the folder sees, relative to it."""
     found = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickweir.functions.clock import ALL_TIME
 from clickweir.plans.archive_batches import OffsetsChangedError, audit_offsets, remove_replays
 from clickweir.plans.archive_quality import repair_archive
 from clickweir.plans.compaction import RowCountError, archive_compaction, closed_hours, compact
 from clickweir.plans.hourly import write_hour_folders
 from clickweir.sources.offsets import resume_offsets
-from clickweir.storage.partitioned import PartitionedTable, activity_archive
+from clickweir.storage.partitioned import PartitionedTable, SwapInProgressError, activity_archive
 from clickweir.storage.paths import Location
 from tests.support import HOUR, Crash, activity_of, assert_matches_sql, at, crash_at_rename, data_files, stored, tuples
 
@@ -81,6 +82,27 @@ def test_compaction_that_is_rerun_after_a_crash_keeps_every_row_once(fragmented,
     assert len(data_files(tmp_path)) == 3 + 2
 
 
+@pytest.mark.parametrize("rename", [2, 3, 8])
+def test_a_reader_during_an_unfinished_swap_gets_an_error_and_not_fewer_rows(fragmented, monkeypatch, rename):
+    crash_at_rename(monkeypatch, rename)
+    with pytest.raises(Crash):
+        compact(fragmented, closed())
+    for within in (None, ALL_TIME):
+        with pytest.raises(SwapInProgressError):
+            fragmented.read(within)
+    fragmented.finish_swaps()
+    assert tuples(fragmented.read(ALL_TIME)) == sorted(BATCH * 2)
+
+
+def test_tiny_files_that_are_large_only_together_become_one(spark, archive, tmp_path):
+    for _ in range(6):
+        archive.append(activity_of(spark, BATCH[:1]))
+    size = sum((tmp_path / name).stat().st_size for name in data_files(tmp_path))
+    compact(archive, closed(), target_bytes=size // 2)
+    assert len(data_files(tmp_path)) == 1
+    assert tuples(archive.read()) == BATCH[:1] * 6
+
+
 def test_a_late_append_during_compaction_is_not_lost(spark, fragmented, monkeypatch):
     late, swap_in = stored(7, 8, product="late"), PartitionedTable.swap_in
 
@@ -134,7 +156,7 @@ def test_appends_to_many_folders_keep_every_row(spark, archive):
     rows = [stored(0, 1, hour=number * HOUR) for number in range(40)]
     for _ in range(2):
         archive.append(activity_of(spark, rows))
-    assert compact(archive, F.lit(True)) == 40
+    assert compact(archive, ALL_TIME, step=32) == 40
     assert tuples(archive.read()) == sorted(rows * 2)
 
 

@@ -4,7 +4,15 @@ import pytest
 
 from clickweir.functions.clock import epoch_ms
 from clickweir.plans.backfill import backfill
-from clickweir.plans.batch_layer import TableNotEmptyError, recent, refresh_hourly_views, run_daily_batch, side_by_side
+from clickweir.plans.batch_layer import (
+    DAILY_VIEWS,
+    TableNotEmptyError,
+    recent,
+    recent_hours,
+    refresh_hourly_views,
+    run_daily_batch,
+    side_by_side,
+)
 from clickweir.plans.two_layer import LayersDisagreeError, run_both_layers
 from clickweir.runtime import literal_rows
 from clickweir.schemas import HOURLY_COUNTS
@@ -24,6 +32,9 @@ def test_recent_hours_include_the_boundary_and_the_future_and_open_no_older_file
     archive.append(activity_of(spark, [stored(0, 3, hour=hours * HOUR) for hours in (0, 1, 99)]))
     (tmp_path / data_files(tmp_path)[0]).write_text("corrupted on purpose: reading this file would fail")
     assert tuples(recent(archive.read(), as_of=at(7 * HOUR)), "timestamp_hour") == [(HOUR,), (99 * HOUR,)]
+    listed = archive.read(recent_hours(as_of=at(7 * HOUR)))
+    assert len(listed.inputFiles()) == 2
+    assert tuples(listed) == [stored(0, 3, hour=HOUR), stored(0, 3, hour=99 * HOUR)]
 
 
 def test_recent_hours_are_counted_from_now_by_default(spark):
@@ -36,10 +47,11 @@ def test_recent_hours_are_counted_from_now_by_default(spark):
 def test_the_daily_batch_refuses_filled_tables_unless_told_to_upsert(spark, tmp_path):
     activity = activity_of(spark, [stored(0, 4), *[stored(0, 4, action="add_to_cart")] * 2, stored(0, 4, product=None)])
     expected = [("tea", date(1970, 2, 1), 1, 0, 2, 1, 2)]
-    assert tuples(run_daily_batch(activity, str(tmp_path), at(0))) == expected
+    outputs = [*(KeyedTable.inside(spark, str(tmp_path), spec) for spec in DAILY_VIEWS), f"{tmp_path}/activity_history"]
+    assert tuples(run_daily_batch(activity, *outputs, at(0))) == expected
     with pytest.raises(TableNotEmptyError):
-        run_daily_batch(activity, str(tmp_path), at(0))
-    assert tuples(run_daily_batch(activity, str(tmp_path), at(0), upsert=True)) == expected
+        run_daily_batch(activity, *outputs, at(0))
+    assert tuples(run_daily_batch(activity, *outputs, at(0), upsert=True)) == expected
     assert [name.split("/")[0] for name in data_files(tmp_path / "activity_history")] == ["shifted_date=1970-02-01"] * 2
 
 

@@ -13,6 +13,7 @@ from clickweir.serving.loading import rebuild
 from clickweir.serving.snapshots import TIMED_TOTALS, apply_snapshots
 from clickweir.storage.external import ConnectorTable, cassandra_ddl, cassandra_table
 from clickweir.storage.keyed import MERGE_EVERY, KeyedTable, TableSpec
+from clickweir.storage.paths import Location
 from clickweir.storage.serving import BATCH_VISITORS, WORDS, ServingSchema
 from tests.support import Crash, at, crash_at_rename, data_files, plan_of, tuples
 
@@ -39,6 +40,34 @@ def test_the_last_write_wins_even_with_a_null(table):
     assert tuples(table.read()) == [("", 1, 5), ("tea", 1, 3), ("tea", 2, None)]
 
 
+def test_a_deleted_key_stays_gone_through_merges_until_it_is_written_again(spark, table):
+    table.upsert(spark.range(50_000).selectExpr("'tea' AS product", "id AS hour", "id AS units"), unique=True)
+    table.upsert(stock(table, ("tea", 2, 7)))
+    table.compact()
+    table.delete(stock(table, ("tea", 0, 9), ("tea", 1, 9), ("tea", 1, 9), ("unknown", 0, 9), (None, 2, 9)))
+    assert tuples(table.read().where("hour < 3")) == [("tea", 2, 7)]
+    for _ in range(MERGE_EVERY - 1):
+        table.upsert(stock(table, ("tea", 1, None)))
+    for merge in (table.merge_small_writes, table.compact):
+        before = len(table.superseded())
+        merge()
+        assert len(table.superseded()) > before
+        assert tuples(table.read().where("hour < 3")) == [("tea", 1, None), ("tea", 2, 7)]
+
+
+def test_a_writer_that_loses_a_race_takes_the_next_number(spark, table, tmp_path, monkeypatch):
+    rename = Location.rename
+
+    def lose_once(self, target):
+        monkeypatch.setattr(Location, "rename", rename)
+        KeyedTable(spark, str(tmp_path), SPEC).upsert(stock(table, ("tea", 1, 1), ("jam", 1, 1)))
+        rename(self, target / self.name)
+
+    monkeypatch.setattr(Location, "rename", lose_once)
+    table.upsert(stock(table, ("tea", 1, 2)))
+    assert tuples(table.read()) == [("jam", 1, 1), ("tea", 1, 2)]
+
+
 def test_a_null_key_fails_the_whole_write(table):
     table.upsert(stock(table, ("tea", 1, 5)))
     with pytest.raises(Exception, match="null product in the key of stock"):
@@ -67,6 +96,8 @@ def test_many_writes_are_merged_without_changing_the_rows(table):
         written = {(chance.choice("abc"), chance.randrange(3)): number for _ in range(2)}
         table.upsert(stock(table, *((*key, units) for key, units in written.items())))
         expected |= written
+        assert number >= MERGE_EVERY or not table.superseded()
+        table.merge_small_writes()
     rows = sorted((*key, units) for key, units in expected.items())
     assert len(table.superseded()) == MERGE_EVERY
     assert tuples(table.read()) == rows

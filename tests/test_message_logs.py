@@ -1,15 +1,20 @@
 import json
+from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickweir.plans.archive_batches import audit_offsets
 from clickweir.plans.two_layer import publish_hits
 from clickweir.runtime import literal_rows
 from clickweir.schemas import BIGINT, BINARY, INT, MESSAGE, TEXT, TIMESTAMP, record
 from clickweir.sources.kafka import KafkaLog, as_messages
-from clickweir.sources.message_log import FolderLog, in_arrival_order
+from clickweir.sources.message_log import FolderLog
+from clickweir.storage.partitioned import activity_archive
 from clickweir.storage.paths import Location
-from tests.support import Crash, at, crash_at_rename, hit, hits_of, message, tuples
+from clickweir.streaming.speed_layer import start_archiving
+from tests.support import Crash, at, crash_at_rename, hit, hits_of, line, message, tuples
 
 
 def test_a_publication_appears_once_however_often_it_is_tried(spark, tmp_path, monkeypatch):
@@ -44,20 +49,52 @@ def test_tasks_that_share_a_partition_never_share_an_offset(spark, tmp_path):
     assert published == sorted(published, key=lambda row: (row[0], row[2]))
 
 
-def test_a_replay_brings_messages_in_order_of_arrival(spark, feed, new_job):
-    times = [offset * 37 % 101 for offset in range(101)]
-    feed.add(*(message(time, arrived_ms=time) for time in times))
-    a_third, batches = Location(spark, feed.log.path).size() // 3 + 1, []
-    for messages in in_arrival_order(feed.log, batch_bytes=a_third):
-        with new_job() as job:
-            job.for_each_batch("query", messages, lambda batch, _: batches.append(tuples(batch, "log_offset")))
-    assert len(batches) == 3
-    assert [offset for batch in batches for (offset,) in batch] == sorted(times)
+def numbered_lines(spark, count, tasks):
+    return spark.range(count, numPartitions=tasks).select(F.format_string(line("%d"), "id").alias("line"))
 
 
-def test_kafka_partitions_without_a_stored_offset_start_at_their_beginning(spark):
+def test_offsets_from_many_tasks_are_dense_so_the_audit_sees_a_doubled_batch(spark, tmp_path, new_job):
+    log, archive = FolderLog(spark, str(tmp_path / "log")), activity_archive(spark, str(tmp_path / "archive"))
+    log.publish(numbered_lines(spark, 160, tasks=16), "web", "monday")
+    assert tuples(log.read(), "log_partition", "log_offset") == [(n, offset) for n in range(4) for offset in range(40)]
+    for checkpoint in ("lost", "new"):
+        with new_job(checkpoint) as job:
+            start_archiving(job, log.stream(), archive)
+    assert tuples(audit_offsets(archive.read()), "surplus_rows") == [(40,)] * 4
+
+
+def test_lines_that_are_split_differently_on_each_read_still_get_dense_offsets(spark, tmp_path):
+    lines = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("line")).repartition("id")
+    log = FolderLog(spark, str(tmp_path), partitions=1)
+    log.publish(lines, "web", "monday")
+    assert tuples(log.read(), "log_offset") == [(offset,) for offset in range(200_000)]
+
+
+def test_a_publication_continues_a_recording_and_then_reads_no_earlier_message(spark, feed):
+    feed.add(message(41))
+    feed.log.publish(numbered_lines(spark, 1, tasks=1), "web", "monday")
+    for file in feed.folder.rglob("*.parquet"):
+        file.write_text("corrupted on purpose: reading this file would fail")
+    feed.log.publish(numbered_lines(spark, 1, tasks=1), "web", "tuesday")
+    assert tuples(spark.read.parquet(f"{feed.folder}/*tuesday"), "log_offset") == [(43,)]
+
+
+def test_a_backlog_is_archived_in_bounded_batches_whose_ranges_follow_each_other(spark, tmp_path, new_job):
+    log = FolderLog(spark, str(tmp_path / "log"), partitions=1)
+    for publication in ("tuesday", "monday"):
+        log.publish(numbered_lines(spark, 160, tasks=16), "web", publication)
+    archive, a_fifth = activity_archive(spark, str(tmp_path / "archive")), Location(spark, log.path).size() // 5
+    with new_job() as job:
+        start_archiving(job, replace(log, batch_bytes=a_fifth).stream(), archive)
+    ranges = sorted(set(tuples(archive.read().selectExpr("int(from_offset)", "int(until_offset)"))))
+    assert len(ranges) >= 5 and (ranges[0][0], ranges[-1][1], archive.read().count()) == (0, 320, 320)
+    assert all(earlier[1] == later[0] for earlier, later in pairwise(ranges))
+
+
+def test_kafka_partitions_without_a_stored_offset_start_at_their_beginning(spark, monkeypatch):
     # The hosts are made up; nothing connects to them.
-    log = KafkaLog.from_url(spark, "kafka://one.invalid:9092,two.invalid:9092/web:2,app:1?maxOffsetsPerTrigger=500")
+    log = KafkaLog.from_url(spark, "kafka://one.invalid:9092,two.invalid:9092/web,app?maxOffsetsPerTrigger=500")
+    monkeypatch.setattr(KafkaLog, "partition_counts", lambda _: {"web": 2, "app": 1})
     options = log.source_options({"web": {"1": 100, "7": 3}})
     assert json.loads(options.pop("startingOffsets")) == {"web": {"0": -2, "1": 100}, "app": {"0": -2}}
     assert options == {
@@ -71,7 +108,7 @@ def test_kafka_partitions_without_a_stored_offset_start_at_their_beginning(spark
 
 def test_kafka_skips_its_backlog_by_time_without_reading_it(spark):
     # The host is made up; nothing connects to it.
-    log = KafkaLog.from_url(spark, "kafka://one.invalid:9092/web:2")
+    log = KafkaLog.from_url(spark, "kafka://one.invalid:9092/web")
     options = log.source_options(log.position_at(at(5000)))
     assert (options["startingTimestamp"], options["startingOffsetsByTimestampStrategy"]) == ("5000", "latest")
     assert "startingOffsets" not in options

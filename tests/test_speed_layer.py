@@ -80,11 +80,13 @@ def test_a_failed_write_stops_the_job_and_a_restart_completes_it(
     assert tuples(totals.read()) == [("tea", 0, 0, 0, 2)]
 
 
-def test_without_a_checkpoint_offsets_and_totals_come_from_the_archive(spark, feed, new_job, archive, totals):
+def test_without_a_checkpoint_offsets_and_totals_come_from_the_archive(spark, feed, new_job, archive, totals, tmp_path):
     archive.append(activity_of(spark, [stored(98, 99, product="jam"), stored(99, 100)]))
     feed.add(message(99), message(100), message(0, partition=1))
     resume_speed_layer(new_job(), feed.log, archive, totals)
     assert tuples(totals.read()) == [("tea", 0, 0, 0, 3)]
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "recovered_totals"))
+    assert tuples(state, "key.product") == [("tea",)]
 
     feed.add(message(101))
     resume_speed_layer(new_job(), feed.log, archive, totals)
@@ -96,17 +98,19 @@ def test_without_a_checkpoint_offsets_and_totals_come_from_the_archive(spark, fe
     assert len(ranges(archive)) == len(set(ranges(archive))) == 6
 
 
-def test_a_horizon_bounds_the_state_and_a_wrong_clock_closes_no_hour(spark, feed, new_job, archive, totals, tmp_path):
+def test_a_horizon_sets_untimely_hits_aside_but_no_trailing_ones(spark, feed, new_job, archive, totals, tmp_path):
     archive.append(activity_of(spark, [stored(0, 1, hour=HOUR), stored(0, 1, hour=2**62, product="far")]))
     feed.add(message(1, line(HOUR), arrived_ms=HOUR), message(2, line(900 * HOUR), arrived_ms=HOUR))
     feed.add(message(3, line(2 * HOUR), arrived_ms=2 * HOUR))
     feed.add(message(4, line(HOUR), arrived_ms=3 * HOUR), message(5, line(HOUR), arrived_ms=3 * HOUR + 1))
     feed.add(message(6, line(20 * HOUR), arrived_ms=20 * HOUR))
+    feed.add(message(0, line(HOUR), arrived_ms=HOUR, partition=1))
     resume_speed_layer(new_job(), feed.log, archive, totals, horizon=timedelta(hours=2))
-    assert tuples(totals.read(), "timestamp_hour", "page_view_count") == [(HOUR, 3), (2 * HOUR, 1), (20 * HOUR, 1)]
-    assert archive.read().count() == 8
-    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "recovered_totals"))
-    assert tuples(state.where("key.product = 'tea'"), "key.timestamp_hour") == [(20 * HOUR,)]
+    assert tuples(totals.read(), "timestamp_hour", "page_view_count") == [(HOUR, 4), (2 * HOUR, 1), (20 * HOUR, 1)]
+    assert archive.read().count() == 9
+    assert tuples(spark.read.parquet(str(tmp_path / "checkpoint" / "untimely")), "log_offset") == [(2,), (5,)]
+    with pytest.raises(ValueError, match="new checkpoint"):
+        resume_speed_layer(new_job(), feed.log, archive, totals)
 
 
 def test_a_first_start_skips_the_backlog_but_a_restart_does_not(feed, new_job, archive, totals):

@@ -1,38 +1,42 @@
 """Streams give the result of their SQL however their input is cut into batches and restarts."""
 
+import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickweir import catalog
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.operators import joins
 from clickweir.runtime import settings
-from clickweir.schemas import HIT, MESSAGE
-from clickweir.serving.lookups import BEST_SELLER
+from clickweir.schemas import HIT, MESSAGE, SNAPSHOT
 from clickweir.sources.datasets import TABLES, read_table, table_path
-from clickweir.sources.files import MAX_BATCH_BYTES
 from clickweir.storage.keyed import KeyedTable
-from clickweir.storage.paths import Location
+from clickweir.storage.periods import PeriodTable
 from clickweir.storage.serving import SPEED_ACTIVITY
-from clickweir.streaming import conversions, distinct, expiry, totals, windows
+from clickweir.streaming import conversions, distinct, expiry, partitions, totals, windows
 from clickweir.streaming.job import StreamJob
 from clickweir.streaming.speed_layer import speed_layer_bounded_state
 from tests.awkward import write_awkward_tables
 from tests.support import (
+    DAY,
     HOUR,
     MINUTE,
+    activity_of,
     assert_matches_sql,
     at,
+    crash_at_rename,
     eventually,
     forget_last_commit,
     hit,
-    hits_of,
     line,
     message,
+    stored,
     tuples,
     write_parquet,
+    write_tables,
 )
 
 BY_ARRIVAL_CLOCK = [
@@ -48,13 +52,17 @@ def table_for(spark, tmp_path):
     return lambda spec: KeyedTable.inside(spark, str(tmp_path), spec)
 
 
+@pytest.fixture
+def periods_for(spark, tmp_path):
+    return lambda fold: PeriodTable(spark, str(tmp_path), fold)
+
+
 @pytest.fixture
 def run_in_pieces(feed, new_job, awkward_dir, tmp_path):
-    """Streams a table in three batches. The job is stopped after two, and has to retry the second."""
+    """Streams a shuffled table in three batches. The job is stopped after two, and has to retry the second."""
 
-    def run(name, start, order_by=None):
-        rows = pq.read_table(table_path(awkward_dir, name))
-        rows = [tuple(row.values()) for row in (rows.sort_by(order_by) if order_by else rows).to_pylist()]
+    def run(name, start):
+        rows = [tuple(row.values()) for row in pq.read_table(table_path(awkward_dir, name)).to_pylist()]
         third = len(rows) // 3
         for pieces in ([rows[:third], rows[third:-third]], [rows[-third:]]):
             for commits in (tmp_path / "checkpoint").glob("*/commits"):
@@ -67,141 +75,167 @@ def run_in_pieces(feed, new_job, awkward_dir, tmp_path):
     return run
 
 
-@pytest.mark.parametrize(
-    ("name", "aggregate", "spec", "view", "sql"),
-    [
-        pytest.param(
-            "site_hits",
-            windows.product_slots,
-            windows.PRODUCT_SLOTS,
-            windows.sliding_counts,
-            windows.STREAM_SLIDING_COUNTS_SQL,
-            id="sliding counts",
-        ),
-        pytest.param(
-            "site_hits",
-            windows.visitor_slots,
-            windows.VISITOR_SLOTS,
-            windows.visitor_sessions,
-            windows.STREAM_VISITOR_SESSIONS_SQL,
-            id="sessions",
-        ),
-        pytest.param(
-            "state_snapshots",
-            windows.snapshot_slots,
-            windows.SNAPSHOT_SLOTS,
-            windows.latest_in_windows,
-            windows.SNAPSHOT_WINDOW_LATEST_SQL,
-            id="latest snapshots",
-        ),
-        pytest.param(
-            "weblog_messages",
-            distinct.deduplicated_counts,
-            SPEED_ACTIVITY,
-            lambda rows: rows,
-            distinct.STREAM_DEDUPLICATED_COUNTS_SQL,
-            id="deduplicated counts",
-        ),
-    ],
-)
-def test_rows_may_come_in_any_order(run_in_pieces, table_for, awkward_dir, name, aggregate, spec, view, sql):
-    table = table_for(spec)
-    run_in_pieces(name, lambda job, stream: job.upsert("query", aggregate(stream), table))
-    assert_matches_sql(view(table.read()), sql, awkward_dir)
+FOLDED = {
+    "stream_sliding_counts": ("site_hits", windows.sliding_counts, windows.product_windows),
+    "stream_visitor_sessions": ("site_hits", windows.visitor_spans, windows.visitor_sessions),
+    "snapshot_window_latest": ("state_snapshots", windows.latest_in_windows, windows.snapshot_windows),
+}
+
+
+def corrupt(files):
+    assert files
+    for file in files:
+        file.write_text("corrupted on purpose: reading this file would fail")
+
+
+@pytest.mark.parametrize("query", FOLDED)
+def test_rows_may_come_in_any_order(run_in_pieces, periods_for, awkward_dir, query):
+    name, summarize, fold = FOLDED[query]
+    table = periods_for(fold())
+    run_in_pieces(name, lambda job, stream: job.fold(stream, summarize, table))
+    assert_matches_sql(table.read(), catalog.sql_of(catalog.queries()[query]), awkward_dir)
+
+
+def test_copies_and_late_messages_may_come_in_any_order(run_in_pieces, table_for, awkward_dir):
+    table = table_for(SPEED_ACTIVITY)
+    run_in_pieces("weblog_messages", lambda job, stream: distinct.start_deduplicated_counts(job, stream, table))
+    assert_matches_sql(table.read(), distinct.STREAM_DEDUPLICATED_COUNTS_SQL, awkward_dir)
 
 
-def test_carts_and_purchases_match_whichever_comes_first(spark, run_in_pieces, awkward_dir, tmp_path):
-    folder = str(tmp_path / "matches")
-    run_in_pieces("site_hits", lambda job, hits: job.append("query", conversions.cart_purchase_matches(hits), folder))
-    assert_matches_sql(spark.read.parquet(folder), conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
+def test_the_totals_log_takes_messages_that_trail_by_hours(run_in_pieces, periods_for, awkward_dir):
+    log = periods_for(totals.totals_log())
+    run_in_pieces("weblog_messages", lambda job, stream: totals.start_totals_log(job, stream, log))
+    updates = log.read().select(*totals.TOTALS_UPDATE.names)
+    assert_matches_sql(updates, totals.STREAM_RUNNING_TOTALS_LOG_SQL, awkward_dir)
+
+
+def test_lives_take_messages_that_trail_by_hours(run_in_pieces, periods_for, awkward_dir):
+    lives = periods_for(expiry.key_lives())
+    run_in_pieces("weblog_messages", lambda job, stream: expiry.start_idle_timeout_counts(job, stream, lives))
+    assert_matches_sql(expiry.with_expiry(lives.read()), expiry.STREAM_IDLE_TIMEOUT_COUNTS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("busy_from", [joins.HOT_PAIRS, 1])
+def test_carts_and_purchases_match_whichever_comes_first(
+    spark, run_in_pieces, awkward_dir, tmp_path, monkeypatch, busy_from
+):
+    monkeypatch.setattr(joins, "HOT_PAIRS", busy_from)
+    matches = conversions.conversion_table(spark, str(tmp_path / "matches"))
+    run_in_pieces("site_hits", lambda job, hits: conversions.start_matching(job, hits, matches))
+    assert_matches_sql(matches.read(), conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
 
 
 def test_a_session_may_choose_another_state_store(spark, awkward_dir):
     on_the_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_the_heap}):
-        matches = conversions.stream_cart_purchase_match(spark, awkward_dir)
-    assert_matches_sql(matches, conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
+        ratios = totals.stream_under_exposed_ratio(spark, awkward_dir)
+    assert_matches_sql(ratios, totals.STREAM_UNDER_EXPOSED_RATIO_SQL, awkward_dir)
 
 
-def test_busy_shoppers_stay_spread_the_same_way_after_a_restart(
-    spark, run_in_pieces, awkward_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(joins, "HOT_ROWS", 1)
-    at_first = hits_of(spark, [hit(n, 0, "add_to_cart", "Visitor-0", BEST_SELLER) for n in range(3000)])
-    assert conversions.busy_shoppers(at_first)
-    histories, folder = iter([at_first, hits_of(spark, [])]), str(tmp_path / "matches")
-    run_in_pieces("site_hits", lambda job, hits: conversions.start_matching(job, hits, next(histories), folder))
-    assert_matches_sql(spark.read.parquet(folder), conversions.STREAM_CART_PURCHASE_MATCH_SQL, awkward_dir)
-
-
-def test_a_bounded_match_forgets_old_carts_but_finds_those_within_the_delay(spark, feed, new_job, tmp_path):
-    feed.add(hit(1, 4 * HOUR, "add_to_cart"), hit(2, 23 * HOUR, "add_to_cart"), schema=HIT)
-    feed.add(hit(3, 26 * HOUR, "add_to_cart", "other"), hit(4, 26 * HOUR, "purchase", "other"), schema=HIT)
-    feed.add(hit(5, 26 * HOUR), schema=HIT)
-    feed.add(hit(6, 25 * HOUR, "purchase"), hit(7, 5 * HOUR, "purchase"), schema=HIT)
-    matches = conversions.cart_purchase_matches(feed.stream(HIT), max_delay=timedelta(hours=1))
-    with new_job() as job:
-        job.append("query", matches, str(tmp_path / "matches"))
-    assert tuples(spark.read.parquet(str(tmp_path / "matches")), "cart_hit_id", "purchase_hit_id") == [(2, 6), (3, 4)]
+@pytest.mark.parametrize("query", FOLDED)
+def test_a_batch_reads_no_unrelated_period(feed, new_job, periods_for, tmp_path, query):
+    name, summarize, fold = FOLDED[query]
+    table = periods_for(fold())
+    for ms in (0, DAY):
+        feed.add((at(ms), "tea", 0, 1, 1, 1) if TABLES[name] == SNAPSHOT else hit(ms, ms), schema=TABLES[name])
+        with new_job() as job:
+            job.fold(feed.stream(TABLES[name]), summarize, table)
+        corrupt(list((tmp_path / table.fold.name).rglob("*.parquet")))
+    assert len(table.location.names()) == 2
 
 
-def test_a_copy_is_recognized_after_its_position_has_left_the_state(spark, feed, new_job, table_for, tmp_path):
-    table, first, later = table_for(SPEED_ACTIVITY), message(0, arrived_ms=HOUR), message(1, arrived_ms=9 * HOUR)
-    for batch in ([first], [first, later], [first, later], [first]):
-        feed.add(*batch)
+def test_a_match_reads_only_the_periods_around_a_batch_however_late_it_is(spark, feed, new_job, tmp_path):
+    matches = conversions.conversion_table(spark, str(tmp_path / "matches"))
+
+    def run(*hits):
+        feed.add(*hits, schema=HIT)
         with new_job() as job:
-            job.upsert("query", distinct.deduplicated_counts(feed.stream(), timedelta(minutes=10)), table)
-    assert tuples(table.read()) == [("tea", 0, 0, 0, 2)]
-    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "query"), operatorId=1)
-    assert tuples(state, "key.log_offset") == [(1,)]
+            conversions.start_matching(job, feed.stream(HIT), matches)
+
+    run(hit(1, 4 * HOUR, "add_to_cart"), hit(2, 9 * DAY, "add_to_cart"))
+    corrupt(list((tmp_path / "checkpoint").rglob("period=108/*.parquet")))
+    run(hit(3, 6 * HOUR, "purchase"), hit(4, 6 * HOUR + 1, "purchase"))
+    assert tuples(matches.read()) == [(1, 3, "Visitor-1", "tea", 2 * HOUR)]
+    assert not list((tmp_path / "checkpoint").rglob("state"))
+
+
+def test_sessions_of_any_length_grow_at_both_ends(feed, new_job, periods_for, tmp_path):
+    lengths = {"hours": 9, "days": 300, "months": 5000}
+    hits = [hit(n, n * 30 * MINUTE, visitor=visitor) for visitor, length in lengths.items() for n in range(length)]
+    late = [row for row in hits if row[0] in (0, 3, 8, 130, 299, 4999)]
+    random.Random(0).shuffle(late)
+    for batch in (sorted(set(hits) - set(late)), late[::2], late[1::2]):
+        feed.add(*batch, schema=HIT)
+    table = periods_for(windows.visitor_sessions())
+    with new_job() as job:
+        job.fold(feed.stream(HIT), windows.visitor_spans, table)
+    assert table.read().count() == 3
+    assert_matches_sql(table.read(), windows.STREAM_VISITOR_SESSIONS_SQL, write_tables(tmp_path, site_hits=hits))
 
 
-@pytest.mark.parametrize(
-    ("aggregate", "spec", "view", "sql"),
-    [
-        (windows.visitor_slots, windows.VISITOR_SLOTS, windows.visitor_sessions, windows.STREAM_VISITOR_SESSIONS_SQL),
-        (windows.product_slots, windows.PRODUCT_SLOTS, windows.sliding_counts, windows.STREAM_SLIDING_COUNTS_SQL),
-    ],
-    ids=["sessions", "sliding counts"],
-)
-def test_late_hits_count_after_their_slots_have_left_the_state(
-    spark, run_in_pieces, table_for, awkward_dir, tmp_path, monkeypatch, aggregate, spec, view, sql
-):
-    monkeypatch.setattr(windows, "INTAKE_PERIOD", timedelta(milliseconds=1))
-    table = table_for(spec)
-    run_in_pieces("site_hits", lambda job, stream: job.upsert("query", aggregate(stream), table))
-    assert_matches_sql(view(table.read()), sql, awkward_dir)
-    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "query"))
-    assert (len(set(tuples(state, "key.intake"))), len(set(tuples(table.read(), "intake")))) == (1, 3)
+def test_a_table_of_periods_frees_its_old_versions_and_refuses_a_new_checkpoint(spark, feed, new_job, tmp_path):
+    table = PeriodTable(spark, str(tmp_path), windows.visitor_sessions(), retention=timedelta(0))
+    for times in ([0, DAY], [DAY], [DAY]):
+        feed.add(*(hit(time, time) for time in times), schema=HIT)
+    with new_job() as job:
+        job.fold(feed.stream(HIT), windows.visitor_spans, table)
+    assert tuples(table.read(), "start_ms", "hits") == [(0, 1), (DAY, 3)]
+    assert len(list((tmp_path / "sessions").rglob("*.parquet"))) == 2
+    with pytest.raises(FileExistsError):
+        new_job("another checkpoint").fold(feed.stream(HIT), windows.visitor_spans, table)
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3])
+def test_a_stop_between_the_writes_of_a_batch_counts_no_copy(feed, new_job, table_for, monkeypatch, rename):
+    table, first, trailing = table_for(SPEED_ACTIVITY), message(0, arrived_ms=9 * HOUR), message(0, partition=1)
+
+    def run():
+        with new_job() as job:
+            distinct.start_deduplicated_counts(job, feed.stream(), table)
+
+    feed.add(first)
+    run()
+    feed.add(first, trailing, trailing)
+    crash_at_rename(monkeypatch, rename)
+    with pytest.raises(StreamingQueryException):
+        run()
+    feed.add(trailing)
+    run()
+    assert tuples(table.read()) == [("tea", 0, 0, 0, 2)]
 
 
 def test_brands_are_found_in_a_master_too_large_to_broadcast(spark, run_in_pieces, table_for, awkward_dir):
     table, master = table_for(totals.BRAND_TOTALS), read_table(spark, awkward_dir, "product_lines")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        run_in_pieces("site_hits", lambda job, hits: job.upsert("query", totals.brand_totals(hits, master), table))
+        run_in_pieces("site_hits", lambda job, hits: totals.start_brand_totals(job, hits, master, table))
     assert_matches_sql(table.read(), totals.STREAM_BRAND_COUNTS_SQL, awkward_dir)
 
 
-def test_the_totals_log_continues_across_batches_that_split_an_interval(run_in_pieces, table_for, awkward_dir):
-    log = table_for(totals.TOTALS_LOG)
-    run_in_pieces("weblog_messages", lambda job, stream: totals.start_totals_log(job, stream, log), "arrived_at")
-    assert_matches_sql(log.read(), totals.STREAM_RUNNING_TOTALS_LOG_SQL, awkward_dir)
+def test_a_partition_that_is_added_between_runs_is_watched_from_its_first_message(spark, feed, new_job, table_for):
+    traffic = table_for(partitions.PARTITION_TRAFFIC)
+    for batch in ([message(5), message(0, topic="Web")], [*[message(0, None, partition=1)] * 3, message(6, "", HOUR)]):
+        feed.add(*batch)
+        with new_job() as job:
+            partitions.start_watching(job, feed.log, ["web"], traffic)
+    archived = activity_of(spark, [stored(0, 5), stored(0, 1, partition=2)])
+    assert tuples(partitions.partition_report(traffic.read(), archived).drop("topic")) == [
+        (0, 0, 1, 0.25, "known"),
+        (0, HOUR, 1, 1.0, "known"),
+        (1, 0, 3, 0.75, "added"),
+        (1, HOUR, 0, 0.0, "added"),
+        (2, 0, 0, 0.0, "vanished"),
+        (2, HOUR, 0, 0.0, "vanished"),
+    ]
 
 
 @pytest.mark.parametrize("query", BY_ARRIVAL_CLOCK)
-def test_no_watermark_drops_messages_from_the_epoch_or_before(spark, tmp_path, query):
+def test_messages_from_the_epoch_or_before_count(spark, tmp_path, query):
     arrivals = [-9 * HOUR, -4001, -1, 0, 1, HOUR]
     rows = [message(offset, line(ms), arrived_ms=ms) for offset, ms in enumerate(arrivals)]
     write_parquet(table_path(write_awkward_tables(tmp_path), "weblog_messages"), rows * 2, MESSAGE)
     assert_matches_sql(query(spark, str(tmp_path)), catalog.sql_of(query), tmp_path)
 
 
-@pytest.mark.parametrize("query", BY_ARRIVAL_CLOCK)
-def test_a_shuffled_recording_too_large_for_one_batch_loses_no_row(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(Location, "size", lambda _: 4 * MAX_BATCH_BYTES)
-    assert_matches_sql(query(spark, awkward_dir), catalog.sql_of(query), awkward_dir)
-
-
 def test_late_hits_go_to_the_side_table_with_their_position(spark, feed, new_job, table_for, tmp_path):
     table, late_folder = table_for(totals.ON_TIME_TOTALS), str(tmp_path / "late")
     late = message(1, line(0, "purchase"), arrived_ms=3 * HOUR)
@@ -223,13 +257,13 @@ def test_every_batch_offers_all_keys(feed, new_job, table_for):
     assert snapshots == [[("tea", 0, 2, 7, 3)], [("jam", 0, 0, 1, 0), ("tea", 0, 2, 7, 3)]]
 
 
-def test_a_late_hit_joins_two_sessions_after_a_restart(feed, new_job, table_for):
-    table, seen = table_for(windows.VISITOR_SLOTS), []
+def test_a_late_hit_joins_two_sessions_after_a_restart(feed, new_job, periods_for):
+    table, seen = periods_for(windows.visitor_sessions()), []
     for times in ([0, 60 * MINUTE], [30 * MINUTE]):
         feed.add(*(hit(time, time) for time in times), schema=HIT)
         with new_job() as job:
-            job.upsert("query", windows.visitor_slots(feed.stream(HIT)), table)
-        seen.append(tuples(windows.visitor_sessions(table.read()), "start_ms", "end_ms", "hits"))
+            job.fold(feed.stream(HIT), windows.visitor_spans, table)
+        seen.append(tuples(table.read(), "start_ms", "end_ms", "hits"))
     assert seen == [[(0, 0, 1), (HOUR, HOUR, 1)], [(0, HOUR, 3)]]
 
 
@@ -242,20 +276,19 @@ def test_visitor_estimates_continue_after_a_restart(feed, new_job, table_for):
     assert tuples(table.read()) == [("tea", 0, 3)]
 
 
-def test_idle_keys_leave_the_state_but_not_the_output(spark, feed, new_job, table_for, tmp_path):
-    table, timeout = table_for(expiry.ARRIVAL_SLOTS), timedelta(hours=1)
+def test_idle_keys_start_afresh_but_stay_in_the_output(feed, new_job, periods_for):
+    timeout = timedelta(hours=1)
+    table = periods_for(expiry.key_lives(timeout))
     feed.add(message(0, line(product="jam"), arrived_ms=HOUR), message(1, arrived_ms=HOUR))
     feed.add(message(2, arrived_ms=2 * HOUR))
     feed.add(message(3, arrived_ms=3 * HOUR + 1))
     with new_job() as job:
-        job.upsert("query", expiry.arrival_slots(feed.stream(), timeout), table)
-    assert tuples(expiry.lives(table.read(), timeout), "product", "first_at", "page_view_count", "expired") == [
+        expiry.start_idle_timeout_counts(job, feed.stream(), table, timeout)
+    assert tuples(expiry.with_expiry(table.read(), timeout), "product", "first_at", "page_view_count", "expired") == [
         ("jam", at(HOUR), 1, True),
         ("tea", at(HOUR), 2, True),
         ("tea", at(3 * HOUR + 1), 1, False),
     ]
-    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "query"))
-    assert set(tuples(state, "key.product")) == {("tea",)}
 
 
 def test_wall_clock_snapshots_evict_idle_keys_and_survive_a_retry(feed, new_job, table_for, tmp_path):
@@ -283,6 +316,18 @@ def test_wall_clock_eviction_needs_no_traffic(spark, feed, table_for, tmp_path):
         job.stop()
 
 
+def test_wall_clock_snapshots_can_be_drained_and_run_live_on_one_checkpoint(spark, feed, table_for, tmp_path):
+    table = table_for(expiry.LIVE_TOTALS)
+    for views, drain in enumerate([True, False, True], start=1):
+        feed.add(message(views))
+        with StreamJob(spark, str(tmp_path / "checkpoint"), timedelta(seconds=1), drain) as job:
+            expiry.start_wall_clock_snapshots(job, feed.stream(), table)
+            if not drain:
+                eventually(lambda: tuples(table.read(), "page_view_count") == [(2,)])
+                job.stop()
+        assert tuples(table.read(), "page_view_count") == [(views,)]
+
+
 def test_a_drained_wall_clock_snapshot_has_the_totals_of_the_whole_log(spark, awkward_dir):
     snapshot = expiry.stream_wall_clock_snapshots(spark, awkward_dir).drop("last_seen_at", "snapshot_at")
     assert_matches_sql(snapshot, hourly_counts_sql(VALID_MESSAGES_SQL), awkward_dir)
