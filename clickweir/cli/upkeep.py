@@ -1,24 +1,41 @@
 """Commands that set up, check and repair the serving tables and the archive."""
 
 import json
+from datetime import datetime
 
-from clickweir.cli.options import RECENT, RESULT, Commands
+from clickweir.cli.options import RECENT, RESULT, Commands, Invocation
 from clickweir.plans.archive_batches import audit_offsets, remove_replays
 from clickweir.plans.archive_quality import repair_archive
+from clickweir.plans.batch_layer import DAILY_VIEWS
 from clickweir.plans.compaction import closed_hours, compact
+from clickweir.plans.erasure import erase_visitors
 from clickweir.plans.input_checks import reconcile_with_log
 from clickweir.plans.log_replay import consumer_lag
 from clickweir.plans.quarantine import QUARANTINE, rejected_messages
+from clickweir.plans.retention import KEEP_DAYS, expire, history, summary_table
+from clickweir.schemas import ERASURE_REQUEST
+from clickweir.serving.handover import hand_over
 from clickweir.serving.loading import rebuild
 from clickweir.sources.datasets import read_table
-from clickweir.sources.offsets import resume_offsets
+from clickweir.sources.offsets import archive_offsets, archived_ranges, keep_offsets
 from clickweir.storage.external import cassandra_ddl
-from clickweir.storage.partitioned import activity_archive
-from clickweir.storage.serving import BATCH_VIEWS, TABLES, VIEWS, ServingSchema
+from clickweir.storage.partitioned import PartitionedTable, activity_archive
+from clickweir.storage.serving import BATCH_ACTIVITY, SPEED_ACTIVITY, TABLES, VIEWS, ServingSchema
 
 commands = Commands()
 
 _SCHEMA_FOLDER = ("--serving", {"required": True, "help": "folder of the serving schema"})
+_SUMMARY = ("--summary", {"required": True, "help": "folder for the daily totals of expired activity"})
+_KEEP_DAYS = ("--keep-days", {"type": int, "default": KEEP_DAYS, "help": "dates to keep (default: %(default)s)"})
+_REQUESTS = ("--requests", {"required": True, "help": "Parquet file or folder of erasure requests"})
+_BATCH_RUN = ("--as-of", {"required": True, "type": datetime.fromisoformat, "help": "ISO time of the batch run"})
+
+
+def _successor(run: Invocation) -> PartitionedTable:
+    """The new archive, which resumes where the old one does even if rows have expired or were erased."""
+    new_archive = activity_archive(run.spark, run.args.new_archive)
+    keep_offsets(new_archive, archived_ranges(run.archive()))
+    return new_archive
 
 
 @commands.add("create-serving", _SCHEMA_FOLDER, "--load", *RESULT)
@@ -31,14 +48,14 @@ def create_serving(run, args):
 @commands.add("cassandra-ddl")
 def print_ddl(run, args):
     """Print the CQL that creates the serving tables in a Cassandra keyspace."""
-    print("\n".join(map(cassandra_ddl, TABLES)))
+    print("\n".join(map(cassandra_ddl, (*TABLES, *DAILY_VIEWS))))
 
 
 @commands.add("compact-serving", _SCHEMA_FOLDER)
 def compact_serving(run, args):
-    """Merge each batch view's writes into one, and print the folders that readers no longer open."""
+    """Merge each view's writes into one, and print the folders that readers no longer open."""
     tables = ServingSchema(run.spark, args.serving).tables()
-    for spec in BATCH_VIEWS:
+    for spec in VIEWS:
         tables[spec.name].compact()
     print("\n".join(folder for table in tables.values() for folder in table.superseded()))
 
@@ -49,16 +66,42 @@ def compact_archive(run, args):
     print(f"rewrote {compact(run.archive(), closed_hours(args.as_of, args.look_back))} folders")
 
 
+@commands.add("hand-over", _SCHEMA_FOLDER, _BATCH_RUN)
+def hand_over_closed_hours(run, args):
+    """After a batch run, delete the speed view's rows that the batch view has taken over."""
+    hand_over(run.serving(SPEED_ACTIVITY), run.serving(BATCH_ACTIVITY), args.as_of)
+
+
+@commands.add("expire", "--archive", _SUMMARY, "--as-of", _KEEP_DAYS)
+def expire_archive(run, args):
+    """Take old hours out of the archive, and keep their daily totals."""
+    folders = expire(run.archive(), summary_table(run.spark, args.summary), args.as_of, args.keep_days)
+    print(f"expired {folders} folders")
+
+
+@commands.add("daily-history", "--archive", _SUMMARY, *RESULT)
+def daily_history(run, args):
+    """Show each product's daily totals, expired days included."""
+    return history(run.archive(), summary_table(run.spark, args.summary))
+
+
+@commands.add("erase", _REQUESTS, "--archive", _SCHEMA_FOLDER, "--work", *RESULT)
+def erase(run, args):
+    """Remove visitors from the archive and the views. Stop the speed layer first, and give it a new checkpoint."""
+    requests = run.spark.read.schema(ERASURE_REQUEST).parquet(args.requests)
+    return erase_visitors(requests, run.archive(), list(map(run.serving, VIEWS)), args.work)
+
+
 @commands.add("offsets", "--archive")
 def offsets(run, args):
     """Print the offsets at which the archive ends, as JSON from which a stream can start."""
-    print(json.dumps(resume_offsets(run.archive().read()), sort_keys=True))
+    print(json.dumps(archive_offsets(run.archive()), sort_keys=True))
 
 
 @commands.add("lag", "--archive", "--log", *RESULT)
 def lag(run, args):
     """Show how far each partition of the log has run ahead of the archive."""
-    return consumer_lag(run.archive().read(), run.log().read())
+    return consumer_lag(archived_ranges(run.archive()), run.log().read())
 
 
 @commands.add("audit", "--archive", *RESULT)
@@ -76,13 +119,13 @@ def reconcile(run, args):
 @commands.add("remove-replays", "--archive", "--new-archive", *RESULT)
 def without_replays(run, args):
     """Write a new archive without the rows that restarts stored twice."""
-    return remove_replays(run.archive().read(), activity_archive(run.spark, args.new_archive))
+    return remove_replays(run.archive().read(), _successor(run))
 
 
 @commands.add("repair", "--archive", "--new-archive", *RESULT)
 def repair(run, args):
     """Write a new archive in which an older consumer's rows are repaired."""
-    return repair_archive(run.archive().read(), activity_archive(run.spark, args.new_archive))
+    return repair_archive(run.archive().read(), _successor(run))
 
 
 @commands.add("quarantine", "--log", "--work", *RESULT)

@@ -9,11 +9,11 @@ from clickweir import catalog
 from clickweir.cli import main
 from clickweir.cli.streams import LIVE_VIEWS
 from clickweir.functions.clock import epoch_ms
-from clickweir.schemas import HIT
+from clickweir.schemas import ERASURE_REQUEST, HIT
 from clickweir.sources.masters import PRODUCTS
 from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.partitioned import activity_archive
-from tests.support import HOUR, hit, line, tuples, write_parquet
+from tests.support import HOUR, at, hit, line, tuples, write_parquet
 
 PRODUCT = 'A,"b, c"'
 
@@ -87,12 +87,12 @@ def test_each_stream_keeps_a_live_view(run, published, view):
 
 
 def test_conversions_products_and_the_console(spark, run, published, tmp_path):
-    run("stream-conversions", "hits work checkpoint", "--drain", "--max-delay=24")
+    run("stream-conversions", "hits work checkpoint", "--drain")
     assert tuples(spark.read.parquet(str(tmp_path / "work" / "conversions"))) == [(1, 2, "Visitor-1", PRODUCT, 0)]
     run("load-products", "products work")
     assert tuples(KeyedTable.inside(spark, str(tmp_path / "work"), PRODUCTS).read()) == [(PRODUCT, "A", "b, c", 0, 1)]
     assert run("tail", "log checkpoint", "--drain", "--show=2").count(PRODUCT) == 2
-    assert run("cassandra-ddl", "").count("CREATE TABLE") == 4
+    assert run("cassandra-ddl", "").count("CREATE TABLE") == 6
 
 
 def test_upkeep_of_a_sound_deployment_finds_nothing_to_mend(spark, run, published, tmp_path):
@@ -113,3 +113,24 @@ def test_upkeep_of_a_sound_deployment_finds_nothing_to_mend(spark, run, publishe
     for command in ("remove-replays", "repair"):
         run(command, "archive", f"--new-archive={tmp_path / command}")
         assert tuples(activity_archive(spark, str(tmp_path / command)).read()) == archived
+
+
+def test_data_leaves_a_deployment_by_handover_erasure_and_expiry(run, tmp_path):
+    write_parquet(tmp_path / "hits", [hit(1, product="jam"), hit(2, visitor="Visitor-2", product=PRODUCT)], HIT)
+    write_parquet(tmp_path / "requests", [(1, "Visitor-1", at(0))], ERASURE_REQUEST)
+    run("create-serving", "serving")
+    run("publish", "hits log", "--publication", "today")
+    run("speed-layer", "log archive serving checkpoint", "--drain", "--from-beginning")
+    run("refresh", "archive serving", "--as-of=1970-01-01T01:00")
+    run("hand-over", "serving", "--as-of=1970-01-01T01:00")
+    assert "jam" not in run("pairs", "serving")
+    assert "jam" in run("erase", "requests archive serving work")
+    assert "jam" not in run("view", "serving")
+    assert run("expire", "archive summary") == "expired 1 folders\n"
+    assert run("daily-history", "archive summary").count("|summary|") == 1
+    assert json.loads(run("offsets", "archive")) == {"weblogs-text": {"0": 2}}
+
+    run("stream-partitions", "log work checkpoint", "--drain")
+    assert "|known" in run("partitions", "work archive")
+    run("stream-sliding", "hits work checkpoint", "--drain")
+    assert run("live-activity", "work", "--as-of=1970-01-01T00:00:31").count(PRODUCT) == 1
