@@ -1,13 +1,14 @@
-"""Exact numbers of visitors that products share, without pairing up the contents of huge baskets.
+"""Exact numbers of visitors that products share, without pairing up the contents of the largest baskets.
 
-Pairing a basket of n products costs n squared, which one reseller or crawler makes prohibitive. So
-the largest baskets are never paired. Each gets one bit instead, and a product's `signature` is the
-bits of those that hold it. Then, exactly,
+Pairing a basket of n products costs n squared, which one reseller or crawler makes prohibitive. So each
+product's visitors are ranked from the largest basket down, and the product is offered as a partner in
+only some of their baskets. Two lossless rules withhold it:
 
-    shared(a, b) = ordinary baskets with both + bits that both signatures have.
+- If it needs t shared visitors, from its t - 1 largest baskets. A partner must share a smaller one too.
+- From a basket in which enough preferred products have exactly its larger baskets as well. Whoever
+  shares no smaller basket with it shares at least as many visitors with each of those.
 
-Products with equal signatures are interchangeable as far as the bulk baskets go, so partners that
-are shared through those alone are found once per signature and not once per product.
+The pairs that meet are then looked up in the baskets from which the partner was withheld.
 """
 
 from collections.abc import Sequence
@@ -15,77 +16,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.joins import lookup_join, many_to_many_join
-from clickweir.operators.ordering import top_per_group
-from clickweir.runtime import literal_rows, materialize
-from clickweir.schemas import BIGINT, TEXT, record
+from clickweir.operators.joins import hot_keys, lookup_join, many_to_many_join, skew_join
+from clickweir.operators.ordering import top_per_group, with_range_blocks, with_sum_before
+from clickweir.runtime import materialize, release
 
-BULK_BASKET = 500
 MIN_SHARED = 2
-_SIGNATURE_BITS = 63
 
-
-def as_other(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The same rows as the second half of a pair: all columns but `keep` get the prefix `other_`."""
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keep})
-
-
-def _shared_in_bulk() -> Column:
-    return F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature"))).cast("bigint")
+_PAIR = ("product", "audience", "other_product", "other_audience")
 
 
 class Audiences:
     """The distinct visitors of each product, from rows of `visitor` and `product`.
 
-    `products` has each product's `audience` size and `signature`. If more than 63 baskets exceed
-    `bulk_basket`, the smaller of them count as ordinary, and their pairs are spread over all tasks.
+    `products` has each product's `audience` size. A product is wanted as a partner only with
+    `least_shared` visitors, and only if fewer than `stand_ins` products that come first by `preference`
+    share as many.
     """
 
-    def __init__(self, choices: DataFrame, bulk_basket: int = BULK_BASKET):
+    def __init__(self, choices: DataFrame, least_shared: Column, preference: Sequence[str], stand_ins: int):
         choices = materialize(choices.select("visitor", "product").distinct(), "choices")
-        baskets = choices.groupBy("visitor").count().where(F.col("count") > bulk_basket)
-        largest = baskets.orderBy(F.desc("count"), "visitor").limit(_SIGNATURE_BITS).collect()
-        bits = [(row.visitor, 1 << place) for place, row in enumerate(largest)]
-        bulk = literal_rows(choices.sparkSession, bits, record(visitor=TEXT, bit=BIGINT))
-        marked = choices.join(F.broadcast(bulk), "visitor", "left")
-        summary = [F.count("*").alias("audience"), F.zeroifnull(F.bit_or("bit")).alias("signature")]
-
-        self.bulk_baskets = len(bits)
-        self.products = materialize(marked.groupBy("product").agg(*summary), "audiences")
-        self._ordinary = marked.where(F.col("bit").isNull()).drop("bit")
-
-    def pairs(self, worth_counting: Column | None = None) -> DataFrame:
-        """The pairs that meet in an ordinary basket and have at least two `shared` visitors in all.
-
-        Each comes once, with `product` before `other_product`, and with both audience sizes.
-        `worth_counting` can rule pairs out by those sizes before they are shuffled.
+        self.products = materialize(choices.groupBy("product").agg(F.count("*").alias("audience")), "audiences")
+        self._entries = materialize(_ranked(choices, self.products), "basket-entries")
+        release(choices)
+        beyond_largest = self._entries.where(F.col("larger") + 1 >= least_shared)
+        offers = top_per_group(beyond_largest, ["visitor", "larger", "larger_digest"], preference, stand_ins)
+        self._offers = materialize(offers.select("visitor", "product", "audience", "larger"), "offers")
+
+    def meetings(self, worth_counting: Column) -> DataFrame:
+        """A row for each basket in which a `product` meets an offered `other_product`. This is the whole cost."""
+        offers = self._offers.selectExpr("visitor", "product AS other_product", "audience AS other_audience")
+        met = many_to_many_join(self._entries.select("visitor", "product", "audience"), offers, ["visitor"])
+        return met.where((F.col("product") != F.col("other_product")) & worth_counting)
+
+    def pairs(self, needed: Column, worth_counting: Column | None = None) -> DataFrame:
+        """Each `product` with its wanted partners and some more, if their `shared` visitors reach `needed`.
+
+        Both expressions may use the two products and their audience sizes.
         """
-        items = lookup_join(self._ordinary, self.products.where(F.col("audience") >= MIN_SHARED), ["product"])
-        items = materialize(items, "basket-items")
-        met = many_to_many_join(items, as_other(items, keep=["visitor"]), ["visitor"]).drop("visitor")
-        met = met.where(F.col("product") < F.col("other_product"))
-        if worth_counting is not None:
-            met = met.where(worth_counting)
-        return (
-            met.groupBy(*met.columns)
-            .agg((F.count("*") + _shared_in_bulk()).alias("shared"))
-            .where(F.col("shared") >= MIN_SHARED)
-            .drop("signature", "other_signature")
-        )
-
-    def representatives(self, preference: Sequence[str], count: int) -> DataFrame:
-        """The first products, by preference, of each signature that has enough bits to share."""
-        eligible = self.products.where(F.bit_count("signature") >= MIN_SHARED)
-        return top_per_group(eligible, ["signature"], preference, count).drop("place")
-
-    def bulk_partners(self, representatives: DataFrame) -> DataFrame:
-        """For each `signature`, the representatives (`other_...`) with which it has two `shared` bits or more."""
-        # Two signatures meet under the highest bit that they share, the one of the smallest basket.
-        # That is never the lowest bit of either, so the largest basket of all pairs nothing.
-        signature, bit = F.col("signature"), F.col("bit")
-        all_bits = F.lit([1 << place for place in range(self.bulk_baskets)]).cast("array<bigint>")
-        by_bit = representatives.withColumn("bit", F.explode(all_bits))
-        by_bit = by_bit.where(signature.bitwiseAND(signature - 1).bitwiseAND(bit) != 0)
-        met = many_to_many_join(by_bit.select("signature", "bit").distinct(), as_other(by_bit, keep=["bit"]), ["bit"])
-        highest = signature.bitwiseAND(F.col("other_signature")).bitwiseXOR(bit) < bit
-        return met.withColumn("shared", _shared_in_bulk()).where(highest & (F.col("shared") >= MIN_SHARED)).drop("bit")
+        meetings = self.meetings(F.lit(True) if worth_counting is None else worth_counting)
+        # What is offered in a basket is also offered in all its smaller ones.
+        withheld = self._offers.groupBy("product").agg(F.min("larger").alias("withheld"))
+        withheld = materialize(withheld, "withheld")
+        met = meetings.groupBy(*_PAIR).agg(F.count("*").alias("met"))
+        typical = self._offers.selectExpr("product AS other_product")
+        met = lookup_join(met, withheld.toDF("other_product", "withheld"), ["other_product"], typical=typical)
+        candidates = materialize(met.where(F.col("met") + F.col("withheld") >= needed), "candidates")
+
+        unpaired = lookup_join(self._entries, withheld, ["product"]).where("larger < withheld")
+        unpaired = unpaired.selectExpr("product AS other_product", "visitor")
+        probes = many_to_many_join(candidates, unpaired, ["other_product"])
+        held = self._entries.select("visitor", "product", F.lit(True).alias("held"))
+        found = skew_join(probes, held, ["visitor", "product"], "left", hot_keys(candidates, ["product"]))
+        shared = found.groupBy(*_PAIR, "met").agg((F.col("met") + F.count("held")).alias("shared"))
+        return shared.where(F.col("shared") >= needed).drop("met")
+
+
+def _ranked(choices: DataFrame, products: DataFrame) -> DataFrame:
+    """Each choice with the number of its product's `larger` baskets, and a digest of who holds them."""
+    entries = lookup_join(choices, products.where(F.col("audience") >= MIN_SHARED), ["product"])
+    baskets = choices.groupBy("visitor").agg((-F.count("*")).alias("smallness"))
+    entries, order = lookup_join(entries, baskets, ["visitor"], typical=choices), ["smallness", "visitor"]
+    entries = with_range_blocks(entries, hot_keys(choices, ["product"]), order)
+    for name, value in {"larger": F.lit(1), "larger_digest": F.xxhash64("visitor").cast("decimal(19)")}.items():
+        entries = with_sum_before(entries, name, value, ["product"], order, F.col("block"))
+    return entries.drop("smallness", "block")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action
-from clickweir.operators.audiences import BULK_BASKET, MIN_SHARED, Audiences
+from clickweir.operators.audiences import MIN_SHARED, Audiences
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.joins import skew_join
 from clickweir.operators.ordering import top_per_group
@@ -21,20 +21,11 @@ pairs AS (
     WHERE a.product <> b.product GROUP BY 1, 2 HAVING shared >= 2)"""
 
 
-def bought_together(hits: DataFrame, places: int = 5, bulk_basket: int = BULK_BASKET) -> DataFrame:
+def bought_together(hits: DataFrame, places: int = 5) -> DataFrame:
     """For each product, those that share the most buyers with it, at least two. Every buyer counts."""
-    buyers = Audiences(hits.where(is_action(PURCHASE) & filled("visitor", "product")), bulk_basket)
-    columns = ["product", "audience", "other_product"]
-    both_ways = "stack(2, product, audience, other_product, other_product, other_audience, product)"
-    partners = buyers.pairs().selectExpr(both_ways, "shared").toDF(*columns, "shared")
-    if buyers.bulk_baskets >= MIN_SHARED:
-        # A partner that is shared through bulk baskets alone can only place if it is among the best
-        # for the product's signature. One more than `places` is kept, as the product may be one of them.
-        in_bulk = buyers.bulk_partners(buyers.representatives(["product"], places + 1))
-        best = top_per_group(in_bulk, ["signature"], [F.desc("shared"), "other_product"], places + 1)
-        more = skew_join(buyers.products, best, ["signature"]).where(F.col("product") != F.col("other_product"))
-        partners = partners.unionByName(more.select(*partners.columns))
-        partners = partners.groupBy(*columns).agg(F.max("shared").alias("shared"))
+    purchases = hits.where(is_action(PURCHASE) & filled("visitor", "product"))
+    # One more than `places` stands in for the rest, as the product itself may be among them.
+    partners = Audiences(purchases, F.lit(MIN_SHARED), ["product"], places + 1).pairs(F.lit(MIN_SHARED))
     return top_per_group(partners, ["product"], [F.desc("shared"), "other_product"], places).select(
         "product",
         "other_product",
@@ -58,26 +49,20 @@ FROM pairs JOIN sizes USING (product) QUALIFY place <= 5
 """
 
 
-def affinity_groups(hits: DataFrame, one_in: int = 20, bulk_basket: int = BULK_BASKET) -> DataFrame:
+def affinity_groups(hits: DataFrame, one_in: int = 20) -> DataFrame:
     """Group the products that chains of links connect.
 
     Two products are linked if at least two visitors chose both, and at least `one_in` of those who
     chose either did.
     """
-    choosers = Audiences(hits.where(is_action(ADD_TO_CART, PURCHASE) & filled("visitor", "product")), bulk_basket)
-    size, other_size = F.col("audience"), F.col("other_audience")
-    largest_linked_size = (one_in + 1) * F.col("shared") - other_size
-    candidates = choosers.pairs(worth_counting=one_in * F.least(size, other_size) >= F.greatest(size, other_size))
-    if choosers.bulk_baskets >= MIN_SHARED:
-        # Where bulk baskets alone link two products, they also link each to the smallest product of the
-        # other's signature, and those two with each other. So the same groups come from the links among
-        # the smallest products, and one link from every product to the partner that is easiest to reach.
-        smallest = choosers.representatives(["audience", "product"], 1)
-        in_bulk = choosers.bulk_partners(smallest)
-        easiest = top_per_group(in_bulk, ["signature"], [largest_linked_size.desc(), "other_product"], 1)
-        for more in (in_bulk.join(smallest, "signature"), skew_join(choosers.products, easiest, ["signature"])):
-            candidates = candidates.unionByName(more.select(*candidates.columns))
-    links = candidates.where(size <= largest_linked_size).select("product", "other_product").toDF("source", "target")
+    choices = hits.where(is_action(ADD_TO_CART, PURCHASE) & filled("visitor", "product"))
+    size, other_size, least = F.col("audience"), F.col("other_audience"), F.lit(MIN_SHARED)
+    # The smallest product that stands in for a linked one is linked to both ends, so it keeps the group together.
+    choosers = Audiences(choices, F.greatest(least, F.ceil(size / one_in)), ["audience", "product"], 1)
+    toward_smaller = (other_size < size) | ((other_size == size) & (F.col("other_product") < F.col("product")))
+    needed = F.greatest(least, F.ceil((size + other_size) / (one_in + 1)))
+    links = choosers.pairs(needed, toward_smaller & (needed <= other_size))
+    links = links.select("product", "other_product").toDF("source", "target")
 
     joined = connected_components(links).toDF("product", "group_id")
     sizes = joined.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

@@ -106,7 +106,7 @@ def purchases(spark, buyers):
     return hits_of(spark, [*rows, *rows[:40], *anonymous])
 
 
-@pytest.mark.parametrize("bulk_buyers", [1, 2, 6, 70])
+@pytest.mark.parametrize("bulk_buyers", [1, 2, 6, 70, 200])
 def test_best_partners_are_exact_with_bulk_buyers(spark, bulk_buyers):
     buyers, expected = random_buyers(bulk_buyers, bulk_buyers), []
     for product, own in buyers.items():
@@ -115,10 +115,10 @@ def test_best_partners_are_exact_with_bulk_buyers(spark, bulk_buyers):
         expected += [
             (product, other, place, shared, shared / len(own)) for place, (other, shared) in enumerate(best, 1)
         ]
-    assert tuples(bought_together(purchases(spark, buyers), bulk_basket=5)) == sorted(expected)
+    assert tuples(bought_together(purchases(spark, buyers))) == sorted(expected)
 
 
-@pytest.mark.parametrize(("bulk_buyers", "one_in"), [(1, 5), (3, 4), (8, 3), (70, 3)])
+@pytest.mark.parametrize(("bulk_buyers", "one_in"), [(1, 5), (3, 4), (8, 3), (70, 3), (200, 3)])
 def test_groups_are_exact_with_bulk_buyers(spark, bulk_buyers, one_in):
     buyers = random_buyers(bulk_buyers, bulk_buyers)
     groups = {product: {product} for product in buyers}
@@ -128,12 +128,19 @@ def test_groups_are_exact_with_bulk_buyers(spark, bulk_buyers, one_in):
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     expected = sorted((product, min(group), len(group)) for product, group in groups.items())
     assert 1 < max(size for *_, size in expected) < len(buyers)
-    assert tuples(affinity_groups(purchases(spark, buyers), one_in, bulk_basket=5)) == expected
+    assert tuples(affinity_groups(purchases(spark, buyers), one_in)) == expected
 
 
-def test_buyers_of_the_whole_catalog_pair_nothing(spark):
+def test_products_and_baskets_that_are_spread_over_tasks_give_the_same_partners(spark, monkeypatch):
+    hits = purchases(spark, random_buyers(0, 6))
+    expected = tuples(bought_together(hits))
+    for name, value in {"HOT_ROWS": 1, "HOT_PAIRS": 1, "shuffle_width": lambda _: 20}.items():
+        monkeypatch.setattr(joins, name, value)
+    assert tuples(bought_together(hits)) == expected
+
+
+def test_buyers_of_the_whole_catalog_cost_only_a_few_pairs_for_each_product(spark):
     choices = spark.range(60_000).selectExpr("string(id % 3) AS visitor", "string(id div 3) AS product")
-    audiences = Audiences(choices)
-    assert audiences.pairs().isEmpty()
-    partners = audiences.bulk_partners(audiences.representatives(["product"], 2))
-    assert tuples(partners, "other_product", "shared") == [("0", 3), ("1", 3)]
+    audiences = Audiences(choices, F.lit(2), ["product"], stand_ins=2)
+    assert audiences.meetings(F.lit(True)).count() == 2 * 2 * 19_999
+    assert set(tuples(audiences.pairs(F.lit(2)), "other_product", "shared")) == {("0", 3), ("1", 3)}
