@@ -16,26 +16,34 @@ from clickweir.functions.numbers import floor_div
 from clickweir.runtime import materialize
 from clickweir.sources.datasets import HITS_AS_OF, read_table
 
-HISTORY_DAYS = 28
-HALF_LIFE_HOURS = 14 * 24
+HALF_LIFE = timedelta(days=14)
 
 
-def shop_forecast(views: np.ndarray, weekday: int) -> np.ndarray:
-    """The shop's 24 hourly views on a weekday (Monday is 0), from one row per day before it, oldest first.
+def daily_total(last_week: np.ndarray, weekday: int) -> float | None:
+    """The shop's views on a weekday (Monday is 0): the median of the last seven days that are of its kind.
 
-    The day's total is the median of last week's days of its kind, weekend or working day. It is spread
-    over the hours as all past views were.
+    The kinds are weekend and working day. Days without views are ignored, and if all are, there is no answer.
     """
-    last_week = views[-7:].sum(axis=1)
     same_kind = ((weekday + np.arange(7)) % 7 >= 5) == (weekday >= 5)
-    for totals in (last_week[same_kind], views.sum(axis=1)):
-        if totals.any():
-            return np.median(totals[totals > 0]) * views.sum(axis=0) / views.sum()
-    return np.zeros(24)
+    totals = last_week[same_kind & (last_week > 0)]
+    return float(np.median(totals)) if len(totals) else None
 
 
-def forecast_views(hits: DataFrame, day: datetime) -> DataFrame:
-    """Forecast and actual views in the 24 hours from `day`, for each product that was viewed before it."""
+def _shop_forecast(past: DataFrame, weekday: int) -> np.ndarray:
+    """The shop's 24 hourly views: the `daily_total` or else the mean day's, spread as all past views were."""
+    days = past.groupBy(floor_div(F.col("hour"), 24).alias("day")).agg(F.sum("views").alias("views"))
+    last_week = dict(days.where("day >= -7").collect())
+    total = daily_total(np.array([last_week.get(day, 0) for day in range(-7, 0)]), weekday)
+    by_hour = dict(past.groupBy(F.pmod("hour", F.lit(24))).sum("views").collect())
+    rhythm = np.array([by_hour.get(hour, 0) for hour in range(24)]) / max(1, sum(by_hour.values()))
+    return rhythm * (total or days.agg(F.avg("views")).first()[0] or 0)
+
+
+def forecast_views(hits: DataFrame, day: datetime, half_life: timedelta = HALF_LIFE) -> DataFrame:
+    """Forecast and actual views in the 24 hours from `day`, for each product that was viewed before it.
+
+    All earlier views count toward a product's share, each by half as much for every `half_life` of its age.
+    """
     first_hour = epoch_ms(day) // HOUR_MS
     hour = F.col("hour")
     hourly = (
@@ -45,17 +53,13 @@ def forecast_views(hits: DataFrame, day: datetime) -> DataFrame:
     )
     hourly = materialize(hourly, "hourly-views")
 
-    past_hours = np.arange(-24 * HISTORY_DAYS, 0)
-    in_history = hour.between(-24 * HISTORY_DAYS, -1)
-    by_hour = dict(hourly.where(in_history).groupBy("hour").sum("views").collect())
-    shop_views = np.array([by_hour.get(past, 0) for past in past_hours], dtype=float)
-    shop_level = shop_views @ 2 ** (past_hours / HALF_LIFE_HOURS)
-    per_level = shop_forecast(shop_views.reshape(HISTORY_DAYS, 24), day.weekday()) / (shop_level or 1)
-
-    level = F.sum(F.when(in_history, F.col("views") * F.pow(2.0, hour / HALF_LIFE_HOURS)).otherwise(0))
+    past = hourly.where(hour < 0)
+    # Ages count from the newest view, so that the weights cannot all underflow.
+    age = F.lit(past.agg(F.max("hour")).first()[0] or 0) - hour
+    level = F.sum(F.col("views") * F.pow(0.5, age / (half_life / timedelta(hours=1))))
+    per_level = _shop_forecast(past, day.weekday()) / (past.agg(level).first()[0] or 1)
     return (
-        hourly.where(hour < 0)
-        .groupBy("product")
+        past.groupBy("product")
         .agg(level.alias("level"))
         .select("*", F.posexplode(F.lit(per_level.tolist())).alias("hour", "per_level"))
         .join(hourly.where(hour.between(0, 23)), ["product", "hour"], "left")

@@ -5,6 +5,7 @@ neighbours in each visitor's history, so the work is linear in that history howe
 Inside this module a product goes by its `item` number, which is its place by popularity.
 """
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,42 +13,72 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.clock import epoch_ms
 from clickweir.functions.hits import ADD_TO_CART, PURCHASE, filled, is_action
+from clickweir.functions.numbers import floor_div
 from clickweir.operators.joins import hot_keys, lookup_join
-from clickweir.operators.ordering import top_per_group, with_global_place
+from clickweir.operators.ordering import top_per_group, with_global_place, with_range_blocks, with_sum_before
 from clickweir.operators.windows import per_key
 from clickweir.runtime import materialize, shuffle_width
 from clickweir.sources.datasets import HITS_AS_OF, read_table
 
-CONTEXT = 8  # how far apart two products may be in a history and still be neighbours
-PRIOR_VISITORS = 15  # shrinks the links of products with few visitors
-MIN_STRENGTH = 0.05  # weaker links are taken to be chance
-POPULARITY_WEIGHT = 0.3
 _ITEMS_PER_TASK = 10_000
 
 
-def product_links(interests: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LinkModel:
+    """The model's settings.
+
+    Products are neighbours if at most `context` places apart in a history. A link needs `min_together`
+    visitors with such neighbours, and a strength of `min_strength`; less is taken to be chance.
+    `prior_visitors` shrinks the links of products with few visitors. `popularity_weight` is what the most
+    popular product scores without any link.
+    """
+
+    context: int = 8
+    min_together: int = 2
+    min_strength: float = 0.05
+    prior_visitors: float = 15
+    popularity_weight: float = 0.3
+
+
+DEFAULT_MODEL = LinkModel()
+
+
+def _with_following(interests: DataFrame, context: int) -> DataFrame:
+    """Each entry of each history as `own`, with the next ones as `following`.
+
+    A long history is spread over tasks in stretches of time. Each is lent the start of the next, so the
+    neighbours are the same however the history is cut.
+    """
+    order, length = ["first_ms", "item"], max(_ITEMS_PER_TASK, context)
+    ranged = with_range_blocks(interests, hot_keys(interests, ["visitor"]), order)
+    placed = with_sum_before(ranged, "place", F.lit(1), ["visitor"], order, F.col("block"))
+    home, borrower = floor_div(F.col("place"), length), floor_div(F.col("place") - context, length)
+    stretches = placed.withColumn("stretch", F.explode(F.sequence(F.greatest(borrower, F.lit(0)), home)))
+    own, in_time = F.struct("item", "audience"), per_key("visitor", "stretch").orderBy("place")
+    following = F.array(*(F.lead(own, step).over(in_time) for step in range(1, context + 1)))
+    at_home = (F.col("stretch") == home).alias("at_home")
+    return stretches.select(own.alias("own"), following.alias("following"), at_home).where("at_home")
+
+
+def product_links(interests: DataFrame, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
     """The `strength` with which an `item` leads to a `candidate`: the share of its visitors who saw that nearby."""
-    # The history of a visitor with very many products is cut into lanes, which are learned from separately.
-    lane = F.when(hot_keys(interests, ["visitor"]).match(), F.col("item") % shuffle_width(interests.sparkSession))
-    in_time = per_key("visitor", lane).orderBy("first_ms", "item")
-    own = F.struct("item", "audience")
-    following = F.array(*(F.lead(own, step).over(in_time) for step in range(1, CONTEXT + 1)))
+    strength = F.col("together") / (F.col("audience") + model.prior_visitors)
     return (
-        interests.select(own.alias("own"), following.alias("following"))
+        _with_following(interests, model.context)
         .select("own", F.explode("following").alias("near"))
         .where(F.col("near").isNotNull())
         .select(F.least("own", "near").alias("a"), F.greatest("own", "near").alias("b"))
         .selectExpr("a.item AS a", "a.audience AS a_audience", "b.item AS b", "b.audience AS b_audience")
         .groupBy("a", "a_audience", "b", "b_audience")
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= 2)
+        .where(F.col("together") >= model.min_together)
         .selectExpr("together", "stack(2, a, a_audience, b, b, b_audience, a) AS (item, audience, candidate)")
-        .select("item", "candidate", (F.col("together") / (F.col("audience") + PRIOR_VISITORS)).alias("strength"))
-        .where(F.col("strength") >= MIN_STRENGTH)
+        .select("item", "candidate", strength.alias("strength"))
+        .where(F.col("strength") >= model.min_strength)
     )
 
 
-def popular_candidates(interests: DataFrame, items: int, places: int) -> DataFrame:
+def popular_candidates(interests: DataFrame, items: int, places: int, weight: float) -> DataFrame:
     """Enough of the most popular items for each visitor that `places` remain after those they know."""
     needed = F.least(F.count("*") + places, F.lit(items))
     chunks = (
@@ -57,10 +88,10 @@ def popular_candidates(interests: DataFrame, items: int, places: int) -> DataFra
         .repartition(shuffle_width(interests.sparkSession), "visitor", "first")
     )
     item = F.explode(F.sequence("first", F.least("needed", F.col("first") + (_ITEMS_PER_TASK - 1))))
-    return chunks.select("visitor", item.alias("item")).withColumn("score", POPULARITY_WEIGHT / F.col("item"))
+    return chunks.select("visitor", item.alias("item")).withColumn("score", weight / F.col("item"))
 
 
-def recommend(hits: DataFrame, places: int = 10) -> DataFrame:
+def recommend(hits: DataFrame, places: int = 10, model: LinkModel = DEFAULT_MODEL) -> DataFrame:
     """For each visitor, the best products among those they have no hit on. Shopping weighs more than viewing."""
     weight = F.when(is_action(PURCHASE), 1.5).when(is_action(ADD_TO_CART), 1.25).otherwise(1.0)
     seen = hits.where(filled("visitor", "product")).groupBy("visitor", "product")
@@ -69,12 +100,12 @@ def recommend(hits: DataFrame, places: int = 10) -> DataFrame:
     items = with_global_place(audiences, [F.desc("audience"), "product"]).withColumnRenamed("place", "item")
     interests = materialize(lookup_join(seen, items, ["product"]).drop("product"), "interests")
 
-    linked = lookup_join(interests, materialize(product_links(interests), "links"), ["item"]).select(
+    linked = lookup_join(interests, materialize(product_links(interests, model), "links"), ["item"]).select(
         "visitor", F.col("candidate").alias("item"), (F.col("weight") * F.col("strength")).alias("score")
     )
     # Known products take part with a null score, which rules them out without a further join.
     scores = (
-        linked.unionByName(popular_candidates(interests, items.count(), places))
+        linked.unionByName(popular_candidates(interests, items.count(), places, model.popularity_weight))
         .unionByName(interests.select("visitor", "item"), allowMissingColumns=True)
         .groupBy("visitor", "item")
         .agg(F.round(F.sum("score"), 9).alias("score"), F.bool_or(F.col("score").isNull()).alias("known"))

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweir.functions.sql import ACTION_COUNTS_SQL
-from clickweir.models.forecast import forecast_views, hourly_view_forecast, shop_forecast
+from clickweir.models.forecast import daily_total, forecast_views, hourly_view_forecast
 from clickweir.models.profiles import PROFILE
 from clickweir.models.propensity import propensity, purchase_propensity
-from clickweir.models.recommendations import product_recommendations, recommend
+from clickweir.models.recommendations import LinkModel, product_links, product_recommendations, recommend
 from clickweir.models.segments import segment_visitors, visitor_segments
+from clickweir.runtime import settings
 from clickweir.sources.datasets import read_table
 from tests.support import DAY, HOUR, assert_matches_sql, at, duck, hit, hits_of, tuples
 
@@ -119,6 +120,24 @@ def test_visitors_who_know_most_products_get_all_the_rest(spark):
     assert checked_recommendations(recommend(hits_of(spark, rows)), known)["most"] == set(catalog[:3])
 
 
+def test_recommendations_do_not_depend_on_the_number_of_tasks(spark):
+    crawler = spark.range(40_000).selectExpr("'crawler' AS visitor", "string(id) AS product", "id AS ts_ms")
+    others = spark.range(900).selectExpr("string(id div 3)", "string(id div 6 * 211 + id % 3 + id div 3 % 2)", "id")
+    hits, results = crawler.union(others).withColumn("action", F.lit("page_view")), []
+    for tasks in ("4", "7"):
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            results.append(tuples(recommend(hits)))
+    assert results[0] == results[1]
+
+
+def test_a_very_long_history_has_exactly_its_own_neighbours(spark):
+    history = spark.range(40_000).selectExpr("'crawler' AS visitor", "id AS first_ms", "id AS item", "1 AS audience")
+    links = product_links(history, LinkModel(context=2, min_together=1, prior_visitors=0))
+    assert tuples(links.groupBy(F.expr("candidate - item"), "strength").count()) == [
+        (step, 1.0, 40_000 - abs(step)) for step in (-2, -1, 1, 2)
+    ]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "large_dir"])
 def test_the_forecast_beats_zero_and_the_day_before(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -136,12 +155,18 @@ def test_the_forecast_beats_zero_and_the_day_before(spark, request, tables):
 
 
 def test_the_shop_forecast_tells_weekends_from_working_days():
-    saturday_to_friday = np.array([[total] * 24 for total in (9, 9, 2, 2, 2, 2, 50)], dtype=float)
-    assert shop_forecast(saturday_to_friday, weekday=5) == pytest.approx([9] * 24)
-    assert shop_forecast(np.roll(saturday_to_friday, -2, axis=0), weekday=0) == pytest.approx([2] * 24)
+    saturday_to_friday = np.array([9, 9, 2, 2, 2, 2, 50])
+    assert daily_total(saturday_to_friday, weekday=5) == 9
+    assert daily_total(np.roll(saturday_to_friday, -2), weekday=0) == 2
 
 
-def test_a_product_seen_only_long_ago_is_forecast_no_views(spark):
+def test_a_shop_with_only_very_old_views_is_forecast_from_them(spark):
     hits = hits_of(spark, [hit(1, -5), *[hit(2, MARCH_1)] * 2, hit(3, MARCH_1, product="new"), hit(4, 0, product=None)])
-    expected = [("tea", MARCH_1 + hour * HOUR, 0.0, int(hour == 0)) for hour in range(24)]
+    expected = [("tea", MARCH_1 + hour * HOUR, float(hour == 23), int(hour == 0)) for hour in range(24)]
     assert tuples(forecast_views(hits, at(MARCH_1))) == expected
+
+
+def test_old_views_count_by_their_age(spark):
+    hits = hits_of(spark, [hit(1, MARCH_1 - DAY), hit(2, MARCH_1 - 43 * DAY, product="jam")])
+    first_hour = forecast_views(hits, at(MARCH_1)).where(F.col("timestamp_hour") == MARCH_1)
+    assert dict(tuples(first_hour, "product", "forecast_views")) == pytest.approx({"tea": 8 / 9, "jam": 1 / 9})
