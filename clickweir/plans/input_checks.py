@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.hits import filled, sums
 from clickweir.functions.numbers import non_negative_difference
-from clickweir.functions.sql import VALID_MESSAGES_SQL, parsed_lines_sql
+from clickweir.functions.sql import parsed_lines_sql
 from clickweir.functions.weblog import LINE_END, parse_lines, with_rejection_reason
 from clickweir.operators.joins import skew_join
 from clickweir.plans.archive_batches import RANGED_ACTIVITY_SQL, with_range
 from clickweir.runtime import materialize
-from clickweir.schemas import HIT_FIELDS, LOG_PARTITION
+from clickweir.schemas import HIT_FIELDS, LOG_PARTITION, LOG_POSITION
 from clickweir.sources.datasets import read_table
 from clickweir.sources.offsets import per_partition
 from clickweir.storage.partitioned import ARCHIVE_FOLDERS
@@ -21,6 +21,7 @@ def reconcile_with_log(archived: DataFrame, messages: DataFrame) -> DataFrame:
 
     In each partition that part runs from the first batch that the log holds in full to the archive's
     end. Per folder, `missing_rows` are hits that only the log has and `surplus_rows` only the archive.
+    A message is one hit however often it was delivered.
     """
     log_starts = per_partition(messages.groupBy(*LOG_PARTITION).agg(F.min("log_offset").alias("log_start")))
     retained = with_range(archived).join(F.broadcast(log_starts), list(LOG_PARTITION))
@@ -32,7 +33,7 @@ def reconcile_with_log(archived: DataFrame, messages: DataFrame) -> DataFrame:
     content = [*ARCHIVE_FOLDERS, *HIT_FIELDS]
     logged, stored = F.col("logged_rows"), F.col("archived_rows")
     return (
-        parse_lines(consumed)
+        parse_lines(consumed.select(*LOG_POSITION, "line").distinct())
         .select(*content, F.lit(True).alias("logged"))
         .union(retained.select(*content, F.lit(False)))
         .groupBy(*content)
@@ -60,7 +61,7 @@ WITH retained AS (
         SELECT min(log_offset) FROM weblog_messages m WHERE m.topic = a.topic AND m.log_partition = a.log_partition)),
 archived AS (SELECT {_CONTENT_SQL} FROM retained),
 logged AS (
-    SELECT {_CONTENT_SQL} FROM {VALID_MESSAGES_SQL}
+    SELECT {_CONTENT_SQL} FROM {parsed_lines_sql("(SELECT DISTINCT * FROM weblog_messages)")}
     JOIN (SELECT topic, log_partition, min(low) AS low, max(high) AS high FROM retained GROUP BY ALL)
     USING (topic, log_partition) WHERE log_offset >= low AND log_offset < high)
 SELECT topic, log_partition, timestamp_hour, count(*) FILTER (kind = 1) AS logged_rows,

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.numbers import to_int64
 from clickweir.functions.sql import VALID_MESSAGES_SQL, int64_sql, parsed_lines_sql
-from clickweir.functions.weblog import LINE_END, parse_lines, rejected_lines
+from clickweir.functions.weblog import LINE_END, PAGE_PREFIX, VISITOR_PREFIX, parse_lines, rejected_lines
+from clickweir.operators.joins import lookup_join
 from clickweir.schemas import BIGINT, HIT_FIELDS, INT, LOG_POSITION, TEXT, record
 from clickweir.sources.datasets import read_table
+from clickweir.sources.masters import listed
 from clickweir.storage.keyed import KeyedTable, TableSpec
 
 QUARANTINE = TableSpec(
@@ -42,12 +44,15 @@ WHERE reason IS NOT NULL GROUP BY ALL
 """
 
 
-def salvage(rejected: DataFrame) -> DataFrame:
+def salvage(rejected: DataFrame, product_lines: DataFrame) -> DataFrame:
     """The hits that `rejected_messages` hold, each with its message's position and its `part` of it, from 0.
 
-    Only faults that leave no doubt about the fields are mended: lines that were glued together, fields
-    after the seventh, and spaces or a fraction in the time. A time that is unreadable even so is taken
-    from the message's arrival, and the hit is marked `time_estimated`. Lines that were cut off stay lost.
+    Three faults are mended: several lines in one message, fields after the seventh, and spaces or a
+    fraction in the time. A time that is unreadable even so is taken from the message's arrival, and the
+    hit is marked `time_estimated`.
+
+    A stray tab or a lost line feed shifts or spoils fields, and looks the same. So a hit is won back only
+    if its visitor and page are where they belong and the master lists its product. The rest stays in quarantine.
     """
     each_line = F.posexplode(F.split("line", LINE_END)).alias("part", "line")
     parts = rejected.select(*LOG_POSITION, "arrived_at", each_line)
@@ -57,12 +62,15 @@ def salvage(rejected: DataFrame) -> DataFrame:
     mended = parts.withColumns(
         {"line": F.concat_ws("\t", time, F.slice(fields, 2, len(HIT_FIELDS))), "time_estimated": stated_ms.isNull()}
     )
-    return parse_lines(mended).select(*LOG_POSITION, "part", "ts_ms", "timestamp_hour", *HIT_FIELDS, "time_estimated")
+    aligned = F.col("visitor").startswith(VISITOR_PREFIX) & F.col("page").startswith(PAGE_PREFIX)
+    certain = lookup_join(parse_lines(mended).where(aligned), listed(product_lines, "product"), ["product"])
+    return certain.select(*LOG_POSITION, "part", "ts_ms", "timestamp_hour", *HIT_FIELDS, "time_estimated")
 
 
 def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the rejected messages that can be mended, and return the hits that this wins back."""
-    return salvage(rejected_messages(read_table(spark, data_dir, "weblog_messages")))
+    rejected = rejected_messages(read_table(spark, data_dir, "weblog_messages"))
+    return salvage(rejected, read_table(spark, data_dir, "product_lines"))
 
 
 _MENDED_SQL = rf"""(
@@ -75,4 +83,7 @@ _MENDED_SQL = rf"""(
                       FROM weblog_messages
                       ANTI JOIN {VALID_MESSAGES_SQL} USING (topic, log_partition, log_offset)))))"""
 
-QUARANTINE_SALVAGE_SQL = f"SELECT * FROM {parsed_lines_sql(_MENDED_SQL)}"
+QUARANTINE_SALVAGE_SQL = f"""
+SELECT * FROM {parsed_lines_sql(_MENDED_SQL)}
+WHERE visitor LIKE 'Visitor-%' AND page LIKE 'Page-%' AND product IN (SELECT line FROM product_lines WHERE line <> '')
+"""

@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.hits import sums
-from clickweir.runtime import in_parallel
+from clickweir.operators.windows import per_key
+from clickweir.runtime import collect_bounded, in_parallel
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
 from clickweir.sources.datasets import read_table
 from clickweir.storage.keyed import KeyedTable, TableSpec
@@ -19,6 +20,10 @@ TIMED_TOTALS = TableSpec(
     version="written_at",
 )
 
+_BEFORE_ALL = -(2**63)
+# A batch every four seconds for six weeks.
+_MAX_BATCHES = 1_000_000
+
 
 def apply_snapshots(snapshots: DataFrame, table: KeyedTable, writes: int = 3) -> None:
     """Upsert a backlog of running totals in several writes, each a share of its batches.
@@ -47,38 +52,73 @@ QUALIFY row_number() OVER (PARTITION BY product, timestamp_hour ORDER BY written
 """
 
 
-def totals_across_resets(snapshots: DataFrame) -> DataFrame:
-    """The keys whose running totals fell back at some time, with the totals that they would have had.
+def _state_losses(totals: DataFrame) -> list[tuple[int, int]]:
+    """The fewest losses that explain every fall of a total, each as a time before it and a time after it."""
+    in_time = per_key(*PRODUCT_HOUR).orderBy("time")
+    fell = F.greatest(*(F.col(name) < F.lag(name).over(in_time) for name in COUNTS))
+    falls = totals.select("time", F.lag("time").over(in_time).alias("before"), fell.alias("fell")).where("fell")
+    losses: list[tuple[int, int]] = []
+    for after, before in sorted(collect_bounded(falls.groupBy("time").max("before"), _MAX_BATCHES, "batches")):
+        if losses and before < losses[-1][1]:
+            losses[-1] = (max(before, losses[-1][0]), losses[-1][1])
+        else:
+            losses.append((before, after))
+    return losses
+
+
+def totals_across_resets(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys that were counted on both sides of a loss of state, with the totals that they would have had.
 
-    Totals only rise while the state lives, so a fall shows that it was lost and counting began anew.
-    What a key had before each fall is added to its newest totals. A reset after which no count is
-    lower than before cannot be seen, so the result is a lower bound. A key has one row per batch at most.
+    Totals only rise while the state lives, so a fall between two snapshots of any key shows that all
+    keys began anew, also those whose own totals don't fall. A key's totals are the sum of its last ones
+    in each life of the state. Its `stored` row in the speed view opens the first life, but has no time
+    by which to date a loss. Snapshots that may lie on either side of a loss are left out, so nothing counts twice.
     """
-    in_time = Window.partitionBy(*PRODUCT_HOUR).orderBy("batch_time")
-    falls_next = F.greatest(*(F.lead(name).over(in_time) < F.col(name) for name in COUNTS))
+    timed = snapshots.select(*PRODUCT_HOUR, *COUNTS, F.unix_micros("batch_time").alias("time")).distinct()
+    totals = timed.union(stored.select(*PRODUCT_HOUR, *map(F.zeroifnull, COUNTS), F.lit(_BEFORE_ALL)))
+    losses = _state_losses(timed)
+    befores, afters = (F.lit([loss[side] for loss in losses]).cast("array<bigint>") for side in (0, 1))
+    surely = F.size(F.filter(afters, lambda after: after <= F.col("time")))
+    possibly = F.size(F.filter(befores, lambda before: before < F.col("time")))
     return (
-        snapshots.distinct()
-        .withColumn("falls_next", falls_next)
-        .where(F.col("falls_next").isNull() | F.col("falls_next"))
+        totals.where(surely == possibly)
+        .groupBy(*PRODUCT_HOUR, surely.alias("life"))
+        .agg(*(F.max_by(name, "time").alias(name) for name in COUNTS))
         .groupBy(*PRODUCT_HOUR)
-        .agg(F.count_if("falls_next").alias("resets"), *sums(*COUNTS))
+        .agg((F.count("*") - 1).alias("resets"), *sums(*COUNTS))
         .where(F.col("resets") > 0)
     )
 
 
 def snapshot_reset_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the totals of the product-hours that a loss of the running state has set back."""
-    return totals_across_resets(read_table(spark, data_dir, "state_snapshots"))
+    stored = read_table(spark, data_dir, SPEED_ACTIVITY.name)
+    return totals_across_resets(read_table(spark, data_dir, "state_snapshots"), stored)
 
 
 SNAPSHOT_RESET_REPAIR_SQL = """
-SELECT product, timestamp_hour, count(*) FILTER (fell) AS resets,
-       sum(if(fell, purchase_count, p))::BIGINT AS purchase_count,
-       sum(if(fell, add_to_cart_count, c))::BIGINT AS add_to_cart_count,
-       sum(if(fell, page_view_count, v))::BIGINT AS page_view_count
-FROM (SELECT *, purchase_count - lag(purchase_count, 1, 0) OVER in_time AS p,
-             add_to_cart_count - lag(add_to_cart_count, 1, 0) OVER in_time AS c,
-             page_view_count - lag(page_view_count, 1, 0) OVER in_time AS v, least(p, c, v) < 0 AS fell
-      FROM state_snapshots WINDOW in_time AS (PARTITION BY product, timestamp_hour ORDER BY batch_time))
+WITH RECURSIVE totals AS (
+    SELECT DISTINCT product, timestamp_hour, epoch_us(batch_time) AS us,
+           purchase_count AS p, add_to_cart_count AS c, page_view_count AS v
+    FROM state_snapshots
+    UNION ALL
+    SELECT product, timestamp_hour, -9223372036854775807,
+           coalesce(purchase_count, 0), coalesce(add_to_cart_count, 0), coalesce(page_view_count, 0)
+    FROM stream_activity_by_product),
+falls AS (
+    SELECT lag(us) OVER in_time AS since, us FROM totals WHERE us > -9223372036854775807
+    WINDOW in_time AS (PARTITION BY product, timestamp_hour ORDER BY us)
+    QUALIFY p < lag(p) OVER in_time OR c < lag(c) OVER in_time OR v < lag(v) OVER in_time),
+noticed(us) AS (
+    SELECT min(us) FROM falls
+    UNION ALL
+    SELECT (SELECT min(f.us) FROM falls f WHERE f.since >= n.us) FROM noticed n WHERE n.us IS NOT NULL),
+losses AS (SELECT n.us, max(f.since) AS since FROM noticed n JOIN falls f ON f.since < n.us GROUP BY n.us),
+lives AS (
+    SELECT *, (SELECT count(*) FROM losses l WHERE l.us <= t.us) AS life FROM totals t
+    WHERE NOT EXISTS (FROM losses l WHERE l.since < t.us AND t.us < l.us))
+SELECT product, timestamp_hour, count(*) - 1 AS resets, sum(p)::BIGINT AS purchase_count,
+       sum(c)::BIGINT AS add_to_cart_count, sum(v)::BIGINT AS page_view_count
+FROM (FROM lives QUALIFY us = max(us) OVER (PARTITION BY product, timestamp_hour, life))
 GROUP BY product, timestamp_hour HAVING resets > 0
 """

@@ -5,7 +5,7 @@ from clickweir.plans.log_replay import resends
 from clickweir.plans.quarantine import rejected_messages, salvage
 from clickweir.reports.masters import aliases
 from clickweir.runtime import literal_rows
-from clickweir.schemas import LOG_FILE, MASTER_LINE, SNAPSHOT
+from clickweir.schemas import HOURLY_COUNTS, LOG_FILE, MASTER_LINE, SNAPSHOT
 from clickweir.serving.snapshots import totals_across_resets
 from tests.support import activity_of, at, line, message, messages_of, stored, tuples
 
@@ -13,8 +13,10 @@ from tests.support import activity_of, at, line, message, messages_of, stored, t
 def test_salvage_wins_back_only_hits_whose_fields_are_certain(spark):
     glued, surplus = line(1, product="a") + line(2, product="b"), line(3).replace("\n", "\tbeta\r\n")
     texts = [line(), glued, surplus, line(" 4.9 "), line("n/a"), "5\tMail\tpage_", None]
+    texts += [line(6).rstrip() + line(1677628800001), line(7).replace("Mail", "Ma\til"), line(8, product="te\ta")]
     messages = messages_of(spark, [message(offset, text, arrived_ms=77) for offset, text in enumerate(texts)] * 2)
-    assert tuples(salvage(rejected_messages(messages)), "log_offset", "part", "ts_ms", "product", "time_estimated") == [
+    won_back = salvage(rejected_messages(messages), literal_rows(spark, enumerate(["a", "b", "tea"]), MASTER_LINE))
+    assert tuples(won_back, "log_offset", "part", "ts_ms", "product", "time_estimated") == [
         (1, 0, 1, "a", False),
         (1, 1, 2, "b", False),
         (2, 0, 3, "tea", False),
@@ -40,6 +42,12 @@ def test_reconciliation_covers_only_what_both_sides_should_hold(spark):
     assert tuples(reconcile_with_log(archived, messages)) == [("web", 0, 0, 3, 3, 1, 1)]
 
 
+def test_a_redelivered_message_is_one_hit(spark):
+    messages = messages_of(spark, [message(0), message(0), message(1)])
+    reports = [reconcile_with_log(activity_of(spark, [stored(0, 2)] * copies), messages) for copies in (1, 2, 3)]
+    assert [tuples(report, "missing_rows", "surplus_rows") for report in reports] == [[(1, 0)], [(0, 0)], [(0, 1)]]
+
+
 def test_files_are_checked_for_bad_lines_cuts_and_copies(spark):
     bodies = {"z": line() + "\n\n", "copy": line() + "\n\n", "cut": line() + "1\tMail", "empty": "", "empty too": ""}
     files = literal_rows(spark, [(name, at(ms), body) for ms, (name, body) in enumerate(bodies.items())], LOG_FILE)
@@ -60,7 +68,28 @@ def test_aliases_differ_in_case_spacing_or_unicode_form_only(spark):
     assert tuples(found) == sorted((name, "A,Café noir", 1) for name in variants)
 
 
+def repaired_views(spark, views, stored_views=()):
+    """Repairs page views that are listed batch by batch, with None where a product had no traffic."""
+    rows = [(at(4000 * n), name, 0, 0, 0, total) for name in views for n, total in enumerate(views[name]) if total]
+    view = literal_rows(spark, [(name, 0, None, 0, total) for name, total in stored_views], HOURLY_COUNTS)
+    repaired = totals_across_resets(literal_rows(spark, rows * 2, SNAPSHOT), view)
+    return tuples(repaired, "product", "resets", "page_view_count")
+
+
 def test_totals_before_a_reset_are_added_to_those_after_it(spark):
-    views = {"twice": [3, 5, 1, 4, 2], "steady": [1, 1, 6], "single": [9]}
-    rows = [(at(4000 * n), name, 0, 0, 0, total) for name, totals in views.items() for n, total in enumerate(totals)]
-    assert tuples(totals_across_resets(literal_rows(spark, rows * 2, SNAPSHOT))) == [("twice", 0, 2, 0, 0, 11)]
+    assert repaired_views(spark, {"twice": [3, 5, 1, 4, 2], "steady": [1, 6], "single": [9]}) == [("twice", 2, 11)]
+
+
+def test_a_loss_that_one_key_shows_is_made_up_for_in_all(spark):
+    views = {"fell": [5, 1], "level": [1, 1], "rose": [1, None, 4], "stored": [None, 2], "new": [None, 1, 2]}
+    assert repaired_views(spark, views, [("stored", 2), ("fell", 7), ("idle", 3)]) == [
+        ("fell", 1, 6),
+        ("level", 1, 2),
+        ("rose", 1, 5),
+        ("stored", 1, 4),
+    ]
+
+
+def test_a_fall_after_a_long_pause_is_no_second_loss_and_doubt_adds_nothing(spark):
+    views = {"first": [5, None, 1, 2, 3], "later": [5, None, None, None, 1], "in doubt": [None, 1, 2]}
+    assert repaired_views(spark, views) == [("first", 1, 8), ("later", 1, 6)]
