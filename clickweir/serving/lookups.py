@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.hits import cart_score
 from clickweir.functions.sql import CART_SCORE_SQL
-from clickweir.operators.ordering import top_per_group, with_global_place
+from clickweir.operators.ordering import top_per_group
 from clickweir.schemas import COUNTS, PRODUCT_HOUR
 from clickweir.sources.datasets import read_table
 from clickweir.storage.serving import BATCH_ACTIVITY, SPEED_ACTIVITY
@@ -35,7 +35,8 @@ QUALIFY place <= 5
 def product_history(view: DataFrame, product: str) -> DataFrame:
     """The hours that a view holds for one product, numbered from the newest. Only the key is read."""
     hours = view.where(F.col("product") == product).select(*PRODUCT_HOUR)
-    return with_global_place(hours, [F.desc("timestamp_hour")]).orderBy("place")
+    newest_first = Window.partitionBy("product").orderBy(F.desc("timestamp_hour"))
+    return hours.withColumn("place", F.row_number().over(newest_first).cast("bigint"))
 
 
 def product_history_lookup(spark: SparkSession, data_dir: str, product: str = BEST_SELLER) -> DataFrame:

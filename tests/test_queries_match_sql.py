@@ -4,6 +4,7 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickweir import catalog
 from clickweir.runtime import in_parallel
@@ -11,7 +12,19 @@ from tests.support import assert_matches_sql, plan_of, tuples
 
 QUERIES = catalog.queries()
 STATED = [name for name, query in QUERIES.items() if catalog.sql_of(query)]
-UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|MapInArrow|collect_list|collect_set")
+
+
+@pytest.fixture(autouse=True)
+def check_written_plans(monkeypatch):
+    """Many queries do their work in writes, and return only a scan."""
+    write = DataFrameWriter.parquet
+
+    def checked(self, *args, **options):
+        assert not UNSCALABLE.findall(plan_of(self._df))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
 
 
 def assert_query_matches_its_sql(spark, query, data_dir):
