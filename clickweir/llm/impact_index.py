@@ -1,6 +1,7 @@
 """One shard of an impact-ordered index, searched score-at-a-time (Anh and Moffat, 2006)."""
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,7 @@ class ImpactShard(NamedTuple):
         """The k best rows with another id for each query, exactly: the query's number, the row's id and its score."""
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], ((0, 0), (0, max(0, width - queries.shape[1]))))
-        query, row = np.nonzero(self._possible_members(queries, self.ids[:, None] != query_ids, k).T)
+        row, query = np.divmod(np.flatnonzero(self._possible_members(query_ids, queries, k)), len(queries))
         scores = np.empty(len(row), np.int64)
         for first in range(0, len(row), _RESCORED_PER_STEP):
             step = slice(first, first + _RESCORED_PER_STEP)
@@ -55,28 +56,42 @@ class ImpactShard(NamedTuple):
         best = np.lexsort((-scores, query))[expand_ranges(0, np.bincount(query)) < k]
         return query[best], self.ids[row[best]], scores[best]
 
-    def _possible_members(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
+    def _possible_members(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Add up segments until it is proved that only a few rows can still be among each query's best.
 
         By Cauchy-Schwarz, what a row's unread postings can add or take away is at most the product of their
-        norm and the query's. A row is out once its upper bound lies below the k-th lower bound.
+        norm and the query's. A row is out once its upper bound lies below the lower bounds of k others.
         """
-        weights, norms = np.ascontiguousarray(queries.T), np.linalg.norm(queries.astype(np.float64), axis=1)
-        scores, unread, possible = np.zeros(allowed.shape, np.int64), self.vectors.copy(), allowed
+        norms, unread = _norms(queries), self.vectors.copy()
+        bound = int(max(norms.max(), 1) * max(_norms(unread).max(), 1))
+        # Accumulators are as narrow as the scores allow. A query's own rows start out of reach.
+        kind = np.min_scalar_type(-4 * bound - 1)
+        scores = (self.ids[:, None] == query_ids) * kind.type(-2 * bound - 1)
+        weights, possible = np.ascontiguousarray(queries.T, kind), scores >= -bound
         for segments in self._tiers():
-            if possible.sum() <= _RESCORED_PER_RESULT * k * len(queries):
+            if np.count_nonzero(possible) <= _RESCORED_PER_RESULT * k * len(queries):
                 break
             for axis, impact, rows in segments:
                 scores[rows] += impact * weights[axis]
                 unread[rows, axis] -= impact
-            # The margin covers the rounding of the norms.
-            slack = np.outer(np.linalg.norm(unread.astype(np.float64), axis=1), norms * (1 + 1e-9)).astype(np.int64)
-            lower = np.where(allowed, scores - slack, np.iinfo(np.int64).min)
-            possible = allowed & (scores + slack >= np.partition(lower, -k, axis=0)[-k])
+            slack = np.multiply.outer(_norms(unread), norms, out=np.empty_like(scores), casting="unsafe")
+            possible = possible & (scores + slack >= _reached_by(scores - slack, k))
         return possible
 
     def _tiers(self) -> Iterator[Iterator[tuple[int, int, np.ndarray]]]:
-        """The segments in order, in groups after which the impact has halved."""
-        firsts = np.flatnonzero(run_starts(np.frexp(self.impacts)[1]))
-        for tier in np.split(np.arange(len(self.impacts)), firsts[1:]):
-            yield ((self.axes[n], self.impacts[n], self.postings[self.offsets[n] : self.offsets[n + 1]]) for n in tier)
+        """The axis, impact and rows of each segment, in groups after which the impact has halved."""
+        rows = (self.postings[first:end] for first, end in pairwise(self.offsets.tolist()))
+        segments = zip(self.axes.tolist(), self.impacts.tolist(), rows, strict=True)
+        return (tier for _, tier in groupby(segments, lambda segment: segment[1].bit_length()))
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean norms, a little too large so that rounding cannot spoil a bound."""
+    return np.linalg.norm(vectors.astype(np.float64), axis=1) * (1 + 1e-9)
+
+
+def _reached_by(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each column, a score that k rows reach: the k-th best among the winners of several times k groups."""
+    groups = _RESCORED_PER_RESULT * k
+    winners = scores[: len(scores) // groups * groups].reshape(-1, groups, scores.shape[1]).max(axis=0)
+    return np.partition(winners, -k, axis=0)[-k]

@@ -1,6 +1,7 @@
 """Exact top-k search by integer inner product, over an impact-ordered index in shards of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,12 @@ from clickweir.runtime import shuffle_width
 
 SCALE = 64
 NEIGHBOURS = 20
-SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 1024
+SHARD_ROWS = 10_000
+QUERY_BLOCK_ROWS = 512
 
-_MAX_SQUARED_NORM = 2.0**61
+_MAX_SQUARED_NORM = 2.0**60
 _BLOCK_COMPONENTS = 2**20
-_QUERIES_PER_STEP = 128
+_BLOCKS_PER_TILE = 64
 _QUERY_BLOCK = ("query_ids", "queries")
 _HIT = "block bigint, query bigint, query_id bigint, vec_id bigint, score bigint"
 
@@ -29,7 +30,7 @@ def quantise(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """Each `vec_id` with its `embedding` as the integer `vector` floor(scale * x).
 
     Rows take no part if their id or embedding is null, if a component is null or not finite, or if they
-    are so large (a squared norm of 2^61) that scores could leave 64 bits. Other columns are ignored.
+    are so large (a squared norm of 2^60) that scores could leave 64 bits. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     in_range = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < _MAX_SQUARED_NORM
@@ -55,7 +56,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, block_rows
                 *shard, query_ids, vectors = (
                     np.frombuffer(batch[name][row].as_py(), np.int64) for name in (*ImpactShard._fields, *_QUERY_BLOCK)
                 )
-                yield from _hits(ImpactShard(*shard), batch["block"][row].as_py(), query_ids, vectors, k)
+                yield _hits(ImpactShard(*shard), batch["block"][row].as_py(), query_ids, vectors, k)
 
     # Queries are often a thin slice of a table. Rebalancing gathers them into full blocks.
     blocks = _blocks(queries.hint("rebalance", "vec_id"), block_rows, lambda *both: both, _QUERY_BLOCK)
@@ -85,31 +86,32 @@ def _blocks(
 
 
 def _tiles(index: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each shard beside each block of queries. Either side may be of any size, so neither is broadcast."""
-    lanes = {"across": max(1, index.count()), "down": max(1, blocks.count())}
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash("block"), F.lit(lanes[own])))
-        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(lanes[other] - 1))))
-        return copies.repartition(shuffle_width(rows.sparkSession), *lanes)
-
-    return dealt(index, "across", "down").drop("block").join(dealt(blocks, "down", "across"), list(lanes))
-
-
-def _hits(
-    shard: ImpactShard, block: int, query_ids: np.ndarray, components: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
-    queries = components.reshape(len(query_ids), -1)
-    for first in range(0, len(queries), _QUERIES_PER_STEP):
-        step = slice(first, first + _QUERIES_PER_STEP)
-        query, vec_id, score = shard.search(query_ids[step], queries[step], k)
-        yield pa.record_batch({
-            "block": np.full(len(query), block),
-            "query": first + query,
-            "query_id": query_ids[first + query],
-            "vec_id": vec_id,
-            "score": score,
-        })
+    """Each shard beside each block of queries. Either side may be of any size, so neither is broadcast.
+
+    A tile holds a bounded number of blocks, and a share of the shards streams past them.
+    """
+    width = shuffle_width(index.sparkSession)
+    columns, rows = max(1, min(index.count(), width)), max(1, math.ceil(blocks.count() / _BLOCKS_PER_TILE))
+    # A block's number has its task in the high bits, and its place in that task in the low ones.
+    turn = "(shiftright(block, 33) + (block & 8589934591))"
+    column = f"sequence({turn} % {columns}, {rows * columns - 1}, {columns})"
+    row = f"sequence({turn} % {rows} * {columns}, ({turn} % {rows} + 1) * {columns} - 1)"
+
+    def dealt(side: DataFrame, tiles: str) -> DataFrame:
+        return side.selectExpr("*", f"explode(CAST({tiles} AS ARRAY<INT>)) AS tile").repartitionById(width, "tile")
+
+    return dealt(index, column).drop("block").join(dealt(blocks, row).hint("shuffle_hash"), "tile")
+
+
+def _hits(shard: ImpactShard, block: int, query_ids: np.ndarray, components: np.ndarray, k: int) -> pa.RecordBatch:
+    query, vec_id, score = shard.search(query_ids, components.reshape(len(query_ids), -1), k)
+    return pa.record_batch({
+        "block": np.full(len(query), block),
+        "query": query,
+        "query_id": query_ids[query],
+        "vec_id": vec_id,
+        "score": score,
+    })
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
