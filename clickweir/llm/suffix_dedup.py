@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clickweir.llm.batches import Batches, map_batches, portions, run_starts, unpack, whole_groups
-from clickweir.llm.corpus import KEY, let, read_documents, rewritten, row_key, store, text_or_empty, with_findings
+from clickweir.llm.corpus import (
+    KEY,
+    hashed_side,
+    let,
+    read_documents,
+    rewritten,
+    row_key,
+    store,
+    text_or_empty,
+    with_findings,
+)
 from clickweir.llm.suffix_buckets import anchored_runs, repeated_starts
 from clickweir.operators.joins import hot_keys, skew_join
 from clickweir.runtime import release
@@ -60,17 +70,17 @@ def _covered(texts: DataFrame, length: int, reach: int, group_bytes: int) -> Ite
     """
     pieces = store(_pieces(texts, length, reach), "pieces")
     met = pieces.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("met")).where("met")
-    hot = hot_keys(pieces, ["anchor"])
+    met, hot = store(met, "shared-anchors"), hot_keys(pieces, ["anchor"])
     shared = store(skew_join(pieces, met, ["anchor"], "left_semi", hot), "shared-pieces")
     example = F.min(F.struct("key", "origin", "start", "size")).alias("example")
     variants = store(shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example), "variants")
-    release(pieces)
+    release(pieces, met)
     copied = variants.where("copies > 1").select("anchor", "digest")
     yield skew_join(shared, copied, ["anchor", "digest"], "left_semi", hot).select("key", "start", "size")
 
     crowded = (F.sum("example.size") > group_bytes) & F.lit(reach > 1)
     groups = variants.groupBy("anchor").agg(F.min("copies").alias("rarest"), crowded.alias("crowded"))
-    undecided = skew_join(variants, groups.where("rarest = 1"), ["anchor"], hot=hot)
+    undecided = skew_join(variants, store(groups.where("rarest = 1"), "open-anchors"), ["anchor"], hot=hot)
     contested = store(_with_content(undecided.select("example.*", "anchor", "crowded"), texts), "contested")
     yield _sort_suffixes(contested.where("NOT crowded"), length)
     if not (rest := contested.where("crowded").selectExpr("key", "start AS origin", "content")).isEmpty():
@@ -106,7 +116,7 @@ def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut pieces out of their texts. They are listed by text first, so that a text is joined once."""
     own = F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("own")
     return (
-        texts.join(pieces.groupBy("key", "origin").agg(own), ["key", "origin"])
+        texts.join(hashed_side(pieces.groupBy("key", "origin").agg(own)), ["key", "origin"])
         .selectExpr("key", "origin", "content", "inline(own)")
         .selectExpr("key", "start", "anchor", "crowded", "substring(content, start - origin + 1, size) AS content")
     )
