@@ -9,7 +9,7 @@ the corpus quotes, is split by longer anchors. At the last level the anchor is t
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -113,12 +113,13 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
 
 
 def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut pieces out of their texts. They are listed by text first, so that a text is joined once."""
+    """Cut pieces out of their texts. They are listed by text, so that a text is joined once, and come once each."""
     own = F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("own")
     return (
         texts.join(hashed_side(pieces.groupBy("key", "origin").agg(own)), ["key", "origin"])
         .selectExpr("key", "origin", "content", "inline(own)")
         .selectExpr("key", "start", "anchor", "crowded", "substring(content, start - origin + 1, size) AS content")
+        .distinct()
     )
 
 
@@ -146,24 +147,21 @@ def _stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     })
 
 
-def _between(spans: Column, whole_characters: bool) -> Column:
-    """The bytes of the text outside some spans, as a string that is valid only with `whole_characters`."""
+def _outside(content: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes outside some spans, as a string that is valid only with `whole_characters`."""
 
-    def outside(content: Column) -> Column:
-        def boundary(place: Column, direction: int) -> Column:
-            def in_character(at: Column) -> Column:
-                return F.substring(content, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+    def in_character(place: Column) -> Column:
+        return F.substring(content, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-            steps = F.array_repeat(F.lit(direction), 3 * whole_characters)
-            return F.aggregate(steps, place, lambda at, step: F.when(in_character(at), at + step).otherwise(at))
+    def boundary(place: Column, direction: int) -> Column:
+        steps = F.array_repeat(F.lit(direction), 3 * whole_characters)
+        return F.aggregate(steps, place, lambda at, step: F.when(in_character(at), at + step).otherwise(at))
 
-        def gap(start: Column, end: Column) -> Column:
-            return F.substring(content, boundary(start, 1) + 1, boundary(end, -1) - boundary(start, 1)).cast("string")
+    def gap(start: Column, end: Column) -> Column:
+        return F.substring(content, boundary(start, 1) + 1, boundary(end, -1) - boundary(start, 1)).cast("string")
 
-        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
-        return F.array_join(F.zip_with(starts, ends, gap), "")
-
-    return let(text_or_empty().cast("binary"), outside)
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
+    return F.array_join(F.zip_with(starts, ends, gap), "")
 
 
 def mark_repeats(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -176,21 +174,32 @@ def mark_repeats(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = G
 
     def columns(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
-        return {"removed_spans": spans, "kept_bytes": _between(spans, whole_characters=False).cast("binary")}
+        kept = let(text_or_empty().cast("binary"), lambda content: _outside(content, spans))
+        return {"removed_spans": spans, "kept_bytes": kept.cast("binary")}
 
     return with_findings(docs, store(repeated_spans(docs, length, group_bytes), "spans"), columns)
 
 
-def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, passage_words: int | None = None) -> DataFrame:
     """The same documents without the bytes that `mark_repeats` removes, or characters of which it removes a part.
 
-    `n_chars` follows the text. A text that is all repeats becomes empty, and one without any stays as it is.
+    Short words make short passages. With `passage_words`, repeats of half the length are sought, and a
+    span of them also goes if it has so many words. `n_chars` follows the text. A text that is all
+    repeats becomes empty, and one without any stays as it is.
     """
 
+    def long_enough(content: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        passage = F.substring(content, span["start"] + 1, size).cast("string")
+        return (size >= length) | (F.regexp_count(passage, F.lit(r"\S+")) >= F.lit(passage_words))
+
     def columns(found: Column) -> dict[str, Column]:
-        return rewritten(docs, found.isNotNull(), _between(found["spans"], whole_characters=True))
+        def rest(content: Column) -> Column:
+            return _outside(content, F.filter(found["spans"], partial(long_enough, content)), whole_characters=True)
+
+        return rewritten(docs, found.isNotNull(), let(F.col("text").cast("binary"), rest))
 
-    return with_findings(docs, store(repeated_spans(docs, length), "spans"), columns)
+    return with_findings(docs, store(repeated_spans(docs, length // 2 if passage_words else length), "spans"), columns)
 
 
 def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:

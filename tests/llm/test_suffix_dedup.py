@@ -114,3 +114,10 @@ def test_removal_leaves_whole_characters_and_clean_documents(spark):
     expected = [(doc_id, "" if doc_id == 6 else text) for doc_id, text in ODD_ROWS] + [(10, "ab"), (11, "cd")]
     assert tuples(cleaned, "doc_id", "text") == ordered(expected)
     assert_same_columns(cleaned, docs)
+
+
+def test_a_passage_of_few_bytes_goes_only_if_it_has_enough_words(spark):
+    many, fewer = " ".join(map(str, range(1000, 1051))), " ".join(map(str, range(2000, 2050)))
+    rows = [(n, f"{mark}{passage}{mark}") for passage in (many, fewer, prose(0, 80)) for n, mark in enumerate("<>")]
+    cleaned = remove_repeats(documents(spark, rows), passage_words=51)
+    assert tuples(cleaned, "doc_id", "text") == ordered([(0, "<<"), (1, ">>")] * 2 + rows[2:4])
