@@ -4,11 +4,15 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 return documents with their own columns. The operators' docstrings say what becomes of odd rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.llm.corpus import read_documents, store
 from clickweir.llm.line_dedup import remove_common_lines
-from clickweir.llm.packing import cut_pieces, place_pieces, with_checksum
+from clickweir.llm.packing import assemble_sequences, cut_pieces, place_pieces, with_checksum
 from clickweir.llm.quality import drop_low_quality
 from clickweir.llm.simhash import drop_near_duplicates
 from clickweir.llm.suffix_dedup import remove_repeats
@@ -31,8 +35,8 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that still occurs twice. Every row stays, even if empty."""
-    return remove_repeats(docs)
+    """Cut out every passage of 400 bytes or over 50 words that still occurs twice. Every row stays, even if empty."""
+    return remove_repeats(docs, length=400, passage_words=51)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +55,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data set's documents. Each reads its input from Parquet in the shared folder."""
-    (name, first), *later = STAGES
-    result, stored = first(spark, read_documents(spark, sf_dir), sf_dir), []
-    for next_name, stage in later:
-        docs = store(result, name)
+    result, stored = STAGES[0][1](spark, read_documents(spark, sf_dir), sf_dir), []
+    for (previous, _), (_, stage) in pairwise(STAGES):
+        docs = store(result, previous)
         release(*stored)
-        result, stored, name = stage(spark, docs, sf_dir), [docs], next_name
+        result, stored = stage(spark, docs, sf_dir), [docs]
     return result
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder, which gets one row for each sequence")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(SparkSession.builder.getOrCreate(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
