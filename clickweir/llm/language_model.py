@@ -37,6 +37,8 @@ _SCORE = "doc_id bigint, n_words bigint, n_backoffs bigint, n_unseen bigint, log
 _LARGE = 255
 _BLOCK_BYTES = 4 * 2**20
 _NGRAMS_PER_PART = 2**21
+_BATCHES_PER_SUM = 64
+_BLOCKS_PER_JOIN = 2**21
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,13 +153,22 @@ def _exploded(blocks: DataFrame, order: int, parts: int, wave: range) -> DataFra
     return map_batches(blocks.drop("doc_ids"), explode, f"{_COUNTS}, block bigint")
 
 
+def _sum_counts(batches: Sequence[pa.RecordBatch], least: int) -> pa.RecordBatch:
+    """Group the rows of one part by n-gram."""
+    rows = pa.Table.from_batches([batch.select(["part", "ngrams", "counts", "large_counts"]) for batch in batches])
+    ngrams, inverse = np.unique(unpack(rows["ngrams"], "u8")[0], return_inverse=True)
+    counts = np.bincount(inverse, _unpack_counts(rows)).astype(np.int64)
+    ngrams, counts = ngrams[counts >= least], counts[counts >= least]
+    part, whole = batches[0]["part"][:1], [0, len(ngrams)]
+    return pa.record_batch({"part": part, "ngrams": pack(ngrams, whole), **_pack_counts(counts, whole)})
+
+
 def _count(blocks: DataFrame, order: int, waves: int, least: int) -> NgramCounts:
-    def total(rows: pa.Table) -> pa.Table:
-        ngrams, inverse = np.unique(unpack(rows["ngrams"], "u8")[0], return_inverse=True)
-        counts = np.bincount(inverse, _unpack_counts(rows)).astype(np.int64)
-        ngrams, counts = ngrams[counts >= least], counts[counts >= least]
-        whole = [0, len(ngrams)]
-        return pa.table({"part": rows["part"][:1], "ngrams": pack(ngrams, whole), **_pack_counts(counts, whole)})
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.RecordBatch] = []
+        for batch in batches:
+            pending = [_sum_counts(pending, 1), batch] if len(pending) == _BATCHES_PER_SUM else [*pending, batch]
+        yield _sum_counts(pending, least)
 
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     parts = max(math.ceil(order * n_words / _NGRAMS_PER_PART), shuffle_width(blocks.sparkSession), 2)
@@ -178,6 +189,8 @@ def _join_counts(wanted: pa.Table, table: pa.Table) -> pa.Table:
 
 def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, waves: int, leave_out: bool) -> DataFrame:
     order, n_words = counts.order, counts.n_words
+    # Every block asks for the most frequent n-grams, so very many blocks ask in separate lanes.
+    lanes = 1 + blocks.count() // _BLOCKS_PER_JOIN
 
     def sum_scores(block: pa.Table, found: pa.Table) -> pa.Table:
         in_hash_order = _unpack_counts(found.sort_by("part"))
@@ -185,8 +198,10 @@ def _score(blocks: DataFrame, counts: NgramCounts, backoff: float, waves: int, l
 
     def joined(wave: range) -> DataFrame:
         table = counts.table.where(F.col("part").between(wave[0], wave[-1]))
-        wanted = _exploded(blocks, order, counts.parts, wave).drop("counts")
-        both = wanted.groupBy("part").cogroup(table.groupBy("part"))
+        wanted = _exploded(blocks, order, counts.parts, wave).drop("counts", "large_counts")
+        wanted = wanted.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+        table = table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        both = wanted.groupBy("part", "lane").cogroup(table.groupBy("part", "lane"))
         return store(both.applyInArrow(_join_counts, f"block bigint, part int, {_PACKED_COUNTS}"), "found", LARGE_ROWS)
 
     found = reduce(DataFrame.union, map(joined, _waves(counts.parts, waves)))
@@ -209,8 +224,9 @@ def _block_scores(
         count = np.zeros(len(place), np.int64)
         count[is_end] = found[number]
         if leave_out:
-            _, inverse, own = np.unique(document[is_end] * len(found) + number, return_inverse=True, return_counts=True)
-            count[is_end] -= own[inverse]
+            in_document = document[count > 0] * len(found) + number[count[is_end] > 0]
+            _, inverse, own = np.unique(in_document, return_inverse=True, return_counts=True)
+            count[count > 0] -= own[inverse]
         known = (count > 0) & (context_count > 0)
         frequency[known] = count[known] / context_count[known]
         matched += known

@@ -4,6 +4,7 @@ import pytest
 
 from clickweir.llm import language_model
 from clickweir.llm.language_model import count_ngrams, score_against_rest, score_documents
+from clickweir.runtime import settings
 from tests.llm.support import ODD_ROWS, assert_matches_statement, documents, prose
 from tests.support import tuples
 
@@ -31,9 +32,12 @@ def test_no_word_is_known_to_an_empty_corpus(spark):
     assert tuples(scores, "n_unseen", "log10_score") == [(2, pytest.approx(log10(0.4**3)))]
 
 
-def test_scores_do_not_depend_on_blocks_or_waves(spark):
-    one, other = (score_against_rest(documents(spark, ODD_ROWS, n), order=5, waves=n) for n in (1, 3))
-    assert tuples(one) == tuples(other)
+def test_scores_do_not_depend_on_blocks_batches_lanes_or_waves(spark, monkeypatch):
+    rows = ODD_ROWS + [(n, prose(n % 50)) for n in range(100)]
+    expected = tuples(score_against_rest(documents(spark, rows, 1), order=5, waves=1))
+    monkeypatch.setattr(language_model, "_BLOCKS_PER_JOIN", 40)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert tuples(score_against_rest(documents(spark, rows, 3), order=5, waves=3)) == expected
 
 
 def test_held_out_text_scores_better_in_its_own_order_than_reversed(spark):
