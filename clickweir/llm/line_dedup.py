@@ -34,8 +34,7 @@ def hashed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 def lines_to_drop(lines: DataFrame, index: LineIndex, min_docs: int = MIN_DOCS) -> DataFrame:
     """For each row `key` that loses any of its `hashed_lines`, their numbers as `dropped`."""
-    common = store(index.common_lines(min_docs), "common-lines")
-    dropped = skew_join(lines, common, ["line_hash"]).where("NOT doc_id <=> keeper")
+    dropped = skew_join(lines, index.common_lines(min_docs), ["line_hash"]).where("NOT doc_id <=> keeper")
     return dropped.select("key", "line_no").distinct().groupBy("key").agg(F.collect_list("line_no").alias("dropped"))
 
 

@@ -13,6 +13,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.llm.corpus import store
 from clickweir.runtime import read_folders, settings, shuffle_width
 from clickweir.schemas import BIGINT, BINARY, record
 from clickweir.storage.paths import Location, OwnFolder
@@ -70,10 +71,15 @@ class LineIndex:
         self._compact()
 
     def common_lines(self, min_docs: int) -> DataFrame:
-        """The `line_hash` and `keeper` of each line that so many documents hold."""
-        entries = self._read([*map(self._folder, self.runs()), *(self._repeats / n for n in self._repeats.names())])
-        totals = entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
-        return totals.where(F.col("n_docs") >= min_docs).drop("n_docs")
+        """A stored table of the `line_hash` and `keeper` of each line that so many documents hold."""
+        repeats = self._read(self._repeats / name for name in self._repeats.names())
+        later = self._bucketed(repeats.groupBy("line_hash").agg(F.sum("n_docs").alias("later"))).hint("merge")
+        common = self._read([]).drop("n_docs")
+        with self.opened(self.runs()) as runs:
+            for run in runs:
+                enough = run.join(later, "line_hash", "left").where(F.col("n_docs") + F.zeroifnull("later") >= min_docs)
+                common = common.union(enough.select("line_hash", "keeper"))
+            return store(common, "common-lines")
 
     @contextmanager
     def opened(self, runs: list[range]) -> Iterator[list[DataFrame]]:
