@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from clickweir.schemas import BIGINT, TEXT, record
@@ -6,6 +8,12 @@ from tests.llm.support import ODD_ROWS
 from tests.support import write_parquet
 
 
+@pytest.fixture(scope="session")
+def vocabularies():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the vocabulary files")
+
+
 @pytest.fixture
 def corpus_of(tmp_path):
     """Writes ids and texts as a data set's documents."""

@@ -16,6 +16,8 @@ from clickweir.schemas import BIGINT, BINARY, record
 from tests.llm.support import ODD_ROWS, documents, ordered, packed, prose, saved
 from tests.support import plan_of, tuples
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def library_encoder(name=BYTE_BPE):
     ranks = parse_ranks(read_vocabulary(name))

@@ -17,6 +17,8 @@ from clickweir.schemas import BIGINT, TEXT, record
 from tests.llm.support import CLASHING, ordered, prose, saved
 from tests.support import tuples
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 CONTROLS = ChatTemplate().controls()
 FRAGMENTS = [*CONTROLS, "\\", "<", "[", "s>", "/s>", "INST]", "<SYS>>", " ", "é"]
 ODD_TURNS = [

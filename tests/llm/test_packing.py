@@ -9,6 +9,8 @@ from clickweir.llm.packing_plan import plan_sequences
 from tests.llm.support import ODD_ROWS, checksum, documents, library_tokenizer, ordered, packed, saved
 from tests.support import tuples
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def fills(placed):
     """The number of tokens in each sequence, whose pieces must follow each other without gaps."""

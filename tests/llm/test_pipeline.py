@@ -6,6 +6,8 @@ import corpus_pipeline
 from tests.llm.support import ODD_ROWS, assert_same_columns, documents, library_tokenizer, packed, prose
 from tests.support import tuples
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def test_every_stage_takes_effect(spark, corpus_of):
     footer, passage, original = "Subscribe to our newsletter today.", prose("quoted", 100), prose("original", 700)
@@ -33,3 +35,9 @@ def test_stages_pass_odd_rows_and_other_columns_on(spark, tmp_path, rows, surviv
         given, docs = docs, spark.read.parquet(str(tmp_path / name))
         assert_same_columns(docs, given)
     assert corpus_pipeline.pack(spark, docs, str(tmp_path)).where("piece = 0").count() == survivors
+
+
+def test_the_command_writes_whole_sequences(spark, corpus_of, tmp_path):
+    corpus_pipeline.main([corpus_of([(1, prose(1))]), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert tuples(sequences) == [(0, packed([*library_tokenizer()(prose(1)), 0]), [1], [0])]

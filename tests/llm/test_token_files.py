@@ -7,6 +7,8 @@ from clickweir.llm.token_files import DOCUMENT, read_token_files, token_file_rea
 from tests.llm.support import checksum, documents, library_tokenizer, ordered, packed, prose, saved
 from tests.support import tuples
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def test_documents_come_back_in_the_order_of_their_ids(spark, corpus_dir):
     encode = library_tokenizer()
