@@ -47,7 +47,7 @@ def expire(
     """
     first_kept = (epoch_ms(as_of or datetime.now(UTC)) // DAY_MS + 1 - keep_days) * DAY_MS
     archive.finish_swaps()
-    pending, expired = archive.location / "_expiring", 0
+    pending, expired = archive.pending_removals, 0
     for name in pending.names():
         _finish_step(pending / name, archive, summary)
     for folders in batched(archive.folders(range(ALL_TIME.start, first_kept)), FOLDERS_PER_STEP):

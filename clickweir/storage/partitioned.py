@@ -4,6 +4,7 @@ The folders are ordinary ones that any Parquet reader can open. A write is produ
 folder `_staging` and becomes certain when it is renamed into `_appending` or `_swapping`. Its files
 are then moved into place; if that is interrupted, the next write of the same kind finishes it.
 `_appended` has a receipt for each append with an id, and `_replaced` keeps what was swapped out.
+`_expiring` lists the files that are on their way to `_expired`.
 """
 
 import uuid
@@ -65,6 +66,7 @@ class PartitionedTable:
         self.location = Location(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.pending_removals = self.location / "_expiring"
 
     def read(self, within: Container[int] | None = None) -> DataFrame:
         """The rows, in the declared types. A missing or empty folder has none.
@@ -152,6 +154,8 @@ class PartitionedTable:
         A folder that `expected` names is left as it is unless its files still have that fingerprint. If they
         have, it goes even where nothing is staged for it. Until all are in place, readers get an error.
         """
+        if not self.pending_removals.is_empty():
+            raise RuntimeError(f"finish the expiry in {self.pending_removals.path} before its files are replaced")
         self.finish_swaps()
         write = staged.location.parent
         (write / "expected.json").write_json(dict(expected))

@@ -78,6 +78,16 @@ def test_a_stopped_expiry_loses_and_doubles_nothing_with_late_rows(spark, archiv
     ]
 
 
+def test_files_that_a_stopped_expiry_has_summarized_are_not_compacted(spark, archive, tmp_path, monkeypatch):
+    for _ in range(2):
+        archive.append(activity_of(spark, [stored(0, 1)]))
+    crash_at_rename(monkeypatch, 6)
+    with pytest.raises(Crash):
+        expire(archive, summary_table(spark, str(tmp_path / "summary")), at(9 * DAY))
+    with pytest.raises(RuntimeError, match="finish the expiry"):
+        compact(archive, ALL_TIME)
+
+
 @pytest.mark.parametrize("rename", [1, 2])
 def test_only_closed_hours_that_the_batch_view_has_are_handed_over(spark, tmp_path, monkeypatch, rename):
     speed, batch, _ = views_with(spark, tmp_path, [("tea", 0), ("tea", HOUR), ("jam", 0)], [("tea", 0), ("tea", HOUR)])
