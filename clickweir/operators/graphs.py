@@ -84,6 +84,7 @@ def _equal_shares(totals: Mapping[int, float], iterations: int) -> list[float]:
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """Each reachable `node` with its least `depth`, and the least node one level up as `via`."""
     reached = level = literal_rows(edges.sparkSession, [(start, 0, None)], record(node=TEXT, depth=INT, via=TEXT))
+    parts: list[DataFrame] = []
     with _adjacency(materialize(edges.select("source", "target").distinct(), "edges")) as follow:
         for depth in count(1):
             level = (
@@ -95,9 +96,12 @@ def breadth_first(edges: DataFrame, start: str) -> DataFrame:
             level = materialize(level, "level")
             if level.isEmpty():
                 return reached
-            reached = reached.unionByName(level)
             if depth % _LEVELS_PER_TABLE == 0:
                 reached = materialize(reached, "reached")
+                release(*parts)
+                parts = [reached]
+            reached = reached.unionByName(level)
+            parts.append(level)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
