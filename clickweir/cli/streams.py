@@ -10,14 +10,13 @@ from clickweir.plans.two_layer import publish_hits
 from clickweir.schemas import HIT
 from clickweir.sources.files import read_lines, stream_lines, stream_parquet
 from clickweir.sources.offsets import archived_ranges
-from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.conversions import conversion_table, start_matching
 from clickweir.streaming.distinct import VISITOR_ESTIMATES, start_deduplicated_counts, visitor_estimates
 from clickweir.streaming.expiry import (
     LIVE_TOTALS,
-    SNAPSHOT_RETENTION,
     key_lives,
+    snapshot_table,
     start_idle_timeout_counts,
     start_wall_clock_snapshots,
     with_expiry,
@@ -119,9 +118,8 @@ def stream_idle_timeout(run, args):
 @commands.add("stream-snapshots", "--log", "--work", *STREAM, "--timeout")
 def stream_snapshots(run, args):
     """Publish all live keys at every trigger, evicting those that are idle by the wall clock."""
-    table = KeyedTable.inside(run.spark, args.work, LIVE_TOTALS, SNAPSHOT_RETENTION)
     with run.job() as job:
-        start_wall_clock_snapshots(job, run.log().stream(), table, args.timeout)
+        start_wall_clock_snapshots(job, run.log().stream(), snapshot_table(run.spark, args.work), args.timeout)
 
 
 @commands.add("stream-deduplicated", "--log", "--work", *STREAM)

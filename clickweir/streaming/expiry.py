@@ -11,6 +11,7 @@ from clickweir.functions.hits import action_counts, sums
 from clickweir.functions.sql import ACTION_COUNTS_SQL, VALID_MESSAGES_SQL
 from clickweir.functions.weblog import parse_lines
 from clickweir.operators.counts import count_actions
+from clickweir.runtime import scratch_dir
 from clickweir.schemas import BIGINT, COUNT_COLUMNS, COUNTS, PRODUCT_HOUR, TEXT, TIMESTAMP, record
 from clickweir.sources.datasets import stream_table
 from clickweir.storage.keyed import KeyedTable, TableSpec
@@ -32,8 +33,6 @@ LIVE_TOTALS = TableSpec(
     ),
     PRODUCT_HOUR,
 )
-# Every snapshot is a full copy, so the table of `LIVE_TOTALS` should keep old ones only this long.
-SNAPSHOT_RETENTION = timedelta(seconds=30)
 
 
 def key_lives(timeout: timedelta = STATE_TIMEOUT) -> Fold:
@@ -83,6 +82,11 @@ FROM numbered GROUP BY product, timestamp_hour, life
 """
 
 
+def snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table of `LIVE_TOTALS`. Every snapshot is a full copy, so an old one is kept for only 30 seconds."""
+    return KeyedTable.inside(spark, folder, LIVE_TOTALS, retention=timedelta(seconds=30))
+
+
 def next_snapshot(previous: DataFrame, activity: DataFrame, now: datetime, timeout: timedelta) -> DataFrame:
     """The live keys' totals after a batch: idle keys are evicted first, then the batch is added."""
     live = previous.where(F.col("last_seen_at") >= moment_literal(now - timeout))
@@ -124,7 +128,7 @@ def start_wall_clock_snapshots(
 
 def stream_wall_clock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published snapshot: every live key's totals, when it was last seen, and the snapshot's time."""
-    table = KeyedTable.scratch(spark, LIVE_TOTALS)
+    table = snapshot_table(spark, scratch_dir(spark, "snapshots"))
     with StreamJob.one_off(spark) as job:
         start_wall_clock_snapshots(job, stream_table(spark, data_dir, "weblog_messages"), table)
     return table.read().drop("write_id")
