@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from clickweir.llm.batches import Batches, expand_ranges, map_batches, portions, run_starts, whole_groups
 from clickweir.llm.corpus import store
 from clickweir.operators.joins import lookup_join
+from clickweir.runtime import shuffle_width
 
 TILE_ROWS = 2048
 
@@ -46,7 +47,9 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_rows: int = TILE_R
             linked = root != np.arange(len(nodes))
             yield pa.record_batch({"source": nodes[linked], "target": nodes[root[linked]]})
 
-    tiles = _tiled(_cell_entries(prints, max_distance // 2 + 1), tile_rows)
+    # Fingerprints are small for the entries that they make, so their files would give too few tasks.
+    spread = prints.repartition(shuffle_width(prints.sparkSession), "fingerprint")
+    tiles = _tiled(_cell_entries(spread, max_distance // 2 + 1), tile_rows)
     ordered = tiles.repartition(*_TILE).sortWithinPartitions("cell", *_TILE, F.desc("resident"))
     return map_batches(ordered, link, "source bigint, target bigint")
 

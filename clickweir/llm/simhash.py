@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from clickweir.llm.batches import Batches, map_batches
-from clickweir.llm.corpus import KEY, read_documents, row_key, store, text_or_empty, unused_name
+from clickweir.llm.corpus import KEY, hashed_side, read_documents, row_key, store, text_or_empty, unused_name
 from clickweir.llm.hamming_join import spanning_links
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.joins import skew_join
@@ -57,7 +57,7 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     members = store(members, "members")
     release(prints, distinct)
     leader = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    return skew_join(members, members.groupBy("root").agg(leader.alias("leader")), ["root"])
+    return skew_join(members, store(members.groupBy("root").agg(leader.alias("leader")), "classes"), ["root"])
 
 
 def near_duplicate_classes(
@@ -86,7 +86,7 @@ def drop_near_duplicates(
     leaders = store(leaders.groupBy(F.col("key").alias(key)).count(), "leaders")
 
     def rows_of(chosen: DataFrame) -> DataFrame:
-        return docs.withColumn(key, row_key()).join(chosen.select(key), key, "left_semi")
+        return docs.withColumn(key, row_key()).join(hashed_side(chosen.select(key)), key, "left_semi")
 
     kept, repeated = rows_of(leaders.where("count = 1")), leaders.where("count > 1")
     if not repeated.isEmpty():
