@@ -39,8 +39,10 @@ RULES = (
     Rule("function words", "try_divide(n_short_words, n_words)", bad="< 0.08", good="> 0.15"),
     Rule("capitals", "try_divide(n_capitals, word_chars)", bad="> 0.3", good="< 0.1"),
     Rule("sentences", "try_divide(n_closed_lines, n_lines)", bad="< 0.3", good="> 0.9"),
-    Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", bad="> 0.3", good="= 0"),
+    # One repeated line already counts as a repeated phrase, and the votes should be independent.
+    Rule("repeated lines", "try_divide(n_dup_lines - 1, n_lines)", bad="> 0.3", good="< 0"),
     Rule("repeated phrases", "try_divide(n_repeat_words, n_words)", bad="> 0.2", good="< 0.05"),
+    Rule("stutter", "try_divide(n_echoes, n_words)", bad="> 0.25", good="< 0.05"),
     Rule("vocabulary", "try_divide(ln(n_distinct_words), ln(n_words))", bad="< 0.65", good="> 0.85"),
 )
 
@@ -48,7 +50,7 @@ RULES = (
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 MIN_PROBABILITY = 0.5
 
-_MAX_PATTERNS = 3**11
+_MAX_PATTERNS = 3**12
 
 
 @dataclass(frozen=True)

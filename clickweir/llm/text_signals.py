@@ -12,6 +12,7 @@ def text_signals(text: Column) -> Column:
     """A struct of counts over a whole text, which must not be null. Characters are code points.
 
     - `n_words`, `n_distinct_words`, `n_letterless_words`, and `n_short_words` of one to three letters;
+    - `n_echoes`, the words that equal the one before them;
     - `word_chars` in words, and among them `n_symbols` (`#*$%&|<>`), `n_non_letters` and `n_capitals`;
     - `n_lines` with a word, of which `n_dup_lines` equal an earlier one and `n_closed_lines` end a sentence;
     - `n_repeat_words` in windows of eight words that occur twice or more, the first occurrence included.
@@ -31,6 +32,7 @@ def text_signals(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_echoes": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_letterless_words": matches(r"(?:^|\s)[^\s\p{L}]++(?!\S)"),
             "n_short_words": matches(r"(?:^|\s)\p{L}{1,3}+(?!\S)"),
             "n_non_letters": characters(r"[^\p{L}\s\p{M}]"),

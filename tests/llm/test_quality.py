@@ -71,7 +71,7 @@ def test_one_objection_is_outvoted_but_several_are_not(spark):
     oddity = (50, prose("no full stop").rstrip("."))
     junk = [(60, " | ".join(prose("menu").upper().split())), (61, "".join(f"{n}$$$ " for n in range(50)))]
     docs = documents(spark, [*ODD_ROWS, oddity, *junk])
-    assert BAD in assess_quality(docs).verdicts.where("key.doc_id = 50").first().votes
+    assert BAD in assess_quality(docs).verdicts.where("doc_id = 50").first().votes
     kept = drop_low_quality(docs)
     assert tuples(kept, "doc_id", "text") == ordered([*ODD_ROWS[5:6], *ODD_ROWS[7:], oddity])
     assert_same_columns(kept, docs)
