@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ SESSION_SETTINGS = {
 _LOCAL_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1)}
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_TRACKED: ContextVar[list[DataFrame]] = ContextVar("tracked_tables")
 
 
 @contextmanager
@@ -114,13 +116,25 @@ def materialize(
     rows.write.options(**options or {}).partitionBy(*partition_by).parquet(folder.location.path, mode="append")
     table = spark.read.schema(rows.schema).parquet(folder.location.path)
     _MATERIALIZED[table] = folder
+    _TRACKED.get([]).append(table)
     return table
 
 
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned. Nothing may read them afterwards."""
     for table in tables:
-        _MATERIALIZED.pop(table).discard()
+        if folder := _MATERIALIZED.pop(table, None):
+            folder.discard()
+
+
+@contextmanager
+def tracked_tables() -> Iterator[list[DataFrame]]:
+    """Lists the tables that this thread materializes within a block, so that a job can release those of its steps."""
+    token = _TRACKED.set([])
+    try:
+        yield _TRACKED.get()
+    finally:
+        _TRACKED.reset(token)
 
 
 @contextmanager

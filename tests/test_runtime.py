@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from clickweir.runtime import collect_bounded, materialize, scratch_dir, settings
+from clickweir.runtime import collect_bounded, materialize, release, scratch_dir, settings, tracked_tables
+from clickweir.storage.paths import Location
 from tests.support import tuples
 
 
@@ -27,6 +28,14 @@ def test_materialized_rows_are_read_from_files(spark):
     assert rows.inputFiles()
 
 
+def test_only_the_tables_of_a_block_are_tracked_and_released(spark):
+    outside = materialize(spark.range(3), "numbers")
+    with tracked_tables() as tables:
+        inside = materialize(outside, "copy")
+    release(*tables, inside)
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in (outside, inside)] == [True, False]
+
+
 def test_settings_are_put_back_even_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "9"}
     before = {name: spark.conf.get(name, None) for name in changed}
