@@ -6,7 +6,6 @@ return documents with their own columns. The operators' docstrings say what beco
 
 import argparse
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,7 @@ from clickweir.llm.packing import assemble_sequences, cut_pieces, place_pieces,
 from clickweir.llm.quality import drop_low_quality
 from clickweir.llm.simhash import drop_near_duplicates
 from clickweir.llm.suffix_dedup import remove_repeats
-from clickweir.runtime import release
+from clickweir.runtime import release, tracked_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +53,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data set's documents. Each reads its input from Parquet in the shared folder."""
-    result, stored = STAGES[0][1](spark, read_documents(spark, sf_dir), sf_dir), []
-    for (previous, _), (_, stage) in pairwise(STAGES):
-        docs = store(result, previous)
-        release(*stored)
-        result, stored = stage(spark, docs, sf_dir), [docs]
-    return result
+    """Apply the stages to a data set's documents.
+
+    Each reads its input from Parquet in the shared folder. Once that is written, all earlier tables are freed.
+    """
+    *cleaning, (_, last_stage) = STAGES
+    docs = read_documents(spark, sf_dir)
+    with tracked_tables() as tables:
+        for name, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir), name)
+            release(*tables[:-1])
+    return last_stage(spark, docs, sf_dir)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
