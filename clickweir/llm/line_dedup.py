@@ -23,7 +23,8 @@ def hashed_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     Lines are compared without surrounding ASCII white space, and with A-Z in lower case.
     """
-    lines = docs.select(row_key().alias("key"), F.posexplode(_lines()).alias("line_no", "line"))
+    keyed = docs.select(row_key().alias("key"), "text")
+    lines = keyed.select("key", F.posexplode(_lines()).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE))).where(F.length("line") >= min_chars)
     # `lower` is much faster than `translate`, but would also change letters beyond ASCII.
     is_ascii = F.length("line") == F.octet_length("line")
