@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from clickweir.functions.numbers import floor_div
 from clickweir.llm.batches import Batches, map_batches
@@ -22,6 +22,8 @@ from clickweir.schemas import BIGINT, BINARY, TEXT, record
 TURNS_PER_ROW = 1024
 
 _FORMATTED = record(conv_id=BIGINT, section=BIGINT, part=BIGINT, ids=BINARY, loss_mask=BINARY, text=TEXT)
+_TURN = record(role=TEXT, text=TEXT, trained=TEXT)
+_READ_BACK = record(conv_id=BIGINT, section=BIGINT, part=BIGINT, chars=BIGINT, turns=ArrayType(_TURN))
 _DIGESTS = record(
     conv_id=BIGINT, n_turns=BIGINT, turns_sha256=TEXT, loss_chars=BIGINT, loss_sha256=TEXT, formatted_chars=BIGINT
 )
@@ -63,34 +65,49 @@ class ChatFormatter:
         ordered = sections.repartition("conv_id", "section").sortWithinPartitions(*order)
         return map_batches(ordered, lambda batches: _batches(assemble(batches), _FORMATTED), _FORMATTED)
 
-    def digests(self, formatted: DataFrame) -> DataFrame:
-        """Read each conversation back from its ids and mask, to prove that formatting lost nothing.
+    def read_back(self, formatted: DataFrame) -> DataFrame:
+        """Each formatted row's `turns`, from nothing but its ids and mask, and the `chars` of its text.
 
-        `turns_sha256` covers the role and text of its `n_turns`, each followed by a line feed. `loss_sha256`
-        covers the `loss_chars` code points under the mask. `formatted_chars` is the length of its text.
-        SHA-256 is sequential, so the rows of a conversation stream through one task.
+        A turn has its `role`, its `text`, and the part of the text that is `trained` on.
         """
 
-        def read_back(batches: Batches) -> Iterator[tuple]:
+        def parse(batches: Batches) -> Iterator[tuple]:
             codec = ChatCodec(*self._codec_arguments)
-            for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
-                yield conv_id, *_digest(rows, codec)
-
-        rows = formatted.withColumn("chars", F.length("text")).drop("text")
-        ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-        return map_batches(ordered, lambda batches: _batches(read_back(batches), _DIGESTS), _DIGESTS)
-
-
-def _digest(rows: Iterable[dict], codec: ChatCodec) -> tuple[int, str, int, str, int]:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    for row in rows:
-        formatted_chars += row["chars"]
-        for turn in codec.parse(np.frombuffer(row["ids"], ID), np.frombuffer(row["loss_mask"], np.uint8)):
-            turns.update(f"{turn.role}\n{turn.text}\n".encode())
-            loss.update(turn.trained.encode())
-            n_turns, loss_chars = n_turns + 1, loss_chars + len(turn.trained)
-    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+            for *carried, ids, mask in map(dict.values, _rows(batches)):
+                yield *carried, list(codec.parse(np.frombuffer(ids, ID), np.frombuffer(mask, np.uint8)))
+
+        rows = formatted.selectExpr("conv_id", "section", "part", "length(text) AS chars", "ids", "loss_mask")
+        return map_batches(rows, lambda batches: _batches(parse(batches), _READ_BACK), _READ_BACK)
+
+
+def conversation_digests(read_back: DataFrame) -> DataFrame:
+    """Digests of each conversation that was read back, which prove that formatting lost nothing.
+
+    `turns_sha256` covers the role and text of its `n_turns`, each followed by a line feed. `loss_sha256`
+    covers the `loss_chars` code points under the mask. `formatted_chars` is the length of its text.
+    SHA-256 is sequential, so the rows of a conversation stream through one task, which only hashes them.
+    """
+
+    def digest(batches: Batches) -> Iterator[tuple]:
+        for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
+            turns, loss = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = 0
+            for row in rows:
+                turns.update(row["transcript"].encode())
+                loss.update(row["trained"].encode())
+                n_turns += row["n_turns"]
+                loss_chars += len(row["trained"])
+                formatted_chars += row["chars"]
+            yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    texts = read_back.selectExpr(
+        "* EXCEPT (turns)",
+        "size(turns) AS n_turns",
+        r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '') AS transcript",
+        "array_join(turns.trained, '') AS trained",
+    )
+    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return map_batches(ordered, lambda batches: _batches(digest(batches), _DIGESTS), _DIGESTS)
 
 
 def _rows(batches: Batches) -> Iterator[dict]:

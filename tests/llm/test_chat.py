@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickweir.llm.chat import ChatFormatter
+from clickweir.llm.chat import ChatFormatter, conversation_digests
 from clickweir.llm.chat_template import ChatCodec, ChatTemplate
 from clickweir.llm.tokenizing import BYTE_BPE, BYTE_BPE_PATTERN, read_vocabulary
 from clickweir.runtime import literal_rows
@@ -56,7 +56,7 @@ def expected_digests(rows):
 
 def assert_reads_back(spark, rows, **options):
     formatter = ChatFormatter()
-    digests = formatter.digests(formatter.format(turns_of(spark, rows), **options))
+    digests = conversation_digests(formatter.read_back(formatter.format(turns_of(spark, rows), **options)))
     assert tuples(digests.drop("formatted_chars")) == list(expected_digests(rows))
 
 
