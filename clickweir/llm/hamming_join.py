@@ -55,45 +55,44 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_rows: int = TILE_R
 
 
 def _cell_entries(prints: DataFrame, grids: int) -> DataFrame:
-    """A row for each fingerprint's own `cell` in each `grid`, and one for each cell a step above it.
+    """In each `grid`, a row for the `cell` of which a fingerprint is a `resident`, and one for each that it visits.
 
     A `point` holds each count in unary (00, 01 or 11), so that the Manhattan distance of two points is
-    the number of bits in which they differ.
+    the number of bits in which they differ, and a step up sets one more bit.
     """
     low, high = f"(fingerprint & {_LOW_BITS}L)", f"(shiftrightunsigned(fingerprint, 1) & {_LOW_BITS}L)"
     points = prints.selectExpr("fingerprint", f"{low} | {high} | shiftleft({low} & {high}, 1) AS point")
-    axes = [range(grid, _SEGMENTS, grids) for grid in range(grids)]
-    masks = np.array([sum(3 << 2 * axis for axis in own) for own in axes], np.uint64).view(np.int64)
-    moves = ", ".join(f"({grid}, {masks[grid]}L, {axis})" for grid in range(grids) for axis in (-1, *axes[grid]))
-    step = "IF(axis < 0, 0L, shiftleft(getbit(point, 2 * axis) + 1L, 2 * axis))"
+    roles = []
+    for grid in range(grids):
+        axes = np.int64(3) << 2 * np.arange(grid, _SEGMENTS, grids)
+        roles.append(f"({grid}, {axes.sum()}L, 0L, true)")
+        roles.extend(f"({grid}, {axes.sum()}L, {axis}L, false)" for axis in (0, *axes))
+    raised = f"({_LOW_BITS}L | shiftleft(point & {_LOW_BITS}L, 1))"
     return (
-        points.selectExpr("*", f"inline(array({moves})) AS (grid, mask, axis)")
-        .where("IF(axis < 0, true, getbit(point, 2 * axis + 1) = 0)")
-        .selectExpr("fingerprint", "point", "grid", f"(point & mask) | {step} AS cell", "axis < 0 AS at_home")
+        points.selectExpr("*", f"inline(array({', '.join(roles)})) AS (grid, axes, step_axis, resident)")
+        .where("step_axis = 0 OR point & step_axis <> step_axis")
+        .selectExpr("fingerprint", "point", "grid", f"point & axes | {raised} & step_axis AS cell", "resident")
     )
 
 
 def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal a cell's entries to a square of tiles: as a `resident` to one row, as a `visitor` to one column."""
+    """Deal a cell's entries to a square of tiles: each resident to one row of it, and each visitor to one column."""
     sides = entries.groupBy("grid", "cell").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("side"))
     sized = lookup_join(entries, store(sides.where("side > 1"), "crowded-cells"), ["grid", "cell"], "left")
-    row = "transform(sequence(0, IF(at_home, side - 1, 0)), step -> (own AS across, (own + step) % side AS down))"
-    column = "transform(sequence(0, side - 1), other -> (other AS across, own AS down))"
     return (
-        sized.withColumn("side", F.coalesce("side", F.lit(1)))
-        .withColumn("own", F.pmod(F.hash("fingerprint"), "side"))
-        .selectExpr("*", f"inline(concat({column}, slice({row}, 2, side)))")
-        .selectExpr("fingerprint", "point", *_TILE, "at_home AND across = own AS resident", "down = own AS visitor")
+        sized.fillna(1, ["side"])
+        .selectExpr("*", "pmod(hash(fingerprint), side) AS own", "explode(sequence(0, side - 1)) AS other")
+        .selectExpr(*entries.columns, "IF(resident, own, other) AS across", "IF(resident, other, own) AS down")
     )
 
 
 def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of visitors and residents of one tile that lie within the distance, in bounded steps."""
+    """The row numbers of the close visitors and residents of each tile, in bounded steps. Residents come first."""
     prints, points = (tiles[name].to_numpy().view(np.uint64) for name in ("fingerprint", "point"))
     opens = run_starts(*(tiles[name].to_numpy() for name in _TILE))
     tile, firsts = np.cumsum(opens) - 1, np.flatnonzero(opens)
-    residents = np.bincount(tile[tiles["resident"].to_numpy(zero_copy_only=False)], minlength=len(firsts))
-    visitors = np.flatnonzero(tiles["visitor"].to_numpy(zero_copy_only=False))
+    is_resident = tiles["resident"].to_numpy(zero_copy_only=False)
+    residents, visitors = np.bincount(tile[is_resident], minlength=len(firsts)), np.flatnonzero(~is_resident)
     for step in portions(residents[tile[visitors]], _PAIRS_PER_STEP):
         visited = tile[visitors[step]]
         left, right = np.repeat(visitors[step], residents[visited]), expand_ranges(firsts[visited], residents[visited])
