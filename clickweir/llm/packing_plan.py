@@ -25,7 +25,7 @@ class _Stock:
     """The pieces not yet placed, with an index from each sum to the singles, pairs and triples that reach it.
 
     `_ways[n, total]` counts the choices of n pieces with that total among at most three of each length,
-    so a length enters a combination only as often as it is available.
+    so a length enters a combination only as often as it is available. Totals are small, so each is its own hash.
     """
 
     def __init__(self, counts: Mapping[int, int], capacity: int):
