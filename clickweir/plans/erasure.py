@@ -55,8 +55,9 @@ def erase_visitors(
     archive still resumes where it did, so erased hits are not read from the log again.
 
     No other job may write the archive meanwhile. Each run keeps its plan in the work folder, and the
-    next call completes a run that stopped. Nothing is deleted: every file that held an erased row is
-    moved to the run's folder `removed`, which the operator must destroy to complete the erasure.
+    next call completes a run that stopped. Nothing is deleted: the files that held erased rows, and all
+    that compaction and expiry had set aside, move to the run's folder `removed`. The operator must
+    destroy that to complete the erasure.
     """
     archive.recover()
     work = Location(archive.spark, work_dir) / "erasures"
