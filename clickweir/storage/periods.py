@@ -1,10 +1,13 @@
-"""A stream's results in one Parquet folder per period, so that a batch costs only the periods that it touches.
+"""A stream's results in Parquet folders by period, so that a batch costs what it touches and not the history.
 
 This takes the place of state with a watermark. Nothing has to be forgotten to keep the state small, so
-no row is ever too late: it just opens an older folder.
+no row is ever too late: it just opens an older period.
+
+A batch scans only the periods that it touches, recomputes only its own keys there, and writes only the
+difference: new rows with the `weight` 1, and the rows that they replace with -1.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,44 +15,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickweir.operators.joins import lookup_join
 from clickweir.runtime import read_folders, scratch_dir
-from clickweir.schemas import conform
+from clickweir.schemas import BIGINT, conform, record
 from clickweir.storage.partitioned import write_folders
 from clickweir.storage.paths import Location, OwnFolder, Retirement
 
-# Periods this far apart share a folder. So however wild the clocks, the list of folders stays small.
-FOLDERS = 2**14
-# Every batch writes its periods anew, so readers get less time with old versions than in a keyed table.
-RETENTION = timedelta(minutes=2)
+# Periods are numbered modulo this. So however wild the clocks, the list of periods stays small.
+PERIODS = 2**14
+RETENTION = timedelta(minutes=10)
+QUIET_WRITES = 100
+
+# For each period, the writes that hold a piece of it, oldest first, with about how many rows.
+type _Layout = dict[int, dict[int, int]]
 
 
 @dataclass(frozen=True)
 class Fold:
     """A result that can take in more rows of its own kind.
 
-    `merge` combines rows, and must leave rows that are already merged as they are. `period` numbers the
-    period of a row. If a new row can merge with rows of other periods, `reach` lists those and its own.
+    `merge` combines rows that share the `key`, and must leave merged rows as they are. `period` numbers
+    the period of a row. If a new row concerns rows of other periods, `reach` lists those and its own.
     """
 
     name: str
     schema: StructType
+    key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
     period: Column
     reach: Column | None = None
 
 
 class PeriodTable:
-    """The stored result of a `Fold`. One process may write it; any number may read.
-
-    A version is a folder with the periods that it rewrote, and a list of the versions that hold all others.
-    """
+    """The stored result of a `Fold`, in folders `<write>/period=<n>`. One process may write it; any may read."""
 
     def __init__(self, spark: SparkSession, folder: str, fold: Fold, retention: timedelta = RETENTION):
         self.spark = spark
         self.fold = fold
         self.location = Location(spark, folder) / fold.name
         self._retirement = Retirement(retention)
-        self._written: dict[str, OwnFolder] = {}
+        self._written: dict[int, OwnFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, fold: Fold) -> "PeriodTable":
@@ -57,57 +62,94 @@ class PeriodTable:
         return cls(spark, scratch_dir(spark, "periods"), fold)
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or those in the folders of some periods."""
-        _, _, versions = self._latest()
-        return self._read(versions, versions if periods is None else map(_folder, periods))
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The periods to read in order to meet all that some rows can merge with."""
-        period = self.fold.period if self.fold.reach is None else F.explode(self.fold.reach)
-        folders = rows.select(period.alias("period")).select(F.pmod("period", F.lit(FOLDERS)))
-        return [folder for (folder,) in folders.distinct().collect()]
-
-    def add(self, rows: DataFrame, write_id: str) -> list[int]:
-        """Merge rows in, atomically, unless the latest write had this id. Returns the periods that they touch.
-
-        The rows are read twice, so a caller should cache them if they are costly.
-        """
-        periods = self.touched_by(rows)
-        number, latest_id, versions = self._latest()
-        if not periods or write_id == latest_id:
-            return periods
-        touched, staged = set(map(_folder, periods)), self.location.staging()
-        merged = self.fold.merge(conform(rows, self.fold.schema).union(self._read(versions, touched)))
-        placed = conform(merged, self.fold.schema).withColumn("period", F.pmod(self.fold.period, F.lit(FOLDERS)))
+        """All rows, or those of some periods. A period that has been quiet for a while is a plain scan."""
+        _, _, layout = self._latest()
+        wanted = layout.keys() if periods is None else layout.keys() & {period % PERIODS for period in periods}
+        whole = {period for period in wanted if len(layout[period]) == 1}
+        in_pieces = self._net(self._scan(_pieces(layout, wanted - whole)))
+        return self._scan(_pieces(layout, whole)).union(in_pieces).drop("weight")
+
+    def related(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a key with some rows and lie within their reach."""
+        _, _, layout = self._latest()
+        return self._related(rows, _pieces(layout, self._touched(rows)) if layout else [])
+
+    def add(self, rows: DataFrame, write_id: str) -> None:
+        """Merge rows in, atomically, unless the latest write had this id. They are read more than once."""
+        number, latest_id, layout = self._latest()
+        if write_id == latest_id or not (touched := self._touched(rows)):
+            return
+        rows, nearby = conform(rows, self.fold.schema), _pieces(layout, touched)
+        absorbed, sizes = _absorb(layout, touched, quiet_since=number - QUIET_WRITES)
+        old = self._related(rows, nearby)
+        changes = conform(self.fold.merge(rows.union(old)), self.fold.schema).selectExpr("*", "1L AS weight")
+        if nearby or absorbed:
+            changes = self._net(changes.union(old.selectExpr("*", "-1L")).union(self._scan(absorbed)))
+
+        staged, placed = self.location.staging(), changes.withColumn("period", F.pmod(self.fold.period, F.lit(PERIODS)))
         write_folders(placed.hint("rebalance", "period"), staged.location, ["period"])
-
-        version = f"{number + 1:012}"
-        kept = {folder: old for folder, old in versions.items() if folder not in touched}
-        current = kept | dict.fromkeys(staged.location.names(), version)
-        (staged.location / "_version.json").write_json({"write_id": write_id, "folders": current})
-        staged.move_to(self.location / version)
-        self._retire({folder: versions[folder] for folder in touched & versions.keys()}, set(kept.values()))
-        self._written[version] = staged
-        return periods
-
-    def _latest(self) -> tuple[int, str | None, dict[str, str]]:
-        """The newest version's number and write id, and the version that holds each folder."""
+        for period in (int(name.removeprefix("period=")) for name in staged.location.names()):
+            layout.setdefault(period, {})[number + 1] = sizes[period]
+        listed = [(period, *piece) for period, pieces in layout.items() for piece in pieces.items()]
+        (staged.location / "_layout.json").write_json({"write_id": write_id, "pieces": listed})
+        staged.move_to(self._folder(number + 1))
+        self._written[number + 1] = staged
+        self._retire(absorbed, still_used={write for _, write, _ in listed} | {number + 1})
+
+    def _latest(self) -> tuple[int, str | None, _Layout]:
+        """The newest write's number and id, and the layout that it left."""
         if not (names := self.location.names()):
             return 0, None, {}
-        stated = (self.location / names[-1] / "_version.json").read_json()
-        return int(names[-1]), stated["write_id"], stated["folders"]
+        stated, layout = (self.location / names[-1] / "_layout.json").read_json(), {}
+        for period, write, size in stated["pieces"]:
+            layout.setdefault(period, {})[write] = size
+        return int(names[-1]), stated["write_id"], layout
+
+    def _touched(self, rows: DataFrame) -> dict[int, int]:
+        """How many of some rows reach each period."""
+        period = self.fold.period if self.fold.reach is None else F.explode(self.fold.reach)
+        return dict(rows.select(period.alias("period")).groupBy(F.pmod("period", F.lit(PERIODS))).count().collect())
+
+    def _related(self, rows: DataFrame, pieces: Sequence[tuple[int, int]]) -> DataFrame:
+        stored, key = self._scan(pieces), self.fold.key
+        if pieces:
+            stored = self._net(lookup_join(stored, rows.select(*key).distinct(), key, "left_semi"))
+        return stored.drop("weight")
+
+    def _scan(self, pieces: Iterable[tuple[int, int]]) -> DataFrame:
+        paths = [(self._folder(write) / f"period={period}").path for period, write in pieces]
+        schema = StructType([*self.fold.schema, *record(weight=BIGINT)])
+        return read_folders(self.spark, schema, paths, recursiveFileLookup="true")
+
+    def _net(self, weighted: DataFrame) -> DataFrame:
+        return weighted.groupBy(*self.fold.schema.names).agg(F.sum("weight").alias("weight")).where("weight <> 0")
 
-    def _read(self, versions: Mapping[str, str], folders: Iterable[str]) -> DataFrame:
-        paths = [(self.location / versions[folder] / folder).path for folder in sorted(versions.keys() & set(folders))]
-        return read_folders(self.spark, self.fold.schema, paths, recursiveFileLookup="true")
+    def _folder(self, write: int) -> Location:
+        return self.location / f"{write:012}"
 
-    def _retire(self, replaced: Mapping[str, str], still_used: set[str]) -> None:
-        for folder, version in replaced.items():
-            if version in self._written and version in still_used:
-                self._retirement.retire(self._written[version], folder)
-        for version in self._written.keys() - still_used:
-            self._retirement.retire(self._written.pop(version))
+    def _retire(self, pieces: Iterable[tuple[int, int]], still_used: set[int]) -> None:
+        for period, write in pieces:
+            if write in self._written and write in still_used:
+                self._retirement.retire(self._written[write], f"period={period}")
+        for write in self._written.keys() - still_used:
+            self._retirement.retire(self._written.pop(write))
 
 
-def _folder(period: int) -> str:
-    return f"period={period % FOLDERS}"
+def _pieces(layout: _Layout, periods: Iterable[int]) -> list[tuple[int, int]]:
+    return [(period, write) for period in periods for write in layout.get(period, ())]
+
+
+def _absorb(layout: _Layout, touched: Mapping[int, int], quiet_since: int) -> tuple[list, dict[int, int]]:
+    """Take out of a layout the pieces that a write takes in. Returns those, and the sizes of its own pieces.
+
+    It takes in a period's newest pieces while they are not much larger than itself, so a period has few
+    pieces and a row is rewritten few times. It takes in all pieces of a period that has gone quiet.
+    """
+    absorbed, sizes = [], dict(touched)
+    for period, pieces in layout.items():
+        quiet = len(pieces) > 1 and max(pieces) <= quiet_since
+        while pieces and (quiet or pieces[max(pieces)] < 2 * sizes.get(period, 0)):
+            write, size = pieces.popitem()
+            absorbed.append((period, write))
+            sizes[period] = sizes.get(period, 0) + size
+    return absorbed, sizes

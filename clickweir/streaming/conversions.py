@@ -52,15 +52,17 @@ def start_matching(
 ) -> None:
     """Append each conversion once, whichever of its hits comes first and however late the other.
 
-    Carts and purchases are stored by period, and a batch is joined only to the periods around its own hits.
+    Carts and purchases are stored by period, and a batch is joined only to its own shoppers' hits in the
+    periods around it.
     """
     job.require_unchanged("conversion_window", within.total_seconds())
     period, append = floor_div(F.col("ts_ms"), millis(within)), conversions.batch_appender()
-    stored = job.state_table(Fold("shopping_hits", _SHOPPING_HIT, lambda rows: rows.distinct(), period))
+    around = F.array(period - 1, period, period + 1)
+    stored = job.state_table(Fold("shopping", _SHOPPING_HIT, SHOPPER, lambda rows: rows.distinct(), period, around))
 
     def match(batch: DataFrame, write_id: str) -> None:
         with cached(batch.distinct()) as shopping:
-            earlier = stored.read(own + step for own in stored.touched_by(shopping) for step in (-1, 0, 1))
+            earlier = stored.related(shopping)
             with cached(shopping.join(earlier, "hit_id", "left_anti")) as new:
                 append(new_matches(new, earlier, within), write_id)
             # The hits are stored last, so that a retry finds the same ones new.

@@ -36,14 +36,14 @@ def start_deduplicated_counts(job: StreamJob, messages: DataFrame, view: Table)
     """Keep running counts in which a position of the log counts once, however often or late it is delivered.
 
     Every position that was counted is remembered, as one bit. A copy keeps its arrival time, so a batch
-    reads and writes only the bits of the hours in which its messages arrived.
+    reads only the bits of the hours in which its messages arrived.
     """
     totals = job.state_table(hourly_sums(view.spec))
-    positions = job.state_table(Fold("seen_positions", _SEEN, _unite_bits, F.col("arrival_hour")))
+    positions = job.state_table(Fold("seen_positions", _SEEN, _STRETCH, _unite_bits, F.col("arrival_hour")))
 
     def count_new(batch: DataFrame, write_id: str) -> None:
         with cached(batch.distinct()) as deliveries:
-            known = deliveries.join(positions.read(positions.touched_by(deliveries)), list(_STRETCH), "left")
+            known = deliveries.join(positions.related(deliveries), list(_STRETCH), "left")
             add_and_publish(count_actions(known.where("coalesce(seen & bit, 0) = 0")), totals, view, write_id)
             # The positions come last, so that a retry finds the same messages new.
             positions.add(deliveries.withColumnRenamed("bit", "seen"), write_id)

@@ -38,7 +38,7 @@ LIVE_TOTALS = TableSpec(
 def key_lives(timeout: timedelta = STATE_TIMEOUT) -> Fold:
     """Each key's counts per life: it starts afresh after a pause in its arrivals that exceeds the timeout.
 
-    A life that has expired lies in a folder that later batches don't open, unless a late message belongs to it.
+    A life that has expired lies in a period that later batches don't open, unless a late message belongs to it.
     """
     return sessions("lives", LIFE, PRODUCT_HOUR, "first_at", "last_at", micros(timeout))
 

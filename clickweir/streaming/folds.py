@@ -12,10 +12,10 @@ from clickweir.functions.numbers import floor_div, saturating_subtract
 from clickweir.operators.windows import group_into_sessions
 from clickweir.runtime import cached
 from clickweir.storage.keyed import Table, TableSpec
-from clickweir.storage.periods import FOLDERS, Fold, PeriodTable
+from clickweir.storage.periods import PERIODS, Fold, PeriodTable
 
-# The lengths of the periods that hold sessions, in gaps, and how many folders the periods of each length share.
-_SESSION_PERIODS = {4: FOLDERS - 1025, 128: 992, 4096: 32}
+# The lengths of the periods that hold sessions, in gaps, and how many numbers the periods of each length get.
+_SESSION_SHELVES = {4: PERIODS - 1025, 128: 992, 4096: 32}
 
 
 def hourly_sums(spec: TableSpec) -> Fold:
@@ -24,14 +24,14 @@ def hourly_sums(spec: TableSpec) -> Fold:
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*spec.key).agg(*sums(*spec.values))
 
-    return Fold(spec.name, spec.schema, merge, floor_div(F.col("timestamp_hour"), HOUR_MS))
+    return Fold(spec.name, spec.schema, spec.key, merge, floor_div(F.col("timestamp_hour"), HOUR_MS))
 
 
 def add_and_publish(increments: DataFrame, totals: PeriodTable, view: Table, write_id: str) -> None:
     """Add a batch's counts to `hourly_sums`, and upsert the totals of its keys. A retry adds nothing again."""
     with cached(increments):
-        hours = totals.add(increments, write_id)
-        view.upsert(totals.read(hours).join(increments, list(view.spec.key), "left_semi"), unique=True)
+        totals.add(increments, write_id)
+        view.upsert(totals.related(increments), unique=True)
 
 
 def sessions(name: str, schema: StructType, key: Sequence[str], first: str, last: str, gap: int) -> Fold:
@@ -39,7 +39,7 @@ def sessions(name: str, schema: StructType, key: Sequence[str], first: str, last
 
     Timestamps count in microseconds, and a new span must be no longer than the gap. A session lies in the
     period in which it starts, among periods that are longer than it is. So a span meets every session
-    that it touches in a few folders, and a session that never ends makes no batch read the weeks that it covers.
+    that it touches in a few periods, and a session that never ends makes no batch read the weeks that it covers.
     """
     start, end = (F.unix_micros(n) if schema[n].dataType == TimestampType() else F.col(n) for n in (first, last))
     counts = [column for column in schema.names if column not in (*key, first, last)]
@@ -49,9 +49,9 @@ def sessions(name: str, schema: StructType, key: Sequence[str], first: str, last
         return joined.agg(F.min(first).alias(first), F.max(last).alias(last), *sums(*counts))
 
     homes, reach, base = [], [], 0
-    for gaps, folders in _SESSION_PERIODS.items():
+    for gaps, numbers in _SESSION_SHELVES.items():
         own, length = floor_div(start, gaps * gap), saturating_subtract(end, start)
-        homes.append(F.when(length <= (gaps - 1) * gap, base + F.pmod(own, F.lit(folders))))
-        reach += [base + F.pmod(own + step, F.lit(folders)) for step in (-1, 0, 1)]
-        base += folders
-    return Fold(name, schema, merge, F.coalesce(*homes, F.lit(base)), F.array(*reach, F.lit(base)))
+        homes.append(F.when(length <= (gaps - 1) * gap, base + F.pmod(own, F.lit(numbers))))
+        reach += [base + F.pmod(own + step, F.lit(numbers)) for step in (-1, 0, 1)]
+        base += numbers
+    return Fold(name, schema, key, merge, F.coalesce(*homes, F.lit(base)), F.array(*reach, F.lit(base)))

@@ -16,7 +16,7 @@ from clickweir.functions.sql import ACTION_COUNTS_SQL, PENDING_MESSAGES_SQL, par
 from clickweir.functions.weblog import parse_lines, rejected_lines
 from clickweir.operators.counts import count_actions
 from clickweir.runtime import cached, scratch_dir
-from clickweir.schemas import LOG_PARTITION, PRODUCT_HOUR
+from clickweir.schemas import LOG_PARTITION
 from clickweir.sources.datasets import copy_of_archive, saved_archive
 from clickweir.sources.message_log import MessageLog, Position, recorded_log
 from clickweir.sources.offsets import archive_offsets, with_start_offset
@@ -63,17 +63,17 @@ def start_counting_from_archive(
     """
     stored = job.state_table(hourly_sums(SPEED_ACTIVITY))
 
-    def recover() -> int:
+    def recover() -> bool:
         with cached(count_actions(archive.read().where(F.col("product").isNotNull()))) as archived:
-            return len(stored.add(archived, "archive"))
+            stored.add(archived, "archive")
+        return True
 
     def publish(streamed: DataFrame, _: str) -> None:
         with cached(streamed):
-            archived = stored.read(stored.touched_by(streamed)).join(streamed, list(PRODUCT_HOUR), "left_semi")
-            totals.upsert(stored.fold.merge(streamed.unionByName(archived)), unique=True)
+            totals.upsert(stored.fold.merge(streamed.unionByName(stored.related(streamed))), unique=True)
 
     job.require_unchanged("has_horizon", horizon is not None)
-    job.pinned("recovered_hours", recover)
+    job.pinned("recovered", recover)
     if horizon is None:
         job.for_each_batch("recovered_totals", count_actions(parse_lines(messages)), publish, writes=totals)
     else:

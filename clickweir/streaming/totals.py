@@ -83,7 +83,7 @@ def totals_log() -> Fold:
         return intervals.withColumns(totals).select("*", under_exposed())
 
     schema = StructType([*TOTALS_UPDATE, *record(**dict.fromkeys(added, BIGINT))])
-    return Fold("totals_log", schema, merge, floor_div(F.col("timestamp_hour"), HOUR_MS))
+    return Fold("totals_log", schema, PRODUCT_HOUR, merge, floor_div(F.col("timestamp_hour"), HOUR_MS))
 
 
 def start_totals_log(job: StreamJob, messages: DataFrame, log: PeriodTable) -> None:

@@ -34,7 +34,10 @@ def _slots_per_window(length: timedelta, slide: timedelta) -> int:
 
 
 def sliding_counts(hits: DataFrame, length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
-    """The action counts of some hits per product and sliding window, which includes its start."""
+    """The action counts of some hits per product and sliding window, which includes its start.
+
+    There are no windows with a bound beyond 64 bits.
+    """
     slot_count, slot = _slots_per_window(length, slide), floor_div(F.col("ts_ms"), millis(slide)).alias("slot")
     slots = hits.where(F.col("product").isNotNull()).groupBy("product", slot).agg(*action_counts())
     start, end = (F.try_multiply(F.col("last_slot") + shift, F.lit(millis(slide))) for shift in (1 - slot_count, 1))
@@ -42,16 +45,18 @@ def sliding_counts(hits: DataFrame, length: timedelta = SLIDING_WINDOW, slide: t
         group_into_sliding_windows(slots, ["product"], slot_count)
         .agg(*sums(*COUNTS))
         .select("product", start.alias("window_start"), end.alias("window_end"), *COUNTS)
+        .dropna()
     )
 
 
 def product_windows() -> Fold:
     """The sums of all batches' `sliding_counts`, by the hour in which the windows end."""
+    key = ("product", "window_start", "window_end")
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("product", "window_start", "window_end").agg(*sums(*COUNTS))
+        return rows.groupBy(*key).agg(*sums(*COUNTS))
 
-    return Fold("product_windows", PRODUCT_WINDOW, merge, floor_div(F.zeroifnull("window_end"), HOUR_MS))
+    return Fold("product_windows", PRODUCT_WINDOW, key, merge, floor_div(F.col("window_end"), HOUR_MS))
 
 
 def live_activity(windows: PeriodTable, now: datetime, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
@@ -94,11 +99,12 @@ def latest_in_windows(
 
 def snapshot_windows() -> Fold:
     """The newest of all batches' `latest_in_windows`, by the hour in which the windows end."""
+    key = (*PRODUCT_HOUR, "window_end")
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*PRODUCT_HOUR, "window_end").agg(*_newest_snapshot())
+        return rows.groupBy(*key).agg(*_newest_snapshot())
 
-    return Fold("snapshot_windows", SNAPSHOT_WINDOW, merge, floor_div(F.unix_millis("window_end"), HOUR_MS))
+    return Fold("snapshot_windows", SNAPSHOT_WINDOW, key, merge, floor_div(F.unix_millis("window_end"), HOUR_MS))
 
 
 def snapshot_window_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from clickweir.operators import joins
 from clickweir.runtime import settings
 from clickweir.schemas import HIT, MESSAGE, SNAPSHOT
 from clickweir.sources.datasets import TABLES, read_table, table_path
+from clickweir.storage import periods
 from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.periods import PeriodTable
 from clickweir.storage.serving import SPEED_ACTIVITY
@@ -31,8 +32,10 @@ from tests.support import (
     eventually,
     forget_last_commit,
     hit,
+    hits_of,
     line,
     message,
+    plan_of,
     stored,
     tuples,
     write_parquet,
@@ -173,18 +176,30 @@ def test_sessions_of_any_length_grow_at_both_ends(feed, new_job, periods_for, tm
     assert_matches_sql(table.read(), windows.STREAM_VISITOR_SESSIONS_SQL, write_tables(tmp_path, site_hits=hits))
 
 
-def test_a_table_of_periods_frees_its_old_versions_and_refuses_a_new_checkpoint(spark, feed, new_job, tmp_path):
+def test_a_table_of_periods_frees_merged_pieces_and_refuses_a_new_checkpoint(spark, feed, new_job, tmp_path):
     table = PeriodTable(spark, str(tmp_path), windows.visitor_sessions(), retention=timedelta(0))
-    for times in ([0, DAY], [DAY], [DAY]):
+    for times in ([0, DAY], [DAY], [DAY], [DAY]):
         feed.add(*(hit(time, time) for time in times), schema=HIT)
     with new_job() as job:
         job.fold(feed.stream(HIT), windows.visitor_spans, table)
-    assert tuples(table.read(), "start_ms", "hits") == [(0, 1), (DAY, 3)]
+    assert tuples(table.read(), "start_ms", "hits") == [(0, 1), (DAY, 4)]
     assert len(list((tmp_path / "sessions").rglob("*.parquet"))) == 2
     with pytest.raises(FileExistsError):
         new_job("another checkpoint").fold(feed.stream(HIT), windows.visitor_spans, table)
 
 
+def test_a_small_batch_writes_only_its_changes_and_a_quiet_period_becomes_a_plain_scan(spark, periods_for, monkeypatch):
+    monkeypatch.setattr(periods, "QUIET_WRITES", 1)
+    table, written = periods_for(windows.visitor_sessions()), []
+    crowd = [hit(number, visitor=f"Visitor-{number}") for number in range(500)]
+    for number, batch in enumerate([crowd, [hit(1, 5)], [hit(2, 9)], [hit(3, DAY)], [hit(4, 2 * DAY)]], start=1):
+        table.add(windows.visitor_spans(hits_of(spark, batch)), str(number))
+        written.append(spark.read.parquet(f"{table.location.path}/{number:012}").count())
+    assert written == [500, 2, 2, 1, 501]
+    assert tuples(table.read().where("hits > 1")) == [("Visitor-1", 0, 9, 3, 0, 0, 3)]
+    assert "Exchange" not in plan_of(table.read())
+
+
 @pytest.mark.parametrize("rename", [1, 2, 3])
 def test_a_stop_between_the_writes_of_a_batch_counts_no_copy(feed, new_job, table_for, monkeypatch, rename):
     table, first, trailing = table_for(SPEED_ACTIVITY), message(0, arrived_ms=9 * HOUR), message(0, partition=1)
