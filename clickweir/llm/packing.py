@@ -1,5 +1,6 @@
 """Packs documents into training sequences of a fixed capacity, cutting only those that exceed it."""
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -13,7 +14,7 @@ from clickweir.llm.corpus import ids_and_texts, read_documents, store
 from clickweir.llm.packing_plan import Pattern, plan_sequences
 from clickweir.llm.tokenizing import TEXT_BYTES_PER_STEP, WORD_BPE, read_vocabulary, text_encoder
 from clickweir.operators.ordering import with_sum_before
-from clickweir.runtime import literal_rows, shuffle_width
+from clickweir.runtime import collect_bounded, literal_rows
 from clickweir.schemas import BIGINT, record
 
 CAPACITY = 2048
@@ -57,11 +58,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
-    plan = plan_sequences(dict(pieces.groupBy("length").count().collect()), capacity)
-    slots = literal_rows(spark, _slots(plan), _SLOT)
+    counts = dict(collect_bounded(pieces.groupBy("length").count(), capacity, "lengths"))
+    slots = literal_rows(spark, _slots(plan_sequences(counts, capacity)), _SLOT)
 
     hashed = pieces.select("length", F.xxhash64("*").alias("draw"), F.struct("*").alias("row"))
-    block = F.pmod("draw", F.lit(shuffle_width(spark)))
+    blocks = ", ".join(str(1 + math.isqrt(counts.get(length, 0))) for length in range(capacity + 1))
+    block = F.expr(f"pmod(draw, array({blocks})[length])")
     ranked = with_sum_before(hashed, "rank", F.lit(1), ["length"], ["draw"], block)
     placed = ranked.join(F.broadcast(slots), F.expr("length = size AND rank >= first_rank AND rank < end_rank"))
     return placed.selectExpr(
