@@ -76,7 +76,7 @@ def _covered(texts: DataFrame, length: int, reach: int, group_bytes: int) -> Ite
     variants = store(shared.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example), "variants")
     release(pieces, met)
     copied = variants.where("copies > 1").select("anchor", "digest")
-    yield skew_join(shared, copied, ["anchor", "digest"], "left_semi", hot).select("key", "start", "size")
+    yield skew_join(shared, copied, ["anchor", "digest"], "left_semi").select("key", "start", "size")
 
     crowded = (F.sum("example.size") > group_bytes) & F.lit(reach > 1)
     groups = variants.groupBy("anchor").agg(F.min("copies").alias("rarest"), crowded.alias("crowded"))
