@@ -88,7 +88,7 @@ def _blocks(
 def _tiles(index: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each shard beside each block of queries. Either side may be of any size, so neither is broadcast.
 
-    A tile holds a bounded number of blocks, and a share of the shards streams past them.
+    A tile is one task. It holds a bounded number of blocks, and a share of the shards streams past them.
     """
     width = shuffle_width(index.sparkSession)
     columns, rows = max(1, min(index.count(), width)), max(1, math.ceil(blocks.count() / _BLOCKS_PER_TILE))
@@ -98,7 +98,8 @@ def _tiles(index: DataFrame, blocks: DataFrame) -> DataFrame:
     row = f"sequence({turn} % {rows} * {columns}, ({turn} % {rows} + 1) * {columns} - 1)"
 
     def dealt(side: DataFrame, tiles: str) -> DataFrame:
-        return side.selectExpr("*", f"explode(CAST({tiles} AS ARRAY<INT>)) AS tile").repartitionById(width, "tile")
+        copies = side.selectExpr("*", f"explode(CAST({tiles} AS ARRAY<INT>)) AS tile")
+        return copies.repartitionById(rows * columns, "tile")
 
     return dealt(index, column).drop("block").join(dealt(blocks, row).hint("shuffle_hash"), "tile")
 
