@@ -64,9 +64,10 @@ class Audiences:
 
         unpaired = lookup_join(self._entries, withheld, ["product"]).where("larger < withheld")
         unpaired = unpaired.selectExpr("product AS other_product", "visitor")
-        probes = many_to_many_join(candidates, unpaired, ["other_product"])
+        probes = materialize(many_to_many_join(candidates, unpaired, ["other_product"]), "probes")
+        release(candidates, withheld)
         held = self._entries.select("visitor", "product", F.lit(True).alias("held"))
-        found = skew_join(probes, held, ["visitor", "product"], "left", hot_keys(candidates, ["product"]))
+        found = skew_join(probes, held, ["visitor", "product"], "left")
         shared = found.groupBy(*_PAIR, "met").agg((F.col("met") + F.count("held")).alias("shared"))
         return shared.where(F.col("shared") >= needed).drop("met")
 
