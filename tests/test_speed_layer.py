@@ -1,5 +1,6 @@
 """The speed layer through stops, retries and lost checkpoints."""
 
+import threading
 from datetime import timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickweir.functions.sql import VALID_MESSAGES_SQL
 from clickweir.sources.files import stream_lines
-from clickweir.storage.keyed import KeyedTable
+from clickweir.storage.keyed import MERGE_EVERY, KeyedTable
 from clickweir.storage.partitioned import activity_archive
 from clickweir.storage.serving import SPEED_ACTIVITY
 from clickweir.streaming.inputs import united_lines
@@ -134,6 +135,23 @@ def test_a_running_job_takes_new_messages_until_it_is_stopped(spark, feed, total
     assert not spark.streams.active
 
 
+def test_small_writes_are_merged_beside_the_batches_and_not_in_them(feed, new_job, totals, monkeypatch):
+    merge, merging_threads = KeyedTable._merge, set()
+
+    def recorded(self, commits):
+        merging_threads.add(threading.current_thread())
+        merge(self, commits)
+
+    monkeypatch.setattr(KeyedTable, "_merge", recorded)
+    monkeypatch.setattr("clickweir.streaming.job._UPKEEP_SECONDS", 0)
+    for offset in range(MERGE_EVERY + 6):
+        feed.add(message(offset))
+    with new_job() as job:
+        start_counting(job, feed.stream(), totals)
+    assert merging_threads == {threading.current_thread()}
+    assert tuples(totals.read()) == [("tea", 0, 0, 0, MERGE_EVERY + 6)]
+
+
 def test_files_that_land_during_a_stop_count_once_and_an_idle_input_holds_up_nothing(
     spark, feed, new_job, totals, tmp_path
 ):
