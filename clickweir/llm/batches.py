@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -38,9 +39,15 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """`mapInArrow` for a function of this library."""
+    """`mapInArrow` for a function of this library. Workers outlive their tasks, so each task hands its memory back."""
+
+    @wraps(function)
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
