@@ -48,10 +48,11 @@ class Audiences:
         met = many_to_many_join(self._entries.select("visitor", "product", "audience"), offers, ["visitor"])
         return met.where((F.col("product") != F.col("other_product")) & worth_counting)
 
-    def pairs(self, needed: Column, worth_counting: Column | None = None) -> DataFrame:
+    def pairs(self, needed: Column, worth_counting: Column | None = None, places: int | None = None) -> DataFrame:
         """Each `product` with its wanted partners and some more, if their `shared` visitors reach `needed`.
 
-        Both expressions may use the two products and their audience sizes.
+        Both expressions may use the two products and their audience sizes. With `places`, a partner that
+        cannot be among a product's so many best is left out before it is looked up.
         """
         meetings = self.meetings(F.lit(True) if worth_counting is None else worth_counting)
         # What is offered in a basket is also offered in all its smaller ones.
@@ -61,10 +62,11 @@ class Audiences:
         typical = self._offers.selectExpr("product AS other_product")
         met = lookup_join(met, withheld.toDF("other_product", "withheld"), ["other_product"], typical=typical)
         candidates = materialize(met.where(F.col("met") + F.col("withheld") >= needed), "candidates")
+        hopeful = candidates if places is None else _able_to_place(candidates, places)
 
         unpaired = lookup_join(self._entries, withheld, ["product"]).where("larger < withheld")
         unpaired = unpaired.selectExpr("product AS other_product", "visitor")
-        probes = materialize(many_to_many_join(candidates, unpaired, ["other_product"]), "probes")
+        probes = materialize(many_to_many_join(hopeful, unpaired, ["other_product"]), "probes")
         release(candidates, withheld)
         held = self._entries.select("visitor", "product", F.lit(True).alias("held"))
         found = skew_join(probes, held, ["visitor", "product"], "left")
@@ -72,6 +74,13 @@ class Audiences:
         return shared.where(F.col("shared") >= needed).drop("met")
 
 
+def _able_to_place(candidates: DataFrame, places: int) -> DataFrame:
+    """The candidates that could reach what their product's best ones are already known to share."""
+    last = top_per_group(candidates, ["product"], [F.desc("met")], places).where(F.col("place") == places)
+    floors = materialize(last.selectExpr("product", "met AS floor"), "floors")
+    return lookup_join(candidates, floors, ["product"], "left").where("met + withheld >= coalesce(floor, 0)")
+
+
 def _ranked(choices: DataFrame, products: DataFrame) -> DataFrame:
     """Each choice with the number of its product's `larger` baskets, and a digest of who holds them."""
     entries = lookup_join(choices, products.where(F.col("audience") >= MIN_SHARED), ["product"])

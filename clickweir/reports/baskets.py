@@ -25,7 +25,8 @@ def bought_together(hits: DataFrame, places: int = 5) -> DataFrame:
     """For each product, those that share the most buyers with it, at least two. Every buyer counts."""
     purchases = hits.where(is_action(PURCHASE) & filled("visitor", "product"))
     # One more than `places` stands in for the rest, as the product itself may be among them.
-    partners = Audiences(purchases, F.lit(MIN_SHARED), ["product"], places + 1).pairs(F.lit(MIN_SHARED))
+    buyers = Audiences(purchases, F.lit(MIN_SHARED), ["product"], places + 1)
+    partners = buyers.pairs(F.lit(MIN_SHARED), places=places)
     return top_per_group(partners, ["product"], [F.desc("shared"), "other_product"], places).select(
         "product",
         "other_product",
