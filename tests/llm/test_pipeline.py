@@ -37,6 +37,11 @@ def test_stages_pass_odd_rows_and_other_columns_on(spark, tmp_path, rows, surviv
     assert corpus_pipeline.pack(spark, docs, str(tmp_path)).where("piece = 0").count() == survivors
 
 
+@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES), [6, 12, 8, 12, 12], strict=True)))
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, stage, rows):
+    assert dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, ODD_ROWS[:-1]), "").count() == rows
+
+
 def test_the_command_writes_whole_sequences(spark, corpus_of, tmp_path):
     corpus_pipeline.main([corpus_of([(1, prose(1))]), str(tmp_path / "sequences")])
     sequences = spark.read.parquet(str(tmp_path / "sequences"))
