@@ -7,12 +7,12 @@ from itertools import pairwise
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.llm.batches import Batches, by_size, expand_ranges, map_batches, offsets_of, pack, portions, unpack
 from clickweir.llm.corpus import ids_and_texts, read_documents
+from clickweir.llm.splitting import split_texts
 from clickweir.llm.tokenizing import BYTE_BPE, BYTE_BPE_PATTERN, ID, WordCache, parse_ranks, read_vocabulary
 
 # A row is a token of a word, with the token that follows it. Each step joins the rows to the merge table
@@ -74,8 +74,7 @@ class ByteCodec:
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.Array:
         """The ids of texts, with each match of the pattern encoded on its own."""
-        words = regex.compile(pattern).findall
-        return self._cache.encode(pa.array([words(text) for text in texts.to_pylist()], pa.list_(pa.string())))
+        return self._cache.encode(split_texts(texts, pattern))
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The bytes that sequences of ids spell."""

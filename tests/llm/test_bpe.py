@@ -1,9 +1,11 @@
 import random
 import string
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +58,16 @@ def test_equal_pairs_contract_from_the_left(assert_like_the_library):
     assert_like_the_library(*(character * count for character in "a.0 " for count in range(1, 140)))
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(assert_like_the_library):
+    letters_and_digits = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After anything but a letter or a digit, the apostrophe is parted from its "s".
+    assert_like_the_library("plain", "".join(f"{character}'s" for character in letters_and_digits), "")
+
+
+def test_a_word_that_is_a_token_contracts_to_that_token(assert_like_the_library):
+    assert_like_the_library(*(token.decode(errors="ignore") for token in parse_ranks(read_vocabulary(BYTE_BPE))))
+
+
 def test_very_long_words(assert_like_the_library):
     letters = "".join(random.Random(0).choices(string.ascii_lowercase, k=50_000))
     unspaced = prose(0, 2000).replace(" ", "")
