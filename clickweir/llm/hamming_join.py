@@ -7,6 +7,9 @@ The axes are dealt to `distance // 2 + 1` grids with cells of side one. Points w
 then at most one step apart in some grid. So each point lives in one cell of each grid, and visits that
 cell and those one step up. Pairs that meet are filtered by their whole Manhattan distance, and then
 verified bit by bit. Two-bit segments give the most cells: wider ones crowd around their mean count.
+
+There are only so many cells, and billions of fingerprints put thousands into each. So a cell with many
+residents is divided again, by finer grids over the axes on which they differ.
 """
 
 from collections.abc import Iterator
@@ -21,19 +24,27 @@ from clickweir.llm.corpus import store
 from clickweir.operators.joins import lookup_join
 from clickweir.runtime import shuffle_width
 
-TILE_ROWS = 2048
+MIN_TILE_ROWS = 2**11
+MAX_TILE_ROWS = 2**18
 
 _SEGMENTS = 32
 _LOW_BITS = 0x5555555555555555
+_BITS = np.uint64(1) << np.arange(2 * _SEGMENTS, dtype=np.uint64)
+_AXES = _BITS[::2] | _BITS[1::2]
+_FEW_RESIDENTS = 256
 _PAIRS_PER_STEP = 2**20
+_TILES_PER_TASK = 8
 _TILE = ("grid", "cell", "across", "down")
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
-def spanning_links(prints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def spanning_links(prints: DataFrame, max_distance: int, tile_rows: int | None = None) -> DataFrame:
     """Links from `source` to `target` that connect exactly the distinct `fingerprint`s that all close pairs would.
 
-    A crowded cell is cut into tiles of about `tile_rows` a side, so no task holds it whole. A task
-    returns a spanning forest of its close pairs, so a dense cloud of near copies gives few links.
+    A crowded cell is cut into tiles of about `tile_rows` rows, by default a bounded share of a task's, so no
+    task holds it whole. That steers the work and never what is connected. A task returns a spanning
+    forest of its close pairs, so a dense cloud of near copies gives few links.
     """
     if not 0 <= max_distance < 2 * _SEGMENTS:
         raise ValueError("the distance must be 0 to 63 bits")
@@ -48,12 +59,23 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_rows: int = TILE_R
             yield pa.record_batch({"source": nodes[linked], "target": nodes[root[linked]]})
 
     # Fingerprints are small for the entries that they make, so their files would give too few tasks.
-    spread = prints.repartition(shuffle_width(prints.sparkSession), "fingerprint")
-    tiles = _tiled(_cell_entries(spread, max_distance // 2 + 1), tile_rows)
+    spread, grids = prints.repartition(shuffle_width(prints.sparkSession), "fingerprint"), _grids(max_distance)
+    tiles = _tiled(_cell_entries(spread, grids), tile_rows or _share_of_a_task(prints, grids))
     ordered = tiles.repartition(*_TILE).sortWithinPartitions("cell", *_TILE, F.desc("resident"))
     return map_batches(ordered, link, "source bigint, target bigint")
 
 
+def _grids(max_distance: int) -> int:
+    return max_distance // 2 + 1
+
+
+def _share_of_a_task(prints: DataFrame, grids: int) -> int:
+    """Tiling copies a cell's rows, so tiles are as large as even tasks and their memory allow."""
+    most_entries = prints.count() * (_SEGMENTS + 2 * grids)
+    share = most_entries // shuffle_width(prints.sparkSession) // _TILES_PER_TASK
+    return min(max(share, MIN_TILE_ROWS), MAX_TILE_ROWS)
+
+
 def _cell_entries(prints: DataFrame, grids: int) -> DataFrame:
     """In each `grid`, a row for the `cell` of which a fingerprint is a `resident`, and one for each that it visits.
 
@@ -64,7 +86,7 @@ def _cell_entries(prints: DataFrame, grids: int) -> DataFrame:
     points = prints.selectExpr("fingerprint", f"{low} | {high} | shiftleft({low} & {high}, 1) AS point")
     roles = []
     for grid in range(grids):
-        axes = np.int64(3) << 2 * np.arange(grid, _SEGMENTS, grids)
+        axes = _AXES[grid::grids].astype(np.int64)
         roles.append(f"({grid}, {axes.sum()}L, 0L, true)")
         roles.extend(f"({grid}, {axes.sum()}L, {axis}L, false)" for axis in (0, *axes))
     raised = f"({_LOW_BITS}L | shiftleft(point & {_LOW_BITS}L, 1))"
@@ -86,22 +108,49 @@ def _tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the close visitors and residents of each tile, in bounded steps. Residents come first."""
+def _close_pairs(tiles: pa.RecordBatch, max_distance: int) -> Pairs:
+    """The row numbers of the close visitors and residents of each tile, in bounded steps."""
     prints, points = (tiles[name].to_numpy().view(np.uint64) for name in ("fingerprint", "point"))
-    opens = run_starts(*(tiles[name].to_numpy() for name in _TILE))
-    tile, firsts = np.cumsum(opens) - 1, np.flatnonzero(opens)
-    is_resident = tiles["resident"].to_numpy(zero_copy_only=False)
-    residents, visitors = np.bincount(tile[is_resident], minlength=len(firsts)), np.flatnonzero(~is_resident)
-    for step in portions(residents[tile[visitors]], _PAIRS_PER_STEP):
-        visited = tile[visitors[step]]
-        left, right = np.repeat(visitors[step], residents[visited]), expand_ranges(firsts[visited], residents[visited])
+    for left, right in _meetings(tiles, points, _grids(max_distance)):
         in_range = np.bitwise_count(points[left] ^ points[right]) <= max_distance
         left, right = left[in_range], right[in_range]
         verified = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
         yield left[verified], right[verified]
 
 
+def _meetings(tiles: pa.RecordBatch, points: np.ndarray, grids: int) -> Pairs:
+    """Each visitor with those residents of its tile that can be close to it. A tile's residents come first."""
+    opens = run_starts(*(tiles[name].to_numpy() for name in _TILE))
+    tile, firsts = np.cumsum(opens) - 1, np.append(np.flatnonzero(opens), len(opens))
+    is_resident = tiles["resident"].to_numpy(zero_copy_only=False)
+    residents = np.bincount(tile[is_resident], minlength=len(firsts))
+    visitors = np.flatnonzero(~is_resident & (residents[tile] <= _FEW_RESIDENTS))
+    yield from _with_ranges(visitors, firsts[tile[visitors]], residents[tile[visitors]])
+    for crowded in np.flatnonzero(residents > _FEW_RESIDENTS):
+        rows = np.arange(firsts[crowded], firsts[crowded + 1])
+        yield from _finer_meetings(points, rows[residents[crowded] :], rows[: residents[crowded]], grids)
+
+
+def _finer_meetings(points: np.ndarray, visitors: np.ndarray, residents: np.ndarray, grids: int) -> Pairs:
+    """Deal the axes on which the residents differ to new grids, where a visitor looks one step up and down."""
+    differing = np.bitwise_or.reduce(points[residents] ^ points[residents[0]])
+    axes = _AXES[_AXES & differing > 0]
+    for mask in {axes[grid::grids].sum() for grid in range(grids)}:
+        # Visitors are sorted too, which makes looking them up several times faster.
+        visitors, residents = (rows[np.argsort(points[rows] & mask)] for rows in (visitors, residents))
+        own_cells, inhabited = points[visitors] & mask, points[residents] & mask
+        for step in (0, *_BITS[_BITS & mask > 0]):
+            firsts, ends = (np.searchsorted(inhabited, own_cells ^ step, side) for side in ("left", "right"))
+            for visitor, place in _with_ranges(visitors, firsts, ends - firsts):
+                yield visitor, residents[place]
+
+
+def _with_ranges(rows: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Pairs:
+    """Each row with each number of its range, in bounded steps."""
+    for step in portions(lengths, _PAIRS_PER_STEP):
+        yield np.repeat(rows[step], lengths[step]), expand_ranges(firsts[step], lengths[step])
+
+
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the trees of each pair of nodes, leaving every node pointing at the least one of its tree."""
     while (apart := root[left] != root[right]).any():

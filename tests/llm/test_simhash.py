@@ -57,6 +57,20 @@ def test_no_link_is_missed_or_invented(spark, distance, tile_rows):
     assert groups(prints, links) == groups(prints, close_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("distance", [1, 3, 4])
+@pytest.mark.parametrize("free_bits", [0x3333333333333333, 0x30C30C30C30C30C3, 0])
+def test_no_link_is_missed_in_a_cell_with_many_residents(spark, distance, free_bits):
+    draw, prints = random.Random(distance), set()
+    for _ in range(600):
+        # Outside the free bits each segment has one bit set, so all these points share a cell.
+        one_each = sum(draw.choice([1, 2]) << 2 * segment for segment in range(32))
+        value = one_each & ~free_bits | draw.getrandbits(64) & free_bits
+        flips = sum(1 << bit for bit in draw.sample(range(64), draw.choice([distance, distance, distance + 1])))
+        prints |= {unsigned - (unsigned >> 63 << 64) for unsigned in (value, value ^ flips)}
+    frame = literal_rows(spark, [(value,) for value in prints], record(fingerprint=BIGINT))
+    assert groups(prints, tuples(spanning_links(frame, distance))) == groups(prints, close_pairs(prints, distance))
+
+
 def test_a_dense_cloud_gives_far_fewer_links_than_close_pairs(spark):
     links = tuples(spanning_links(spark.range(1024).toDF("fingerprint"), 3, tile_rows=64))
     assert len(set(groups(range(1024), links).values())) == 1
