@@ -74,7 +74,7 @@ class LineIndex:
         """A stored table of the `line_hash` and `keeper` of each line that so many documents hold."""
         repeats = self._read(self._repeats / name for name in self._repeats.names())
         later = self._bucketed(repeats.groupBy("line_hash").agg(F.sum("n_docs").alias("later"))).hint("merge")
-        common = self._read([]).drop("n_docs")
+        common = repeats.select("line_hash", "keeper").limit(0)
         with self.opened(self.runs()) as runs:
             for run in runs:
                 enough = run.join(later, "line_hash", "left").where(F.col("n_docs") + F.zeroifnull("later") >= min_docs)

@@ -42,6 +42,12 @@ def test_a_line_in_most_documents_goes_and_odd_rows_stay_as_they_are(spark):
     assert_same_columns(cleaned, docs)
 
 
+def test_no_table_is_built_in_python(spark, monkeypatch):
+    docs = documents(spark, [(n, FOOTER) for n in range(3)])
+    monkeypatch.setattr(spark, "createDataFrame", None)
+    assert tuples(remove_common_lines(docs, batches=1), "text") == [("",), ("",), (FOOTER,)]
+
+
 def batch(spark, doc_id):
     return hashed_lines(documents(spark, [(doc_id, f"{FOOTER}\nthe own line of document {doc_id}")]))
 
