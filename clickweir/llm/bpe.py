@@ -172,7 +172,9 @@ def encode_documents(docs: DataFrame, ranks: str = BYTE_BPE, pattern: str = BYTE
     """Each row's `doc_id` and the `ids` of its text, as little-endian unsigned 32-bit integers.
 
     There are no special tokens, and the pattern must not capture groups. A null or empty text has no ids.
-    Rows are independent, so null and repeated ids pass through, and nothing is shuffled. Other columns are ignored.
+    Texts and words of any length are encoded whole, and of pairs with equal rank the leftmost merges first.
+    Rows are independent, so null and repeated ids pass through, and nothing is shuffled. Other columns are
+    ignored. An empty table gives no rows.
     """
     encode = partial(_encode, vocabulary=read_vocabulary(ranks), pattern=pattern)
     return map_batches(ids_and_texts(docs), encode, _ENCODED)

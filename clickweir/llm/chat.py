@@ -44,7 +44,8 @@ class ChatFormatter:
         several `part`s. Joined in that order, the rows are the whole conversation.
 
         A null role or text is empty. Null turns come last, ties go by role and text, and repeated rows
-        are repeated turns. Null `conv_id`s form one conversation. Other columns are ignored.
+        are repeated turns. Null `conv_id`s form one conversation. A very long text is encoded whole.
+        Other columns are ignored. An empty table gives no rows.
         """
 
         def assemble(batches: Batches) -> Iterator[tuple]:

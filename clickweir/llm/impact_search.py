@@ -48,6 +48,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, block_rows
 
     Ties go to the smaller `vec_id`, and missing components count as 0. Repeated rows are separate
     candidates and separate queries. Each block of queries meets each shard once and brings back k rows a query.
+    A query with fewer than k candidates gets them all, so an empty index gives no rows.
     """
 
     def search_tiles(batches: Batches) -> Batches:

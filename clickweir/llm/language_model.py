@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 
 from clickweir.llm.batches import Batches, by_size, expand_ranges, map_batches, pack, run_starts, unpack
 from clickweir.llm.corpus import LARGE_ROWS, ids_and_texts, read_documents, store
-from clickweir.runtime import shuffle_width
+from clickweir.runtime import release, shuffle_width
 
 ORDER = 3
 BACKOFF = 0.4
@@ -57,8 +57,11 @@ class NgramCounts:
 
 
 def count_ngrams(docs: DataFrame, order: int = ORDER, waves: int = WAVES) -> NgramCounts:
-    """Count the n-grams of all documents. Words are split at ASCII white space, with A-Z in lower case."""
-    return _count(_blocks(docs), order, waves, least=1)
+    """Count the n-grams of all rows, repeated ones included. Words are split at ASCII white space, A-Z lower-cased."""
+    blocks = _blocks(docs)
+    counts = _count(blocks, order, waves, least=1)
+    release(blocks)
+    return counts
 
 
 def score_documents(docs: DataFrame, counts: NgramCounts, backoff: float = BACKOFF, waves: int = WAVES) -> DataFrame:
@@ -69,7 +72,8 @@ def score_documents(docs: DataFrame, counts: NgramCounts, backoff: float = BACKO
     A row has `doc_id`, `n_words`, `n_backoffs`, `n_unseen`, the summed `log10_score` and `perplexity`.
 
     Every input row gets one, also with a null or repeated id. A null or blank text scores 0 and has a
-    null perplexity. Other columns are ignored.
+    null perplexity. A very long text is scored whole. Other columns are ignored. An empty table gives no
+    rows, and against the counts of an empty one every word is unseen.
     """
     return _score(_blocks(docs), counts, backoff, waves, leave_out=False)
 

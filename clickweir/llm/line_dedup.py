@@ -78,7 +78,8 @@ def remove_common_lines(
     Lines end at line feeds, and those under `min_chars` code points always stay. `n_chars` follows the
     text. With `counts`, the columns `n_lines` and `n_dropped` are added or replaced. A null or empty
     text is one empty line and stays as it is. Rows with one id count as one document and are treated
-    alike; null is the least id. The number of `batches` does not change the result.
+    alike; null is the least id. Texts and lines of any length are compared whole. Other columns pass
+    through under any name, and an empty table stays empty. The number of `batches` does not change the result.
     """
 
     def columns(found: Column) -> dict[str, Column]:

@@ -28,7 +28,8 @@ def cut_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str = WORD_
 
     A row has `doc_id`, `piece` from 0, `start` in the document, `length` and `ids` (little-endian
     unsigned 32-bit integers). A null or empty text is one piece that holds the end id. Every input row
-    is a document, also one with a null or repeated id. Other columns are ignored.
+    is a document, also one with a null or repeated id. A very long text gives as many pieces as it needs,
+    and an empty table none. Other columns are ignored.
     """
     vocabulary = read_vocabulary(tokenizer)
 
@@ -55,6 +56,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Sequences are numbered from 0 and filled from offset 0 without gaps. The plan is made for the whole
     corpus from its histogram of lengths, at most `capacity` rows. Pieces of one length are ranked in
     hashed blocks, so that a common length fills no single task, and a rank names a slot of the plan.
+
+    Ties in length go by the row's hash, and each repeated row gets a slot of its own. An empty table gives
+    no sequences. A length that is null, 0 or above the capacity is an error; `cut_pieces` makes none.
     """
     spark = pieces.sparkSession
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")

@@ -65,7 +65,8 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, least: float
     """Learn the rules' accuracies from all documents, and keep those that are good with probability `least` or more.
 
     A null or blank text has no words: every rule abstains, and it fails the base test. Every row gets
-    a verdict and counts in the fit, also with a null or repeated id. Other columns are ignored.
+    a verdict and counts in the fit, also with a null or repeated id. A very long text is judged whole.
+    Other columns are ignored. An empty table gives no verdicts, and leaves the model at its first belief.
     """
     return _assess(docs, F.col("doc_id"), rules, least)
 

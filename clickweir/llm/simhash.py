@@ -68,7 +68,8 @@ def near_duplicate_classes(
     Fingerprints link if they differ in at most `max_distance` bits, and no link is missed. Equal ones are
     searched once, so copies cost no comparisons. Null and blank texts share the fingerprint 0. Every
     row is returned, also one with a null or repeated id; a class of only null ids has a null
-    `component_id`. Other columns are ignored.
+    `component_id`. Every shingle of a text votes, however long it is, and a tied bit is 0. Other columns
+    are ignored. An empty table gives no rows.
     """
     classes = _classes(docs, shingle_words, max_distance)
     return classes.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -169,7 +169,8 @@ def mark_repeats(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = G
 
     A byte is removed if a string of `length` bytes covers it that also starts anywhere else, in any
     document or in its own; no occurrence is spared. A null text is empty. Every row is a document,
-    also with a null or repeated id, so equal rows remove each other.
+    also with a null or repeated id, so equal rows remove each other. A very long text is searched whole.
+    Other columns pass through, and an empty table stays empty.
     """
 
     def columns(found: Column) -> dict[str, Column]:

@@ -44,7 +44,8 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is a document: null ids come first, and rows with
     one id are ordered by their text's hash. Other columns are ignored. No rows give an empty manifest.
-    There are as many shards as shuffle partitions unless `shards` is given.
+    There are as many shards as shuffle partitions unless `shards` is given, and even a very long
+    document lies whole in one of them.
     """
     spark, vocabulary = docs.sparkSession, read_vocabulary(tokenizer)
     folder = Location(spark, path)

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last
-return documents with their own columns. The operators' docstrings say what becomes of odd rows.
+return documents with their own columns, whatever those are called. Every stage reads texts of any length
+whole, takes a null text as empty, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -19,27 +20,39 @@ from clickweir.runtime import release, tracked_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighed quality rules reject, null and empty ones among them."""
+    """Drop the documents that the weighed quality rules reject, null and empty ones among them. Copies fare alike."""
     return drop_low_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three documents share only in the one with the greatest id. Every row stays."""
+    """Leave a line that three documents share only in the one with the greatest id.
+
+    Every row stays. Rows with one id count as one document, and null is the least id.
+    """
     return remove_common_lines(docs)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of copies and near copies."""
+    """Keep one row, that with the least id, of each group of copies and near copies.
+
+    Texts without words are one group. Null ids rank last, and one of several equal rows stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or over 50 words that still occurs twice. Every row stays, even if empty."""
+    """Cut out every passage that still occurs twice, if it has 400 bytes, or 200 bytes and over 50 words.
+
+    Every row stays, even if empty. Ids play no part, so equal rows lose their passages too.
+    """
     return remove_repeats(docs, length=400, passage_words=51)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and return its pieces with their ids and their places in sequences of 2,048 tokens."""
+    """Encode every row, and return its pieces with their ids and their places in sequences of 2,048 tokens.
+
+    An empty text is the end id alone. Rows with a null or repeated id are packed like any other.
+    """
     return with_checksum(place_pieces(cut_pieces(docs)))
 
 
