@@ -1,10 +1,11 @@
 """What every job needs from its Spark session: settings, scratch space and lineage cuts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from clickweir.storage.paths import Location, OwnFolder
 
 CONCURRENT_JOBS = 4
+# An aggregation holds its groups in memory. So many of them take a few hundred MB.
+ROWS_PER_TASK = 2**20
 
 # For a session that runs only these jobs. Neither changes a result; both cut the fixed cost of every
 # query and batch: recording where each column expression was built, and a class loader for each stream.
@@ -71,6 +74,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(width, cores)
 
 
+def shuffles_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within a block, make shuffles wide enough that a task gets about `ROWS_PER_TASK` of so many rows at most.
+
+    Adaptive execution never widens an aggregation, and would merge its tasks by their compressed bytes.
+    """
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks <= 1:
+        return nullcontext()
+    width = str(max(tasks, shuffle_width(spark)))
+    return settings(
+        spark, {"spark.sql.shuffle.partitions": width, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder that `spark.checkpoint.dir` names.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.operators.joins import lookup_join
-from clickweir.runtime import read_folders, scratch_dir
+from clickweir.runtime import read_folders, scratch_dir, shuffles_for
 from clickweir.schemas import BIGINT, conform, record
 from clickweir.storage.partitioned import write_folders
 from clickweir.storage.paths import Location, OwnFolder, Retirement
@@ -36,6 +36,7 @@ class Fold:
 
     `merge` combines rows that share the `key`, and must leave merged rows as they are. `period` numbers
     the period of a row. If a new row concerns rows of other periods, `reach` lists those and its own.
+    One row of the stream lies in up to `fan_out` rows of the result.
     """
 
     name: str
@@ -44,6 +45,7 @@ class Fold:
     merge: Callable[[DataFrame], DataFrame]
     period: Column
     reach: Column | None = None
+    fan_out: int = 1
 
 
 class PeriodTable:
@@ -87,7 +89,8 @@ class PeriodTable:
             changes = self._net(changes.union(old.selectExpr("*", "-1L")).union(self._scan(absorbed)))
 
         staged, placed = self.location.staging(), changes.withColumn("period", F.pmod(self.fold.period, F.lit(PERIODS)))
-        write_folders(placed.hint("rebalance", "period"), staged.location, ["period"])
+        with shuffles_for(placed.sparkSession, sum(sizes.values())):
+            write_folders(placed.hint("rebalance", "period"), staged.location, ["period"])
         for period in (int(name.removeprefix("period=")) for name in staged.location.names()):
             layout.setdefault(period, {})[number + 1] = sizes[period]
         listed = [(period, *piece) for period, pieces in layout.items() for piece in pieces.items()]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickweir.functions.clock import BATCH_INTERVAL, interval_text
-from clickweir.runtime import cached, is_local, scratch_dir, settings, shuffle_width
+from clickweir.runtime import cached, is_local, scratch_dir, settings, shuffle_width, shuffles_for
 from clickweir.storage.keyed import KeyedTable, Table, TableSpec
 from clickweir.storage.paths import Location
 from clickweir.storage.periods import Fold, PeriodTable
@@ -94,7 +94,10 @@ class StreamJob:
         self.for_each_batch(name, changes, lambda batch, _: table.upsert(batch, unique=True), writes=table)
 
     def fold(self, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame], table: PeriodTable) -> None:
-        """Merge a summary of each batch into a table, exactly once. The table is the query's only state."""
+        """Merge a summary of each batch into a table, exactly once. The table is the query's only state.
+
+        A larger batch, such as a backlog, gets more tasks and not larger ones.
+        """
 
         def require_new_table() -> str:
             if not table.location.is_empty():
@@ -102,7 +105,8 @@ class StreamJob:
             return table.location.path
 
         def add(batch: DataFrame, write_id: str) -> None:
-            with cached(summarize(batch)) as summary:
+            most_rows = batch.count() * table.fold.fan_out
+            with shuffles_for(batch.sparkSession, most_rows), cached(summarize(batch)) as summary:
                 table.add(summary, write_id)
 
         self.pinned(f"{table.fold.name}_table", require_new_table)

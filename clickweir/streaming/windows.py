@@ -49,14 +49,15 @@ def sliding_counts(hits: DataFrame, length: timedelta = SLIDING_WINDOW, slide: t
     )
 
 
-def product_windows() -> Fold:
+def product_windows(length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL) -> Fold:
     """The sums of all batches' `sliding_counts`, by the hour in which the windows end."""
     key = ("product", "window_start", "window_end")
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*sums(*COUNTS))
 
-    return Fold("product_windows", PRODUCT_WINDOW, key, merge, floor_div(F.col("window_end"), HOUR_MS))
+    hour = floor_div(F.col("window_end"), HOUR_MS)
+    return Fold("product_windows", PRODUCT_WINDOW, key, merge, hour, fan_out=_slots_per_window(length, slide))
 
 
 def live_activity(windows: PeriodTable, now: datetime, slide: timedelta = BATCH_INTERVAL) -> DataFrame:
@@ -97,14 +98,15 @@ def latest_in_windows(
     )
 
 
-def snapshot_windows() -> Fold:
+def snapshot_windows(length: timedelta = SLIDING_WINDOW, slide: timedelta = BATCH_INTERVAL) -> Fold:
     """The newest of all batches' `latest_in_windows`, by the hour in which the windows end."""
     key = (*PRODUCT_HOUR, "window_end")
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*_newest_snapshot())
 
-    return Fold("snapshot_windows", SNAPSHOT_WINDOW, key, merge, floor_div(F.unix_millis("window_end"), HOUR_MS))
+    hour = floor_div(F.unix_millis("window_end"), HOUR_MS)
+    return Fold("snapshot_windows", SNAPSHOT_WINDOW, key, merge, hour, fan_out=_slots_per_window(length, slide))
 
 
 def snapshot_window_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Streams give the result of their SQL however their input is cut into batches and restarts."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from clickweir import catalog
+from clickweir import catalog, runtime
 from clickweir.functions.sql import VALID_MESSAGES_SQL, hourly_counts_sql
 from clickweir.operators import joins
 from clickweir.runtime import settings
@@ -99,6 +101,23 @@ def test_rows_may_come_in_any_order(run_in_pieces, periods_for, awkward_dir, que
     assert_matches_sql(table.read(), catalog.sql_of(catalog.queries()[query]), awkward_dir)
 
 
+def test_a_large_batch_of_windows_gets_more_tasks_and_not_larger_ones(feed, new_job, periods_for, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    fold, steps = windows.product_windows(), []
+
+    def merge(summary):
+        for rows in (summary, fold.merge(summary)):
+            steps.append([task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fold.merge(summary)
+
+    table = periods_for(replace(fold, merge=merge))
+    feed.add(*(hit(number, product=f"tea-{number}") for number in range(600)), schema=HIT)
+    with new_job() as job:
+        job.fold(feed.stream(HIT), windows.sliding_counts, table)
+    assert list(map(sum, steps)) == [600 * 7] * 2 and table.read().count() == 600 * 7
+    assert max(map(max, steps)) <= 2 * 200
+
+
 def test_copies_and_late_messages_may_come_in_any_order(run_in_pieces, table_for, awkward_dir):
     table = table_for(SPEED_ACTIVITY)
     run_in_pieces("weblog_messages", lambda job, stream: distinct.start_deduplicated_counts(job, stream, table))
