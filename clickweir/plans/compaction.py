@@ -1,11 +1,13 @@
 """Merging the many small files that frequent appends leave in the archive."""
 
+import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from itertools import batched
+from itertools import batched, chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweir.functions.clock import ALL_TIME, LOOK_BACK, epoch_ms
 from clickweir.functions.hits import sums
@@ -13,9 +15,19 @@ from clickweir.runtime import collect_bounded, literal_rows, scratch_dir, shuffl
 from clickweir.schemas import LOG_PARTITION
 from clickweir.sources.datasets import ARCHIVE_AS_OF, read_table
 from clickweir.sources.offsets import per_partition
-from clickweir.storage.partitioned import FOLDERS_PER_STEP, PartitionedTable, activity_archive, fingerprint_of
+from clickweir.storage.partitioned import (
+    FOLDERS_PER_STEP,
+    PartitionedTable,
+    activity_archive,
+    fingerprint_of,
+    once_per_file,
+)
 
 TARGET_FILE_BYTES = 128 * 2**20
+# A task sorts its rows by folder, and they take about ten times their bytes on disk.
+_TASK_BYTES = 16 * 2**20
+# Each task is a scan of its own in the plan of the write.
+_TASKS_PER_WRITE = 128
 
 
 class RowCountError(RuntimeError):
@@ -48,37 +60,29 @@ def compact(
 
 def _compact_folders(table: PartitionedTable, folders: Sequence[str], target_bytes: int) -> dict[str, int]:
     """Rewrite those of some folders that have more files than their bytes need; return each one's new number."""
-    key, metadata = table.partition_by, ("_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
-    stored = table.read_folders(folders).select("*", *metadata)
-    fragmented = _fragmented_folders(stored, table, target_bytes)
+    fragmented = _fragmented_folders(table, folders, target_bytes)
     entries = collect_bounded(fragmented, len(folders), "folders")
-    if not entries:
-        return {}
-    plan = literal_rows(table.spark, entries, fragmented.schema)
-    if len(entries) < len(folders):
-        stored = table.read_folders([entry.folder for entry in entries]).select("*", *metadata)
 
-    # Each folder gets as many consecutive tasks as it is to have files.
-    task = F.hash(*key) + F.pmod(F.xxhash64("file_path", "row_index"), F.col("new_files"))
-    tasks = max(shuffle_width(table.spark), sum(entry.file_size for entry in entries) // target_bytes)
-    rows = stored.join(F.broadcast(plan.select(*key, "new_files")), key)
-    staged = table.stage(rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int")))
-
-    written = staged.read().groupBy(*key).agg(F.count("*").alias("written"))
-    wrong = plan.join(written, key, "full").where(~F.col("row_count").eqNullSafe(F.col("written"))).first()
-    if wrong:
-        raise RowCountError(f"nothing was replaced, because a compacted folder is incomplete: {wrong}")
-    table.swap_in(staged, {entry.folder: entry.fingerprint for entry in entries})
+    # A folder that becomes one file is written by the task that reads it, so its rows need no shuffle.
+    small = [entry for entry in entries if entry.new_files == 1]
+    for tasks in batched(_shares(small, table.spark.sparkContext.defaultParallelism), _TASKS_PER_WRITE):
+        rows = table.read_in_tasks([entry.folder for entry in task] for task in tasks)
+        _replace(table, rows, list(chain(*tasks)))
+    if large := [entry for entry in entries if entry.new_files > 1]:
+        _replace(table, _spread(table, large, fragmented.schema), large)
     return {entry.folder: entry.new_files for entry in entries}
 
 
-def _fragmented_folders(stored: DataFrame, table: PartitionedTable, target_bytes: int) -> DataFrame:
-    files = stored.groupBy(*table.partition_by, "file_path", "file_size").agg(F.count("*").alias("row_count"))
+def _fragmented_folders(table: PartitionedTable, folders: Sequence[str], target_bytes: int) -> DataFrame:
+    stored = table.read_folders(folders)
+    files = stored.groupBy(*table.partition_by, once_per_file("file_path"), once_per_file("file_size"))
     return (
-        files.groupBy(*table.partition_by, table.folder_of("file_path").alias("folder"))
+        files.agg(F.count("*").alias("row_count"))
+        .groupBy(*table.partition_by)
         .agg(
+            F.max(table.folder_of("file_path")).alias("folder"),
             *sums("row_count", "file_size"),
-            F.count("*").alias("old_files"),
+            F.count("file_path").alias("old_files"),
             fingerprint_of("file_path"),
         )
         .withColumn("new_files", F.ceil(F.col("file_size") / target_bytes))
@@ -86,6 +90,35 @@ def _fragmented_folders(stored: DataFrame, table: PartitionedTable, target_bytes
     )
 
 
+def _shares(entries: Sequence[Row], cores: int) -> list[list[Row]]:
+    """Deal folders to tasks of about equal bytes, as many for each core as keep them small."""
+    ordered = sorted(entries, key=lambda entry: -entry.file_size)
+    tasks = min(len(ordered), cores * math.ceil(sum(entry.file_size for entry in ordered) / (cores * _TASK_BYTES)))
+    return [ordered[number::tasks] for number in range(tasks)]
+
+
+def _spread(table: PartitionedTable, entries: Sequence[Row], schema: StructType) -> DataFrame:
+    """The rows of some folders, each folder in as many consecutive tasks as it is to have files."""
+    key, plan = table.partition_by, literal_rows(table.spark, entries, schema)
+    stored = table.read_folders([entry.folder for entry in entries])
+    stored = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    task = F.hash(*key) + F.pmod(F.xxhash64("file_path", "row_index"), F.col("new_files"))
+    tasks = max(shuffle_width(table.spark), sum(entry.new_files for entry in entries))
+    rows = stored.join(F.broadcast(plan.select(*key, "new_files")), key)
+    return rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
+
+
+def _replace(table: PartitionedTable, rows: DataFrame, entries: Sequence[Row]) -> None:
+    """Write the rows of some folders anew, and swap them in if each folder has as many as before."""
+    key, staged = table.partition_by, table.stage(rows)
+    counted = collect_bounded(staged.read().groupBy(*key).count(), len(entries), "folders")
+    written = {folder[:-1]: folder[-1] for folder in counted}
+    for entry in entries:
+        if written.get(entry[: len(key)]) != entry.row_count:
+            raise RowCountError(f"nothing was replaced, because a compacted folder is incomplete: {entry}")
+    table.swap_in(staged, {entry.folder: entry.fingerprint for entry in entries})
+
+
 def folder_inventory(archive: PartitionedTable, closed: range) -> DataFrame:
     """The rows, distinct products and data files of each folder."""
     # An archive that has never had a row has no files, and so no file metadata either.
@@ -108,8 +141,8 @@ def restore_archive(saved: DataFrame, archive: PartitionedTable, appends: int =
     spans = per_partition(saved.groupBy(*LOG_PARTITION).agg(F.min(offset).alias("low"), F.max(offset).alias("high")))
     stretch = F.least(F.width_bucket(offset, "low", "high", appends), F.lit(appends))
     located = saved.join(F.broadcast(spans), list(LOG_PARTITION))
-    for number in range(1, appends + 1):
-        archive.append(located.where(stretch == number), write_id=f"restore-{number}-of-{appends}")
+    write_ids = {number: f"restore-{number}-of-{appends}" for number in range(1, appends + 1)}
+    archive.append_parts(located.withColumn("part", stretch), write_ids)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, as_of: datetime = ARCHIVE_AS_OF) -> DataFrame:

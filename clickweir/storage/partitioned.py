@@ -10,14 +10,15 @@ are then moved into place; if that is interrupted, the next write of the same ki
 import uuid
 import zlib
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.runtime import read_folders, settings
-from clickweir.schemas import ACTIVITY, LOG_PARTITION, TEXT, conform
+from clickweir.runtime import read_folders, settings, shuffle_width
+from clickweir.schemas import ACTIVITY, BIGINT, LOG_PARTITION, TEXT, conform, record
 from clickweir.storage.paths import Location, OwnFolder, for_each_path
 
 ARCHIVE_FOLDERS = (*LOG_PARTITION, "timestamp_hour")
@@ -27,12 +28,24 @@ _PARENTS_PER_LISTING = 512
 
 # Adaptive execution splits a folder that is too large for one task. Small tasks are not combined
 # below the cluster's parallelism, because a task's cost lies in the number of files it opens.
+# The parts of a union keep their own tasks, even where each has just one.
 _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    "spark.sql.unionOutputPartitioning": "false",
 }
+# Splitting a partition of a shuffle gives every folder in it one more file. So folders are dealt to many.
+_LEAST_SHUFFLE_WIDTH = 200
 # A staged write is hidden until it is complete, so its tasks can move their own files, side by side.
 _TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+# A dictionary of visitors, pages, products or offsets takes most of a write's time. A fast zstd level saves as much.
+_ARCHIVE_ENCODING = {
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#action": "true",
+    "parquet.enable.dictionary#referrer": "true",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 class SwapInProgressError(RuntimeError):
@@ -49,23 +62,36 @@ def fingerprint_of(file_path: str) -> Column:
     return F.sum(F.crc32(F.substring_index(file_path, "/", -1))).alias("fingerprint")
 
 
-def write_folders(rows: DataFrame, staged: Location, partition_by: Sequence[str]) -> None:
+def once_per_file(field: str) -> Column:
+    """A field of `_metadata` in the first row of each file, and null in the others, which then are cheap to group."""
+    return F.when(F.col("_metadata.row_index") == 0, F.col("_metadata")[field]).alias(field)
+
+
+def write_folders(rows: DataFrame, staged: Location, partition_by: Sequence[str], **options: str) -> None:
     """Write partitioned Parquet to a path that no reader sees yet."""
     with settings(rows.sparkSession, _WRITE_SETTINGS):
-        rows.write.options(**_TASKS_COMMIT).parquet(staged.path, partitionBy=list(partition_by))
+        rows.write.options(**_TASKS_COMMIT, **options).parquet(staged.path, partitionBy=list(partition_by))
 
 
 class PartitionedTable:
     """Parquet files in one folder per value of the partition columns, which are never null.
 
-    One process may append to the table while another compacts it.
+    One process may append to the table while another compacts it. `encoding` has options for the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        encoding: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = schema
         self.partition_by = list(partition_by)
+        self.encoding = encoding or {}
         self.pending_removals = self.location / "_expiring"
 
     def read(self, within: Container[int] | None = None) -> DataFrame:
@@ -94,6 +120,10 @@ class PartitionedTable:
         """The rows of some of the `folders`."""
         return self._rows([(self.location / folder).path for folder in folders], basePath=self.location.path)
 
+    def read_in_tasks(self, tasks: Iterable[Sequence[str]]) -> DataFrame:
+        """The rows of some lists of folders. Staged as they are, each list takes one task and each folder one file."""
+        return reduce(DataFrame.union, (self.read_folders(folders).coalesce(1) for folders in tasks))
+
     def folder_of(self, file_path: str) -> Column:
         """The relative folder of a column that holds `_metadata.file_path`."""
         depth, path = len(self.partition_by), F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
@@ -118,6 +148,18 @@ class PartitionedTable:
         if not write_id:
             receipt.discard()
 
+    def append_parts(self, rows: DataFrame, write_ids: Mapping[int, str]) -> None:
+        """`append` the rows of each `part`, a further column, in turn and under its own id. The rows are read once."""
+        self._finish_appends()
+        if not (missing := [part for part, write_id in write_ids.items() if not self._receipt(write_id).exists()]):
+            return
+        rows = conform(rows, StructType([*self.schema, *record(part=BIGINT)])).where(F.col("part").isin(missing))
+        staged, folders = self.location.staging(), ["part", *self.partition_by]
+        self._write_folders(rows.hint("rebalance", *folders), staged.location, folders)
+        for part in missing:
+            self._commit_append(self._split_off(staged.location, part), write_ids[part])
+        staged.discard()
+
     def batch_appender(self) -> Callable[[DataFrame, str], None]:
         """`append` for the batches of one stream. Only the latest can be retried, so older receipts are not kept."""
         receipts: list[OwnFolder] = []
@@ -146,7 +188,7 @@ class PartitionedTable:
     def stage(self, rows: DataFrame) -> "PartitionedTable":
         """Write rows, spread over tasks as they are, to a hidden table with the same layout."""
         staged = self._write(rows).location / "rows"
-        return PartitionedTable(self.spark, staged.path, self.schema, self.partition_by)
+        return PartitionedTable(self.spark, staged.path, self.schema, self.partition_by, self.encoding)
 
     def swap_in(self, staged: "PartitionedTable", expected: Mapping[str, int]) -> None:
         """Put staged folders in the place of the stored ones.
@@ -183,7 +225,26 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame) -> OwnFolder:
         write = self.location.staging()
-        write_folders(rows.select(*self.schema.names), write.location / "rows", self.partition_by)
+        self._write_folders(rows.select(*self.schema.names), write.location / "rows", self.partition_by)
+        return write
+
+    def _write_folders(self, rows: DataFrame, staged: Location, partition_by: Sequence[str]) -> None:
+        name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+        width = max(_LEAST_SHUFFLE_WIDTH, int(self.spark.conf.get(name, None) or shuffle_width(self.spark)))
+        with settings(rows.sparkSession, {name: str(width)} if partition_by else {}):
+            write_folders(rows, staged, partition_by, **self.encoding)
+
+    def _split_off(self, staged: Location, part: int) -> OwnFolder:
+        """Make one part of a staged write a write of its own."""
+        write, files = self.location.staging(), staged / f"part={part}"
+
+        # A task gives its files the same name in every part, and they are to meet in one folder.
+        def name_apart(file: str) -> None:
+            (files / file).rename(files / f"{file.removesuffix('.parquet')}.{part}.parquet")
+
+        files.create_folder()
+        for_each_path(name_apart, files.descendants(len(self.partition_by) + 1))
+        files.move_to(write.location / "rows")
         return write
 
     def _append(self, rows: DataFrame, write_id: str) -> OwnFolder | None:
@@ -191,7 +252,9 @@ class PartitionedTable:
         self._finish_appends()
         if self._receipt(write_id).exists():
             return None
-        write = self._write(self.balanced(rows))
+        return self._commit_append(self._write(self.balanced(rows)), write_id)
+
+    def _commit_append(self, write: OwnFolder, write_id: str) -> OwnFolder:
         write.move_to(self.location / "_appending" / write_id)
         self._move_files_in(write.location)
         write.move_to(self._receipt(write_id))
@@ -235,4 +298,4 @@ def activity_archive(spark: SparkSession, path: str, partitioned: bool = True) -
 
     A live archive is partitioned. The one that a data set holds is a plain table.
     """
-    return PartitionedTable(spark, path, ACTIVITY, ARCHIVE_FOLDERS if partitioned else ())
+    return PartitionedTable(spark, path, ACTIVITY, ARCHIVE_FOLDERS if partitioned else (), _ARCHIVE_ENCODING)

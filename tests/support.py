@@ -1,6 +1,7 @@
 """Builders for small inputs and helpers for comparing results. All hits here are made up for the tests."""
 
 import os
+import re
 import time
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -16,6 +17,7 @@ from clickweir.runtime import literal_rows
 from clickweir.sources.datasets import TABLES, table_path
 from clickweir.sources.files import stream_parquet
 from clickweir.sources.message_log import FolderLog
+from clickweir.storage.partitioned import PartitionedTable
 from clickweir.storage.paths import Location
 
 MINUTE = 60_000
@@ -153,6 +155,22 @@ def crash_at_rename(monkeypatch, number):
     monkeypatch.setattr(Location, "rename", failing)
 
 
+def staged_plans(monkeypatch):
+    """A list that gets the plan of all rows that are staged to replace folders."""
+    stage, plans = PartitionedTable.stage, []
+
+    def recorded(self, rows):
+        plans.append(plan_of(rows))
+        return stage(self, rows)
+
+    monkeypatch.setattr(PartitionedTable, "stage", recorded)
+    return plans
+
+
+def shuffles(plan):
+    return re.findall(r"\bExchange \w+", plan)
+
+
 def eventually(condition, seconds=60):
     deadline = time.monotonic() + seconds
     while not condition():

@@ -6,12 +6,25 @@ from pyspark.sql import functions as F
 from clickweir.functions.clock import ALL_TIME
 from clickweir.plans.archive_batches import OffsetsChangedError, audit_offsets, remove_replays
 from clickweir.plans.archive_quality import repair_archive
-from clickweir.plans.compaction import RowCountError, archive_compaction, closed_hours, compact
+from clickweir.plans.compaction import RowCountError, archive_compaction, closed_hours, compact, restore_archive
 from clickweir.plans.hourly import write_hour_folders
+from clickweir.runtime import settings
 from clickweir.sources.offsets import resume_offsets
 from clickweir.storage.partitioned import PartitionedTable, SwapInProgressError, activity_archive
 from clickweir.storage.paths import Location
-from tests.support import HOUR, Crash, activity_of, assert_matches_sql, at, crash_at_rename, data_files, stored, tuples
+from tests.support import (
+    HOUR,
+    Crash,
+    activity_of,
+    assert_matches_sql,
+    at,
+    crash_at_rename,
+    data_files,
+    shuffles,
+    staged_plans,
+    stored,
+    tuples,
+)
 
 ODD_TOPIC = "a/b=c %41+:"
 BATCH = [stored(0, 2), stored(0, 2, hour=HOUR), stored(0, 1, topic=ODD_TOPIC), stored(0, 1, hour=9 * HOUR, topic="")]
@@ -160,6 +173,40 @@ def test_appends_to_many_folders_keep_every_row(spark, archive):
     assert tuples(archive.read()) == sorted(rows * 2)
 
 
+def test_a_large_append_gives_each_small_folder_one_file(spark, archive, tmp_path):
+    rows = activity_of(spark, [stored(number, number + 1, hour=number % 24 * HOUR) for number in range(4800)])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        archive.append(rows.repartition(4))
+    assert len(data_files(tmp_path)) == 24
+
+
+def test_small_folders_are_compacted_by_several_tasks_without_a_shuffle(spark, fragmented, tmp_path, monkeypatch):
+    plans = staged_plans(monkeypatch)
+    assert compact(fragmented, ALL_TIME) == 4
+    assert list(map(shuffles, plans)) == [[]]
+    tasks = {name.rpartition("/part-")[2][:5] for name in data_files(tmp_path)}
+    assert len(tasks) == min(4, spark.sparkContext.defaultParallelism)
+    assert tuples(fragmented.read()) == sorted(BATCH * 2)
+
+
+def test_appends_that_one_task_writes_to_one_folder_keep_all_their_files(spark, archive, tmp_path):
+    rows = [stored(number, number + 1) for number in range(40)]
+    restore_archive(activity_of(spark, rows), archive, appends=40)
+    assert tuples(archive.read()) == sorted(rows) and len(data_files(tmp_path)) == 40
+
+
+@pytest.mark.parametrize("rename", [2, 5, 9])
+def test_a_stopped_restore_makes_only_the_missing_appends(spark, archive, tmp_path, monkeypatch, rename):
+    rows = [stored(0, 1), stored(0, 1), stored(8, 9)]
+    crash_at_rename(monkeypatch, rename)
+    with pytest.raises(Crash):
+        restore_archive(activity_of(spark, rows), archive)
+    for _ in range(2):
+        restore_archive(activity_of(spark, rows), archive)
+    assert tuples(archive.read()) == rows and len(data_files(tmp_path)) == 2
+    assert len(list((tmp_path / "_appended").iterdir())) == 3
+
+
 def test_incomplete_compacted_files_replace_nothing(fragmented, tmp_path, monkeypatch):
     before, stage = data_files(tmp_path), PartitionedTable.stage
     monkeypatch.setattr(PartitionedTable, "stage", lambda self, rows: stage(self, rows.limit(5)))
