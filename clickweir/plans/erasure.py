@@ -14,7 +14,7 @@ from clickweir.functions.hits import filled, sums
 from clickweir.functions.sql import ACTION_COUNTS_SQL
 from clickweir.functions.weblog import VISITOR_PREFIX
 from clickweir.operators.counts import count_actions_and_visitors
-from clickweir.operators.joins import lookup_join
+from clickweir.operators.joins import fits_broadcast, lookup_join, skew_join
 from clickweir.plans.batch_layer import side_by_side, upsert_each
 from clickweir.plans.late_hours import in_hours_of
 from clickweir.runtime import collect_bounded, materialize, read_folders, release, scratch_dir
@@ -39,10 +39,21 @@ def _owner() -> Column:
     return F.when(F.col("page").startswith(VISITOR_PREFIX), F.col("page")).otherwise(F.col("visitor")).alias("owner")
 
 
-def _marked(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add whether each archived row is `erased`."""
-    joined = lookup_join(rows.select("*", _owner()), owners.withColumn("erased", F.lit(True)), ["owner"], "left")
-    return joined.fillna(False, ["erased"])
+class _Owners:
+    """The visitors whom a run erases. They are measured once, and broadcast to every scan if they fit."""
+
+    def __init__(self, run: Location):
+        self._owners = read_folders(run.spark, _OWNERS, [(run / "owners").path]).withColumn("erased", F.lit(True))
+        self.broadcast = fits_broadcast(self._owners)
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add whether each archived row is `erased`. With a `broadcast`, rows stay in the task that read them."""
+        rows = rows.select("*", _owner())
+        if self.broadcast:
+            joined = rows.join(F.broadcast(self._owners), "owner", "left")
+        else:
+            joined = skew_join(rows, self._owners, ["owner"], "left")
+        return joined.fillna(False, ["erased"])
 
 
 def erase_visitors(
@@ -67,7 +78,7 @@ def erase_visitors(
     def plan(new: Location) -> None:
         owners = requests.where(filled("visitor")).select(F.col("visitor").alias("owner")).distinct()
         owners.write.parquet((new / "owners").path)
-        erased = _marked(archive.read(), read_folders(archive.spark, _OWNERS, [(new / "owners").path])).where("erased")
+        erased = _Owners(new).mark(archive.read()).where("erased")
         erased.groupBy(*PRODUCT_HOUR).agg(F.count("*").alias("erased_rows")).write.parquet((new / "losses").path)
 
     run = work / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
@@ -78,14 +89,14 @@ def erase_visitors(
 
 def _carry_out(run: Location, archive: PartitionedTable, speed: KeyedTable, *batch_views: KeyedTable) -> DataFrame:
     """Follow a run's plan, and return its losses. Every step can be repeated."""
-    owners = read_folders(archive.spark, _OWNERS, [(run / "owners").path])
+    owners = _Owners(run)
     losses = read_folders(archive.spark, _LOSSES, [(run / "losses").path])
     keep_offsets(archive, archive.read())
     for folders in batched(archive.folders(ALL_TIME), FOLDERS_PER_STEP):
         _rewrite(archive, folders, owners)
     archive.set_aside_leftovers(run / "removed")
     remaining = archive.read()
-    if not _marked(remaining, owners).where("erased").isEmpty():
+    if not owners.mark(remaining).where("erased").isEmpty():
         raise ErasureIncompleteError(archive.location.path)
 
     touched = losses.select(*PRODUCT_HOUR).dropna()
@@ -100,15 +111,17 @@ def _carry_out(run: Location, archive: PartitionedTable, speed: KeyedTable, *bat
     return losses
 
 
-def _rewrite(archive: PartitionedTable, folders: Sequence[str], owners: DataFrame) -> None:
+def _rewrite(archive: PartitionedTable, folders: Sequence[str], owners: _Owners) -> None:
     """Replace those of some folders that hold erased rows."""
-    rows = _marked(archive.read_folders(folders).select("page", "visitor", "_metadata.file_path"), owners)
+    stored = archive.read_folders(folders).select("page", "visitor", "_metadata.file_path", "_metadata.row_index")
+    rows = owners.mark(stored).where("erased OR row_index = 0")
     files = rows.groupBy("file_path").agg(F.bool_or("erased").alias("erased"))
     by_folder = files.groupBy(archive.folder_of("file_path"))
     affected = by_folder.agg(fingerprint_of("file_path"), F.bool_or("erased").alias("erased")).where("erased")
     if fingerprints := dict(collect_bounded(affected.drop("erased"), len(folders), "folders")):
-        kept = _marked(archive.read_folders(list(fingerprints)), owners).where("NOT erased")
-        archive.swap_in(archive.stage(archive.balanced(kept)), fingerprints)
+        kept = owners.mark(archive.read_folders(list(fingerprints))).where("NOT erased")
+        # Rows that no join has moved still lie by file, and are written back without a shuffle.
+        archive.swap_in(archive.stage(kept if owners.broadcast else archive.balanced(kept)), fingerprints)
 
 
 def visitor_erasure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,26 @@ from clickweir.functions.clock import ALL_TIME
 from clickweir.plans.compaction import compact
 from clickweir.plans.erasure import erase_visitors
 from clickweir.plans.retention import expire, history, summary_table
-from clickweir.runtime import literal_rows
+from clickweir.runtime import literal_rows, settings
 from clickweir.schemas import ERASURE_REQUEST
 from clickweir.serving.handover import hand_over
 from clickweir.sources.offsets import archive_offsets
 from clickweir.storage.keyed import KeyedTable
 from clickweir.storage.partitioned import activity_archive
 from clickweir.storage.serving import VIEWS
-from tests.support import DAY, HOUR, Crash, activity_of, at, crash_at_rename, data_files, stored, tuples
+from tests.support import (
+    DAY,
+    HOUR,
+    Crash,
+    activity_of,
+    at,
+    crash_at_rename,
+    data_files,
+    shuffles,
+    staged_plans,
+    stored,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -58,6 +70,17 @@ def test_a_stopped_erasure_is_completed_everywhere(spark, archive, tmp_path, mon
     ]
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_kept_rows_are_shuffled_only_if_the_visitors_are_no_broadcast(spark, archive, tmp_path, monkeypatch, broadcast):
+    rows = [stored(0, 9, hour=hour, visitor=f"Visitor-{number}") for number in range(9) for hour in (0, HOUR)]
+    archive.append(activity_of(spark, rows))
+    requests, plans = literal_rows(spark, [(1, "Visitor-0", at(0))], ERASURE_REQUEST), staged_plans(monkeypatch)
+    with settings(spark, {} if broadcast else {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erase_visitors(requests, archive, views_with(spark, tmp_path), str(tmp_path))
+    assert [bool(shuffles(plan)) for plan in plans] == [not broadcast]
+    assert tuples(archive.read()) == sorted(rows[2:]) and len(data_files(tmp_path / "archive")) == 2
+
+
 @pytest.mark.parametrize("rename", range(1, 9))
 def test_a_stopped_expiry_loses_and_doubles_nothing_with_late_rows(spark, archive, tmp_path, monkeypatch, rename):
     summary, as_of = summary_table(spark, str(tmp_path / "summary")), at(4 * DAY - 1)
