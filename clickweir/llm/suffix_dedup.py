@@ -6,6 +6,8 @@ most text never moves: a piece whose anchor is unique repeats nothing, and of eq
 
 An anchor with too many different pieces for one task, such as the edge of a passage that a third of
 the corpus quotes, is split by longer anchors. At the last level the anchor is the whole window.
+
+Repeated passages of so many words are found in the same way, with a word's hash as the symbol instead of a byte.
 """
 
 from collections.abc import Iterator
@@ -15,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from clickweir.llm.batches import Batches, map_batches, portions, run_starts, unpack, whole_groups
+from clickweir.llm.batches import Batches, by_size, map_batches, portions, run_starts, unpack, whole_groups
 from clickweir.llm.corpus import (
     KEY,
     hashed_side,
@@ -34,12 +36,16 @@ from clickweir.operators.joins import hot_keys, skew_join
 from clickweir.runtime import release
 
 MIN_LENGTH = 400
+PASSAGE_WORDS = 51
 GROUP_BYTES = 2 * 2**20
 
+_BYTE, _WORD = np.dtype("u1"), np.dtype("<u8")
+_TEXT = f"key {KEY}, origin int, content binary"
 _PIECE = f"key {KEY}, origin int, start int, size int, anchor bigint, digest binary, recurs boolean"
 _SPAN = f"key {KEY}, start int, size int"
 _REACH_DIVISOR = 16
 _SORT_BYTES = 2**16
+_SPLIT_BYTES = 2**20
 
 
 def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -47,8 +53,33 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int =
 
     No task sorts more than `group_bytes` of one anchor. That steers the work and never the result.
     """
-    texts = docs.select(row_key().alias("key"), F.lit(0).alias("origin"), F.col("text").cast("binary").alias("content"))
-    levels = _covered(texts.where(F.length("content") >= length), length, max(1, 2 * length // 3), group_bytes)
+    return _spans(_texts(docs), _BYTE, length, group_bytes)
+
+
+def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """`repeated_spans` with windows and spans counted in words, however few bytes they have.
+
+    Words are split at ASCII white space, whose kind and amount play no part, and recognized by 64-bit hashes.
+    """
+
+    def hashed(text: bytes) -> bytes:
+        return np.fromiter(map(xxh3_64_intdigest, text.split()), _WORD).tobytes()
+
+    def split(batches: Batches) -> Batches:
+        for batch in by_size(batches, "content", _SPLIT_BYTES):
+            content = pa.array([hashed(text) for text in batch["content"].to_pylist()], pa.binary())
+            yield pa.record_batch({"key": batch["key"], "origin": batch["origin"], "content": content})
+
+    return _spans(map_batches(_texts(docs).where("content IS NOT NULL"), split, _TEXT), _WORD, words, group_bytes)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("key"), F.lit(0).alias("origin"), F.col("text").cast("binary").alias("content"))
+
+
+def _spans(texts: DataFrame, symbol: np.dtype, length: int, group_bytes: int) -> DataFrame:
+    texts = texts.where(F.length("content") >= length * symbol.itemsize)
+    levels = _covered(texts, symbol, length, max(1, 2 * length // 3), group_bytes)
     covered = reduce(DataFrame.union, levels).distinct().selectExpr("key", "start", "start + size AS end")
 
     in_text = Window.partitionBy("key").orderBy("start", "end")
@@ -63,12 +94,12 @@ def repeated_spans(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int =
     )
 
 
-def _covered(texts: DataFrame, length: int, reach: int, group_bytes: int) -> Iterator[DataFrame]:
+def _covered(texts: DataFrame, symbol: np.dtype, length: int, reach: int, group_bytes: int) -> Iterator[DataFrame]:
     """Tables of overlapping stretches that together cover the repeated windows of some texts.
 
-    A text is the `content` that begins at `origin` in the document with a `key`.
+    A text is the `content` that begins at `origin` in the document with a `key`. Places and sizes count symbols.
     """
-    pieces = store(_pieces(texts, length, reach), "pieces")
+    pieces = store(_pieces(texts, symbol, length, reach), "pieces")
     met = pieces.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("recurs")).alias("met")).where("met")
     met, hot = store(met, "shared-anchors"), hot_keys(pieces, ["anchor"])
     shared = store(skew_join(pieces, met, ["anchor"], "left_semi", hot), "shared-pieces")
@@ -78,21 +109,21 @@ def _covered(texts: DataFrame, length: int, reach: int, group_bytes: int) -> Ite
     copied = variants.where("copies > 1").select("anchor", "digest")
     yield skew_join(shared, copied, ["anchor", "digest"], "left_semi").select("key", "start", "size")
 
-    crowded = (F.sum("example.size") > group_bytes) & F.lit(reach > 1)
+    crowded = (F.sum("example.size") * symbol.itemsize > group_bytes) & F.lit(reach > 1)
     groups = variants.groupBy("anchor").agg(F.min("copies").alias("rarest"), crowded.alias("crowded"))
     undecided = skew_join(variants, store(groups.where("rarest = 1"), "open-anchors"), ["anchor"], hot=hot)
-    contested = store(_with_content(undecided.select("example.*", "anchor", "crowded"), texts), "contested")
-    yield _sort_suffixes(contested.where("NOT crowded"), length)
+    contested = store(_with_content(undecided.select("example.*", "anchor", "crowded"), texts, symbol), "contested")
+    yield _sort_suffixes(contested.where("NOT crowded"), symbol, length)
     if not (rest := contested.where("crowded").selectExpr("key", "start AS origin", "content")).isEmpty():
-        yield from _covered(rest, length, max(1, reach // _REACH_DIVISOR), group_bytes)
+        yield from _covered(rest, symbol, length, max(1, reach // _REACH_DIVISOR), group_bytes)
 
 
-def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
+def _pieces(texts: DataFrame, symbol: np.dtype, length: int, reach: int) -> DataFrame:
     """Each run of windows with one `anchor`: its `start` and `size` in the document, and a 128-bit `digest`."""
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            content, offsets = unpack(batch["content"])
+            content, offsets = unpack(batch["content"], symbol.str)
             if not (steps := list(anchored_runs(content, offsets, length, reach))):
                 continue
             firsts, windows, anchors, recurs = map(np.concatenate, zip(*steps, strict=True))
@@ -112,31 +143,32 @@ def _pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
     return map_batches(texts, cut, _PIECE)
 
 
-def _with_content(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_content(pieces: DataFrame, texts: DataFrame, symbol: np.dtype) -> DataFrame:
     """Cut pieces out of their texts. They are listed by text, so that a text is joined once, and come once each."""
     own = F.collect_list(F.struct("start", "size", "anchor", "crowded")).alias("own")
+    cut = f"substring(content, (start - origin) * {symbol.itemsize} + 1, size * {symbol.itemsize})"
     return (
         texts.join(hashed_side(pieces.groupBy("key", "origin").agg(own)), ["key", "origin"])
         .selectExpr("key", "origin", "content", "inline(own)")
-        .selectExpr("key", "start", "anchor", "crowded", "substring(content, start - origin + 1, size) AS content")
+        .selectExpr("key", "start", "anchor", "crowded", f"{cut} AS content")
         .distinct()
     )
 
 
-def _sort_suffixes(pieces: DataFrame, length: int) -> DataFrame:
+def _sort_suffixes(pieces: DataFrame, symbol: np.dtype, length: int) -> DataFrame:
     """The stretches of pieces that are covered by windows found twice among the pieces of their anchor."""
 
     def sort(batches: Batches) -> Batches:
         for groups in whole_groups(batches, "anchor"):
             firsts = np.append(np.flatnonzero(run_starts(groups["anchor"].to_numpy())), len(groups))
             for step in portions(np.diff(unpack(groups["content"])[1][firsts]), _SORT_BYTES):
-                yield _stretches(groups[firsts[step.start] : firsts[step.stop]], length)
+                yield _stretches(groups[firsts[step.start] : firsts[step.stop]], symbol, length)
 
     return map_batches(pieces.repartition("anchor").sortWithinPartitions("anchor"), sort, _SPAN)
 
 
-def _stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    content, offsets = unpack(pieces["content"])
+def _stretches(pieces: pa.RecordBatch, symbol: np.dtype, length: int) -> pa.RecordBatch:
+    content, offsets = unpack(pieces["content"], symbol.str)
     places = repeated_starts(content, offsets, length)
     opens = np.flatnonzero(run_starts(places - np.arange(len(places)), np.searchsorted(offsets, places, "right")))
     piece = np.searchsorted(offsets, places[opens], "right") - 1
@@ -164,13 +196,17 @@ def _outside(content: Column, spans: Column, whole_characters: bool = False) ->
     return F.array_join(F.zip_with(starts, ends, gap), "")
 
 
-def mark_repeats(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = GROUP_BYTES) -> DataFrame:
+def mark_repeats(
+    docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = GROUP_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Add the `removed_spans` of each text's UTF-8 bytes and the `kept_bytes`, replacing columns of those names.
 
     A byte is removed if a string of `length` bytes covers it that also starts anywhere else, in any
     document or in its own; no occurrence is spared. A null text is empty. Every row is a document,
     also with a null or repeated id, so equal rows remove each other. A very long text is searched whole.
     Other columns pass through, and an empty table stays empty.
+
+    With `passage_words`, also add the `passage_spans` of `repeated_passages`, which count words and remove nothing.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -178,7 +214,11 @@ def mark_repeats(docs: DataFrame, length: int = MIN_LENGTH, group_bytes: int = G
         kept = let(text_or_empty().cast("binary"), lambda content: _outside(content, spans))
         return {"removed_spans": spans, "kept_bytes": kept.cast("binary")}
 
-    return with_findings(docs, store(repeated_spans(docs, length, group_bytes), "spans"), columns)
+    marked = with_findings(docs, store(repeated_spans(docs, length, group_bytes), "spans"), columns)
+    if not passage_words:
+        return marked
+    passages = store(repeated_passages(docs, passage_words, group_bytes), "passages")
+    return with_findings(marked, passages, lambda found: {"passage_spans": F.coalesce(found["spans"], F.array())})
 
 
 def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, passage_words: int | None = None) -> DataFrame:
@@ -204,12 +244,18 @@ def remove_repeats(docs: DataFrame, length: int = MIN_LENGTH, passage_words: int
 
 
 def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    marked = mark_repeats(read_documents(spark, data_dir))
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    A repeated passage of over 50 words can have fewer bytes, and then stays. `n_passage_words` counts the
+    words in all such passages, removed or not, and `has_repeats` marks a document with a repeat of either kind.
+    """
+    marked = mark_repeats(read_documents(spark, data_dir), passage_words=PASSAGE_WORDS)
     return marked.selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "aggregate(passage_spans, 0L, (total, span) -> total + span.end - span.start) AS n_passage_words",
+        "size(removed_spans) + size(passage_spans) > 0 AS has_repeats",
     )

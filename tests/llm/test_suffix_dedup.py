@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from clickweir.llm.batches import offsets_of
 from clickweir.llm.suffix_buckets import anchored_runs, repeated_starts
 from clickweir.llm.suffix_dedup import mark_repeats, remove_repeats, repeated_substring_report
-from tests.llm.support import ODD_ROWS, assert_same_columns, documents, ordered, prose, saved
+from tests.llm.support import ODD_ROWS, assert_same_columns, documents, ordered, prose, saved, words_of
 from tests.support import tuples
 
 SMALL_TEXTS = st.lists(st.text("ab\0", max_size=60).map(str.encode), max_size=5)
@@ -44,6 +44,25 @@ def brute_force(rows, length):
         yield doc_id, text, [run.span() for run in re.finditer(b"x+", removed)], kept
 
 
+def brute_force_passages(rows, length):
+    """Each row's spans of words that lie in a repeated window of so many words."""
+    texts = [tuple(words_of(text)) for _, text in rows]
+    seen = Counter(windows_of(texts, length).values())
+    for text in texts:
+        covered = bytearray(len(text))
+        for start, window in windows_of([text], length).items():
+            if seen[window] > 1:
+                covered[start : start + length] = b"x" * length
+        yield [run.span() for run in re.finditer(b"x+", covered)]
+
+
+def assert_passages_like_brute_force(spark, rows, words, **options):
+    marked = mark_repeats(documents(spark, rows), passage_words=words, **options).select("doc_id", "passage_spans")
+    actual = [(doc_id, list(map(tuple, spans))) for doc_id, spans in marked.collect()]
+    expected = [(doc_id, spans) for (doc_id, _), spans in zip(rows, brute_force_passages(rows, words), strict=True)]
+    assert ordered(actual) == ordered(expected)
+
+
 def assert_like_brute_force(spark, rows, length, **options):
     marked = mark_repeats(documents(spark, rows), length, **options).select("doc_id", "removed_spans", "kept_bytes")
     actual = [(doc_id, list(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in marked.collect()]
@@ -51,13 +70,28 @@ def assert_like_brute_force(spark, rows, length, **options):
 
 
 def test_the_report_matches_brute_force(spark, corpus_dir):
+    rows = saved(corpus_dir, "documents")
+    passage_words = (sum(end - start for start, end in spans) for spans in brute_force_passages(rows, 51))
     expected = [
-        (doc_id, len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, text, spans, kept in brute_force(saved(corpus_dir, "documents"), 400)
+        (doc_id, len(text), len(text) - len(kept), len(spans), sha256(kept).hexdigest(), words, bool(spans or words))
+        for (doc_id, text, spans, kept), words in zip(brute_force(rows, 400), passage_words, strict=True)
     ]
     assert tuples(repeated_substring_report(spark, corpus_dir)) == ordered(expected)
 
 
+def test_the_report_shows_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, corpus_of):
+    letters = random.Random(0).choices("abcdefgh", k=101)
+    many, fewer, long_word = letters[:51], letters[51:], "".join(map(str, range(1000, 1100)))
+    texts = [" ".join(many), "\n\t".join(["<", *many, ">"]), *[" ".join(fewer)] * 2, long_word, long_word, prose(0)]
+    report = repeated_substring_report(spark, corpus_of(list(enumerate(texts))))
+    assert tuples(report, "doc_id", "n_removed", "n_passage_words", "has_repeats") == [
+        *((n, 0, 51, True) for n in (0, 1)),
+        *((n, 0, 0, False) for n in (2, 3)),
+        *((n, 400, 0, True) for n in (4, 5)),
+        (6, 0, 0, False),
+    ]
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(SMALL_TEXTS, st.integers(1, 24))
 def test_refinement_finds_exactly_the_repeated_windows(texts, length):
@@ -68,6 +102,14 @@ def test_refinement_finds_exactly_the_repeated_windows(texts, length):
     assert repeated_starts(*concatenated(texts), length).tolist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(SMALL_TEXTS, st.integers(1, 24), st.sampled_from([0, 24, 56]))
+def test_refinement_compares_wide_symbols_whole(texts, length, shift):
+    content, offsets = concatenated(texts + [text[3:] for text in texts[:1]])
+    wide = content.astype(np.uint64) << shift
+    assert repeated_starts(wide, offsets, length).tolist() == repeated_starts(content, offsets, length).tolist()
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(SMALL_TEXTS, st.integers(1, 8), st.integers(0, 8))
 def test_runs_hold_each_window_once_and_equal_windows_share_an_anchor(texts, reach, surplus):
@@ -106,6 +148,15 @@ def test_a_passage_in_many_contexts_is_split_by_longer_anchors(spark):
     assert_like_brute_force(spark, rows + rows[:2], 400, group_bytes=700)
 
 
+def test_passages_are_exact_in_many_contexts_and_within_one_document(spark):
+    draw, passage = random.Random(0), prose("quoted", 70).split()
+    rows = [(n, " ".join([prose(n), *passage[n % 7 : 70 - n % 5], prose(-n - 0.5)])) for n in range(40)]
+    rows += [(n, " ".join(draw.choices("ab", [30, 1], k=n))) for n in range(40, 90)]
+    halves = prose("first", 30), prose("second", 30)
+    rows += [*enumerate([*halves, " ".join(halves), "y " * 51, "z " * 52, f"{prose('own')} - {prose('own')}"], 90)]
+    assert_passages_like_brute_force(spark, rows + rows[:2], 51, group_bytes=700)
+
+
 def test_removal_leaves_whole_characters_and_clean_documents(spark):
     # The neighbours of the passage share a byte with their counterparts: é and ĩ their last, é and è their first.
     passage = prose("shared", 100)
